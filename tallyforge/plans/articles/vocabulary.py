@@ -131,6 +131,8 @@ def frequent_words(pages: DataFrame, one_in: int = 1000, rule: WordRule = STANDA
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
             F.count("*").alias("words"),
         )
+        # A constant key gives no row for an empty input, on which the merge would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("words").alias("total_words"),

@@ -85,15 +85,19 @@ def publish_reports(
     return reduce(DataFrame.unionByName, statuses)
 
 
-def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four reports, published in two runs of which the first stops after the scorers."""
-    inputs = ReportInputs(
+def unpack_inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
+    """The inputs that a folder of tables provides, with its delivered files restored."""
+    return ReportInputs(
         sales_files=unpack_sales_files(spark, data_dir),
         events=table_path(data_dir, "match_events"),
         players=table_path(data_dir, "players"),
         export_files=unpack_export_files(spark, data_dir),
         readings=table_path(data_dir, "power_readings"),
     )
-    output = new_folder(spark, "reports")
+
+
+def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four reports, published in two runs of which the first stops after the scorers."""
+    inputs, output = unpack_inputs(spark, data_dir), new_folder(spark, "reports")
     publish_reports(spark, inputs, output, stop_after="top_scorers_report")
     return publish_reports(spark, inputs, output)

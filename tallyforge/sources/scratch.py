@@ -2,6 +2,8 @@
 
 import tempfile
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,13 +43,18 @@ def _release(spark: SparkSession, folder: str) -> None:
     filesystem.remove_tree(spark, folder)
 
 
-def release_all(spark: SparkSession) -> None:
-    """Remove the folders that ``new_folder`` made in this application.
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``new_folder`` made in this application meanwhile.
 
-    Results may read from them lazily, so call this once all results have been delivered.
+    Results may read from them lazily, so write or show the results inside the block.
     """
-    for folder in list(_own_folders(spark)):
-        _release(spark, folder)
+    earlier = set(_own_folders(spark))
+    try:
+        yield
+    finally:
+        for folder in _own_folders(spark) - earlier:
+            _release(spark, folder)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ KINDS = [("Pass", "Short pass"), ("Shot", "Kicked shot"), ("Save attempt", "Dive
 PIECES = [
     *("apple", "Apple,", "BANANA", "(cherry)", "apple.pie", "damson!", "elder", "elder", "elder"),
     *("mayor", "March", "springs", "four", "don't", "naïve", "five5", "tab\tbed", "ending\r"),
-    *("Kelvin", "İstanbul", "no break", "", "...", "\n", "<ref>", "a&b", "слово"),
+    *("\N{KELVIN SIGN}elvin", "İstanbul", "no\N{NO-BREAK SPACE}break"),
+    *("", "...", "\n", "<ref>", "a&b", "слово"),
     *("[[T1]]", "[[ 1984 |year]]", "[[Oak#bark]]", "[[oak]]", "[[[Elm]]]", "[[Nowhere]]"),
 ]
 TITLES = ["T1", "1984", "Oak", "Elm", "Fir & Pine", "Ash", "Yew", None]

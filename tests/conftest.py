@@ -46,6 +46,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def write_tables(spark, tmp_path_factory):
     """A function that makes a data folder from rows by table name; other tables are empty."""
