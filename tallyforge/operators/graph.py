@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup
-from tallyforge.sources.scratch import LoopState, materialize
+from tallyforge.sources.scratch import LoopState, cached, materialize
 
 EDGES_PER_SHARD = 100_000
 WIDE_GROUP_NODES = 16
 
-_STEPS_PER_SAVE = 4
+_STEPS_PER_SAVE = 8
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,68 +26,96 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_links(
+    edges: DataFrame, numbered: DataFrame, damping: float, edges_per_shard: int
+) -> DataFrame:
+    """The edges between node numbers, each with the ``weight`` of its source's score that it moves.
+
+    A source's edges are dealt to as many ``shards`` as their number calls for. Every node also
+    gets a weightless link to itself, which keeps it in the table if nothing else links to it.
+    """
+    sources = numbered.select(
+        "node",
+        F.col("number").alias("source"),
+        F.ceil(F.col("links_out") / edges_per_shard).alias("shards"),
+        F.try_divide(F.lit(damping), "links_out").alias("weight"),
+    )
+    targets = numbered.select(F.col("node").alias("linked"), F.col("number").alias("target"))
+    named = edges.select(F.col("source").alias("node"), F.col("target").alias("linked"))
+    links = lookup(lookup(named, sources, ["node"]), targets, ["linked"])
+    shard = F.pmod(F.xxhash64("target"), "shards").alias("shard")
+    loops = sources.select("source", "shards", F.lit(0), "source", F.lit(0.0))
+    return links.select("source", "shards", shard, "target", "weight").union(loops)
+
+
+def _pass_scores(links: DataFrame, scores: DataFrame, place: list[str]) -> DataFrame:
+    """One step: every node gets 1 and what its links bring in. ``before`` is its former score."""
+    offered = scores.select("source", "score")
+    if "shard" in place:
+        last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
+        shard = F.explode(F.sequence(F.lit(0), last_shard)).alias("shard")
+        offered = scores.select("source", "score", shard)
+    is_loop = F.col("source") == F.col("target")
+    return (
+        links.join(offered, place)
+        .groupBy("target")
+        .agg(
+            (1 + F.sum(F.col("weight") * F.col("score"))).alias("score"),
+            F.max(F.when(is_loop, F.col("score"))).alias("before"),
+            F.max(F.when(is_loop, F.col("shards"))).alias("shards"),
+        )
+        .withColumnRenamed("target", "source")
+    )
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-10,
     edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
     """Per ``node``: links_in, links_out and its PageRank ``score``; the scores add up to 1.
 
-    ``edges`` are distinct pairs (source, target) of nodes and are read twice. Nodes without
-    outgoing edges share their score with all. Iteration ends when one step moves the scores by
-    less than ``tolerance`` in total.
+    ``edges`` are distinct pairs (source, target) of different nodes and are read twice. Nodes
+    without outgoing edges share their score with all. That only scales the solution, so the steps
+    leave it out and need no global sum. They end when one of them moves less than ``tolerance``
+    of the total score.
 
-    The edges are partitioned once and stay in place; each step shuffles only scores. The edges of
-    a node with very many are spread over shards, and a much-linked node's gains are summed before
-    the shuffle.
+    The edges are partitioned once and stay in place. A step shuffles only the gains of the nodes,
+    summed within each task first. If any node has very many outgoing edges, these are spread over
+    shards, and a step takes a second shuffle to bring the scores there.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    degrees = materialize(_degrees(nodes, edges), "degrees")
-    links_out, score, source = F.col("links_out"), F.col("score"), F.col("node").alias("source")
-    shards = F.ceil(links_out / edges_per_shard)
-    links = (
-        lookup(edges, degrees.select(source, "links_out"), ["source"])
-        .select("source", F.pmod(F.xxhash64("target"), shards).alias("shard"), "target")
-        .repartition("source", "shard")
-        .sortWithinPartitions("source", "shard")
-        .persist()
-    )
-
-    def step(scores: DataFrame, common: float) -> DataFrame:
-        shares = scores.where(links_out > 0).select(
-            source,
-            F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-            (damping * score / links_out).alias("score"),
-        )
-        return (
-            links.join(shares, ["source", "shard"])
-            .select(F.col("target").alias("node"), "score")
-            .unionByName(degrees.withColumn("score", F.lit(common)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("links_in", "links_out", "score")))
-        )
-
-    state = LoopState("page-rank")
-    totals = {"total": F.sum(score), "stranded": F.sum(F.when(links_out == 0, score))}
-    try:
-        scores, sums = state.save(degrees.withColumn("score", F.lit(1.0)), **totals)
-        count = sums["total"]
-        while count:
-            scores = scores.select(*degrees.columns, (score / sums["total"]).alias("score"))
-            if sums.get("moved", 1.0) < tolerance:
-                break
-            common = (1 - damping + damping * (sums["stranded"] or 0) / sums["total"]) / count
-            before = scores.select("node", score.alias("before"))
+    degrees = _degrees(nodes, edges)
+    numbered = materialize(degrees.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    count, most_links = numbered.agg(F.count("*"), F.max("links_out")).first()
+    if not count:
+        return degrees.withColumn("score", F.lit(0.0))
+
+    place = ["source", "shard"] if most_links > edges_per_shard else ["source"]
+    links = _weighted_links(edges, numbered, damping, edges_per_shard)
+    links = links.repartition(*place).sortWithinPartitions(*place)
+    score, state = F.col("score"), LoopState("page-rank")
+    with cached(links):
+        scores = links.where("source = target").withColumn("score", F.lit(1.0))
+        while True:
             for _ in range(_STEPS_PER_SAVE):
-                scores = step(scores, common)
-            moved = F.sum(F.abs(score - F.col("before")))
-            scores, sums = state.save(scores.join(before, "node"), moved=moved, **totals)
-    finally:
-        links.unpersist()
-    return scores
+                scores = _pass_scores(links, scores, place)
+            scores, sums = state.save(
+                scores,
+                total=F.sum(score),
+                passed_on=F.sum(F.when(F.col("shards") > 0, damping * score).otherwise(0)),
+                moved=F.sum(F.abs(score - F.col("before"))),
+            )
+            if sums["moved"] < tolerance * sums["total"]:
+                break
+            # In the solution, as much score drains away in a step as the nodes are given.
+            balance = count / (sums["total"] - sums["passed_on"])
+            scores = scores.withColumn("score", score * balance)
+    shares = scores.select(F.col("source").alias("number"), (score / sums["total"]).alias("score"))
+    return numbered.join(shares, "number").drop("number")
 
 
 def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:

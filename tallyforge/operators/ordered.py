@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.partitioning import hot_keys, task_count
 from tallyforge.sources.scratch import materialize
 
-HOT_GROUP_SETTING = "spark.tallyforge.minHotGroupRows"
-MIN_HOT_GROUP_ROWS = 250_000
-
 _SLICE = "_slice"
 _CARRIED = "_carried"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -27,26 +25,6 @@ _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    """The keys with more rows than an average task gets, or None if there are none.
-
-    There are fewer such keys than shuffle partitions, which bounds the broadcast.
-    """
-    sizes = keys.groupBy(*keys.columns).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
-    floor = int(keys.sparkSession.conf.get(HOT_GROUP_SETTING, str(MIN_HOT_GROUP_ROWS)))
-    limit = max(floor, total // _task_count(keys))
-    if largest <= limit:
-        return None
-    return F.broadcast(materialize(sizes.where(F.col("count") > limit), "hot-keys"))
-
-
 def _last_filled(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
@@ -79,15 +57,15 @@ class OrderedGroups:
         """
         groups = cls(keys, order, descending, rows)
         sized_by = rows.select(*keys) if sized_by is None else sized_by
-        hot_keys = _hot_keys(sized_by)
-        if hot_keys is None:
+        crowded = hot_keys(sized_by)
+        if crowded is None:
             return groups
         if sized_by.columns:
-            whole = lookup(rows, hot_keys, sized_by.columns, "left_anti")
-            hot = lookup(rows, hot_keys, sized_by.columns, "left_semi")
+            whole = lookup(rows, crowded, sized_by.columns, "left_anti")
+            hot = lookup(rows, crowded, sized_by.columns, "left_semi")
         else:
             whole, hot = rows.where(F.lit(False)), rows
-        ranges = hot.repartitionByRange(_task_count(rows), *keys, *groups._sorting())
+        ranges = hot.repartitionByRange(task_count(rows.sparkSession), *keys, *groups._sorting())
         # The range bounds come from a sample, so the slices are stored before they are read twice.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
         return replace(groups, whole=whole, sliced=sliced)
@@ -142,7 +120,7 @@ class OrderedGroups:
         across: Callable[[WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        """Add a column: computed ``within`` each slice and combined with a value ``across`` them."""
+        """Add a column from a value ``within`` each slice and a value ``across`` the slices."""
         group_rows = Window.partitionBy(*self.keys).orderBy(*self._sorting())
         whole = self.whole.withColumn(name, within(group_rows))
         if self.sliced is None:

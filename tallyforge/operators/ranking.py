@@ -18,6 +18,15 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int)
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each group; for groups of copies.
+
+    Like ``distinct`` it drops copies before the shuffle too, but it compares only the keys, which
+    is faster for wide or nested rows.
+    """
+    return top_k(rows, keys, [F.col(key) for key in keys], 1).drop("place")
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group that have higher scores, so ties share a place.
 

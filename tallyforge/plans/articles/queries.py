@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.operators.partitioning import spread
 from tallyforge.plans.articles import content, fields, loading, topics, vocabulary
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.sources.article_xml import exported_articles, write_export_files
@@ -14,7 +15,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "article_exports")
+    return spread(read_table(spark, data_dir, "article_exports"))
 
 
 def unpack_export_files(spark: SparkSession, data_dir: str) -> str:
@@ -59,7 +60,7 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequencies_whole_word_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts with months and seasons dropped as whole words only."""
-    return vocabulary.whole_word_stop_frequencies(_pages(spark, data_dir))
+    return vocabulary.whole_word_stop_frequencies(spread(_pages(spark, data_dir)))
 
 
 def top_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,12 @@ def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each revision month's vocabulary and of its growth."""
-    return vocabulary.vocabulary_growth(_pages(spark, data_dir))
+    return vocabulary.vocabulary_growth(spread(_pages(spark, data_dir)))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of all text, with estimated counts."""
-    return vocabulary.frequent_words(_pages(spark, data_dir))
+    return vocabulary.frequent_words(spread(_pages(spark, data_dir)))
 
 
 def article_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:

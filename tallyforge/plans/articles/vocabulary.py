@@ -10,6 +10,7 @@ from tallyforge.operators.joins import lookup
 from tallyforge.operators.ranking import top_k
 from tallyforge.plans.articles.pages import dated_articles, distinct_articles, flattened
 from tallyforge.sources.article_xml import read_article_files
+from tallyforge.sources.scratch import materialize
 
 # 2**14 registers give a standard error below 1 percent.
 _HLL_BITS = 14
@@ -69,7 +70,9 @@ def monthly_top_words(
     return best.select("month", "place", "word", "total_count")
 
 
-def collocations(pages: DataFrame, min_count: int = 5, rule: WordRule = STANDARD_WORDS) -> DataFrame:
+def collocations(
+    pages: DataFrame, min_count: int = 5, rule: WordRule = STANDARD_WORDS
+) -> DataFrame:
     """Words that directly follow each other, and their ``lift`` over what chance would give.
 
     Any piece that is no word separates its neighbours. Rare pairs are not listed, but they count
@@ -79,13 +82,14 @@ def collocations(pages: DataFrame, min_count: int = 5, rule: WordRule = STANDARD
         F.col("pieces").alias("first_word"),
         F.slice("pieces", 2, F.size("pieces")).alias("second_word"),
     )
-    pairs = (
+    pairs = materialize(
         distinct_articles(pages)
         .select(pieces("text").alias("pieces"))
         .select(F.inline(neighbours))
         .where(rule.is_word(F.col("first_word")) & rule.is_word(F.col("second_word")))
         .groupBy("first_word", "second_word")
-        .agg(F.count("*").alias("pair_count"))
+        .agg(F.count("*").alias("pair_count")),
+        "word-pairs",
     )
     starts = pairs.groupBy("first_word").agg(F.sum("pair_count").alias("starts"))
     ends = pairs.groupBy("second_word").agg(F.sum("pair_count").alias("ends"))
@@ -115,7 +119,9 @@ def vocabulary_growth(pages: DataFrame, rule: WordRule = STANDARD_WORDS) -> Data
     )
 
 
-def frequent_words(pages: DataFrame, one_in: int = 1000, rule: WordRule = STANDARD_WORDS) -> DataFrame:
+def frequent_words(
+    pages: DataFrame, one_in: int = 1000, rule: WordRule = STANDARD_WORDS
+) -> DataFrame:
     """The words that make up at least one in ``one_in`` of all words, from fixed-size sketches.
 
     A frequent-items sketch never underestimates. With 8 * ``one_in`` counters it overestimates by

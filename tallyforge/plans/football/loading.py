@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import is_known
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.ranking import one_per_key
 from tallyforge.plans.football.events import (
     LEAGUE,
     PERIODS,
@@ -77,9 +78,9 @@ class EventStore:
     def _write(self, events: DataFrame, tag: str) -> None:
         folders = {folder: _folder_name(F.col(name)) for name, folder in _FOLDERS.items()}
         typed = [F.col(name).cast(kind) for name, kind in EVENT_LAYOUT.items()]
+        rows = one_per_key(events.select(typed), ["event_id"]).withColumns(folders)
         # Rebalancing gives a small competition one file and splits a large one over many tasks.
-        rows = events.select(typed).distinct().withColumns(folders).hint("rebalance", *folders)
-        self._table.write(rows, tag, partition_by=list(folders))
+        self._table.write(rows.hint("rebalance", *folders), tag, partition_by=list(folders))
 
     def _current(self) -> DataFrame:
         parts, replaced = [], []

@@ -71,6 +71,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute rows now and keep them in the executors within the block; gives their number.
+
+    The lineage stays, so a lost partition is computed again. Plans made in the block know the
+    true size and the partitioning of the rows.
+    """
+    try:
+        yield rows.persist().count()
+    finally:
+        rows.unpersist()
+
+
 class LoopState:
     """The table that an iterative job carries from pass to pass, with its lineage cut each time."""
 

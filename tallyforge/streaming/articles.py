@@ -9,12 +9,19 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
 from tallyforge.sources.article_xml import exported_articles
-from tallyforge.streaming.job import StreamJob, parquet_feed
+from tallyforge.streaming.feeds import parquet_feed
+from tallyforge.streaming.job import StreamJob
 from tallyforge.streaming.live_table import REMOVED, LiveTable
 
 _BEFORE_ALL_TIMES = -(2**63)
 
 
+def _best_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each page's best offer per Arrow batch, so that a much-edited page floods no task."""
+    for offers in batches:
+        yield offers.sort_values(["time", "text"]).drop_duplicates("page_id", keep="last")
+
+
 def _replacements(
     page: tuple, offers: Iterator[pd.DataFrame], counted: GroupState
 ) -> Iterator[pd.DataFrame]:
@@ -40,6 +47,7 @@ def word_counts(rule: WordRule = STANDARD_WORDS) -> StreamJob:
             .where(F.col("page_id").isNotNull())
             .select("page_id", F.unix_micros("revised_at").alias("time"), "text")
             .fillna({"time": _BEFORE_ALL_TIMES, "text": ""})
+            .mapInPandas(_best_offers, "page_id bigint, time bigint, text string")
             .groupBy("page_id")
             .applyInPandasWithState(
                 _replacements,
@@ -50,15 +58,16 @@ def word_counts(rule: WordRule = STANDARD_WORDS) -> StreamJob:
             )
         )
 
-    def new_totals(texts: DataFrame, table: LiveTable) -> DataFrame:
+    def word_changes(texts: DataFrame) -> DataFrame:
+        sums = rule.explode(texts, "weight").groupBy("word").agg(F.sum("weight").alias("change"))
+        return sums.where(F.col("change") != 0)
+
+    def new_totals(changes: DataFrame, table: LiveTable) -> DataFrame:
+        counted = table.read(lambda stored: stored.join(changes, "word", "left_semi"))
         total = F.zeroifnull("total_count") + F.col("change")
-        return (
-            rule.explode(texts, "weight")
-            .groupBy("word")
-            .agg(F.sum("weight").alias("change"))
-            .where(F.col("change") != 0)
-            .join(table.read(), "word", "left")
-            .select("word", total.alias("total_count"), (total == 0).alias(REMOVED))
+        return changes.join(counted, "word", "left").select(
+            "word", total.alias("total_count"), (total == 0).alias(REMOVED)
         )
 
-    return StreamJob("word string, total_count bigint", ["word"], updates, new_totals)
+    schema = "word string, total_count bigint"
+    return StreamJob(schema, ["word"], updates, summarise=word_changes, merge=new_totals)

@@ -17,7 +17,8 @@ from tallyforge.plans.football.events import (
     score_aggregates,
 )
 from tallyforge.sources.tables import read_football_table
-from tallyforge.streaming.job import StreamJob, parquet_feed
+from tallyforge.streaming.feeds import first_arrivals, parquet_feed
+from tallyforge.streaming.job import StreamJob
 from tallyforge.streaming.live_table import LiveTable
 
 
@@ -33,7 +34,7 @@ def scorer_counts(players_path: str) -> StreamJob:
             parquet_feed(spark, inbox, "match_events")
             .where(is_goal())
             .select("event_id", *LEAGUE, acting_club(), acting_player())
-            .dropDuplicates(["event_id"])
+            .transform(first_arrivals, ["event_id"])
             .groupBy(*scorer)
             .agg(F.count("*").alias("goals"))
         )
@@ -46,7 +47,7 @@ def scorer_counts(players_path: str) -> StreamJob:
         "competition string, season string, club string, player_id bigint, player string, "
         "goals bigint"
     )
-    return StreamJob(schema, scorer, updates, named)
+    return StreamJob(schema, scorer, updates, merge=named)
 
 
 def scoreboard() -> StreamJob:
@@ -65,7 +66,7 @@ def scoreboard() -> StreamJob:
             of_proper_matches(parquet_feed(spark, inbox, "match_events"))
             .withColumn("home_gain", home_gain())
             .select("event_id", *MATCH, "event_period", "event_time", "home_gain")
-            .dropDuplicates(["event_id"])
+            .transform(first_arrivals, ["event_id"])
             .groupBy(*MATCH)
             .agg(
                 *score_aggregates(),

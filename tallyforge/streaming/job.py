@@ -1,45 +1,39 @@
 """Running a stream from a folder of arriving files into a ``LiveTable``."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.sources.tables import LAYOUTS, as_schema
-from tallyforge.streaming.live_table import LiveTable
+from tallyforge.sources.scratch import cached
+from tallyforge.streaming.live_table import LiveTable, Merge
 
-BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+def _state_settings(keeps_running: bool) -> dict[str, str]:
+    """State on disk instead of on the heap, without the extra read that counting its rows takes.
 
-
-def inbox_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files that takes a backlog in batches sized to the cluster."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return spark.readStream.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=tasks * BATCH_BYTES_PER_TASK
-    )
-
-
-def parquet_feed(spark: SparkSession, inbox: str, layout: str) -> DataFrame:
-    """The stream of Parquet files that arrive in a folder, in one of the declared layouts."""
-    return inbox_reader(spark).schema(as_schema(LAYOUTS[layout])).parquet(inbox)
+    A running job checkpoints only its changes. A scheduled one would have to replay them all at
+    every start, so it checkpoints the state's files.
+    """
+    store = "spark.sql.streaming.stateStore"
+    return {
+        f"{store}.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+    }
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open; a stream copies them as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -47,22 +41,20 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _as_they_are(batch: DataFrame, table: LiveTable) -> DataFrame:
-    return batch
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """How a stream becomes a stored table.
 
-    ``updates`` turns the inbox folder into a stream. Each of its batches is stored as it is, or
-    as what ``changes`` makes of it and the table so far.
+    ``updates`` turns the inbox folder into a stream, whose batches are stored as they are unless
+    the job has further steps: ``summarise`` reduces a batch in one pass, and ``merge`` turns the
+    outcome, which it may read several times, into changes of the table so far.
     """
 
     schema: str
     keys: Sequence[str]
     updates: Callable[[SparkSession, str], DataFrame]
-    changes: Callable[[DataFrame, LiveTable], DataFrame] = _as_they_are
+    summarise: Callable[[DataFrame], DataFrame] | None = None
+    merge: Merge | None = None
 
     def table(self, spark: SparkSession, table_path: str) -> LiveTable:
         """The job's table; it can be read while the job runs."""
@@ -78,11 +70,21 @@ class StreamJob:
         """
         table = self.table(spark, table_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(spark):
+        with _defaults(spark, _state_settings(keeps_running=bool(every))):
             return (
                 self.updates(spark, inbox)
                 .writeStream.outputMode("update")
-                .foreachBatch(lambda batch, number: table.apply(batch, number, self.changes))
+                .foreachBatch(partial(self._store, table))
                 .trigger(**trigger)
                 .start(checkpointLocation=table.checkpoint)
             )
+
+    def _store(self, table: LiveTable, batch: DataFrame, batch_id: int) -> None:
+        rows = self.summarise(batch) if self.summarise else batch
+        if self.merge is None:
+            table.apply(rows, batch_id)
+            return
+        # A batch updates the state as it is computed, so it must be computed once and in full,
+        # also where a join with an empty table would skip it.
+        with cached(rows):
+            table.apply(rows, batch_id, self.merge)

@@ -1,7 +1,5 @@
 """The stored table that a stream maintains, exactly once per batch."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +12,8 @@ COMPACT_EVERY = 16
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+Merge = Callable[[DataFrame, "LiveTable"], DataFrame]
+
 
 class LiveTable:
     """A table to which each batch writes only the rows that it changes.
@@ -43,17 +43,20 @@ class LiveTable:
         """Where the stream keeps its progress: inside the table, whose batch numbers it defines."""
         return f"{self._versions.path}/_checkpoint"
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that ``narrow`` keeps.
+
+        ``narrow`` is applied before the newest rows are picked, so only what it keeps is shuffled.
+        If it keeps a row of a key, it must keep the newer rows of that key too.
+        """
         versions = self._versions_in_force()
         if not versions:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._resolved(self._stored_rows(versions), len(versions))
+        stored = self._stored_rows(versions)
+        return self._resolved(narrow(stored) if narrow else stored, len(versions))
 
-    def apply(
-        self, batch: DataFrame, batch_id: int, changes: Callable[[DataFrame, LiveTable], DataFrame]
-    ) -> None:
-        """Store the ``changes`` that a batch makes to this table, unless that has been done."""
+    def apply(self, batch: DataFrame, batch_id: int, merge: Merge | None = None) -> None:
+        """Store a batch, or the changes that ``merge`` makes of it, unless that has been done."""
         newest = next(self._versions.history(), None)
         applied = int(newest.tag.partition("-")[2]) if newest else -1
         if batch_id < applied:
@@ -62,7 +65,7 @@ class LiveTable:
             # The batch must still be computed, so that its state is committed this time.
             batch.write.format("noop").mode("append").save()
             return
-        rows, kind = changes(batch, self), _CHANGES
+        rows, kind = merge(batch, self) if merge else batch, _CHANGES
         versions = self._versions_in_force() if self._keys else []
         if len(versions) >= self._compact_every:
             stored = self._stored_rows(versions).unionByName(rows, allowMissingColumns=True)

@@ -17,7 +17,8 @@ from tallyforge.plans.power.readings import (
     model_inputs,
 )
 from tallyforge.plans.power.weekend import predict_weekend
-from tallyforge.streaming.job import StreamJob, parquet_feed
+from tallyforge.streaming.feeds import first_arrivals, parquet_feed
+from tallyforge.streaming.job import StreamJob
 from tallyforge.streaming.live_table import REMOVED, LiveTable
 
 _SESSION = ["building_id", "started_at"]
@@ -32,7 +33,7 @@ def hourly_power() -> StreamJob:
             parquet_feed(spark, inbox, "power_readings")
             .where(all_known(CONSUMERS))
             .select(*READING, row_sum(CONSUMERS).alias("consumption_w"), "power_solar_plant")
-            .dropDuplicates(READING)
+            .transform(first_arrivals, READING)
             .groupBy("building_id", hour_start("measured_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("readings"),
@@ -76,26 +77,33 @@ def charging_sessions(min_watts: float = 1000.0, max_pause_minutes: int = 5) ->
                 (watts / WATT_MINUTES_PER_KWH).alias("energy_kwh"),
                 watts.alias("peak_w"),
             )
-            .dropDuplicates(_SESSION)
+            .transform(first_arrivals, _SESSION)
         )
 
     def merged(minutes: DataFrame, table: LiveTable) -> DataFrame:
         touched_days = _with_days(minutes, pause).select("building_id", "day").distinct()
-        nearby = (
-            _with_days(table.read())
-            .join(touched_days, ["building_id", "day"], "left_semi")
-            .drop("day")
-            .distinct()
+
+        def on_touched_days(stored: DataFrame) -> DataFrame:
+            found = _with_days(stored).join(touched_days, touched_days.columns, "left_semi")
+            return found.drop("day").distinct()
+
+        nearby = table.read(on_touched_days)
+        spans = nearby.unionByName(minutes)
+        sessions = merge_spans(spans, ["building_id"], pause, _SESSION_FIGURES)
+        # A removed session keeps its end, so its removal is found wherever the session would be.
+        former = nearby.select(*_SESSION, F.col("ended_at").alias("former_end"))
+        return (
+            sessions.join(former, _SESSION, "full")
+            .withColumn("ended_at", F.coalesce("ended_at", "former_end"))
+            .withColumn(REMOVED, F.isnull("readings"))
+            .drop("former_end")
         )
-        sessions = merge_spans(nearby.unionByName(minutes), ["building_id"], pause, _SESSION_FIGURES)
-        with_replaced = sessions.join(nearby.select(_SESSION), _SESSION, "full")
-        return with_replaced.withColumn(REMOVED, F.isnull("readings"))
 
     schema = (
         "building_id bigint, started_at timestamp, ended_at timestamp, readings bigint, "
         "energy_kwh double, peak_w double"
     )
-    return StreamJob(schema, _SESSION, updates, merged)
+    return StreamJob(schema, _SESSION, updates, merge=merged)
 
 
 def weekend_scoring(model_path: str | None, trained_until: datetime) -> StreamJob:
@@ -108,7 +116,7 @@ def weekend_scoring(model_path: str | None, trained_until: datetime) -> StreamJo
 
     def updates(spark: SparkSession, inbox: str) -> DataFrame:
         inputs = model_inputs(parquet_feed(spark, inbox, "power_readings"))
-        fresh = inputs.select(*READING, *FEATURES, "label").dropDuplicates(READING)
+        fresh = first_arrivals(inputs.select(*READING, *FEATURES, "label"), READING)
         seen = (F.col("measured_at") < trained_until).alias("seen_in_training")
         return predict_weekend(model, fresh).select(*READING, "label", seen, "predicted_label")
 

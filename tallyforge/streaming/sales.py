@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numbers import two_decimals
 from tallyforge.plans.sales.reports import REPORT_YEARS, Years, release_window, worldwide
 from tallyforge.sources.sales_csv import scan_sales_files
-from tallyforge.streaming.job import StreamJob, inbox_reader
+from tallyforge.streaming.feeds import inbox_reader
+from tallyforge.streaming.job import StreamJob
 
 
 def sales_totals(years: Years = REPORT_YEARS) -> StreamJob:

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tallyforge.operators.ordered import HOT_GROUP_SETTING
+from tallyforge.operators.partitioning import HOT_GROUP_SETTING
 from tallyforge.session import build_session
 from tallyforge.sources.tables import LAYOUTS, table_path
 from tests.awkward import awkward_tables
@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # Many short jobs on few rows: quick compilation and small buffers suit them best.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
