@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.catalog import named_queries
@@ -15,17 +16,29 @@ from tallyforge.plans.articles import loading as article_loading
 from tallyforge.plans.articles import vocabulary
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.plans.football import scorers
-from tallyforge.plans.football.loading import EventStore
-from tallyforge.plans.power import weekend
+from tallyforge.plans.football.loading import EventStore, find_offenders, quarantine_offenders
+from tallyforge.plans.power import datasets, weekend
+from tallyforge.plans.power.readings import examples
 from tallyforge.plans.sales import loading as sales_loading
 from tallyforge.plans.sales import reports
 from tallyforge.session import build_session
-from tallyforge.sources.article_xml import read_article_files
+from tallyforge.sources.article_files import read_article_files
 from tallyforge.sources.scratch import scratch_scope
 from tallyforge.sources.tables import read_football_table, read_readings
 from tallyforge.streaming import articles, football, power, sales
+from tallyforge.streaming.job import StreamJob
 
+Command = Callable[..., DataFrame]
 
+_COMMANDS: list[Command] = []
+
+
+def _command(function: Command) -> Command:
+    _COMMANDS.append(function)
+    return function
+
+
+@_command
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named query on a folder of tables."""
     queries = named_queries()
@@ -34,16 +47,21 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
+@_command
 def sales_report(
     spark: SparkSession,
     sales_files: str,
     first_year: int = reports.REPORT_YEARS.first,
     last_year: int = reports.REPORT_YEARS.last,
+    region: str = reports.REPORT_REGION,
+    console: str = reports.REPORT_CONSOLE,
 ) -> DataFrame:
-    """Yearly totals of the publisher that sold most in Japan."""
-    return reports.sales_report(spark, sales_files, reports.Years(first_year, last_year))
+    """Yearly totals of the publisher that sold most in a region: jp, na, pal or other."""
+    years = reports.Years(first_year, last_year)
+    return reports.sales_report(spark, sales_files, years, region, console)
 
 
+@_command
 def scorers_report(
     spark: SparkSession, events: str, players: str, season: str | None = None
 ) -> DataFrame:
@@ -51,6 +69,7 @@ def scorers_report(
     return scorers.scorers_report(spark, events, players, season)
 
 
+@_command
 def words_report(
     spark: SparkSession, export_files: str, count: int = 10, whole_word_stop: bool = False
 ) -> DataFrame:
@@ -59,6 +78,7 @@ def words_report(
     return vocabulary.words_report(spark, export_files, count, rule)
 
 
+@_command
 def weekend_report(
     spark: SparkSession, readings: str, trees: int = Forest.trees, depth: int = Forest.depth
 ) -> DataFrame:
@@ -66,6 +86,7 @@ def weekend_report(
     return weekend.weekend_report(spark, readings, Forest(trees, depth))
 
 
+@_command
 def publish(
     spark: SparkSession,
     sales_files: str,
@@ -81,17 +102,37 @@ def publish(
     return publishing.publish_reports(spark, inputs, reports_dir, stop_after)
 
 
+@_command
 def load_sales(spark: SparkSession, sales_files: str, table: str) -> DataFrame:
     """Replace a sales table by the content of delimited files."""
     return sales_loading.load_sales(spark, sales_files, table)
 
 
+@_command
+def screen_sales(spark: SparkSession, sales_lines: str, table: str, quarantine: str) -> DataFrame:
+    """Load the sound ones of a Parquet table of delivered lines and quarantine the others."""
+    return sales_loading.load_sound_lines(spark.read.parquet(sales_lines), table, quarantine)
+
+
+@_command
 def merge_sales(spark: SparkSession, sales_lines: str, table: str) -> DataFrame:
     """Merge a Parquet table of delivered lines into a sales table."""
     return sales_loading.merge_into_catalogue(spark.read.parquet(sales_lines), table)
 
 
-def load_events(spark: SparkSession, events: str, table: str, season: str | None = None) -> DataFrame:
+@_command
+def check_events(
+    spark: SparkSession, events: str, players: str, kinds: str, tags: str, quarantine: str
+) -> DataFrame:
+    """Count the events that break each rule and quarantine them."""
+    tables = (read_football_table(spark, path) for path in (events, players, kinds, tags))
+    return quarantine_offenders(find_offenders(*tables), quarantine)
+
+
+@_command
+def load_events(
+    spark: SparkSession, events: str, table: str, season: str | None = None
+) -> DataFrame:
     """Replace the event store, or one season of it."""
     store, rows = EventStore(spark, table), read_football_table(spark, events)
     if season is None:
@@ -101,21 +142,31 @@ def load_events(spark: SparkSession, events: str, table: str, season: str | None
     return store.summary()
 
 
+@_command
+def audit_exports(spark: SparkSession, exports: str, quarantine: str) -> DataFrame:
+    """Check a Parquet table of XML exports and quarantine the ill-formed ones."""
+    return article_loading.audit_exports(spark.read.parquet(exports), quarantine)
+
+
+@_command
 def load_articles(spark: SparkSession, export_files: str, table: str) -> DataFrame:
     """Replace a flat article table by the pages of XML exports."""
     return article_loading.load_articles(spark, export_files, table)
 
 
+@_command
 def store_pages(spark: SparkSession, pages: str, table: str) -> DataFrame:
     """Start a table of newest revisions from a Parquet table of pages."""
     return article_loading.store_pages(spark.read.parquet(pages), table)
 
 
+@_command
 def merge_articles(spark: SparkSession, export_files: str, table: str) -> DataFrame:
     """Merge XML exports into a table of newest revisions."""
     return article_loading.merge_revisions(read_article_files(spark, export_files), table)
 
 
+@_command
 def index_words(spark: SparkSession, pages: str, table: str) -> DataFrame:
     """Build the word index of a Parquet table of pages."""
     index = WordIndex(spark, table)
@@ -123,16 +174,32 @@ def index_words(spark: SparkSession, pages: str, table: str) -> DataFrame:
     return index.read()
 
 
+@_command
 def find_word(spark: SparkSession, table: str, word: str) -> DataFrame:
     """Look a word up in a word index."""
     return WordIndex(spark, table).look_up(word)
 
 
+@_command
+def sample_readings(spark: SparkSession, readings: str, table: str) -> DataFrame:
+    """Store a repeatable tenth of the complete readings, for experiments."""
+    return datasets.store_trial_sample(read_readings(spark, readings), table)
+
+
+@_command
 def train_weekend(spark: SparkSession, readings: str, model: str) -> DataFrame:
     """Choose the weekend forest's size by cross-validation and save the best model."""
     return weekend.tune(read_readings(spark, readings), model)
 
 
+@_command
+def score_weekend(spark: SparkSession, readings: str, model: str) -> DataFrame:
+    """Apply a saved weekend model to every complete reading."""
+    rows = examples(read_readings(spark, readings))
+    return weekend.predict_weekend(PipelineModel.load(model), rows)
+
+
+@_command
 def stream(
     spark: SparkSession,
     job: str,
@@ -150,9 +217,10 @@ def stream(
             raise SystemExit(f"{job} needs {option}")
         return value
 
-    def training_end() -> datetime:
+    def weekend_scoring() -> StreamJob:
         end = datetime.fromisoformat(required(trained_until, "--trained-until"))
-        return end.replace(tzinfo=end.tzinfo or UTC)
+        end = end.replace(tzinfo=end.tzinfo or UTC)
+        return power.weekend_scoring(required(model, "--model"), end)
 
     jobs = {
         "sales-totals": sales.sales_totals,
@@ -161,7 +229,7 @@ def stream(
         "word-counts": articles.word_counts,
         "hourly-power": power.hourly_power,
         "charging-sessions": power.charging_sessions,
-        "weekend-scoring": lambda: power.weekend_scoring(required(model, "--model"), training_end()),
+        "weekend-scoring": weekend_scoring,
     }
     if job not in jobs:
         raise SystemExit(f"no stream is called {job}; choose from {', '.join(jobs)}")
@@ -170,27 +238,7 @@ def stream(
     return chosen.table(spark, table).read()
 
 
-_COMMANDS = (
-    query,
-    sales_report,
-    scorers_report,
-    words_report,
-    weekend_report,
-    publish,
-    load_sales,
-    merge_sales,
-    load_events,
-    load_articles,
-    store_pages,
-    merge_articles,
-    index_words,
-    find_word,
-    train_weekend,
-    stream,
-)
-
-
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataFrame]) -> None:
+def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     """Parameters without a default are positional arguments, the others options."""
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
@@ -199,7 +247,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
         elif default is False:
             parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(option, type=str if default is None else type(default), default=default)
+            kind = str if default is None else type(default)
+            parser.add_argument(option, type=kind, default=default)
     parser.add_argument("--output", help="write the result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")

@@ -18,10 +18,13 @@ def epoch_day(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / DAY).cast("int")
 
 
+def _wall_clock(instant: Column | str, zone: str) -> Column | str:
+    return instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
+
+
 def calendar_date(instant: Column | str, zone: str = "UTC") -> Column:
     """The date of the instant in a time zone, daylight saving included."""
-    wall_clock = instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
-    return F.date_from_unix_date(epoch_day(wall_clock))
+    return F.date_from_unix_date(epoch_day(_wall_clock(instant, zone)))
 
 
 def month_start(instant: Column | str) -> Column:
@@ -34,9 +37,10 @@ def hour_start(instant: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / HOUR) * HOUR)
 
 
-def hour_of_day(instant: Column | str) -> Column:
-    """The UTC hour, 0 to 23."""
-    return F.floor(F.pmod(F.unix_seconds(instant), F.lit(DAY)) / HOUR).cast("int")
+def hour_of_day(instant: Column | str, zone: str = "UTC") -> Column:
+    """The hour of the instant in a time zone, 0 to 23."""
+    since_midnight = F.pmod(F.unix_seconds(_wall_clock(instant, zone)), F.lit(DAY))
+    return F.floor(since_midnight / HOUR).cast("int")
 
 
 def shifted(instant: Column | str, seconds: int) -> Column:

@@ -1,8 +1,8 @@
 """A separate two-class random forest for every group of a table.
 
 MLlib fits one model at a time, with a dozen jobs each, which is hopeless for millions of groups.
-So a group of ordinary size is trained inside one task, all such groups side by side. Only groups
-too large for a task are handed to MLlib, which spreads each over the cluster.
+So a group of ordinary size is trained inside one task, all of them side by side. Only hot groups
+and those too large for a task's memory are handed to MLlib, which spreads each over the cluster.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tallyforge.models.forest import Forest, fit_classifier
 from tallyforge.models.training import in_parallel, predict
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.partitioning import hot_group_rows
 from tallyforge.sources.scratch import materialize
 
-MAX_TASK_ROWS = 250_000
+# About 250 MB of features, or ten years of one series at a row per minute.
+MAX_TASK_ROWS = 5_000_000
 
 
 def _best_cut(values: np.ndarray, target: np.ndarray) -> tuple[float, float]:
@@ -70,7 +72,9 @@ def _hits_in_tasks(rows: DataFrame, key: str, features: Sequence[str], forest: F
     return rows.groupBy(key).applyInPandas(evaluate, schema)
 
 
-def _hits_with_mllib(rows: DataFrame, key: str, features: Sequence[str], forest: Forest) -> DataFrame:
+def _hits_with_mllib(
+    rows: DataFrame, key: str, features: Sequence[str], forest: Forest
+) -> DataFrame:
     labelled = rows.withColumn("label", F.col("target").cast("string"))
     model = fit_classifier(labelled.where(~F.col("is_test")), features, forest, ("false", "true"))
     hit = F.col("predicted_label") == F.col("label")
@@ -97,12 +101,14 @@ def evaluate_per_group(
         F.count_if(~is_test).alias("train_rows"),
         F.count_if(is_test).alias("test_rows"),
         (both_classes & F.bool_or(is_test)).alias("learnable"),
-        (F.count("*") > max_task_rows).alias("large"),
+        F.count("*").alias("rows"),
     )
     groups = materialize(groups, "model-groups")
+    total_rows = groups.agg(F.sum("rows")).first()[0] or 0
+    is_large = F.col("rows") > min(max_task_rows, hot_group_rows(rows.sparkSession, total_rows))
     learnable = groups.where("learnable")
-    small_rows = lookup(rows, learnable.where(~F.col("large")), [key], "left_semi")
-    large_keys = [row[key] for row in learnable.where("large").select(key).collect()]
+    small_rows = lookup(rows, learnable.where(~is_large), [key], "left_semi")
+    large_keys = [row[key] for row in learnable.where(is_large).select(key).collect()]
 
     def large_group_hits(value) -> DataFrame:
         return _hits_with_mllib(rows.where(F.col(key).eqNullSafe(value)), key, features, forest)

@@ -188,7 +188,7 @@ def neighbour_counts(memberships: DataFrame, wide_group_nodes: int = WIDE_GROUP_
     classes = materialize(marked.groupBy("node").agg(wide_groups.alias("class")), "node-classes")
 
     sizes = classes.groupBy(F.col("class").alias("other")).count()
-    class_memberships = sizes.select(F.explode("other").alias("group"), F.col("other").alias("node"))
+    class_memberships = sizes.select(F.explode("other"), "other").toDF("group", "node")
     via_wide = (
         lookup(_sharing_a_group(class_memberships), sizes, ["other"])
         .groupBy(F.col("node").alias("class"))

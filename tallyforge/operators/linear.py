@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.joins import lookup
 from tallyforge.sources.scratch import LoopState, materialize
 
+TERM = ["row", "column", "coefficient", "constant"]
 MAX_TASK_TERMS = 1_000_000
 MAX_ITERATIONS = 10_000
 TOLERANCE = 1e-13

@@ -24,18 +24,22 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
-def hot_keys(keys: DataFrame) -> DataFrame | None:
-    """The keys with more rows than an average task gets, or None if there are none.
+def hot_group_rows(spark: SparkSession, total_rows: int) -> int:
+    """The size above which a group is hot: more rows than an average task gets, and not just a few.
 
-    There are fewer such keys than shuffle partitions, which bounds the broadcast.
+    There are always fewer hot groups than shuffle partitions.
     """
-    spark = keys.sparkSession
+    floor = int(spark.conf.get(HOT_GROUP_SETTING, str(MIN_HOT_GROUP_ROWS)))
+    return max(floor, total_rows // task_count(spark))
+
+
+def hot_keys(keys: DataFrame) -> DataFrame | None:
+    """The keys of the hot groups, which are few enough to broadcast, or None if there are none."""
     sizes = keys.groupBy(*keys.columns).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     if not total:
         return None
-    floor = int(spark.conf.get(HOT_GROUP_SETTING, str(MIN_HOT_GROUP_ROWS)))
-    limit = max(floor, total // task_count(spark))
+    limit = hot_group_rows(keys.sparkSession, total)
     if largest <= limit:
         return None
     return F.broadcast(materialize(sizes.where(F.col("count") > limit), "hot-keys"))

@@ -1,11 +1,11 @@
-"""Time-series operators that work day by day, so that a long series spreads over many tasks."""
+"""Time-series operators that cut a series into days or less, so that many tasks share it."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyforge.functions.dates import DAY, epoch_day, seconds_between, shifted
+from tallyforge.functions.dates import DAY, MICROS, epoch_day, seconds_between, shifted
 
 Aggregates = Mapping[str, Callable[[str], Column]]
 
@@ -39,6 +39,56 @@ def with_lookback(
     )
 
 
+def _moments(value: Column, window: WindowSpec) -> Column:
+    """The number, sum and population variance of the values in a window."""
+    aggregates = {"rows": F.count, "total": F.sum, "variance": F.var_pop}
+    return F.struct(*(of(value).over(window).alias(name) for name, of in aggregates.items()))
+
+
+def _pooled(older: Column, newer: Column) -> Column:
+    """The rows, mean and sample deviation of two sets of values, from the ``_moments`` of each."""
+    rows = older["rows"] + newer["rows"]
+    total = F.zeroifnull(older["total"]) + F.zeroifnull(newer["total"])
+    step = F.try_divide(newer["total"], newer["rows"]) - F.try_divide(older["total"], older["rows"])
+    squares = (
+        F.zeroifnull(older["variance"] * older["rows"])
+        + F.zeroifnull(newer["variance"] * newer["rows"])
+        + F.zeroifnull(F.try_divide(step * step * older["rows"] * newer["rows"], rows))
+    )
+    return F.struct(
+        rows.alias("rows"),
+        F.try_divide(total, rows).alias("mean"),
+        F.when(rows > 1, F.sqrt(squares / (rows - 1))).alias("deviation"),
+    )
+
+
+def with_rolling_stats(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, seconds: int, own_row: bool
+) -> DataFrame:
+    """Add ``recent``: the rows, mean and sample deviation of a value over the last ``seconds``.
+
+    With ``own_row`` the period includes the row's own time and not its start, else the reverse.
+
+    Spark would add up a sliding frame anew for every row, which is quadratic in a dense series.
+    Here time is cut into blocks of one period. A row's period is then the end of one block and the
+    start of the next, and either part is a running aggregate.
+    """
+    start, end = (1 - seconds * MICROS, 0) if own_row else (-seconds * MICROS, -1)
+    block = F.floor(F.unix_seconds(time) / seconds)
+    in_block = Window.partitionBy(*keys, "_block")
+    back_to_start = in_block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -start)
+    up_to_end = in_block.orderBy("_at").rangeBetween(Window.unboundedPreceding, end)
+    is_lent = F.col("_block") != block
+    return (
+        rows.withColumn("_block", F.explode(F.array(block, block + 1)))
+        .withColumn("_at", F.unix_micros(time))
+        .withColumn("_older", _moments(F.when(is_lent, F.col(value)), back_to_start))
+        .where(~is_lent)
+        .withColumn("_newer", _moments(F.col(value), up_to_end))
+        .select(*rows.columns, _pooled(F.col("_older"), F.col("_newer")).alias("recent"))
+    )
+
+
 def gaps(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
     """Neighbouring times of a series more than ``seconds`` apart: last_before and first_after.
 

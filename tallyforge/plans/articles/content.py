@@ -1,18 +1,14 @@
-"""What single articles are about: statistics, keywords and links. Copies count once."""
+"""What single articles are about: statistics and keywords. Copies count once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
-from tallyforge.operators.graph import page_rank
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ranking import top_k
 from tallyforge.plans.articles.pages import distinct_articles, flattened, page_word_counts
 from tallyforge.sources.scratch import materialize
 
-# [[Target]], [[Target|label]] or [[Target#section]].
-_LINK = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
-
 
 def word_stats(pages: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFrame:
     """Each page's number of words, vocabulary, mean word length, longest and commonest word."""
@@ -42,17 +38,3 @@ def keywords(pages: DataFrame, per_page: int = 5, rule: WordRule = STANDARD_WORD
     scored = lookup(counts, counts.groupBy("word").count(), ["word"]).withColumn("score", score)
     best = top_k(scored, ["page_id"], [F.round("score", 9).desc(), F.asc("word")], per_page)
     return best.select("page_id", "place", "word", "occurrences", "score")
-
-
-def link_rank(pages: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank over titles. Only links that name another title exactly count, each once."""
-    titled = flattened(pages).where(F.col("title").isNotNull())
-    titles = titled.select(F.col("title").alias("target")).distinct()
-    links = (
-        titled.select("title", F.explode(F.regexp_extract_all("text", F.lit(_LINK))).alias("link"))
-        .select(F.col("title").alias("source"), F.trim("link").alias("target"))
-        .where(F.col("source") != F.col("target"))
-        .distinct()
-    )
-    edges = materialize(lookup(links, titles, ["target"], "left_semi"), "links")
-    return page_rank(titles.toDF("node"), edges, damping).withColumnRenamed("node", "title")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
+from tallyforge.operators.partitioning import task_count
 from tallyforge.plans.articles.pages import distinct_articles
 from tallyforge.sources.versioned import VersionedTable
 
@@ -30,7 +31,7 @@ class WordIndex:
         self, pages: DataFrame, rule: WordRule = STANDARD_WORDS, shards: int | None = None
     ) -> None:
         """Replace the index. By default it has one shard per shuffle partition."""
-        shards = shards or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shards = shards or task_count(pages.sparkSession)
         postings = (
             distinct_articles(pages)
             .select("page_id", F.posexplode(rule.words("text")).alias("offset", "word"))

@@ -1,11 +1,12 @@
 """Checking XML exports and getting their pages into stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.dates import calendar_date
 from tallyforge.plans.articles.pages import distinct_articles
-from tallyforge.sources.article_xml import article_of, parse_exports, read_article_files
+from tallyforge.sources.article_files import read_article_files
+from tallyforge.sources.article_xml import article_of, parse_exports
 from tallyforge.sources.scratch import materialize
 from tallyforge.sources.versioned import VersionedTable, replace_table
 
@@ -61,7 +62,7 @@ def audit_exports(exports: DataFrame, quarantine_path: str) -> DataFrame:
         .otherwise("ill_formed")
     )
 
-    def pages_without(field: str):
+    def pages_without(field: str) -> Column:
         return F.array_size(F.filter("page", lambda page: article_of(page)[field].isNull()))
 
     counts = {

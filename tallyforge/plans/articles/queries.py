@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.partitioning import spread
-from tallyforge.plans.articles import content, fields, loading, topics, vocabulary
+from tallyforge.plans.articles import content, fields, links, loading, topics, vocabulary
 from tallyforge.plans.articles.index import WordIndex
-from tallyforge.sources.article_xml import exported_articles, write_export_files
+from tallyforge.sources.article_files import write_export_files
+from tallyforge.sources.article_xml import exported_articles
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.tables import read_table
 
@@ -95,7 +96,12 @@ def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles scored by their importance in the graph of links between them."""
-    return content.link_rank(_pages(spark, data_dir))
+    return links.link_rank(_pages(spark, data_dir))
+
+
+def broken_article_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link targets that lead to no article, with the title that was probably meant."""
+    return links.broken_links(_pages(spark, data_dir))
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,7 +122,8 @@ totals AS (
     SELECT date_trunc('month', revised_at)::DATE AS month, word, count(*) AS total_count
     FROM words WHERE revised_at IS NOT NULL GROUP BY ALL
 )
-SELECT month, (row_number() OVER (PARTITION BY month ORDER BY total_count DESC, word))::INT AS place,
+SELECT month,
+       (row_number() OVER (PARTITION BY month ORDER BY total_count DESC, word))::INT AS place,
        word, total_count
 FROM totals QUALIFY place <= 10
 """
@@ -146,7 +147,8 @@ page_words AS (SELECT page_id, word, count(*) AS occurrences FROM words GROUP BY
 WORD_STATS = f"""
 WITH {_PAGE_WORDS}
 SELECT page_id, title, coalesce(sum(occurrences), 0)::BIGINT AS words,
-       count(word) AS distinct_words, sum(len(word) * occurrences) / sum(occurrences) AS mean_length,
+       count(word) AS distinct_words,
+       sum(len(word) * occurrences) / sum(occurrences) AS mean_length,
        first(word ORDER BY len(word) DESC, word) AS longest_word,
        first(word ORDER BY occurrences DESC, word) AS top_word
 FROM once LEFT JOIN page_words USING (page_id) GROUP BY ALL
@@ -174,3 +176,18 @@ numbered AS (
 SELECT word, page_id, count(*) AS occurrences, list_sort(list(word_no)) AS positions
 FROM numbered GROUP BY ALL
 """
+
+BROKEN_LINKS = rf"""
+WITH {_STORED},
+written AS (
+    SELECT page_id, unnest(regexp_extract_all(text, '\[\[([^\[\]]*)\]\]', 1)) AS link FROM once
+),
+targets AS (
+    SELECT trim(string_split_regex(link, '[|#]')[1], ' ') AS target,
+           count(DISTINCT page_id) AS pages
+    FROM written GROUP BY ALL
+)
+SELECT target, pages, min(title) AS likely_title
+FROM targets LEFT JOIN once ON lower(title) = lower(target)
+WHERE target <> '' GROUP BY ALL HAVING count(*) FILTER (title = target) = 0
+"""

@@ -9,7 +9,7 @@ from tallyforge.functions.words import STANDARD_WORDS, WordRule, pieces
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ranking import top_k
 from tallyforge.plans.articles.pages import dated_articles, distinct_articles, flattened
-from tallyforge.sources.article_xml import read_article_files
+from tallyforge.sources.article_files import read_article_files
 from tallyforge.sources.scratch import materialize
 
 # 2**14 registers give a standard error below 1 percent.

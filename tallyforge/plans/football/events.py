@@ -58,7 +58,8 @@ def acting_club() -> Column:
 
 def player_names(players: DataFrame) -> DataFrame:
     """``player_id`` and the full name ``player``, which is null if either part is."""
-    return players.select("player_id", F.concat("first_name", F.lit(" "), "last_name").alias("player"))
+    full_name = F.concat("first_name", F.lit(" "), "last_name")
+    return players.select("player_id", full_name.alias("player"))
 
 
 def of_proper_matches(events: DataFrame) -> DataFrame:

@@ -158,9 +158,11 @@ def find_offenders(
 
 def quarantine_offenders(offenders: DataFrame, quarantine_path: str) -> DataFrame:
     """Store the result of ``find_offenders`` and return the number of bad rows for every rule."""
-    rows_by_rule = [
-        F.zeroifnull(F.sum(F.when(F.array_contains("broken_rules", rule), F.col("rows")))).alias(rule)
-        for rule in ("repeat", *_requirements())
-    ]
-    totals = replace_table(offenders, quarantine_path).agg(*rows_by_rule)
+
+    def rows_breaking(rule: str) -> Column:
+        rows = F.when(F.array_contains("broken_rules", rule), F.col("rows"))
+        return F.zeroifnull(F.sum(rows)).alias(rule)
+
+    rules = ("repeat", *_requirements())
+    totals = replace_table(offenders, quarantine_path).agg(*map(rows_breaking, rules))
     return totals.unpivot([], totals.columns, "rule", "bad_rows")

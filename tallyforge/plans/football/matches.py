@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.linear import MAX_TASK_TERMS, solve_systems
+from tallyforge.operators.linear import MAX_TASK_TERMS, TERM, solve_systems
 from tallyforge.operators.ordered import OrderedGroups
 from tallyforge.operators.ranking import with_rank
 from tallyforge.plans.football.events import (
@@ -38,6 +38,31 @@ def results(events: DataFrame) -> DataFrame:
     )
 
 
+def missing_returns(events: DataFrame) -> DataFrame:
+    """The fixtures without events whose clubs met the other way round in that season.
+
+    Clubs play each other at home and away, so these matches are missing from the feed, and their
+    goals from every ranking. ``first_leg_id`` is the match that is there.
+    """
+    sides = ("home_team", "away_team")
+    return (
+        of_proper_matches(events)
+        .groupBy(*LEAGUE, F.least(*sides).alias("club"), F.greatest(*sides).alias("opponent"))
+        .agg(
+            F.bool_or(F.col("home_team") < F.col("away_team")).alias("hosted"),
+            F.bool_or(F.col("home_team") > F.col("away_team")).alias("visited"),
+            F.min("match_id").alias("first_leg_id"),
+        )
+        .where(F.col("hosted") != F.col("visited"))
+        .select(
+            *LEAGUE,
+            F.when(F.col("hosted"), F.col("opponent")).otherwise(F.col("club")).alias("home_team"),
+            F.when(F.col("hosted"), F.col("club")).otherwise(F.col("opponent")).alias("away_team"),
+            "first_leg_id",
+        )
+    )
+
+
 def _club_games(events: DataFrame) -> DataFrame:
     """Every match twice, once as each of its clubs sees it."""
     views = [
@@ -117,6 +142,6 @@ def ratings(events: DataFrame, max_task_terms: int = MAX_TASK_TERMS) -> DataFram
     )
     own_terms = clubs.select(*LEAGUE, "club", "club", 2 + played, 1 + (won - lost) / 2)
     opponent_terms = fixtures.select(*LEAGUE, "club", "opponent", -played, F.lit(0.0))
-    terms = own_terms.union(opponent_terms).toDF(*LEAGUE, "row", "column", "coefficient", "constant")
+    terms = own_terms.union(opponent_terms).toDF(*LEAGUE, *TERM)
     solution = solve_systems(terms, LEAGUE, max_task_terms).toDF(*LEAGUE, "club", "rating")
     return clubs.join(solution, [*LEAGUE, "club"])

@@ -23,6 +23,12 @@ def top_scorers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_scorers_current_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two leagues' seven best scorers of 2017-2018 alone, with repeated events counted once."""
+    goals = scorers.distinct_goals(_events(spark, data_dir))
+    return scorers.top_scorers(goals, _players(spark, data_dir), season=CURRENT_SEASON)
+
+
 def scorer_goal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scorer's goals per club and competition, with the player's names."""
     return scorers.named_goal_counts(_events(spark, data_dir), _players(spark, data_dir))
@@ -48,6 +54,11 @@ def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.results(_events(spark, data_dir))
 
 
+def missing_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return matches that the event feed lacks."""
+    return matches.missing_returns(_events(spark, data_dir))
+
+
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league table of every competition and season."""
     return matches.standings(_events(spark, data_dir))

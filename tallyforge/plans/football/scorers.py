@@ -34,6 +34,11 @@ REPORT_PLACES = 7
 QUARTER_HOURS = (0, 15, 30, 45)
 
 
+def distinct_goals(events: DataFrame) -> DataFrame:
+    """The scorers' events without their repeats, with the columns that the rankings here need."""
+    return once_each(events.where(is_goal()), *LEAGUE, "event_team", "event_player_id", "tags")
+
+
 def _goal_counts(events: DataFrame) -> DataFrame:
     goals = events.where(is_goal()).select("competition", acting_club(), acting_player())
     return goals.groupBy(goals.columns).agg(F.count("*").alias("goals"))

@@ -52,6 +52,11 @@ QUALIFY row_number() OVER (PARTITION BY competition ORDER BY goals DESC, player,
 ORDER BY competition DESC, goals DESC, player, club
 """
 
+CURRENT_TOP_SCORERS = f"""
+WITH match_events AS (SELECT DISTINCT * FROM main.match_events WHERE season = '2017-2018')
+{TOP_SCORERS}
+"""
+
 SEASON_TOP_SCORERS = f"""
 WITH {TAGGED},
 scorers AS (
@@ -134,7 +139,8 @@ PLAYER_SEASON_STATS = f"""
 WITH {TAGGED}
 SELECT player_id, player_role, birth_area, count(DISTINCT match_id) AS matches,
        count(event_id) AS events, count(*) FILTER (event_name = 'Pass') AS passes,
-       count(*) FILTER (event_name = 'Shot') AS shots, count(*) FILTER (event_name = 'Foul') AS fouls,
+       count(*) FILTER (event_name = 'Shot') AS shots,
+       count(*) FILTER (event_name = 'Foul') AS fouls,
        count(*) FILTER (goal) AS goals, count(*) FILTER (own_goal) AS own_goals
 FROM players LEFT JOIN once ON event_player_id = player_id AND season = '2017-2018'
 GROUP BY ALL
@@ -280,3 +286,13 @@ WITH counts AS (
 )
 SELECT * FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME rule VALUE bad_rows)
 """
+
+MISSING_RETURNS = f"""
+WITH {_SCORES},
+returns AS (
+    SELECT competition, season, scores.away_team AS home_team, scores.home_team AS away_team,
+           min(match_id) AS first_leg_id
+    FROM scores GROUP BY ALL
+)
+SELECT * FROM returns ANTI JOIN scores USING (competition, season, home_team, away_team)
+"""

@@ -74,7 +74,7 @@ def cooling_predictions(readings: DataFrame, forest: Forest = COOLING_FOREST) ->
 
 
 def _blend(total: str, weight: Column | str, prior: Column, prior_weight: Column | float) -> Column:
-    """total / weight, drawn towards a prior the less weight there is; the prior if there is none."""
+    """total / weight, drawn towards a prior the less weight there is; without any, the prior."""
     blended = F.try_divide(F.col(total) + prior * prior_weight, F.zeroifnull(weight) + prior_weight)
     return F.coalesce(blended, prior)
 
@@ -98,7 +98,7 @@ def load_forecast(
         .groupBy("building_id", hour_start("measured_at").alias("measured_at"))
         .agg(F.avg("consumption_w").alias("actual_w"))
         .select("*", day_label(zone))
-        .withColumn("local_hour", hour_of_day(F.from_utc_timestamp("measured_at", zone))),
+        .withColumn("local_hour", hour_of_day("measured_at", zone)),
         "hourly-loads",
     )
     is_past = F.col("measured_at") < hour_start(F.lit(start))

@@ -83,37 +83,52 @@ def frozen_runs(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     )
     return (
         merge_spans(spans, run, MINUTE, {"repeats": F.sum})
-        .withColumns({"started_at": shifted("started_at", -MINUTE), "readings": F.col("repeats") + 1})
+        .withColumn("started_at", shifted("started_at", -MINUTE))
+        .withColumn("readings", F.col("repeats") + 1)
         .where(F.col("readings") >= min_readings)
         .select("building_id", "sensor", "started_at", "ended_at", "readings", "stuck_value")
     )
 
 
+def _last_known(series: WindowSpec) -> dict[str, Column]:
+    """Per sensor, the time in microseconds and the value of its last known reading before a row."""
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+
+    def last(sensor: str, of: Column) -> Column:
+        return F.last(F.when(is_known(sensor), of), ignorenulls=True).over(earlier)
+
+    return {
+        f"last_{sensor}": F.struct(
+            last(sensor, F.unix_micros("measured_at")).alias("time"),
+            last(sensor, F.col(sensor)).alias("value"),
+        )
+        for sensor in SENSORS
+    }
+
+
+def _hole_before(sensor: str, max_seconds: int) -> Column:
+    """The two known points around the minutes that a sensor lacks just before a row, if any."""
+    now, then = F.unix_micros("measured_at"), F.col(f"last_{sensor}.time")
+    next_minute = then - F.pmod(then, F.lit(MINUTE * MICROS)) + MINUTE * MICROS
+    return F.when(
+        is_known(sensor) & (next_minute < now) & (now - then <= max_seconds * MICROS),
+        F.struct(
+            then.alias("from_time"),
+            F.col(f"last_{sensor}.value").alias("from_value"),
+            next_minute.alias("first_minute"),
+            now.alias("to_time"),
+            F.col(sensor).alias("to_value"),
+        ),
+    )
+
+
 def interpolated_minutes(readings: DataFrame, max_minutes: int = 6) -> DataFrame:
     """Straight-line values for the minutes between known values at most ``max_minutes`` apart."""
     reach = max_minutes * MINUTE
-
-    def holes_before(series: WindowSpec) -> dict[str, Column]:
-        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-        now = F.unix_micros("measured_at")
-        holes = {}
-        for sensor in SENSORS:
-            then = F.last(F.when(is_known(sensor), now), ignorenulls=True).over(earlier)
-            next_minute = then - F.pmod(then, F.lit(MINUTE * MICROS)) + MINUTE * MICROS
-            holes[sensor] = F.when(
-                is_known(sensor) & (next_minute < now) & (now - then <= reach * MICROS),
-                F.struct(
-                    then.alias("from_time"),
-                    F.last(known_or_null(sensor), ignorenulls=True).over(earlier).alias("from_value"),
-                    next_minute.alias("first_minute"),
-                    now.alias("to_time"),
-                    F.col(sensor).alias("to_value"),
-                ),
-            )
-        return holes
-
     rows = once_each(readings, *SENSORS)
-    holes = with_lookback(rows, ["building_id"], "measured_at", reach, holes_before)
+    holes = with_lookback(rows, ["building_id"], "measured_at", reach, _last_known).withColumns(
+        {sensor: _hole_before(sensor, reach) for sensor in SENSORS}
+    )
     minutes = F.sequence("first_minute", F.col("to_time") - 1, F.lit(MINUTE * MICROS))
     progress = (F.col("minute") - F.col("from_time")) / (F.col("to_time") - F.col("from_time"))
     value = F.col("from_value") + (F.col("to_value") - F.col("from_value")) * progress

@@ -92,6 +92,11 @@ def weekend_signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.single_feature_auc(_readings(spark, data_dir))
 
 
+def weekend_like_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekdays on which a building ran as on a weekend, such as holidays."""
+    return datasets.weekend_like_weekdays(_readings(spark, data_dir))
+
+
 def weekend_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the weekend forest, overall and per weekday."""
     return weekend.weekend_report(spark, table_path(data_dir, "power_readings"))

@@ -213,3 +213,20 @@ SELECT feature, count(*) FILTER (label = 'weekday') AS weekday_rows,
 FROM (SELECT unnest({list(_FEATURES)}) AS feature) LEFT JOIN ranked USING (feature)
 GROUP BY feature
 """
+
+WEEKEND_LIKE_WEEKDAYS = f"""
+WITH {READINGS},
+local_times AS (
+    SELECT *, timezone('Europe/Helsinki', timezone('UTC', measured_at)) AS wall_clock FROM once
+),
+days AS (
+    SELECT building_id, wall_clock::DATE AS day, count(*) AS readings,
+           avg(power_ventilation) AS level_w
+    FROM local_times WHERE hour(wall_clock) BETWEEN 9 AND 15 AND power_ventilation IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, avg(level_w) FILTER (isodow(day) <= 5) OVER (PARTITION BY building_id) AS weekday_w,
+       avg(level_w) FILTER (isodow(day) > 5) OVER (PARTITION BY building_id) AS weekend_w
+FROM days
+QUALIFY isodow(day) <= 5 AND round(abs(level_w - weekend_w), 6) < round(abs(level_w - weekday_w), 6)
+"""

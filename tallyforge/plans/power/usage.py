@@ -1,13 +1,13 @@
 """How much power the buildings use, and when. Days, hours and months are those of UTC."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.dates import MICROS, MINUTE, calendar_date, hour_of_day, month_start
+from tallyforge.functions.dates import MINUTE, calendar_date, hour_of_day, month_start
 from tallyforge.functions.numbers import all_known, known_or_null, row_sum
 from tallyforge.operators.ordered import OrderedGroups
 from tallyforge.operators.ranking import top_k
-from tallyforge.operators.timeline import with_lookback
+from tallyforge.operators.timeline import with_rolling_stats
 from tallyforge.plans.power.readings import (
     CONSUMERS,
     COOLING,
@@ -76,17 +76,18 @@ def weekly_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def monthly_peaks(readings: DataFrame, minutes: int = 15) -> DataFrame:
-    """Each building's highest mean over a full rolling window in each month, and when it ended."""
+def _recent_consumption(readings: DataFrame, minutes: int, own_row: bool) -> DataFrame:
+    rows, seconds = consumption(readings), minutes * MINUTE
+    building = ["building_id"]
+    return with_rolling_stats(rows, building, "measured_at", "consumption_w", seconds, own_row)
 
-    def rolling(series: WindowSpec) -> dict[str, Column]:
-        window = series.rangeBetween(1 - minutes * MINUTE * MICROS, 0)
-        return {"peak_w": F.avg("consumption_w").over(window), "rows": F.count("*").over(window)}
 
+def monthly_peaks(readings: DataFrame, minutes: int = 15) -> DataFrame:
+    """Each building's highest mean over a full rolling window in each month, and when it ended."""
     windows = (
-        with_lookback(consumption(readings), ["building_id"], "measured_at", minutes * MINUTE, rolling)
-        .where(F.col("rows") >= minutes)
-        .select("building_id", month_start("measured_at"), "peak_w", "measured_at")
+        _recent_consumption(readings, minutes, own_row=True)
+        .where(F.col("recent.rows") >= minutes)
+        .select("building_id", month_start("measured_at"), "recent.mean", "measured_at")
         .toDF("building_id", "month", "peak_w", "peak_at")
     )
     order = [F.round("peak_w", 3).desc(), F.asc("peak_at")]
@@ -101,21 +102,12 @@ def spikes(
     min_deviation_w: float = 1.0,
 ) -> DataFrame:
     """The minutes whose consumption lies many standard deviations from the mean before them."""
-    reach = minutes * MINUTE
-
-    def history(series: WindowSpec) -> dict[str, Column]:
-        before = series.rangeBetween(-reach * MICROS, -1)
-        return {
-            "baseline_w": F.avg("consumption_w").over(before),
-            "deviation_w": F.stddev_samp("consumption_w").over(before),
-            "history": F.count("*").over(before),
-        }
-
-    z_score = F.try_divide(F.col("consumption_w") - F.col("baseline_w"), F.col("deviation_w"))
+    baseline, deviation = F.col("recent.mean"), F.col("recent.deviation")
+    z_score = F.try_divide(F.col("consumption_w") - baseline, deviation)
     return (
-        with_lookback(consumption(readings), ["building_id"], "measured_at", reach, history)
-        .where((F.col("history") >= min_history) & (F.col("deviation_w") > min_deviation_w))
-        .select(*READING, "consumption_w", "baseline_w", z_score.alias("z_score"))
+        _recent_consumption(readings, minutes, own_row=False)
+        .where((F.col("recent.rows") >= min_history) & (deviation > min_deviation_w))
+        .select(*READING, "consumption_w", baseline.alias("baseline_w"), z_score.alias("z_score"))
         .where(F.abs(known_or_null("z_score")) > deviations)
     )
 

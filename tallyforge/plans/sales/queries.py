@@ -9,10 +9,18 @@ from tallyforge.sources.tables import read_table
 from tallyforge.sources.versioned import replace_table
 
 
+def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "game_sales")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "game_sales_lines")
+
+
 def unpack_sales_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the delivered sales files from their table and return their folder."""
     folder = new_folder(spark, "sales-files")
-    write_sales_files(read_table(spark, data_dir, "game_sales_lines"), folder)
+    write_sales_files(_lines(spark, data_dir), folder)
     return folder
 
 
@@ -29,7 +37,7 @@ def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that a tolerant load would damage, each with its place and reason."""
-    lines = read_table(spark, data_dir, "game_sales_lines")
+    lines = _lines(spark, data_dir)
     folder = new_folder(spark, "sales-screening")
     return loading.load_sound_lines(lines, f"{folder}/accepted", f"{folder}/quarantine")
 
@@ -37,35 +45,40 @@ def sales_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game catalogue after the delivered lines have corrected and extended it."""
     catalogue = new_folder(spark, "catalogue")
-    replace_table(read_table(spark, data_dir, "game_sales"), catalogue)
-    return loading.merge_into_catalogue(read_table(spark, data_dir, "game_sales_lines"), catalogue)
+    replace_table(_catalogue(spark, data_dir), catalogue)
+    return loading.merge_into_catalogue(_lines(spark, data_dir), catalogue)
 
 
 def sales_release_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases of 2001-2010, with missing figures set to zero."""
-    return reports.release_window(read_table(spark, data_dir, "game_sales"))
+    return reports.release_window(_catalogue(spark, data_dir))
 
 
 def top_publisher_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-selling publisher of 2001-2010 in each region and worldwide."""
-    return reports.regional_leaders(read_table(spark, data_dir, "game_sales"))
+    return reports.regional_leaders(_catalogue(spark, data_dir))
 
 
 def publisher_yearly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every publisher's yearly totals, with its rank in Japan and change on the year before."""
-    return reports.publisher_years(read_table(spark, data_dir, "game_sales"))
+    return reports.publisher_years(_catalogue(spark, data_dir))
 
 
 def console_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each console's share of sales per region and release year."""
-    return reports.console_shares(read_table(spark, data_dir, "game_sales"))
+    return reports.console_shares(_catalogue(spark, data_dir))
 
 
 def genre_console_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional sales by genre and console, with subtotals and a grand total."""
-    return reports.subtotals(read_table(spark, data_dir, "game_sales"))
+    return reports.subtotals(_catalogue(spark, data_dir))
 
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ten best-selling titles over all consoles."""
-    return reports.best_titles(read_table(spark, data_dir, "game_sales"))
+    return reports.best_titles(_catalogue(spark, data_dir))
+
+
+def publisher_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variants of publishers' names, and the sales that the reports lose to each."""
+    return reports.spelling_variants(_catalogue(spark, data_dir))

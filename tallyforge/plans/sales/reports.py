@@ -4,6 +4,7 @@ Missing figures count as 0, repeated rows count again, and text is compared exac
 a value of its own. Totals are rounded only after all summing.
 """
 
+import re
 from datetime import date
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from tallyforge.sources.sales_csv import read_sales_files
 from tallyforge.sources.scratch import materialize
 
 FIGURES = {"na": "na_sales", "jp": "jp_sales", "pal": "pal_sales", "other": "other_sales"}
+REGION_NAMES = {"na": "north_america", "jp": "japan", "pal": "pal", "other": "other"}
+REPORT_REGION = "jp"
+REPORT_CONSOLE = "PS2"
 
 
 class Years(NamedTuple):
@@ -52,37 +56,48 @@ def release_window(sales: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     return _zero_filled(sales.where(released)).select(columns)
 
 
-def _yearly_totals(sales: DataFrame, years: Years) -> DataFrame:
-    on_ps2 = F.when(F.col("console") == "PS2", worldwide())
+def _yearly_totals(sales: DataFrame, years: Years, region: str, console: str) -> DataFrame:
+    """Per publisher and year: the region's ``unrounded`` sales, then the three rounded totals."""
+    if region not in FIGURES:
+        raise ValueError(f"no region is called {region}; choose from {', '.join(FIGURES)}")
+    in_region = F.sum(FIGURES[region])
+    on_console = F.sum(F.when(F.col("console") == console, worldwide()))
+    console_name = re.sub(r"\W", "_", console.lower())
     return (
         release_window(sales, years)
         .groupBy("publisher", F.year("release_date").alias("year"))
         .agg(
-            F.sum("jp_sales").alias("japan_unrounded"),
-            two_decimals(F.sum("jp_sales")).alias("japan_total"),
+            in_region.alias("unrounded"),
+            two_decimals(in_region).alias(f"{REGION_NAMES[region]}_total"),
             two_decimals(F.sum(worldwide())).alias("global_total"),
-            two_decimals(F.sum(on_ps2)).alias("ps2_total"),
+            two_decimals(on_console).alias(f"{console_name}_total"),
         )
     )
 
 
-def japan_leader_by_year(sales: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
-    """Yearly Japan, global and PS2 totals of the publisher that sold most in Japan.
+def leader_by_year(
+    sales: DataFrame,
+    years: Years = REPORT_YEARS,
+    region: str = REPORT_REGION,
+    console: str = REPORT_CONSOLE,
+) -> DataFrame:
+    """Yearly totals of the publisher that sold most in a region: there, overall and on a console.
 
-    Ties go to the smallest name. If the releases without a publisher outsell every publisher,
-    the report is empty. ``ps2_total`` is null in a year without a PS2 release.
+    The totals are named like japan_total, global_total and ps2_total; the last is null in a year
+    without a release on the console. Ties go to the smallest name. If the releases without a
+    publisher outsell every publisher, the report is empty.
 
-    Every publisher carries its few yearly rows into the contest, so the input is read once.
+    Every publisher carries its one row per year into the contest, so the input is read once.
     """
-    one_year = F.struct("year", "publisher", "japan_total", "global_total", "ps2_total")
+    yearly = _yearly_totals(sales, years, region, console)
+    one_year = F.struct("year", "publisher", *yearly.columns[-3:])
     return (
-        _yearly_totals(sales, years)
-        .groupBy("publisher")
+        yearly.groupBy("publisher")
         .agg(
-            two_decimals(F.sum("japan_unrounded")).alias("in_japan"),
+            two_decimals(F.sum("unrounded")).alias("in_region"),
             F.collect_list(one_year).alias("years"),
         )
-        .orderBy(F.desc("in_japan"), F.asc_nulls_last("publisher"))
+        .orderBy(F.desc("in_region"), F.asc_nulls_last("publisher"))
         .limit(1)
         .where(F.col("publisher").isNotNull())
         .select(F.inline("years"))
@@ -90,9 +105,15 @@ def japan_leader_by_year(sales: DataFrame, years: Years = REPORT_YEARS) -> DataF
     )
 
 
-def sales_report(spark: SparkSession, sales_path: str, years: Years = REPORT_YEARS) -> DataFrame:
-    """The yearly totals of Japan's leading publisher, from a folder of delimited sales files."""
-    return japan_leader_by_year(read_sales_files(spark, sales_path), years)
+def sales_report(
+    spark: SparkSession,
+    sales_path: str,
+    years: Years = REPORT_YEARS,
+    region: str = REPORT_REGION,
+    console: str = REPORT_CONSOLE,
+) -> DataFrame:
+    """The yearly totals of a region's leading publisher, from a folder of delimited sales files."""
+    return leader_by_year(read_sales_files(spark, sales_path), years, region, console)
 
 
 def regional_leaders(sales: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
@@ -112,7 +133,7 @@ def publisher_years(sales: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """Every publisher's yearly totals, its rank in Japan and its change on the year before."""
     year_before = Window.partitionBy("publisher").orderBy("year").rangeBetween(-1, -1)
     change = two_decimals(F.col("global_total") - F.max("global_total").over(year_before))
-    totals = _yearly_totals(sales, years).drop("japan_unrounded")
+    totals = _yearly_totals(sales, years, REPORT_REGION, REPORT_CONSOLE).drop("unrounded")
     changes = materialize(totals.withColumn("global_change", change), "publisher-years")
     ranked = with_rank(changes, ["year"], ["japan_total"], "japan_rank")
     return ranked.select(*totals.columns, "japan_rank", "global_change")
@@ -171,3 +192,25 @@ def best_titles(sales: DataFrame, per_genre: int = 10) -> DataFrame:
     )
     best = top_k(titles, ["genre"], [F.desc("global_total"), F.asc("title")], per_genre)
     return best.select("genre", "place", "title", "global_total", "consoles", "first_release")
+
+
+def spelling_variants(sales: DataFrame) -> DataFrame:
+    """The publisher names that differ only in case or blanks from a more ``usual_spelling``.
+
+    The reports compare names exactly, so a variant's sales are missing from its publisher's totals.
+    The usual spelling is the one with the most releases, then the smallest.
+    """
+    name = F.col("publisher")
+    spellings = materialize(
+        _zero_filled(sales.where(name.isNotNull()))
+        .groupBy(name)
+        .agg(F.count("*").alias("releases"), two_decimals(F.sum(worldwide())).alias("global_total"))
+        .withColumn("folded", F.regexp_replace(F.lower(F.trim(name)), " +", " ")),
+        "spellings",
+    )
+    commonest = F.min_by(name, F.struct(-F.col("releases"), name)).alias("usual_spelling")
+    return (
+        lookup(spellings, spellings.groupBy("folded").agg(commonest), ["folded"])
+        .where(name != F.col("usual_spelling"))
+        .select(name, "usual_spelling", "releases", "global_total")
+    )

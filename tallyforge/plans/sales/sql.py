@@ -1,4 +1,4 @@
-"""The sales results in DuckDB's SQL, over views named like the tables. The tests compare with it."""
+"""The sales results in DuckDB's SQL, over views named like the tables, for the tests."""
 
 _COLUMNS = (
     "title, console, genre, publisher, developer, "
@@ -159,3 +159,17 @@ SELECT genre,
        title, global_total, consoles, first_release
 FROM titles QUALIFY place <= 10
 """
+
+SPELLING_VARIANTS = f"""
+WITH {_CATALOGUE},
+spellings AS (
+    SELECT publisher, count(*) AS releases, round(sum(world), 2)::DOUBLE AS global_total
+    FROM sales WHERE publisher IS NOT NULL GROUP BY ALL
+)
+SELECT publisher, first(publisher) OVER same_name AS usual_spelling, releases, global_total
+FROM spellings
+WINDOW same_name AS (
+    PARTITION BY regexp_extract_all(lower(publisher), '[^ ]+') ORDER BY releases DESC, publisher
+)
+QUALIFY publisher <> usual_spelling
+"""

@@ -1,28 +1,23 @@
 """XML article exports: a root element that holds ``<page>`` elements.
 
-Exports come as files or as a table of their texts (export_id, xml_text). Either gives articles:
-page_id, title, revised_at and text. Attributes are ignored, values are trimmed, and of several
-revisions the last counts. A missing, empty or unreadable value is null. An ill-formed export gives
-no articles at all, not even those before the fault.
+An export gives articles: page_id, title, revised_at and text. Attributes are ignored, values are
+trimmed, and of several revisions the last counts. A missing, empty or unreadable value is null. An
+ill-formed export gives no articles at all, not even those before the fault.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.parsing import parse_instant, parse_whole_number
 
 PAGE_SCHEMA = "id string, title string, revision array<struct<timestamp string, text string>>"
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
-
-_FAULT = "_corrupt_record"
-_OPTIONS = {"excludeAttribute": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _FAULT}
+FAULT = "_corrupt_record"
+XML_OPTIONS = {"excludeAttribute": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT}
 
 # What XML allows around the root element: white space, processing instructions and comments.
 _FILLER = r"(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
-_ROOT_START = rf"(?s)\A\uFEFF?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?<[^\s/>]++"
-_ROOT_END = rf"(?s)</[^\s>]++(?=\s*>{_FILLER}\z)"
+_ROOT_START = rf"(?s)\A\uFEFF?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?<([^\s/>]++)"
+_ROOT_END = rf"(?s)</([^\s>]++)(?=\s*>{_FILLER}\z)"
 _MORE_AFTER_EMPTY_ROOT = rf"""{_ROOT_START}(?>[^"'/>]+|"[^"]*"|'[^']*')*+/>{_FILLER}(?!\z)"""
 
 
@@ -37,11 +32,16 @@ def _sealed(xml_text: Column) -> Column:
     return F.when(~xml_text.rlike(_MORE_AFTER_EMPTY_ROOT), closed).otherwise("")
 
 
+def closes_root(head: Column, tail: Column) -> Column:
+    """Whether the end of a document is the end tag of the root element that its beginning opens."""
+    return F.regexp_extract(head, _ROOT_START, 1) == F.regexp_extract(tail, _ROOT_END, 1)
+
+
 def parse_exports(exports: DataFrame) -> DataFrame:
     """The exports with ``well_formed`` and ``page``, the array of page elements under the root."""
-    schema = f"page array<struct<{PAGE_SCHEMA}>>, {_FAULT} string"
-    document = F.from_xml(_sealed(F.col("xml_text")), schema, _OPTIONS)
-    well_formed = F.col(_FAULT).isNull()
+    schema = f"page array<struct<{PAGE_SCHEMA}>>, {FAULT} string"
+    document = F.from_xml(_sealed(F.col("xml_text")), schema, XML_OPTIONS)
+    well_formed = F.col(FAULT).isNull()
     # Behind a generator, a document is parsed once however often later steps look at it.
     return exports.select("*", F.inline(F.array(document))).select(
         *exports.columns,
@@ -61,53 +61,11 @@ def article_of(page: Column) -> Column:
     )
 
 
-def _articles(pages: DataFrame) -> DataFrame:
+def page_articles(pages: DataFrame) -> DataFrame:
+    """One row per article in a column ``page`` of page elements."""
     return pages.select(article_of(F.col("page")).alias("article")).select("article.*")
 
 
 def exported_articles(exports: DataFrame) -> DataFrame:
     """One row per article in the ``xml_text`` column of a table or stream."""
-    return _articles(parse_exports(exports).select(F.explode("page").alias("page")))
-
-
-def scan_pages(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """One row per page element, streamed from files of any size by Spark's XML source.
-
-    Inference costs a pass over the files and may take titles such as 'T1' for times, so it is
-    meant for exploring unknown exports.
-    """
-    reader = spark.read.options(rowTag="page", recursiveFileLookup=True, **_OPTIONS)
-    if not infer_schema:
-        reader = reader.schema(f"{PAGE_SCHEMA}, {_FAULT} string")
-    return reader.xml(path)
-
-
-def read_article_files(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """One row per article of the XML files at a location.
-
-    A file of up to ``whole_file_bytes`` is checked and read in one piece. A larger one is never
-    held in memory: it is streamed page by page, once for faults and once for articles. Streaming
-    takes page elements at any depth and cannot notice a cut that falls between two pages.
-    """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    streamed = (
-        scan_pages(spark, path)
-        .where(~is_small)
-        .select("_metadata.file_path", _FAULT, F.struct("id", "title", "revision").alias("page"))
-    )
-    # Spark refuses to read the fault column alone, so the first pass keeps the page id as well.
-    faults = streamed.where(F.col(_FAULT).isNotNull()).select("file_path", "page.id").distinct()
-    sound = streamed.join(faults, "file_path", "left_anti")
-    return exported_articles(texts.toDF("xml_text")).unionByName(_articles(sound))
-
-
-def write_export_files(exports: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Restore the files of a table of exports, one per row, in a new folder.
-
-    ``subfolders`` names further columns of ``exports`` by which the files are grouped.
-    """
-    files = exports.select(*subfolders, "xml_text")
-    files.write.option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
+    return page_articles(parse_exports(exports).select(F.explode("page").alias("page")))

@@ -13,8 +13,11 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path, wanted))
+    hadoop = spark._jvm.org.apache.hadoop
+    entries = system.listStatus(path, hadoop.fs.GlobFilter(f"{prefix}*"))
+    # The paths come over as one text; asking the JVM for each would slow a long-lived table down.
+    paths = spark._jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(entries))
+    return sorted(each.rpartition("/")[2] for each in paths.mkString("\0").split("\0") if each)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

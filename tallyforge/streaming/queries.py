@@ -1,4 +1,4 @@
-"""The streaming jobs on a folder of tables: each replays its table and returns the stored result."""
+"""The streaming jobs on a folder of tables: each replays its table and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ from tallyforge.streaming import articles, football, power, sales
 from tallyforge.streaming.replay import replay
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event, without the positions, which are costly to deliver and which no stream reads."""
+    return read_table(spark, data_dir, "match_events").drop("start_position", "end_position")
+
+
 def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishers' yearly sales totals, kept up to date while sales files arrive."""
     lines = read_table(spark, data_dir, "game_sales_lines")
@@ -22,12 +27,12 @@ def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scorer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named scorer table, kept from a feed that sends events late or twice."""
     job = football.scorer_counts(table_path(data_dir, "players"))
-    return replay(job, read_table(spark, data_dir, "match_events"))
+    return replay(job, _events(spark, data_dir))
 
 
 def stream_match_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match's score and clock, kept from an unordered event feed."""
-    return replay(football.scoreboard(), read_table(spark, data_dir, "match_events"))
+    return replay(football.scoreboard(), _events(spark, data_dir))
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +53,9 @@ def stream_ev_charging_sessions(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_weekend_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for arriving readings by a weekend model trained up to September 2025."""
     readings = read_table(spark, data_dir, "power_readings")
+    history = examples(readings.where(F.col("measured_at") < LAST_MONTH_START))
     model_path = None
-    if model := fit_weekend_model(examples(readings.where(F.col("measured_at") < LAST_MONTH_START))):
+    if model := fit_weekend_model(history):
         model_path = new_folder(spark, "weekend-model")
         model.save(model_path)
     return replay(power.weekend_scoring(model_path, LAST_MONTH_START), readings)

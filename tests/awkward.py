@@ -15,7 +15,12 @@ from tests.support import NAN, utc
 PUBLISHERS = ["Acme", "Acme", "Acme", "acme", "Acme ", "Zénith", "\U0001f3ae", "Ａ", None]
 DAYS = ["2000-12-31", "2001-01-01", "2002-06-15", "2003-02-28", "2010-12-31", "2011-01-01"]
 TAGS = ["Goal", "Accurate", "Not accurate", "Own goal", "Header"]
-KINDS = [("Pass", "Short pass"), ("Shot", "Kicked shot"), ("Save attempt", "Dive"), ("Foul", "Trip")]
+KINDS = [
+    ("Pass", "Short pass"),
+    ("Shot", "Kicked shot"),
+    ("Save attempt", "Dive"),
+    ("Foul", "Trip"),
+]
 PIECES = [
     *("apple", "Apple,", "BANANA", "(cherry)", "apple.pie", "damson!", "elder", "elder", "elder"),
     *("mayor", "March", "springs", "four", "don't", "naïve", "five5", "tab\tbed", "ending\r"),
@@ -155,7 +160,8 @@ def _page_element(rng):
     revision = _element("id", 7) + _element("timestamp", time) + _element("text", _text(rng))
     revision = rng.choice([f"<revision>{revision}</revision>"] * 12 + [""])
     page_id = rng.choice([*range(25, 55), *[30] * 15, "x", None])
-    return f"<page>{_element('title', rng.choice(TITLES))}{_element('id', page_id)}{revision}</page>"
+    title = _element("title", rng.choice(TITLES))
+    return f"<page>{title}{_element('id', page_id)}{revision}</page>"
 
 
 def _article_exports(rng):
@@ -172,6 +178,7 @@ def _power_readings(rng):
     spells = [(1, f"2025-{day}T21:30:00", 220) for day in ("05-02", "05-31", "09-30", "10-25")]
     spells += [(2, "2025-06-09T23:00:00", 120), (2, "2025-10-26T20:30:00", 120)]
     spells += [(3, "2025-07-05T12:00:00", 1)]
+    spells += [(4, f"2025-10-{day}T06:57:00", 6) for day in range(20, 32)]
     rows = []
     for building_id, start, count in spells:
         time, values = utc(start), dict.fromkeys(SENSORS, 1000.0)
@@ -181,7 +188,10 @@ def _power_readings(rng):
             row = {"building_id": building_id, "measured_at": time, **values}
             row[rng.choice(SENSORS)] += rng.choice([0.0] * 40 + [90_000.0, NAN])
             row |= rng.choice([{}] * 60 + [{rng.choice(SENSORS): None}, dict.fromkeys(SENSORS)])
-            rows.append(row | ({"humidity": 50.0} if building_id == 2 else {}))
+            # Building 2 has a constant sensor; building 4 rests on a Wednesday and the weekend.
+            ventilation = 3000.0 if time.day in (22, 25, 26) else 9000.0
+            fixed = {2: {"humidity": 50.0}, 4: {"power_ventilation": ventilation}}
+            rows.append(row | fixed.get(building_id, {}))
             time += timedelta(seconds=rng.choice([60] * 90 + [30, 60.5, 120, 300, 360, 420]))
     return _with_copies(rng, rows)
 

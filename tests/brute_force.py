@@ -13,7 +13,9 @@ def page_rank(nodes, edges, damping=0.85):
     moves = np.where(links_out > 0, links / np.maximum(links_out, 1), 1 / len(index))
     teleport = np.full(len(index), (1 - damping) / len(index))
     scores = np.linalg.solve(np.eye(len(index)) - damping * moves, teleport)
-    return [(node, int(links_in[i]), int(links_out[i]), float(scores[i])) for node, i in index.items()]
+    return [
+        (node, int(links_in[i]), int(links_out[i]), float(scores[i])) for node, i in index.items()
+    ]
 
 
 def area_under_roc(scores, is_positive):

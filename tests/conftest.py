@@ -63,7 +63,8 @@ def write_tables(spark, tmp_path_factory):
     def write(**rows):
         folder = str(tmp_path_factory.mktemp("tables"))
         for name in LAYOUTS:
-            pq.write_table(table(spark, name, rows.get(name, [])).toArrow(), table_path(folder, name))
+            content = table(spark, name, rows.get(name, []))
+            pq.write_table(content.toArrow(), table_path(folder, name))
         return folder
 
     return write

@@ -49,6 +49,10 @@ def run_sql(statement, data_dir):
         return _with_utc_instants(connection.sql(statement).to_arrow_table())
 
 
+def _as_tuple(row):
+    return tuple(row.values()) if isinstance(row, dict) else row
+
+
 def _sort_key(row):
     return [f"{value + 0:.6g}" if isinstance(value, float) else repr(value) for value in row]
 
@@ -65,7 +69,7 @@ def assert_same_rows(actual, expected, ordered=False):
     sides = [records(side) if isinstance(side, DataFrame) else side for side in (actual, expected)]
     if all(side and isinstance(side[0], dict) for side in sides):
         assert list(sides[0][0]) == list(sides[1][0])
-    sides = [[tuple(row.values()) if isinstance(row, dict) else row for row in side] for side in sides]
+    sides = [list(map(_as_tuple, side)) for side in sides]
     actual, expected = sides if ordered else (sorted(side, key=_sort_key) for side in sides)
     for left, right in zip(actual, expected, strict=False):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"

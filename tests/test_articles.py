@@ -92,7 +92,7 @@ def test_frequent_words_survive_a_flood_of_rare_ones(spark):
 
 def test_topics_recover_planted_themes(spark):
     rng = random.Random(2)
-    themes = [[f"{stem}{letter}" for letter in "bcdfghklnp"] for stem in ("fruit", "stone", "river")]
+    themes = [[stem + letter for letter in "bcdfghklnp"] for stem in ("fruit", "stone", "river")]
     texts = [" ".join(rng.choices(themes[page % 3], k=60)) for page in range(90)]
     mixes = defaultdict(list)
     for row in records(topics.topic_mixes(pages_of(spark, [*texts, None, "the"]), topics=3)):

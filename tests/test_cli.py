@@ -8,10 +8,14 @@ from tallyforge.catalog import named_queries
 from tallyforge.cli import main
 from tallyforge.plans.articles import sql as articles_sql
 from tallyforge.plans.football import sql as football_sql
+from tallyforge.plans.power import sql as power_sql
+from tallyforge.plans.power.readings import READING, examples
+from tallyforge.plans.power.weekend import fit_weekend_model
 from tallyforge.plans.publishing import unpack_inputs
 from tallyforge.plans.sales import sql as sales_sql
 from tallyforge.sources.scratch import shared_folder
 from tallyforge.sources.tables import LAYOUTS, table_path
+from tallyforge.sources.versioned import VersionedTable
 from tallyforge.streaming import sql as streaming_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -21,6 +25,11 @@ RESULT_OF_COMMANDS = {
     "scorers-report {events} {players}": football_sql.TOP_SCORERS,
     "words-report {export_files}": articles_sql.TOP_WORDS,
     "load-sales {sales_files} {table}; load-sales {sales_files} {table}": sales_sql.LOADED_SALES,
+    "screen-sales {game_sales_lines} {table} {table}-bad": sales_sql.REJECTED_LINES,
+    "check-events {events} {players} {event_kinds} {tag_names} {table}": (
+        football_sql.BROKEN_RULE_COUNTS
+    ),
+    "audit-exports {article_exports} {table}": articles_sql.EXPORT_AUDIT,
     "load-articles {export_files} {table}": articles_sql.LOADED_ARTICLES,
     "load-events {events} {table}; load-events {events} {table} --season 2016-2017": (
         football_sql.STORED_EVENT_COUNTS
@@ -57,6 +66,16 @@ def test_a_result_is_printed_without_an_output(locations, capsys):
     assert "overall_auc" in capsys.readouterr().out
 
 
+def test_a_model_trained_on_a_sample_scores_all_readings(spark, locations, tmp_path):
+    table, model, output = (str(tmp_path / name) for name in ("sample", "model", "scores"))
+    main(["sample-readings", locations["readings"], table])
+    fit_weekend_model(examples(VersionedTable(spark, table).read())).save(model)
+    main(["score-weekend", locations["readings"], model, "--output", output])
+    scored = spark.read.parquet(output).where("predicted_label IN ('weekday', 'weekend')")
+    complete = f"SELECT DISTINCT building_id, measured_at FROM ({power_sql.MODEL_INPUTS})"
+    assert_same_rows(scored.select(READING), run_sql(complete, locations["data"]))
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -23,7 +23,8 @@ MATCH = {
 
 
 def events_of(spark, *events):
-    rows = [MATCH | {"event_id": number, "event_period": "1H"} | event for number, event in enumerate(events)]
+    usual = MATCH | {"event_period": "1H"}
+    rows = [usual | {"event_id": number} | event for number, event in enumerate(events)]
     return table(spark, "match_events", rows)
 
 
@@ -38,10 +39,11 @@ def test_report_reads_a_camel_case_feed_and_can_keep_to_one_season(spark, tmp_pa
     rows += [(1, "2017-2018", tags) for tags in (["Goal", "Not accurate"], ["Own goal"], None)]
     spark.createDataFrame(
         [("Italian Serie A", "Club", *row) for row in rows],
-        "competition string, eventTeam string, eventPlayerId int, season string, tags array<string>",
+        "competition string, eventTeam string, eventPlayerId int, season string, "
+        "tags array<string>",
     ).write.parquet(events)
-    listed = spark.createDataFrame([(1, "Ana", "Roe")], "playerId int, firstName string, lastName string")
-    listed.write.parquet(names)
+    layout = "playerId int, firstName string, lastName string"
+    spark.createDataFrame([(1, "Ana", "Roe")], layout).write.parquet(names)
     for season, goals in ((None, 2), ("2017-2018", 1)):
         report = scorers.scorers_report(spark, events, names, season)
         assert_same_rows(report, [("Italian Serie A", "Ana Roe", "Club", goals)])
@@ -85,7 +87,8 @@ def test_ratings_solve_the_colley_equations(spark, data_dir):
         for game in games:
             home, away = clubs.index(game["home_team"]), clubs.index(game["away_team"])
             met[[home, away], [away, home]] += 1
-            beat[[home, away], [away, home]] += [game["outcome"] == "home", game["outcome"] == "away"]
+            beat[home, away] += game["outcome"] == "home"
+            beat[away, home] += game["outcome"] == "away"
         played, won, lost = met.sum(axis=1), beat.sum(axis=1), beat.sum(axis=0)
         ratings = np.linalg.solve(np.diag(2 + played) - met, 1 + (won - lost) / 2)
         columns = [column.tolist() for column in (played, won, lost, ratings)]
@@ -121,7 +124,8 @@ def test_threat_is_the_limit_of_iterating_from_zero(spark, data_dir):
 
 def test_passing_in_a_circle_is_no_threat(spark):
     corner = {"x": 0.0, "y": 0.0}
-    endless = {"event_name": "Pass", "tags": ["Accurate"], "start_position": corner, "end_position": corner}
+    endless = {"event_name": "Pass", "tags": ["Accurate"]}
+    endless |= {"start_position": corner, "end_position": corner}
     assert {row["threat"] for row in records(pitch.zone_threat(events_of(spark, endless)))} == {0.0}
 
 
@@ -156,7 +160,8 @@ def test_quarantine_holds_offenders_with_their_rules(spark, awkward_dir, tmp_pat
         "start_position": {"x": 0.0, "y": 100.0},
     }
     faulty = sound | {"event_id": 9, "event_period": "ET", "tags": ["Goal", None]}
-    lists = (read_table(spark, awkward_dir, name) for name in ("players", "event_kinds", "tag_names"))
+    names = ("players", "event_kinds", "tag_names")
+    lists = (read_table(spark, awkward_dir, name) for name in names)
     offenders = loading.find_offenders(events_of(spark, sound, faulty, faulty, faulty), *lists)
     loading.quarantine_offenders(offenders, str(tmp_path))
     stored = VersionedTable(spark, str(tmp_path)).read().select("event_id", "broken_rules", "rows")
@@ -172,9 +177,10 @@ def test_goal_probabilities_rank_and_add_up_on_the_next_season(spark, large_samp
 
 
 def test_every_shot_of_the_season_is_rated_once(spark, data_dir):
+    shots = run_sql("SELECT DISTINCT * FROM match_events WHERE event_name = 'Shot'", data_dir)
     expected = [
         (event["event_id"], set(event["tags"] or []) >= set(GOAL))
-        for event in run_sql("SELECT DISTINCT * FROM match_events WHERE event_name = 'Shot'", data_dir)
+        for event in shots
         if event["season"] == "2017-2018" and zone_of(event["start_position"]) is not None
     ]
     rated = queries.shot_goal_probability(spark, data_dir).where("goal_probability BETWEEN 0 AND 1")
@@ -188,7 +194,8 @@ def test_styles_are_tight_clusters(spark, sample_dir):
     means = np.stack([shares[clusters == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((shares[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
-    assert ((shares - means[clusters]) ** 2).sum() <= 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    unclustered = ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert ((shares - means[clusters]) ** 2).sum() <= 0.6 * unclustered
 
 
 def test_style_profiles_count_each_event_once(spark, data_dir):

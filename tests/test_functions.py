@@ -27,7 +27,8 @@ WORDS_OF_TEXT = {
 
 def evaluate(spark, expression, values, kind="string"):
     rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
-    return [row["result"] for row in records(rows.select(expression(F.col("value")).alias("result")))]
+    results = rows.select(expression(F.col("value")).alias("result"))
+    return [row["result"] for row in records(results)]
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import pairwise
+from statistics import fmean, stdev
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from tallyforge.operators.linear import solve_systems
 from tallyforge.operators.metrics import area_under_roc
 from tallyforge.operators.ordered import OrderedGroups
 from tallyforge.operators.sampling import stratified_sample
-from tallyforge.operators.timeline import gaps, merge_spans, with_lookback
+from tallyforge.operators.timeline import gaps, merge_spans, with_lookback, with_rolling_stats
 from tests import brute_force
 from tests.support import assert_same_rows, plan_of, records, settings, utc
 
@@ -72,8 +73,9 @@ def test_a_lookup_in_fresh_totals_splits_the_hot_key(spark):
 
 def test_spans_merge_across_any_number_of_days(spark):
     rng = random.Random(2)
-    spans = [("a", start, start + rng.choice([0, 0, 3, 40])) for start in rng.choices(range(9000), k=500)]
-    spans += [("a", 2000, 6000), ("b", 1435, 1435), ("b", 1440, 1440), ("b", 2874, 2874), ("b", 2880, 2880)]
+    starts = rng.choices(range(9000), k=500)
+    spans = [("a", start, start + rng.choice([0, 0, 3, 40])) for start in starts]
+    spans += [("a", 2000, 6000), *(("b", start, start) for start in (1435, 1440, 2874, 2880))]
     merged = []
     for key, start, end in sorted(spans):
         if merged and merged[-1][0] == key and start - merged[-1][2] <= 5:
@@ -90,7 +92,7 @@ def test_spans_merge_across_any_number_of_days(spark):
 
 def test_gaps_and_lookback_cross_midnight(spark):
     minutes = [0, 1, 700, 1438, 1439, 1440, 1442, 2879, 9000, 10080, 10081]
-    rows = spark.createDataFrame([("a", minute(each)) for each in minutes], "key string, at timestamp")
+    rows = spark.createDataFrame([("a", minute(each)) for each in minutes], ["key", "at"])
     expected_gaps = [("a", minute(a), minute(b)) for a, b in pairwise(minutes) if b - a > 1]
     assert_same_rows(gaps(rows.union(rows), ["key"], "at", 60), expected_gaps)
 
@@ -106,6 +108,29 @@ def test_gaps_and_lookback_cross_midnight(spark):
     assert_same_rows(recent, expected)
 
 
+@pytest.mark.parametrize("own_row", [False, True])
+def test_rolling_stats_stay_precise_after_a_huge_value(spark, own_row):
+    rng = random.Random(7)
+    series = {at: 5000 + rng.random() for at in [*rng.sample(range(-60, 60), 90), 500]}
+    series[3] = 1e15
+    expected = []
+    for at, value in series.items():
+        period = range(at - 9, at + 1) if own_row else range(at - 10, at)
+        recent = [series[each] for each in period if each in series]
+        deviation = stdev(recent) if len(recent) > 1 else None
+        expected.append((None, value, len(recent), fmean(recent) if recent else None, deviation))
+    rows = [(None, minute(at), value) for at, value in series.items()]
+    frame = spark.createDataFrame(rows, "key string, at timestamp, value double")
+    rolled = with_rolling_stats(frame, ["key"], "at", "value", 600, own_row)
+    assert_same_rows(rolled.select("key", "value", "recent.*"), expected)
+
+
+def test_rolling_stats_of_a_dense_series_are_not_quadratic(spark):
+    rows = spark.range(400_000).select(F.timestamp_millis("id").alias("at"), "id")
+    rolled = with_rolling_stats(rows, [], "at", "id", 200, own_row=True)
+    assert rolled.agg(F.max("recent.rows"), F.max("recent.mean")).first() == (200_000, 299_999.5)
+
+
 def test_area_under_roc_counts_ties_and_weights(unusual_session):
     rng = random.Random(3)
     rows = [(rng.randrange(40) / 40, rng.randrange(1, 4)) for _ in range(300)]
@@ -115,14 +140,17 @@ def test_area_under_roc_counts_ties_and_weights(unusual_session):
 
     scores, labels, copies = map(np.array, zip(*rows, strict=True))
     pairs = brute_force.area_under_roc(scores.repeat(copies), labels.repeat(copies) == 1)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="copies", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", weightCol="copies", numBins=0
+    )
     assert area == pytest.approx(pairs) == pytest.approx(evaluator.evaluate(frame))
 
 
 def test_stratified_sample_is_exact_and_independent_of_partitioning(unusual_session):
     sizes = {"hot": 500, "ten": 10, "eleven": 11, None: 1}
     rows = unusual_session.createDataFrame(
-        [(key, number) for key, size in sizes.items() for number in range(size)], "key string, id int"
+        [(key, number) for key, size in sizes.items() for number in range(size)],
+        "key string, id int",
     )
 
     def draw(frame, seed=1):

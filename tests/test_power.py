@@ -83,7 +83,8 @@ def test_trial_sample_is_a_tenth_of_every_stratum(unusual_session, data_dir):
     rows = usable.merge(sample, "left", [*READING, "label"], validate="1:1")
     assert rows.stratum_rows.count() == len(sample)
     for _, stratum in rows.groupby(["building_id", "label"]):
-        assert stratum.stratum_rows.dropna().tolist() == [len(stratum)] * math.ceil(len(stratum) / 10)
+        size = len(stratum)
+        assert stratum.stratum_rows.dropna().tolist() == [size] * math.ceil(size / 10)
         for key in (stratum.measured_at.dt.month, stratum.measured_at.dt.hour):
             for _, part in stratum.stratum_rows.groupby(key):
                 assert abs(part.count() - len(part) / 10) <= 2 * math.sqrt(len(part)) + 2
@@ -96,8 +97,8 @@ def test_trial_sample_is_stored_with_all_columns(spark, awkward_dir, tmp_path):
 
 
 def test_quantile_estimates_are_real_values_of_nearly_the_right_rank(spark, data_dir):
-    values = readings_in(data_dir, "all_rows").melt(["building_id", "label"], POWER, "sensor").dropna()
-    groups = values.groupby(["building_id", "sensor", "label"]).value
+    values = readings_in(data_dir, "all_rows").melt(["building_id", "label"], POWER, "sensor")
+    groups = values.dropna().groupby(["building_id", "sensor", "label"]).value
     estimates = records(queries.approx_power_quantiles(spark, data_dir))
     assert len(estimates) == groups.ngroups
     for row in estimates:
@@ -113,8 +114,10 @@ def test_weekend_report(spark, sample_dir):
     assert " ".join(report.weekday.str[:3]) == "Mon Tue Wed Thu Fri Sat Sun"
     split = as_pandas(queries.readings_train_test_split(spark, sample_dir))
     tested = readings_in(sample_dir, "all_rows").merge(split[split.split == "test"])
-    assert report.set_index("weekday").test_rows.to_dict() == tested.weekday.value_counts().to_dict()
-    assert np.allclose(report.accuracy, 100 * report.correct / report.test_rows, rtol=0, atol=0.00501)
+    rows_per_day = tested.weekday.value_counts().to_dict()
+    assert report.set_index("weekday").test_rows.to_dict() == rows_per_day
+    daily = 100 * report.correct / report.test_rows
+    assert np.allclose(report.accuracy, daily, rtol=0, atol=0.00501)
     overall = 100 * report.correct.sum() / report.test_rows.sum()
     assert np.allclose(report.overall_accuracy, overall, rtol=0, atol=0.00501)
     assert overall >= 85 and (report.overall_auc >= 90).all()
@@ -136,7 +139,8 @@ def test_weekend_report_reads_the_table_of_a_single_building(spark, tmp_path):
 
 def test_predictions_come_from_the_saved_model(spark, sample_dir, tmp_path):
     path = str(tmp_path / "model")
-    predicted = as_pandas(weekend.predictions(read_table(spark, sample_dir, "power_readings"), path))
+    readings = read_table(spark, sample_dir, "power_readings")
+    predicted = as_pandas(weekend.predictions(readings, path))
     rows = matched(predicted, readings_in(sample_dir), on=[*READING, "label"])
     assert ((rows.weekend_probability > 0.5) == (rows.predicted_label == "weekend")).all()
     tested = rows[rows.split == "test"]
@@ -241,7 +245,8 @@ def test_cooling_error_is_at_most_half_that_of_the_mean(spark, sample_dir):
     usable = readings_in(sample_dir)
     predicted = as_pandas(queries.cooling_power_regression(spark, sample_dir))
     rows = matched(predicted, usable[usable.held_out])
-    assert (rows.cooling_w == rows.power_water_cooling).all() and np.isfinite(rows.predicted_w).all()
+    assert (rows.cooling_w == rows.power_water_cooling).all()
+    assert np.isfinite(rows.predicted_w).all()
     baseline = (rows.cooling_w - usable[~usable.held_out].power_water_cooling.mean()).abs().mean()
     assert (rows.cooling_w - rows.predicted_w).abs().mean() <= 0.5 * baseline
 

@@ -12,7 +12,11 @@ from tallyforge.plans.football.sql import TOP_SCORERS
 from tallyforge.plans.sales.sql import JAPAN_LEADER_BY_YEAR
 from tests.support import assert_same_rows, records, run_sql
 
-STATEMENTS = dict(zip(publishing.REPORTS, (JAPAN_LEADER_BY_YEAR, TOP_SCORERS, TOP_WORDS), strict=False))
+STATEMENTS = {
+    "sales_report_from_csv": JAPAN_LEADER_BY_YEAR,
+    "top_scorers_report": TOP_SCORERS,
+    "top_words_from_xml": TOP_WORDS,
+}
 
 
 def test_two_runs_publish_all_reports(spark, sample_dir):
@@ -26,7 +30,8 @@ def test_two_runs_publish_all_reports(spark, sample_dir):
 
 def test_an_empty_report_is_finished(spark, empty_dir):
     statuses = publishing.publish_all_reports(spark, empty_dir)
-    assert_same_rows(statuses.select("finished_in_run", "row_count"), [(1, 0), (1, 0), (2, 0), (2, 0)])
+    expected = [(1, 0), (1, 0), (2, 0), (2, 0)]
+    assert_same_rows(statuses.select("finished_in_run", "row_count"), expected)
 
 
 def test_a_restart_redoes_only_what_is_unfinished(spark, awkward_dir, tmp_path):

@@ -19,7 +19,7 @@ def release(publisher, day, jp_sales, **more):
 
 
 def leader_report(spark, *releases, **options):
-    return reports.japan_leader_by_year(table(spark, "game_sales", releases), **options)
+    return reports.leader_by_year(table(spark, "game_sales", releases), **options)
 
 
 def test_leader_report_keeps_the_decade_and_leaves_years_without_ps2_null(spark):
@@ -37,7 +37,8 @@ def test_leader_report_keeps_the_decade_and_leaves_years_without_ps2_null(spark)
 
 def test_ties_at_two_decimals_go_to_the_smallest_name(spark):
     totals = {"b": 1.004, None: 1.003, "B": 0.996}
-    report = leader_report(spark, *(release(name, "2005-01-01", sold) for name, sold in totals.items()))
+    releases = [release(name, "2005-01-01", sold) for name, sold in totals.items()]
+    report = leader_report(spark, *releases)
     assert [row["publisher"] for row in records(report)] == ["B"]
 
 
@@ -52,6 +53,14 @@ def test_other_years_can_be_chosen(spark):
     assert_same_rows(report, [(1995, "Old", 1.0, 1.0, None)])
 
 
+def test_another_region_and_console_can_be_chosen(spark):
+    east = release("East", "2005-01-01", 9.0, na_sales=1.0)
+    west = release("West", "2005-01-01", 0.5, na_sales=2.0, console="Box 2.0")
+    report = leader_report(spark, east, west, region="na", console="Box 2.0")
+    assert report.columns[2:] == ["north_america_total", "global_total", "box_2_0_total"]
+    assert_same_rows(report, [(2005, "West", 2.0, 2.5, 2.5)])
+
+
 def test_every_data_line_is_either_loaded_or_quarantined(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "game_sales_lines")
     paths = [str(tmp_path / name) for name in ("accepted", "quarantine")]

@@ -8,17 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.sources import scratch
-from tallyforge.sources.article_xml import (
-    exported_articles,
-    parse_exports,
-    read_article_files,
-    scan_pages,
-    write_export_files,
-)
+from tallyforge.sources.article_files import read_article_files, scan_pages, write_export_files
+from tallyforge.sources.article_xml import exported_articles, parse_exports
 from tallyforge.sources.sales_csv import SALES_LAYOUT, read_sales_files, write_sales_files
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.versioned import VersionedTable, replace_table
-from tests.support import NAN, assert_same_rows, records, table, utc
+from tests.support import NAN, assert_same_rows, plan_of, records, settings, table, utc
 
 HEADER = "|".join(SALES_LAYOUT)
 PAGE = "<page><id>1</id></page>"
@@ -127,13 +122,45 @@ def test_values_of_a_page(spark):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 5000, 10**9])
-def test_files_give_the_same_articles_whole_or_streamed(spark, sample_dir, tmp_path, whole_file_bytes):
+def test_files_give_the_same_articles_whole_or_cut(spark, sample_dir, tmp_path, whole_file_bytes):
     broken = exports_of(spark, [f"<export>{PAGE}<page><id>2</id><title>cut", None])
     exports = read_table(spark, sample_dir, "article_exports").union(broken)
     folder = str(tmp_path / "files")
     write_export_files(exports, folder)
     assert len(data_files(folder)) == exports.count()
-    assert_same_rows(read_article_files(spark, folder, whole_file_bytes), exported_articles(exports))
+    from_files = read_article_files(spark, folder, whole_file_bytes)
+    assert_same_rows(from_files, exported_articles(exports))
+
+
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path):
+    pages = [f"<page><id>{number}</id></page>\n" for number in range(3000)]
+    (tmp_path / "dump [1].xml").write_text(f"<export><siteinfo/>{''.join(pages)}</export>\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        articles = read_article_files(spark, str(tmp_path), whole_file_bytes=1000)
+        shares = articles.groupBy(F.spark_partition_id()).count()
+        assert max(share["count"] for share in shares.collect()) < 500
+        assert_same_rows(articles.select("page_id"), [(number,) for number in range(3000)])
+        assert "FileScan xml" not in plan_of(articles)
+
+
+def test_large_files_are_judged_like_small_ones_wherever_the_cuts_fall(spark, tmp_path):
+    quoting = "<page><id>2</id><title><![CDATA[</page><page><id>3</id></page>]]></title></page>"
+    texts = [
+        f"<export>{PAGE}{quoting}{PAGE}</export>",
+        f"<export><!-- {PAGE} -->{PAGE}</export>",
+        f"<export>{PAGE}<page><id>4</id></page ><page/></export>",
+        f"<export>{PAGE}{PAGE}{PAGE}",
+        f"<export>{PAGE}{quoting}",
+        f"<export>{PAGE}<page><title>a & b</title></page>{PAGE}</export>",
+        f"<export>{PAGE}</other>",
+        f"{PAGE}{PAGE}",
+        "<export/>",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"export {number}.xml").write_text(text)
+    expected = records(exported_articles(exports_of(spark, texts)))
+    assert len(expected) == 7
+    assert_same_rows(read_article_files(spark, str(tmp_path), whole_file_bytes=0), expected)
 
 
 def test_page_schema_can_be_inferred(spark, tmp_path):

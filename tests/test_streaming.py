@@ -1,5 +1,6 @@
 """Late rows, repeats, restarts and failures in the streaming jobs."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallyforge.plans.power import sql as power_sql
 from tallyforge.plans.power.estimates import LAST_MONTH_START
-from tallyforge.plans.power.readings import READING, examples
+from tallyforge.plans.power.readings import READING, SENSORS, examples
 from tallyforge.plans.power.weekend import fit_weekend_model, predict_weekend
 from tallyforge.sources import filesystem
 from tallyforge.sources.tables import read_table
-from tallyforge.streaming import articles, football, power, queries, sql
+from tallyforge.streaming import articles, football, power, queries, sales, sql
 from tallyforge.streaming.live_table import REMOVED, LiveTable
 from tallyforge.streaming.replay import replay
 from tests.support import assert_same_rows, records, run_sql, table, utc
@@ -23,7 +24,7 @@ class Feed:
     """A job with its inbox and table, run once per delivery."""
 
     def __init__(self, spark, job, folder):
-        self.spark, self.job = spark, job
+        self.spark, self.job, self.last_run = spark, job, None
         self.inbox, self.table_path = str(folder / "inbox"), str(folder / "table")
 
     def deliver(self, rows):
@@ -31,7 +32,8 @@ class Feed:
         return self.run()
 
     def run(self):
-        self.job.start(self.spark, self.inbox, self.table_path).awaitTermination()
+        self.last_run = self.job.start(self.spark, self.inbox, self.table_path)
+        self.last_run.awaitTermination()
         return self.job.table(self.spark, self.table_path).read()
 
 
@@ -75,9 +77,10 @@ def test_a_failure_in_mid_batch_neither_loses_nor_doubles_rows(
             create_marker(*arguments)
         raise OSError("storage lost")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage lost"):
+    with monkeypatch.context() as patch:
         patch.setattr(filesystem, "create_marker", fail)
-        feed.deliver(second)
+        with pytest.raises(StreamingQueryException, match="storage lost"):
+            feed.deliver(second)
     feed.run()
     assert_same_rows(feed.deliver(third.union(second)), run_sql(statement, awkward_dir))
 
@@ -87,7 +90,8 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
         return utc("2025-06-01T23:55:00") + timedelta(minutes=minute)
 
     def deliver(*minutes):
-        rows = [{"building_id": 1, "measured_at": at(each), "power_ev_charging": 6000.0} for each in minutes]
+        charging = {"building_id": 1, "power_ev_charging": 6000.0}
+        rows = [charging | {"measured_at": at(each)} for each in minutes]
         return feed.deliver(table(spark, "power_readings", rows)).drop("building_id", "peak_w")
 
     feed = Feed(spark, power.charging_sessions(), tmp_path)
@@ -109,24 +113,59 @@ def test_a_newer_revision_takes_back_words_and_an_older_changes_nothing(spark, t
     assert_same_rows(deliver(2026, ""), [])
 
 
+def test_a_flood_of_copies_never_reaches_the_state(spark, tmp_path):
+    reading = {"building_id": 1, "measured_at": utc("2025-06-01T10:00:00")}
+    one = table(spark, "power_readings", [dict.fromkeys(SENSORS, 1.0) | reading])
+    copies = one.selectExpr("*", "explode(sequence(1, 100000)) AS copy").drop("copy")
+    feed = Feed(spark, power.hourly_power(), tmp_path)
+    assert_same_rows(feed.deliver(copies), [(*reading.values(), 1, 6.0, 6.0, 1.0)])
+    operators = feed.last_run.lastProgress.stateOperators
+    (repeats,) = [each for each in operators if each.operatorName == "dedupe"]
+    assert repeats.customMetrics["numDroppedDuplicateRows"] < 100
+
+
+def test_goals_are_remembered_while_no_player_is_listed(spark, tmp_path):
+    def deliver(event_id, players):
+        table(spark, "players", players).write.mode("append").parquet(players_path)
+        goal = {"event_id": event_id, "event_player_id": 7, "tags": ["Goal", "Accurate"]}
+        return feed.deliver(table(spark, "match_events", [goal])).select("player_id", "goals")
+
+    players_path = str(tmp_path / "players")
+    feed = Feed(spark, football.scorer_counts(players_path), tmp_path)
+    assert_same_rows(deliver(1, []), [])
+    assert_same_rows(deliver(2, [{"player_id": 7}]), [(7, 2)])
+
+
+def test_a_file_counts_however_old_its_date(spark, tmp_path):
+    feed = Feed(spark, sales.sales_totals(), tmp_path)
+    Path(feed.inbox).mkdir()
+    for releases, modified in enumerate((utc("2025-06-01"), utc("2020-06-01")), start=1):
+        file = Path(feed.inbox, f"{releases}.csv")
+        file.write_text("header\nGame|PS2|Action|Acme|Lab||0.5|||2005-01-01\n")
+        os.utime(file, (modified.timestamp(),) * 2)
+        assert_same_rows(feed.run().select("publisher", "releases"), [("Acme", releases)])
+
+
 def test_streamed_predictions_equal_those_of_the_saved_model(spark, awkward_dir, tmp_path):
     readings = read_table(spark, awkward_dir, "power_readings")
     model, path = fit_weekend_model(examples(readings)), str(tmp_path / "model")
     model.save(path)
     streamed = replay(power.weekend_scoring(path, LAST_MONTH_START), readings)
     columns = [*READING, "label", "predicted_label"]
-    assert_same_rows(streamed.select(columns), predict_weekend(model, examples(readings)).select(columns))
+    at_once = predict_weekend(model, examples(readings))
+    assert_same_rows(streamed.select(columns), at_once.select(columns))
 
 
 def test_streamed_predictions_are_accurate_on_the_unseen_month(spark, sample_dir):
     rows = pd.DataFrame(records(queries.stream_weekend_scoring(spark, sample_dir)))
-    assert len(rows) == len(run_sql(f"SELECT DISTINCT * FROM ({power_sql.MODEL_INPUTS})", sample_dir))
+    usable = run_sql(f"SELECT DISTINCT * FROM ({power_sql.MODEL_INPUTS})", sample_dir)
+    assert len(rows) == len(usable)
     assert (rows.seen_in_training == (rows.measured_at < LAST_MONTH_START)).all()
     accuracy = (rows.label == rows.predicted_label).groupby(rows.seen_in_training).mean()
     assert accuracy[True] >= 0.88 and accuracy[False] >= 0.7
 
 
-def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
+def test_a_running_job_takes_new_files_and_leaves_the_session_alone(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
     inbox, table_path, job = tmp_path / "inbox", str(tmp_path / "table"), power.hourly_power()
     inbox.mkdir()
