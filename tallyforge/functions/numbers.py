@@ -7,6 +7,8 @@ from operator import add, and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HUGE = 1e30
+
 
 def is_known(name: str) -> Column:
     """Whether the column holds a figure; never null."""
@@ -23,6 +25,11 @@ def known_or_null(name: str) -> Column:
     return F.when(~F.isnan(name), F.col(name))
 
 
+def bounded(value: Column | str) -> Column:
+    """The figure with infinities brought back to a huge finite value, which MLlib accepts."""
+    return F.least(F.greatest(value, F.lit(-HUGE)), F.lit(HUGE))
+
+
 def row_sum(names: Iterable[str]) -> Column:
     """The columns added up from left to right."""
     return reduce(add, map(F.col, names))

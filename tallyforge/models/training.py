@@ -14,18 +14,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.numbers import bounded
+
 SEED = 123
 PARALLEL_FITS = 4
 
 
 @contextmanager
 def training_set(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached for the many passes of a fit.
+    """The rows, with finite figures, cached for the many passes of a fit.
 
     MLlib draws its random numbers per partition in row order. Sorting gives every run, and every
     partition that is computed again after an executor is lost, the same draws.
     """
-    cached = rows.sortWithinPartitions(*rows.columns).persist()
+    finite = {name: bounded(name) for name, kind in rows.dtypes if kind == "double"}
+    cached = rows.withColumns(finite).sortWithinPartitions(*rows.columns).persist()
     try:
         yield cached
     finally:

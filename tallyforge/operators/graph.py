@@ -1,5 +1,6 @@
 """Graph algorithms as joins and aggregations. No step gathers the neighbours of a node."""
 
+import math
 from itertools import cycle
 
 from pyspark.sql import DataFrame
@@ -57,7 +58,7 @@ def _pass_scores(links: DataFrame, scores: DataFrame, place: list[str]) -> DataF
         offered = scores.select("source", "score", shard)
     is_loop = F.col("source") == F.col("target")
     return (
-        links.join(offered, place)
+        links.join(offered.hint("merge"), place)
         .groupBy("target")
         .agg(
             (1 + F.sum(F.col("weight") * F.col("score"))).alias("score"),
@@ -68,6 +69,39 @@ def _pass_scores(links: DataFrame, scores: DataFrame, place: list[str]) -> DataF
     )
 
 
+def _settle(links: DataFrame, place: list[str], tolerance: float) -> DataFrame:
+    """Every ``source`` with its share of the score, once a step moves less than the tolerance.
+
+    Score drains into closed cycles of links only slowly. So after each run of steps the scores
+    leap ahead along the line through the last two results (Anderson acceleration). A leap must be
+    earned by halving the movement, which makes the loop end even where leaps do not help.
+    """
+    score, gain = F.col("score"), F.col("score") - F.col("start")
+    turn = gain - F.col("last_gain")
+    unknown = F.lit(None).cast("double")
+    starts = links.where("source = target").withColumns(
+        {"start": F.lit(1.0), "last_score": unknown, "last_gain": unknown}
+    )
+    state, moved_at_last_leap = LoopState("page-rank"), math.inf
+    while True:
+        scores = starts.withColumn("score", F.col("start"))
+        for _ in range(_STEPS_PER_SAVE):
+            scores = _pass_scores(links, scores, place)
+        scores, sums = state.save(
+            scores.join(starts.select("source", "start", "last_score", "last_gain"), "source"),
+            total=F.sum(score),
+            moved=F.sum(F.abs(score - F.col("before"))),
+            leap=F.try_divide(-F.sum(gain * turn), F.sum(turn * turn)),
+        )
+        if sums["moved"] < tolerance * sums["total"]:
+            return scores.select("source", (score / sums["total"]).alias("score"))
+        start = score
+        if sums["leap"] and sums["moved"] < moved_at_last_leap / 2:
+            start = score + sums["leap"] * (score - F.col("last_score"))
+            moved_at_last_leap = sums["moved"]
+        starts = scores.withColumns({"start": start, "last_score": score, "last_gain": gain})
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -97,25 +131,9 @@ def page_rank(
     place = ["source", "shard"] if most_links > edges_per_shard else ["source"]
     links = _weighted_links(edges, numbered, damping, edges_per_shard)
     links = links.repartition(*place).sortWithinPartitions(*place)
-    score, state = F.col("score"), LoopState("page-rank")
     with cached(links):
-        scores = links.where("source = target").withColumn("score", F.lit(1.0))
-        while True:
-            for _ in range(_STEPS_PER_SAVE):
-                scores = _pass_scores(links, scores, place)
-            scores, sums = state.save(
-                scores,
-                total=F.sum(score),
-                passed_on=F.sum(F.when(F.col("shards") > 0, damping * score).otherwise(0)),
-                moved=F.sum(F.abs(score - F.col("before"))),
-            )
-            if sums["moved"] < tolerance * sums["total"]:
-                break
-            # In the solution, as much score drains away in a step as the nodes are given.
-            balance = count / (sums["total"] - sums["passed_on"])
-            scores = scores.withColumn("score", score * balance)
-    shares = scores.select(F.col("source").alias("number"), (score / sums["total"]).alias("score"))
-    return numbered.join(shares, "number").drop("number")
+        shares = _settle(links, place, tolerance)
+    return numbered.join(shares.toDF("number", "score"), "number").drop("number")
 
 
 def _lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
@@ -169,9 +187,35 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_group(memberships: DataFrame) -> DataFrame:
-    others = memberships.withColumnRenamed("node", "other")
-    return memberships.join(others, "group").select("node", "other").distinct()
+def _met_in_wide_groups(classes: DataFrame) -> DataFrame:
+    """Per node, the ``count`` of other nodes in its wide groups, taken from whole classes.
+
+    The widest group of a class counts by its size. Only the others are searched for more classes.
+    """
+    widest = F.get("class", 0)
+    sizes = classes.groupBy("class").count()
+    members = sizes.select(F.explode("class").alias("group"), "class", "count")
+    beyond_widest = (
+        members.where(F.col("group") != widest)
+        .drop("count")
+        .join(members.withColumnRenamed("class", "other"), "group")
+        .where(~F.array_contains("other", widest))
+        .select("class", "other", "count")
+        .distinct()
+        .groupBy("class")
+        .agg(F.sum("count").alias("beyond"))
+    )
+    count = F.zeroifnull(widest["size"] - 1) + F.zeroifnull("beyond")
+    return lookup(classes, beyond_widest, ["class"], "left").select("node", count.alias("count"))
+
+
+def _met_in_narrow_groups_only(narrow: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row with a ``count`` of 1 per node and neighbour with which it shares no wide group."""
+    met = narrow.join(narrow.toDF("group", "other"), "group").select("node", "other").distinct()
+    met = lookup(met.where(F.col("node") != F.col("other")), classes, ["node"])
+    met = lookup(met, classes.toDF("other", "other_class"), ["other"])
+    only_here = met.where(~F.arrays_overlap("class", "other_class"))
+    return only_here.select("node", F.lit(1).alias("count"))
 
 
 def neighbour_counts(memberships: DataFrame, wide_group_nodes: int = WIDE_GROUP_NODES) -> DataFrame:
@@ -182,27 +226,16 @@ def neighbour_counts(memberships: DataFrame, wide_group_nodes: int = WIDE_GROUP_
     groups form a class, and whole classes are counted by their size. One group that spans every
     node thus costs one row, not the square of its size.
     """
-    is_wide = (F.count("*") > wide_group_nodes).alias("wide")
-    marked = lookup(memberships, memberships.groupBy("group").agg(is_wide), ["group"])
-    wide_groups = F.sort_array(F.collect_list(F.when(F.col("wide"), F.col("group"))))
-    classes = materialize(marked.groupBy("node").agg(wide_groups.alias("class")), "node-classes")
-
-    sizes = classes.groupBy(F.col("class").alias("other")).count()
-    class_memberships = sizes.select(F.explode("other"), "other").toDF("group", "node")
-    via_wide = (
-        lookup(_sharing_a_group(class_memberships), sizes, ["other"])
-        .groupBy(F.col("node").alias("class"))
-        .agg((F.sum("count") - 1).alias("count"))
-    )
-
-    listed = _sharing_a_group(marked.where(~F.col("wide"))).where(F.col("node") != F.col("other"))
-    listed = lookup(listed, classes, ["node"])
-    listed = lookup(listed, classes.toDF("other", "other_class"), ["other"])
-    via_narrow_only = listed.where(~F.arrays_overlap("class", "other_class"))
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup(memberships, sizes, ["group"])
+    is_wide = F.col("size") > wide_group_nodes
+    wide_groups = F.collect_list(F.when(is_wide, F.struct("size", "group")))
+    widest_first = F.sort_array(wide_groups, asc=False).alias("class")
+    classes = materialize(sized.groupBy("node").agg(widest_first), "node-classes")
+    narrow = sized.where(F.col("size").between(2, wide_group_nodes)).select("group", "node")
     return (
-        lookup(classes, via_wide, ["class"], "left")
-        .select("node", F.coalesce("count", F.lit(0)).alias("count"))
-        .unionByName(via_narrow_only.select("node", F.lit(1).alias("count")))
+        _met_in_wide_groups(classes)
+        .union(_met_in_narrow_groups_only(narrow, classes))
         .groupBy("node")
         .agg(F.sum("count").alias("neighbours"))
     )

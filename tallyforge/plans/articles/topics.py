@@ -1,9 +1,14 @@
-"""Topics of the articles, by latent Dirichlet allocation."""
+"""Topics of the articles, by latent Dirichlet allocation.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+The model counts words in buckets, one per word. A vocabulary too large for that is hashed into a
+fixed number of buckets, so every word still counts while the model stays small enough to broadcast.
+A bucket is named after its most widespread word.
+"""
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
@@ -16,37 +21,60 @@ _MIN_BATCH_ARTICLES = 512
 _PASSES_OVER_CORPUS = 2
 
 
+def _leading_words(model: LDAModel, counted_words: DataFrame, count: int) -> Column:
+    """An array that holds, for each topic, the names of its heaviest buckets."""
+    heaviest = [topic.termIndices for topic in sorted(model.describeTopics(count).collect())]
+    bucket = F.unwrap_udt("features")["indices"][0]
+    names = dict(
+        counted_words.where(bucket.isin([each for buckets in heaviest for each in buckets]))
+        .groupBy(bucket)
+        .agg(F.min_by("word", F.struct(-F.col("pages"), "word")))
+        .collect()
+    )
+    named = [[names[each] for each in buckets if each in names] for buckets in heaviest]
+    return F.lit(named).cast("array<array<string>>")
+
+
 def topic_mixes(
     pages: DataFrame,
     topics: int = 8,
     leading_words: int = 10,
     iterations: int = 20,
-    vocabulary_size: int = 2**18,
+    max_buckets: int = 2**18,
     rule: WordRule = STANDARD_WORDS,
     seed: int = SEED,
 ) -> DataFrame:
     """One row per page and topic: the topic's ``share`` of the page and its ``leading_words``.
 
-    A page's shares add up to 1. The model knows the ``vocabulary_size`` commonest of the words
-    that can tell topics apart, those in at least two pages and at most half of them. A page
-    without any of these has null shares, and a corpus without any gives no rows.
+    A page's shares add up to 1. Words that more than half of the pages use tell no topics apart
+    and are left out. A page without other words has null shares, and a corpus without any gives
+    no rows.
     """
     articles = distinct_articles(pages).sortWithinPartitions("page_id")
     articles = articles.select("page_id", "title", rule.words(F.ifnull("text", F.lit(""))))
     articles = materialize(articles.toDF("page_id", "title", "words"), "article-words")
     page_count = articles.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=2,
-        maxDF=max(2, page_count // 2),
-        vocabSize=vocabulary_size,
-    ).fit(articles)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    used = articles.select(F.explode(F.array_distinct("words")).alias("word"))
+    vocabulary = materialize(used.groupBy("word").agg(F.count("*").alias("pages")), "vocabulary")
+
+    is_common = F.col("pages") > max(2, page_count // 2)
+    telling_words = vocabulary.where(~is_common).withColumn("telling", F.array("word"))
+    word_count = telling_words.count()
+    if not word_count:
         return pages.sparkSession.createDataFrame([], _RESULT)
+    # There cannot be more common words than twice the vocabulary of an average page.
+    common_words = [row.word for row in vocabulary.where(is_common).collect()]
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="telling", stopWords=common_words, caseSensitive=True
+    )
+    articles = remover.transform(articles)
+    columns = {"inputCol": "telling", "outputCol": "features"}
+    if word_count <= max_buckets:
+        counter = CountVectorizer(**columns, vocabSize=max_buckets).fit(articles)
+    else:
+        counter = HashingTF(**columns, numFeatures=max_buckets)
+    counted = counter.transform(articles).select("page_id", "title", "features")
 
-    counted = counter.transform(articles).drop("words")
     batch_share = max(_PASSES_OVER_CORPUS / iterations, _MIN_BATCH_ARTICLES / page_count)
     model = LDA(
         k=topics,
@@ -56,9 +84,7 @@ def topic_mixes(
         seed=seed,
     ).fit(counted)
 
-    # The description has one row per topic.
-    described = sorted(model.describeTopics(leading_words).collect())
-    leading = F.array(*(F.lit([vocabulary[i] for i in topic.termIndices]) for topic in described))
+    leading = _leading_words(model, counter.transform(telling_words), leading_words)
     mix = vector_to_array("topicDistribution")
     return (
         model.transform(counted)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.dates import calendar_date, hour_of_day, hour_start
-from tallyforge.functions.numbers import all_known, row_sum
+from tallyforge.functions.numbers import HUGE, all_known, bounded, row_sum
 from tallyforge.models.forest import Forest, fit_classifier
 from tallyforge.models.training import fit, predict
 from tallyforge.operators.joins import lookup
@@ -65,7 +65,9 @@ def cooling_predictions(readings: DataFrame, forest: Forest = COOLING_FOREST) ->
         ),
     ]
     kilowatt = 1000.0
-    label = F.asinh(F.col("cooling_w") / kilowatt).alias("label")
+    kilowatts = bounded("cooling_w") / kilowatt
+    # Spark's asinh loses all precision far below zero, so the sign is put back afterwards.
+    label = (F.signum(kilowatts) * F.asinh(F.abs(kilowatts))).alias("label")
     training = rows.where(~is_held_out_day()).select(*COOLING_FEATURES, label)
     model = fit(Pipeline(stages=stages), training)
     watts = F.sinh("prediction") * kilowatt
@@ -103,7 +105,7 @@ def load_forecast(
     )
     is_past = F.col("measured_at") < hour_start(F.lit(start))
     own = (
-        loads.where(is_past)
+        loads.where(is_past & (F.abs("actual_w") < HUGE))
         .groupBy("building_id", *slot)
         .agg(F.sum("actual_w").alias("load"), F.count("*").alias("hours"))
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.operators.partitioning import spread
 from tallyforge.plans.power import datasets, estimates, quality, readings, usage, weekend
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.tables import read_table, table_path
@@ -68,7 +69,7 @@ def weather_power_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and high percentiles of each power value, on weekdays and weekends."""
-    return usage.power_quantiles(_readings(spark, data_dir))
+    return usage.power_quantiles(spread(_readings(spark, data_dir)))
 
 
 def readings_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

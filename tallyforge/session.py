@@ -23,3 +23,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine, so that all its tasks see the same disk."""
+    return spark.sparkContext.master.startswith("local")

@@ -8,24 +8,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.session import is_local
 from tallyforge.sources.scratch import cached
 from tallyforge.streaming.live_table import LiveTable, Merge
 
 
-def _state_settings(keeps_running: bool) -> dict[str, str]:
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """State on disk instead of on the heap, without the extra read that counting its rows takes.
 
     A running job checkpoints only its changes. A scheduled one would have to replay them all at
-    every start, so it checkpoints the state's files.
+    every start, so it checkpoints the state's files. One machine gets a store per core, not 200.
     """
     store = "spark.sql.streaming.stateStore"
-    return {
+    settings = {
         f"{store}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
         f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
     }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextmanager
@@ -70,7 +74,7 @@ class StreamJob:
         """
         table = self.table(spark, table_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(spark, _state_settings(keeps_running=bool(every))):
+        with _defaults(spark, _state_settings(spark, keeps_running=bool(every))):
             return (
                 self.updates(spark, inbox)
                 .writeStream.outputMode("update")

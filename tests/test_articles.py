@@ -104,6 +104,15 @@ def test_topics_recover_planted_themes(spark):
     assert [row["share"] for row in mixes[90] + mixes[91]] == [None] * 6
 
 
+def test_no_word_is_dropped_from_a_vocabulary_larger_than_the_model(spark):
+    rare = ["".join(letters) for letters in product("bcd", repeat=6)]
+    texts = [f"{word} " + "apple apple berry " * (page % 2) for page, word in enumerate(rare)]
+    options = {"topics": 2, "leading_words": 2, "iterations": 3, "max_buckets": 64}
+    mixes = records(topics.topic_mixes(pages_of(spark, texts), **options))
+    assert sum(row["share"] for row in mixes) == pytest.approx(len(texts))
+    assert ["apple", "berry"] in [row["leading_words"] for row in mixes]
+
+
 def test_topics_need_words(spark, empty_dir):
     assert queries.article_topics(spark, empty_dir).isEmpty()
 

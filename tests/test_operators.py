@@ -203,6 +203,9 @@ def test_a_group_of_every_node_is_not_squared(spark):
     everyone = spark.range(200_000).select(F.lit(1).alias("group"), F.col("id").alias("node"))
     counts = graph.neighbour_counts(everyone).groupBy("neighbours").count()
     assert_same_rows(counts, [(199_999, 200_000)])
+    districts = everyone.withColumn("group", 2 + F.floor(F.col("node") / 20))
+    counts = graph.neighbour_counts(everyone.union(districts)).groupBy("neighbours").count()
+    assert_same_rows(counts, [(199_999, 200_000)])
 
 
 @pytest.mark.parametrize("max_task_terms", [20, 1000])

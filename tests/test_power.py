@@ -270,6 +270,18 @@ def test_forecast_uses_nothing_from_the_future_and_covers_new_buildings(spark):
         assert_same_rows(forecast.drop("hour_start"), expected)
 
 
+def test_infinite_readings_break_no_model(spark):
+    rows = office(1, "2025-09-10", 30, 9000.0, 3000.0)
+    rows[4] |= {"power_water_cooling_01": math.inf}
+    rows[5] |= {"power_water_cooling_01": -math.inf}
+    for row in rows[0], rows[6]:
+        row |= {"power_elevator_01": math.inf, "power_elevator_02": -math.inf}
+    readings = table(spark, "power_readings", rows)
+    assert records(weekend.unseen_days_quality(readings))[0]["train_rows"] == 96
+    for estimate in (estimates.cooling_predictions, estimates.load_forecast):
+        assert np.isfinite(as_pandas(estimate(readings)).iloc[:, -1]).all()
+
+
 @pytest.mark.parametrize("query", MODEL_QUERIES, ids=lambda query: query.__name__)
 def test_models_cope_with_awkward_and_empty_tables(unusual_session, awkward_dir, empty_dir, query):
     awkward, empty = (query(unusual_session, folder) for folder in (awkward_dir, empty_dir))
