@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -23,6 +24,7 @@ from tallyforge.plans.sales import loading as sales_loading
 from tallyforge.plans.sales import reports
 from tallyforge.session import build_session
 from tallyforge.sources.article_files import read_article_files
+from tallyforge.sources.sales_csv import read_sales_lines
 from tallyforge.sources.scratch import scratch_scope
 from tallyforge.sources.tables import read_football_table, read_readings
 from tallyforge.streaming import articles, football, power, sales
@@ -109,15 +111,15 @@ def load_sales(spark: SparkSession, sales_files: str, table: str) -> DataFrame:
 
 
 @_command
-def screen_sales(spark: SparkSession, sales_lines: str, table: str, quarantine: str) -> DataFrame:
-    """Load the sound ones of a Parquet table of delivered lines and quarantine the others."""
-    return sales_loading.load_sound_lines(spark.read.parquet(sales_lines), table, quarantine)
+def screen_sales(spark: SparkSession, sales_files: str, table: str, quarantine: str) -> DataFrame:
+    """Replace a sales table by the sound lines of delimited files and quarantine the others."""
+    return sales_loading.load_sound_lines(read_sales_lines(spark, sales_files), table, quarantine)
 
 
 @_command
-def merge_sales(spark: SparkSession, sales_lines: str, table: str) -> DataFrame:
-    """Merge a Parquet table of delivered lines into a sales table."""
-    return sales_loading.merge_into_catalogue(spark.read.parquet(sales_lines), table)
+def merge_sales(spark: SparkSession, sales_files: str, table: str) -> DataFrame:
+    """Merge delimited files into a sales table; of two files, that with the later path wins."""
+    return sales_loading.merge_into_catalogue(read_sales_lines(spark, sales_files), table)
 
 
 @_command
@@ -273,6 +275,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name:34}{function.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyforge").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"))
     output, rows_to_show = arguments.pop("output"), arguments.pop("show")
     with scratch_scope(spark):

@@ -7,7 +7,8 @@ types and counts.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,22 +33,26 @@ _PARSERS = {
 }
 
 
-def _local_name(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
+def _pages_of(xml_text: str) -> list[Element]:
+    """The page elements under the root, with names as written; none if the text is ill-formed."""
+    tree, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler, parser.buffer_text = tree.data, True
+    try:
+        parser.Parse(xml_text, True)
+    except expat.ExpatError:
+        return []
+    return tree.close().findall("page")
 
 
 def _page_elements(xml_text: str) -> Iterator[tuple[str, bool, str | None, bool]]:
     """The elements below the pages; ``first_value`` marks one value per page and path."""
-    try:
-        root = ElementTree.fromstring(xml_text)
-    except ElementTree.ParseError:
-        return
-    for page in root.iterfind("{*}page"):
+    for page in _pages_of(xml_text):
         values_seen = defaultdict(int)
-        pending = [(_local_name(child), child) for child in page]
+        pending = [(child.tag, child) for child in page]
         while pending:
             path, element = pending.pop()
-            pending += [(f"{path}.{_local_name(child)}", child) for child in element]
+            pending += [(f"{path}.{child.tag}", child) for child in element]
             value = (element.text or "").strip(" \t\r\n") or None
             values_seen[path] += value is not None
             yield path, len(element) > 0, value, value is not None and values_seen[path] == 1

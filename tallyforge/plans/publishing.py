@@ -1,5 +1,6 @@
 """Publishing the four headline reports together, in a way that can be resumed."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,8 @@ from tallyforge.sources.versioned import VersionedTable
 
 _RUN = "run-"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReportInputs:
@@ -77,7 +80,9 @@ def publish_reports(
     statuses = []
     for report, compute in REPORTS.items():
         table = report_table(spark, output, report)
-        if not table.exists():
+        if table.exists():
+            _log.info("%s is finished already", report)
+        else:
             table.write(compute(spark, inputs), tag=run)
         statuses.append(_status(table, report))
         if report == stop_after:

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The jobs themselves run on any session."""
+"""Spark sessions. The command line builds its own; the jobs themselves run on any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,15 +17,31 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tallyforge")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine, so that all its tasks see the same disk."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold within a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.operators.joins import lookup
+from tallyforge.session import settings
 from tallyforge.sources.article_xml import (
     FAULT,
     PAGE_SCHEMA,
@@ -46,10 +48,10 @@ def _streamed_articles(spark: SparkSession, path: str, files: Sequence[str]) ->
     """The articles of those of the files in which the XML source finds no fault."""
     page = F.struct("id", "title", "revision").alias("page")
     pages = scan_pages(spark, path).select("_metadata.file_path", FAULT, page)
-    pages = pages.where(F.col("file_path").isin(*files))
-    # Spark refuses to read the fault column alone, so the first pass keeps the page id as well.
-    faults = pages.where(F.col(FAULT).isNotNull()).select("file_path", "page.id").distinct()
-    return page_articles(pages.join(faults, "file_path", "left_anti"))
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        pages = materialize(pages.where(F.col("file_path").isin(*files)), "streamed-pages")
+    faulty = pages.where(F.col(FAULT).isNotNull()).select("file_path").distinct()
+    return page_articles(lookup(pages, faulty, ["file_path"], "left_anti"))
 
 
 def _as_export(piece: str) -> Column:

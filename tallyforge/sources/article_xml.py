@@ -2,7 +2,8 @@
 
 An export gives articles: page_id, title, revised_at and text. Attributes are ignored, values are
 trimmed, and of several revisions the last counts. A missing, empty or unreadable value is null. An
-ill-formed export gives no articles at all, not even those before the fault.
+ill-formed export gives no articles at all, not even those before the fault. Element names are
+compared as written, case and prefix included.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,14 @@ _ROOT_START = rf"(?s)\A\uFEFF?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILL
 _ROOT_END = rf"(?s)</([^\s>]++)(?=\s*>{_FILLER}\z)"
 _MORE_AFTER_EMPTY_ROOT = rf"""{_ROOT_START}(?>[^"'/>]+|"[^"]*"|'[^']*')*+/>{_FILLER}(?!\z)"""
 
+_NAME = r"(?:page|id|title|revision|timestamp|text)(?=[\s/>])"
+_CDATA_OR_MISCASED_TAG = rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?)(?!{_NAME})((?i){_NAME}))"
+
+
+def _case_sensitive(xml_text: Column) -> Column:
+    """The document with names such as 'Title' doubled, since Spark would take them for 'title'."""
+    return F.regexp_replace(xml_text, _CDATA_OR_MISCASED_TAG, "<$1$2$3$3")
+
 
 def _sealed(xml_text: Column) -> Column:
     """The document, changed so that anything after its root element is a parse error.
@@ -40,7 +49,7 @@ def closes_root(head: Column, tail: Column) -> Column:
 def parse_exports(exports: DataFrame) -> DataFrame:
     """The exports with ``well_formed`` and ``page``, the array of page elements under the root."""
     schema = f"page array<struct<{PAGE_SCHEMA}>>, {FAULT} string"
-    document = F.from_xml(_sealed(F.col("xml_text")), schema, XML_OPTIONS)
+    document = F.from_xml(_case_sensitive(_sealed(F.col("xml_text"))), schema, XML_OPTIONS)
     well_formed = F.col(FAULT).isNull()
     # Behind a generator, a document is parsed once however often later steps look at it.
     return exports.select("*", F.inline(F.array(document))).select(

@@ -7,12 +7,14 @@ field that is empty, absent or unreadable is null and leaves the rest of its lin
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyforge.functions.parsing import parse_date, parse_number
+from tallyforge.operators.joins import lookup
+from tallyforge.sources.scratch import materialize
 from tallyforge.sources.tables import LAYOUTS, as_schema
 
 SALES_LAYOUT = LAYOUTS["game_sales"]
@@ -50,6 +52,29 @@ def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
     return scan_sales_files(spark.read, path)
 
 
+def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at a location. Files are numbered from 1 in the order of their paths.
+
+    Each task numbers the lines of its own blocks. Only one row per block is sorted, to find how
+    many lines precede it.
+    """
+    block = ["file_path", "file_block_start"]
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in block),
+        F.monotonically_increasing_id().alias("tick"),
+        F.col("value").alias("raw_line"),
+    )
+    lines = materialize(scanned, "sales-lines")
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy(*block))
+    blocks = lines.groupBy(*block).agg(
+        F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
+        (lines_so_far - F.max("tick")).alias("offset"),
+    )
+    return lookup(lines, materialize(blocks, "sales-blocks"), block).select(
+        "file_id", (F.col("tick") + F.col("offset")).alias("line_no"), "raw_line"
+    )
+
+
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their typed columns and the ``reason``, if any, to distrust them.
 

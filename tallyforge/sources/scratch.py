@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from tallyforge.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _folders_by_application: dict[str, set[str]] = defaultdict(set)
 
 
@@ -100,4 +102,6 @@ class LoopState:
         if superseded:
             _release(spark, superseded)
         named = [measure.alias(name) for name, measure in measures.items()]
-        return stored, stored.agg(*named).first().asDict()
+        measured = stored.agg(*named).first().asDict()
+        _log.info("%s: %s", self._purpose, measured)
+        return stored, measured

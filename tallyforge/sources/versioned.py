@@ -6,6 +6,7 @@ read the table that it is replacing. Nothing is overwritten or removed. A table
 a time.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from tallyforge.sources import filesystem
 _VERSION = "version="
 _MARKER = "_FINISHED-"
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """A finished write: where it lies, and the tag by which its writer described it."""
@@ -63,6 +66,7 @@ class VersionedTable:
         folder = self._folder(max(self._numbers(), default=0) + 1)
         rows.write.parquet(folder, partitionBy=list(partition_by))
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}{quote(tag, safe='')}")
+        _log.info("finished %s (%s)", folder, tag)
         return Version(folder, tag)
 
     def _numbers(self) -> list[int]:

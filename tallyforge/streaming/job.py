@@ -1,26 +1,26 @@
 """Running a stream from a folder of arriving files into a ``LiveTable``."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyforge.session import is_local
+from tallyforge.session import is_local, settings
 from tallyforge.sources.scratch import cached
 from tallyforge.streaming.live_table import LiveTable, Merge
 
 
-def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
-    """State on disk instead of on the heap, without the extra read that counting its rows takes.
+def _state_defaults(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    """The settings for a stream's state, as far as the session leaves them open.
 
-    A running job checkpoints only its changes. A scheduled one would have to replay them all at
-    every start, so it checkpoints the state's files. One machine gets a store per core, not 200.
+    State is kept on disk, without the extra read that counting its rows takes. A running job
+    checkpoints only its changes. A scheduled one would have to replay them all at every start, so
+    it checkpoints the state's files. One machine gets a store per core instead of 200.
     """
     store = "spark.sql.streaming.stateStore"
-    settings = {
+    defaults = {
         f"{store}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
@@ -28,21 +28,8 @@ def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
         f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
     }
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 @dataclass(frozen=True)
@@ -74,7 +61,7 @@ class StreamJob:
         """
         table = self.table(spark, table_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(spark, _state_settings(spark, keeps_running=bool(every))):
+        with settings(spark, _state_defaults(spark, keeps_running=bool(every))):
             return (
                 self.updates(spark, inbox)
                 .writeStream.outputMode("update")

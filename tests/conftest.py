@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyforge.operators.partitioning import HOT_GROUP_SETTING
-from tallyforge.session import build_session
+from tallyforge.session import build_session, settings
 from tallyforge.sources.tables import LAYOUTS, table_path
 from tests.awkward import awkward_tables
-from tests.support import settings, table
+from tests.support import table
 
 
 @pytest.fixture(scope="session")

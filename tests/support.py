@@ -1,7 +1,6 @@
 """Building inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -80,19 +79,3 @@ def plan_of(frame):
     """The physical plan that ran for a DataFrame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
-
-
-@contextmanager
-def settings(spark, changes):
-    """Session settings that hold within a block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield spark
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -15,7 +15,7 @@ from tallyforge.plans.publishing import unpack_inputs
 from tallyforge.plans.sales import sql as sales_sql
 from tallyforge.sources.scratch import shared_folder
 from tallyforge.sources.tables import LAYOUTS, table_path
-from tallyforge.sources.versioned import VersionedTable
+from tallyforge.sources.versioned import VersionedTable, replace_table
 from tallyforge.streaming import sql as streaming_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -25,7 +25,10 @@ RESULT_OF_COMMANDS = {
     "scorers-report {events} {players}": football_sql.TOP_SCORERS,
     "words-report {export_files}": articles_sql.TOP_WORDS,
     "load-sales {sales_files} {table}; load-sales {sales_files} {table}": sales_sql.LOADED_SALES,
-    "screen-sales {game_sales_lines} {table} {table}-bad": sales_sql.REJECTED_LINES,
+    "screen-sales {sales_files} {table} {table}-bad": (
+        "SELECT * REPLACE (dense_rank() OVER (ORDER BY file_id) AS file_id) "
+        f"FROM ({sales_sql.REJECTED_LINES})"
+    ),
     "check-events {events} {players} {event_kinds} {tag_names} {table}": (
         football_sql.BROKEN_RULE_COUNTS
     ),
@@ -66,6 +69,13 @@ def test_a_result_is_printed_without_an_output(locations, capsys):
     assert "overall_auc" in capsys.readouterr().out
 
 
+def test_delivered_files_are_merged_into_a_stored_catalogue(spark, locations, tmp_path):
+    replace_table(spark.read.parquet(locations["game_sales"]), str(tmp_path))
+    main(["merge-sales", locations["sales_files"], str(tmp_path)])
+    expected = run_sql(sales_sql.MERGED_CATALOGUE, locations["data"])
+    assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), expected)
+
+
 def test_a_model_trained_on_a_sample_scores_all_readings(spark, locations, tmp_path):
     table, model, output = (str(tmp_path / name) for name in ("sample", "model", "scores"))
     main(["sample-readings", locations["readings"], table])

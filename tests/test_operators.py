@@ -19,8 +19,9 @@ from tallyforge.operators.metrics import area_under_roc
 from tallyforge.operators.ordered import OrderedGroups
 from tallyforge.operators.sampling import stratified_sample
 from tallyforge.operators.timeline import gaps, merge_spans, with_lookback, with_rolling_stats
+from tallyforge.session import settings
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, records, settings, utc
+from tests.support import assert_same_rows, plan_of, records, utc
 
 START = utc("2025-05-01T00:00:00")
 

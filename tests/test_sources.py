@@ -7,13 +7,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.session import settings
 from tallyforge.sources import scratch
 from tallyforge.sources.article_files import read_article_files, scan_pages, write_export_files
 from tallyforge.sources.article_xml import exported_articles, parse_exports
-from tallyforge.sources.sales_csv import SALES_LAYOUT, read_sales_files, write_sales_files
+from tallyforge.sources.sales_csv import (
+    SALES_LAYOUT,
+    read_sales_files,
+    read_sales_lines,
+    write_sales_files,
+)
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.versioned import VersionedTable, replace_table
-from tests.support import NAN, assert_same_rows, plan_of, records, settings, table, utc
+from tests.support import NAN, assert_same_rows, plan_of, records, table, utc
 
 HEADER = "|".join(SALES_LAYOUT)
 PAGE = "<page><id>1</id></page>"
@@ -92,6 +98,19 @@ def test_a_huge_delivery_is_written_in_parts_without_loss(spark, awkward_dir, tm
     assert_same_rows(read_sales_files(spark, parts), read_sales_files(spark, whole))
 
 
+def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path):
+    files = {"a.csv": [HEADER, "", *map(str, range(500))], "b.csv": [HEADER, "same", "same"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    expected = [
+        (file_id, line_no, line)
+        for file_id, lines in enumerate(files.values(), start=1)
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_same_rows(read_sales_lines(spark, str(tmp_path)), expected)
+
+
 def test_only_well_formed_exports_have_pages(spark):
     parsed = parse_exports(exports_of(spark, [*WELL_FORMED, *ILL_FORMED]))
     expected = [(text, True, pages) for text, pages in WELL_FORMED.items()]

@@ -2,7 +2,8 @@
 
 import random
 import re
-from xml.etree import ElementTree
+from xml.etree.ElementTree import TreeBuilder
+from xml.parsers import expat
 
 import pytest
 
@@ -12,11 +13,15 @@ from tests.support import assert_same_rows, table, utc
 
 VALUES = {
     "id": ["1", " 22\n", "x", "", "<![CDATA[3]]>", "4<!-- note -->5", "&#54;"],
-    "title": ["T1", "1984", " a  b ", "", " ", "null", "A &amp; B", "<![CDATA[ <c> ]]>", "é😀"],
+    "title": ["T1", "1984", " a  b ", "", " ", "null", "A &amp; B", "<![CDATA[ <ID> ]]>", "é😀"],
     "timestamp": ["2025-03-01T08:15:00Z", "\t2025-03-01T08:15:00Z ", "unknown", ""],
     "text": ["one\ntwo", "a\r\nb&#13;c", "", "\n", "x <![CDATA[&y]]> z", "a<?skip?>b", "\xa0n\xa0"],
 }
-FILLERS = ["", "", "", "\n  ", "<!-- c -->", "loose", "<minor/>", "<who><id>9</id></who>"]
+FILLERS = [
+    *[""] * 6,
+    *("\n  ", "<!-- c -->", "loose", "<minor/>", "<who><id>9</id></who>"),
+    *("<ID>8</ID>", "<Page/>", "<Text >loud</Text>", "<x:id xmlns:x='urn:x'>7</x:id>"),
+]
 ATTRIBUTES = ["", "", "", ' id="5"', " xml:space='preserve' bytes=\"1\""]
 
 
@@ -44,10 +49,16 @@ def export_text(rng):
 
 
 def root_of(text):
+    """The root element by XML 1.0, which knows no namespaces; None if the text is ill-formed."""
+    tree, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler = tree.start
+    parser.EndElementHandler = tree.end
+    parser.CharacterDataHandler = tree.data
     try:
-        return ElementTree.fromstring(text)
-    except ElementTree.ParseError:
+        parser.Parse(text, True)
+    except expat.ExpatError:
         return None
+    return tree.close()
 
 
 def article_of(page):
