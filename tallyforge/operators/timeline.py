@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyforge.functions.dates import DAY, MICROS, epoch_day, seconds_between, shifted
+from tallyforge.functions.dates import MICROS, epoch_day, seconds_between, shifted
 
 Aggregates = Mapping[str, Callable[[str], Column]]
 

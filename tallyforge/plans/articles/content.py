@@ -1,32 +1,54 @@
 """What single articles are about: statistics and keywords. Copies count once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ranking import top_k
-from tallyforge.plans.articles.pages import distinct_articles, flattened, page_word_counts
+from tallyforge.plans.articles.pages import flattened, page_word_counts
 from tallyforge.sources.scratch import materialize
 
 
+def _commonest(sorted_words: Column) -> Column:
+    """The word with the longest run in a sorted array; of equally long runs the first."""
+
+    def tally(last: Column, run: Column, top: Column, most: Column) -> Column:
+        return F.struct(last.alias("last"), run.alias("run"), top.alias("top"), most.alias("most"))
+
+    def step(seen: Column, word: Column) -> Column:
+        run = F.when(word == seen["last"], seen["run"] + 1).otherwise(1)
+        top = F.when(run > seen["most"], word).otherwise(seen["top"])
+        return tally(word, run, top, F.greatest(run, seen["most"]))
+
+    no_word, none = F.lit(None).cast("string"), F.lit(0)
+    return F.reduce(sorted_words, tally(no_word, none, no_word, none), step)["top"]
+
+
 def word_stats(pages: DataFrame, rule: WordRule = STANDARD_WORDS) -> DataFrame:
-    """Each page's number of words, vocabulary, mean word length, longest and commonest word."""
-    word, occurrences = F.col("word"), F.col("occurrences")
-    words = F.sum(occurrences)
+    """Each page's number of words, vocabulary, mean word length, longest and commonest word.
+
+    Ties go alphabetically. Every row is described where it is read and copies are dropped
+    afterwards, so neither texts nor words are shuffled.
+    """
+    words, lengths = F.col("words"), F.col("lengths")
+    alphabetical = F.sort_array(rule.words(F.ifnull("text", F.lit(""))))
+    letters = F.reduce(lengths, F.lit(0), lambda total, length: total + length)
+    longest_at = F.array_position(lengths, F.array_max(lengths)).cast("int")
     return (
-        distinct_articles(pages)
-        .select("page_id", "title", F.explode_outer(rule.words("text")).alias("word"))
-        .groupBy("page_id", "title", "word")
-        .agg(F.count(word).alias("occurrences"))
-        .groupBy("page_id", "title")
-        .agg(
-            words.alias("words"),
-            F.count(word).alias("distinct_words"),
-            F.try_divide(F.sum(F.length(word) * occurrences), words).alias("mean_length"),
-            F.min_by(word, F.struct(-F.length(word), word)).alias("longest_word"),
-            F.min_by(word, F.struct(-occurrences, word)).alias("top_word"),
+        flattened(pages)
+        .withColumn("words", alphabetical)
+        .withColumn("lengths", F.transform(words, F.octet_length))
+        .select(
+            "page_id",
+            "title",
+            F.size(words).cast("bigint").alias("words"),
+            F.size(F.array_distinct(words)).cast("bigint").alias("distinct_words"),
+            F.try_divide(letters, F.size(words)).alias("mean_length"),
+            F.element_at(words, longest_at).alias("longest_word"),
+            _commonest(words).alias("top_word"),
         )
+        .distinct()
     )
 
 

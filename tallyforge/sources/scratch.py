@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import logging
 import tempfile
 from collections import defaultdict
@@ -26,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyforge-"))
+    own = tempfile.TemporaryDirectory(prefix="tallyforge-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

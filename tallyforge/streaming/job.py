@@ -11,24 +11,33 @@ from tallyforge.session import is_local, settings
 from tallyforge.sources.scratch import cached
 from tallyforge.streaming.live_table import LiveTable, Merge
 
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+_STORE = "spark.sql.streaming.stateStore"
+
+
+def _one_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """A state store per core instead of 200, and checkpoints that start fewer shell commands."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
 
 def _state_defaults(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """The settings for a stream's state, as far as the session leaves them open.
 
     State is kept on disk, without the extra read that counting its rows takes. A running job
     checkpoints only its changes. A scheduled one would have to replay them all at every start, so
-    it checkpoints the state's files. One machine gets a store per core instead of 200.
+    it checkpoints the state's files.
     """
-    store = "spark.sql.streaming.stateStore"
     defaults = {
-        f"{store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        f"{_STORE}.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        **(_one_machine_defaults(spark) if is_local(spark) else {}),
     }
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
