@@ -19,7 +19,7 @@ from tallyforge.plans.articles.index import WordIndex
 from tallyforge.plans.football import scorers
 from tallyforge.plans.football.loading import EventStore, find_offenders, quarantine_offenders
 from tallyforge.plans.power import datasets, weekend
-from tallyforge.plans.power.readings import examples
+from tallyforge.plans.power.readings import POWER, SENSORS, examples
 from tallyforge.plans.sales import loading as sales_loading
 from tallyforge.plans.sales import reports
 from tallyforge.session import build_session
@@ -65,10 +65,16 @@ def sales_report(
 
 @_command
 def scorers_report(
-    spark: SparkSession, events: str, players: str, season: str | None = None
+    spark: SparkSession,
+    events: str,
+    players: str,
+    season: str | None = None,
+    competition: str | None = None,
+    places: int = scorers.REPORT_PLACES,
 ) -> DataFrame:
-    """The seven best scorers of the Spanish and the Italian league."""
-    return scorers.scorers_report(spark, events, players, season)
+    """The best scorers of a competition, by default of the Spanish and the Italian league."""
+    competitions = scorers.REPORT_COMPETITIONS if competition is None else [competition]
+    return scorers.scorers_report(spark, events, players, season, competitions, places)
 
 
 @_command
@@ -82,10 +88,16 @@ def words_report(
 
 @_command
 def weekend_report(
-    spark: SparkSession, readings: str, trees: int = Forest.trees, depth: int = Forest.depth
+    spark: SparkSession,
+    readings: str,
+    trees: int = Forest.trees,
+    depth: int = Forest.depth,
+    zone: str = "UTC",
+    ignore_weather: bool = False,
 ) -> DataFrame:
-    """Train the weekend forest and report its quality."""
-    return weekend.weekend_report(spark, readings, Forest(trees, depth))
+    """Train the weekend forest and report its quality; --ignore-weather keeps rows that lack it."""
+    required = POWER if ignore_weather else SENSORS
+    return weekend.weekend_report(spark, readings, Forest(trees, depth), required, zone)
 
 
 @_command

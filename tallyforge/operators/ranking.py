@@ -14,6 +14,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int)
     Spark applies the limit in every partition before the shuffle (for ``k`` up to
     spark.sql.optimizer.windowGroupLimitThreshold), so only candidates of a large group meet.
     """
+    if k < 1:
+        raise ValueError(f"a list needs at least one place, not {k}")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 

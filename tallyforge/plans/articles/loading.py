@@ -26,6 +26,17 @@ def store_pages(pages: DataFrame, table_path: str) -> DataFrame:
     return replace_table(distinct_articles(pages), table_path)
 
 
+def versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored articles and the offered ones that name their page, told apart by ``stored``."""
+    offered = offered.where(F.col("page_id").isNotNull()).withColumn("stored", F.lit(False))
+    return stored.withColumn("stored", F.lit(True)).unionByName(offered)
+
+
+def newest_version() -> Column:
+    """An aggregate that picks, as a struct, the one of a page's ``versions`` that a merge keeps."""
+    return F.max(F.struct("revised_at", "stored", "text", "title"))
+
+
 def merge_revisions(articles: DataFrame, table_path: str) -> DataFrame:
     """Give every page of the table its newest revision; returns the whole new table.
 
@@ -34,16 +45,11 @@ def merge_revisions(articles: DataFrame, table_path: str) -> DataFrame:
     matters. ``change`` is 'kept', 'updated' or 'inserted'. A stop leaves the old table in force.
     """
     stored = VersionedTable(articles.sparkSession, table_path, ARTICLE_SCHEMA).read()
-    offered = articles.where(F.col("page_id").isNotNull())
     change = F.when(F.col("newest.stored"), "kept").when(F.col("known"), "updated")
     merged = (
-        stored.withColumn("stored", F.lit(True))
-        .unionByName(offered.withColumn("stored", F.lit(False)))
+        versions(stored, articles)
         .groupBy("page_id")
-        .agg(
-            F.max(F.struct("revised_at", "stored", "text", "title")).alias("newest"),
-            F.bool_or("stored").alias("known"),
-        )
+        .agg(newest_version().alias("newest"), F.bool_or("stored").alias("known"))
         .withColumn("change", change.otherwise("inserted"))
         .select("page_id", "newest.title", "newest.revised_at", "newest.text", "change")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.partitioning import spread
-from tallyforge.plans.articles import content, fields, links, loading, topics, vocabulary
+from tallyforge.plans.articles import content, edits, fields, links, loading, topics, vocabulary
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.sources.article_files import write_export_files
 from tallyforge.sources.article_xml import exported_articles
@@ -44,6 +44,13 @@ def articles_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.merge_revisions(exported_articles(_exports(spark, data_dir)), table)
 
 
+def article_pending_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the exports would add to and remove from each page that they update."""
+    return edits.pending_edits(
+        _pages(spark, data_dir), exported_articles(_exports(spark, data_dir))
+    )
+
+
 def articles_xml_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's state and its pages' missing values; broken files go to a quarantine table."""
     return loading.audit_exports(_exports(spark, data_dir), new_folder(spark, "export-quarantine"))

@@ -191,3 +191,21 @@ SELECT target, pages, min(title) AS likely_title
 FROM targets LEFT JOIN once ON lower(title) = lower(target)
 WHERE target <> '' GROUP BY ALL HAVING count(*) FILTER (title = target) = 0
 """
+
+PENDING_EDITS = f"""
+WITH updated AS (SELECT page_id, title, text FROM ({MERGED_REVISIONS}) WHERE change = 'updated'),
+texts AS (
+    SELECT page_id, text, true AS is_new FROM updated
+    UNION
+    SELECT page_id, revision.text, false FROM article_pages SEMI JOIN updated USING (page_id)
+), {words_of("texts")},
+counts AS (
+    SELECT page_id, word, count(*) FILTER (NOT is_new) AS was, count(*) FILTER (is_new) AS now
+    FROM words GROUP BY ALL
+)
+SELECT page_id, title, coalesce(sum(was), 0)::BIGINT AS words_before,
+       coalesce(sum(now), 0)::BIGINT AS words_after,
+       sum(if(now > was, now - was, 0))::BIGINT AS words_added,
+       sum(if(was > now, was - now, 0))::BIGINT AS words_removed
+FROM updated LEFT JOIN counts USING (page_id) GROUP BY page_id, title
+"""

@@ -17,11 +17,13 @@ from tallyforge.models.training import class_probability, fit, predict
 from tallyforge.plans.football.events import (
     CURRENT_SEASON,
     PREVIOUS_SEASON,
+    has_player,
     has_tag,
     is_goal,
     is_kind,
     on_pitch,
     once_each,
+    player_names,
 )
 
 GRID = 10
@@ -104,17 +106,12 @@ def _shot_features() -> dict[str, Column]:
     }
 
 
-def expected_goals(
-    events: DataFrame, training_season: str = PREVIOUS_SEASON, rated_season: str = CURRENT_SEASON
+def _rated_shots(
+    events: DataFrame, training_season: str, rated_season: str, *keep: Column | str
 ) -> DataFrame:
-    """Each shot of one season with its chance of scoring, learned from the shots of another.
-
-    The model is a logistic regression on the distance, the angle under which the goal is seen,
-    and how the shot was taken.
-    """
     features = _shot_features()
     described = _shots(events).withColumns({**features, "is_goal": is_goal()})
-    shots = once_each(described, "season", "is_goal", *features)
+    shots = once_each(described, "season", "is_goal", *features, *keep)
     earlier = shots.where(F.col("season") == training_season)
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -123,6 +120,44 @@ def expected_goals(
     label = F.col("is_goal").cast("double").alias("label")
     model = fit(Pipeline(stages=stages), earlier.select(*features, label))
     rated = shots.where(F.col("season") == rated_season)
-    return predict(model, rated, goal_probability=class_probability(1)).select(
-        "event_id", "is_goal", "goal_probability"
+    return predict(model, rated, goal_probability=class_probability(1))
+
+
+def expected_goals(
+    events: DataFrame, training_season: str = PREVIOUS_SEASON, rated_season: str = CURRENT_SEASON
+) -> DataFrame:
+    """Each shot of one season with its chance of scoring, learned from the shots of another.
+
+    The model is a logistic regression on the distance, the angle under which the goal is seen,
+    and how the shot was taken.
+    """
+    shots = _rated_shots(events, training_season, rated_season)
+    return shots.select("event_id", "is_goal", "goal_probability")
+
+
+def finishing(
+    events: DataFrame,
+    players: DataFrame,
+    training_season: str = PREVIOUS_SEASON,
+    rated_season: str = CURRENT_SEASON,
+) -> DataFrame:
+    """Each listed player's goals from shots, beside the sum of those shots' chances of scoring.
+
+    ``z_score`` is the surplus of goals in standard deviations of luck, which tells good finishers
+    from players who merely shoot often. Without shots to learn from, both figures are null.
+    """
+    shooter = F.when(has_player(), F.col("event_player_id")).alias("player_id")
+    chance, goals = F.col("goal_probability"), F.count_if("is_goal")
+    luck = F.sqrt(F.sum(chance * (1 - chance)))
+    return (
+        _rated_shots(events, training_season, rated_season, shooter)
+        .groupBy("player_id")
+        .agg(
+            F.count("*").alias("shots"),
+            goals.alias("goals"),
+            F.sum(chance).alias("expected_goals"),
+            F.try_divide(goals - F.sum(chance), luck).alias("z_score"),
+        )
+        .join(player_names(players), "player_id")
+        .select("player_id", "player", "shots", "goals", "expected_goals", "z_score")
     )

@@ -134,6 +134,11 @@ def shot_goal_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return pitch.expected_goals(_events(spark, data_dir))
 
 
+def player_finishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's goals of 2017-2018 beside those that their shots would usually bring."""
+    return pitch.finishing(_events(spark, data_dir), _players(spark, data_dir))
+
+
 def match_events_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the event store holds after a full load and a reload of the season 2017-2018."""
     events = _events(spark, data_dir)

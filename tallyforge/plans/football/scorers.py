@@ -78,11 +78,16 @@ def top_scorers(
 
 
 def scorers_report(
-    spark: SparkSession, events_path: str, players_path: str, season: str | None = None
+    spark: SparkSession,
+    events_path: str,
+    players_path: str,
+    season: str | None = None,
+    competitions: Sequence[str] = REPORT_COMPETITIONS,
+    places: int = REPORT_PLACES,
 ) -> DataFrame:
-    """The seven best scorers of the Spanish and the Italian league, from two Parquet locations."""
+    """The best scorers of each of the competitions, from two Parquet locations."""
     events, players = (read_football_table(spark, path) for path in (events_path, players_path))
-    return top_scorers(events, players, season=season)
+    return top_scorers(events, players, competitions, places, season)
 
 
 def season_top_scorers(

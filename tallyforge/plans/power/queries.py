@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.partitioning import spread
-from tallyforge.plans.power import datasets, estimates, quality, readings, usage, weekend
+from tallyforge.plans.power import datasets, drift, estimates, quality, readings, usage, weekend
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.tables import read_table, table_path
 
@@ -113,6 +113,21 @@ def weekend_unseen_days_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return weekend.unseen_days_quality(_readings(spark, data_dir))
 
 
+def weekend_local_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekend forest's quality on unseen days with local weekends, beside that with UTC."""
+    return weekend.quality_by_zone(_readings(spark, data_dir))
+
+
+def weekend_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often it really is a weekend at each level of the forest's probability."""
+    return weekend.calibration(_readings(spark, data_dir))
+
+
+def power_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's model inputs lie from those of the time before October 2025."""
+    return drift.feature_drift(_readings(spark, data_dir))
+
+
 def weekend_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the five power values the weekend forest relies on."""
     return weekend.importances(_readings(spark, data_dir))

@@ -53,9 +53,9 @@ def day_label(zone: str = "UTC") -> Column:
     return F.when(weekday >= _SATURDAY, WEEKEND).otherwise(WEEKDAY).alias("label")
 
 
-def is_held_out_day() -> Column:
-    """Whether the reading falls on every fifth UTC day of the month, which models never see."""
-    return F.dayofmonth(calendar_date("measured_at")) % 5 == 0
+def is_held_out_day(zone: str = "UTC") -> Column:
+    """Whether the reading falls on every fifth day of the month, which models never see."""
+    return F.dayofmonth(calendar_date("measured_at", zone)) % 5 == 0
 
 
 def model_inputs(
@@ -79,6 +79,6 @@ def local_model_inputs(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     return inputs.select(*READING, *FEATURES, local_date, "weekday_int", "weekday", "label")
 
 
-def examples(readings: DataFrame) -> DataFrame:
+def examples(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     """Features and label of every complete reading, once each."""
-    return once_each(model_inputs(readings), *FEATURES).select("*", day_label())
+    return once_each(model_inputs(readings), *FEATURES).select("*", day_label(zone))

@@ -82,3 +82,8 @@ def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def publisher_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variants of publishers' names, and the sales that the reports lose to each."""
     return reports.spelling_variants(_catalogue(spark, data_dir))
+
+
+def sales_repeated_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that the catalogue lists several times, and the sales that this adds."""
+    return reports.repeated_games(_catalogue(spark, data_dir))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numbers import percent, row_sum, two_decimals
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ranking import top_k, with_rank
-from tallyforge.sources.sales_csv import read_sales_files
+from tallyforge.plans.sales.loading import GAME
+from tallyforge.sources.sales_csv import SALES_LAYOUT, read_sales_files
 from tallyforge.sources.scratch import materialize
 
 FIGURES = {"na": "na_sales", "jp": "jp_sales", "pal": "pal_sales", "other": "other_sales"}
@@ -214,3 +215,24 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
         .where(name != F.col("usual_spelling"))
         .select(name, "usual_spelling", "releases", "global_total")
     )
+
+
+def repeated_games(sales: DataFrame) -> DataFrame:
+    """The games, each a title on a console, that the catalogue lists more than once.
+
+    ``versions`` counts the different rows among a game's ``listings``, so 1 means mere copies. The
+    reports add up all listings; ``surplus_total`` is what they count beyond the best-selling one.
+    """
+    listed, highest = F.sum(worldwide() * F.col("count")), F.max(worldwide())
+    return (
+        _zero_filled(sales.dropna(subset=GAME).groupBy(*SALES_LAYOUT).count())
+        .groupBy(*GAME)
+        .agg(
+            F.sum("count").alias("listings"),
+            F.count("*").alias("versions"),
+            two_decimals(F.min(worldwide())).alias("lowest_total"),
+            two_decimals(highest).alias("highest_total"),
+            two_decimals(listed - highest).alias("surplus_total"),
+        )
+        .where(F.col("listings") > 1)
+    )

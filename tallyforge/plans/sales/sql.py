@@ -173,3 +173,16 @@ WINDOW same_name AS (
 )
 QUALIFY publisher <> usual_spelling
 """
+
+REPEATED_GAMES = """
+WITH listings AS (
+    SELECT title, console, game_sales AS whole_row,
+           list_sum([if(figure IS NULL OR isnan(figure), 0, figure)::DECIMAL(30, 8)
+                     FOR figure IN [na_sales, jp_sales, pal_sales, other_sales]]) AS sold
+    FROM game_sales WHERE title IS NOT NULL AND console IS NOT NULL
+)
+SELECT title, console, count(*) AS listings, count(DISTINCT whole_row) AS versions,
+       round(min(sold), 2)::DOUBLE AS lowest_total, round(max(sold), 2)::DOUBLE AS highest_total,
+       round(sum(sold) - max(sold), 2)::DOUBLE AS surplus_total
+FROM listings GROUP BY title, console HAVING count(*) > 1
+"""

@@ -8,13 +8,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.plans.articles import fields, loading, queries, sql, topics, vocabulary
+from tallyforge.plans.articles import edits, fields, loading, queries, sql, topics, vocabulary
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.sources.article_xml import exported_articles
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.versioned import VersionedTable
 from tests import brute_force
-from tests.support import assert_same_rows, plan_of, records, run_sql, table
+from tests.support import assert_same_rows, plan_of, records, run_sql, table, utc
 
 MONTHLY_WORDS = f"""
 WITH pages AS (
@@ -136,6 +136,31 @@ def test_exports_may_be_merged_in_any_order_and_again(spark, sample_dir, tmp_pat
     assert_same_rows(merged, expected)
 
 
+def test_pending_edits_count_words_whatever_their_order(spark):
+    pages = pages_of(spark, ["apple apple melon", "apple melon", "apple", None, None, "apple"])
+    june, july = utc("2025-06-01"), utc("2025-07-01")
+    offers = [
+        (0, "Superseded", june, "grape"),
+        *[(0, "Edited", july, "Lemon, melon and apple")] * 2,
+        (1, "Reordered", july, "melon apple"),
+        (2, "Emptied", july, None),
+        (3, "Written", july, "apple"),
+        (4, None, july, None),
+        (5, "No newer", None, "melon"),
+        (6, "Unknown", july, "melon"),
+        (None, "Without id", july, "melon"),
+    ]
+    articles = spark.createDataFrame(offers, loading.ARTICLE_SCHEMA)
+    expected = [
+        (0, "Edited", 3, 3, 1, 1),
+        (1, "Reordered", 2, 2, 0, 0),
+        (2, "Emptied", 1, 0, 0, 1),
+        (3, "Written", 0, 1, 1, 0),
+        (4, None, 0, 0, 0, 0),
+    ]
+    assert_same_rows(edits.pending_edits(pages.union(pages), articles), expected)
+
+
 def test_ill_formed_exports_are_quarantined_unchanged(spark, awkward_dir, tmp_path):
     exports = read_table(spark, awkward_dir, "article_exports")
     broken = loading.audit_exports(exports, str(tmp_path)).where("status = 'ill_formed'")

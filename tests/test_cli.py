@@ -103,3 +103,13 @@ def test_list_describes_every_query(capsys):
 def test_mistakes_are_explained(spark, command, complaint):
     with pytest.raises(SystemExit, match=complaint):
         main(command.split())
+
+
+def test_the_scorer_list_of_a_chosen_competition(spark, locations, tmp_path):
+    report, output = ["scorers-report", locations["events"], locations["players"]], tmp_path / "out"
+    main([*report, "--competition", "Italian Serie A", "--places", "2", "--output", str(output)])
+    lists = run_sql(football_sql.TOP_SCORERS, locations["data"])
+    italian = [row for row in lists if row["competition"] == "Italian Serie A"]
+    assert_same_rows(spark.read.parquet(str(output)), italian[:2])
+    with pytest.raises(ValueError, match="at least one place"):
+        main([*report, "--places", "0"])

@@ -187,6 +187,25 @@ def test_every_shot_of_the_season_is_rated_once(spark, data_dir):
     assert_same_rows(rated.select("event_id", "is_goal"), expected)
 
 
+def test_finishing_adds_up_the_rated_shots_of_listed_players(spark, data_dir):
+    listed = run_sql(
+        "SELECT event_id, player_id, first_name || ' ' || last_name AS player "
+        "FROM match_events JOIN players ON player_id = event_player_id WHERE player_id <> 0",
+        data_dir,
+    )
+    shooters = {event["event_id"]: (event["player_id"], event["player"]) for event in listed}
+    shots = defaultdict(list)
+    for event_id, is_goal, chance in queries.shot_goal_probability(spark, data_dir).collect():
+        if event_id in shooters:
+            shots[shooters[event_id]].append((is_goal, chance, chance * (1 - chance)))
+    expected = []
+    for shooter, own in shots.items():
+        goals, usual, variance = map(sum, zip(*own, strict=True))
+        z_score = (goals - usual) / variance**0.5 if variance else None
+        expected.append((*shooter, len(own), goals, usual, z_score))
+    assert_same_rows(queries.player_finishing(spark, data_dir), expected)
+
+
 def test_styles_are_tight_clusters(spark, sample_dir):
     styles = queries.player_style_clusters(spark, sample_dir).toPandas()
     shares, clusters = np.stack(styles.shares), styles.cluster.to_numpy()

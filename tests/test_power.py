@@ -11,7 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyforge.models.forest import Forest
-from tallyforge.plans.power import datasets, estimates, queries, sql, weekend
+from tallyforge.plans.power import datasets, drift, estimates, queries, sql, weekend
 from tallyforge.plans.power.readings import FEATURES, POWER, READING, SENSORS, examples
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.sql import HOURLY_POWER
@@ -22,6 +22,9 @@ MODEL_QUERIES = [
     queries.weekend_classifier_report,
     queries.weekend_predictions,
     queries.weekend_unseen_days_metrics,
+    queries.weekend_local_time_metrics,
+    queries.weekend_calibration,
+    queries.power_feature_drift,
     queries.weekend_feature_importance,
     queries.weekend_model_tuning,
     queries.weekend_models_per_building,
@@ -180,6 +183,63 @@ def test_metrics_are_null_where_they_are_undefined(spark):
     assert_same_rows(metrics(days=4), [(12, 0, 4, 0, 4, 100.0, None)])
 
 
+def office_ahead_of_utc(spark, **overrides):
+    """Ninety days of an office whose weekend begins on Friday at 21:00 UTC."""
+    rows = office(1, "2025-05-01", 90, 9000.0, 3000.0)
+    early = [row | {"measured_at": row["measured_at"] - timedelta(hours=3)} for row in rows]
+    return table(spark, "power_readings", [row | overrides for row in early])
+
+
+def test_only_local_weekends_can_be_learned_without_error(spark):
+    quality = weekend.quality_by_zone(office_ahead_of_utc(spark), forest=Forest(trees=20))
+    by_zone = as_pandas(quality).set_index("zone")
+    assert by_zone.auc["UTC"] < by_zone.auc["Europe/Helsinki"] == 100
+    assert (by_zone.train_rows + by_zone.test_weekend + by_zone.test_weekday == 360).all()
+
+
+def test_the_report_can_use_local_days_and_rows_without_weather(spark):
+    readings = office_ahead_of_utc(spark, humidity=None)
+    assert weekend.random_split_quality(readings).isEmpty()
+    report = weekend.random_split_quality(readings, Forest(trees=20), POWER, "Europe/Helsinki")
+    assert_same_rows(report.select("overall_auc"), [(100.0,)] * 7)
+
+
+def test_calibration_equals_a_count_by_hand(spark, sample_dir):
+    rows = examples(read_table(spark, sample_dir, "power_readings"))
+    is_tested = F.dayofmonth("measured_at") % 5 == 0
+    model = weekend.fit_weekend_model(rows.where(~is_tested))
+    tested = as_pandas(weekend.predict_weekend(model, rows.where(is_tested)))
+    bands = tested.groupby(np.floor(10 * tested.weekend_probability).clip(upper=9) / 10)
+    expected = bands.agg(
+        test_rows=("label", "size"),
+        mean_probability=("weekend_probability", "mean"),
+        weekend_share=("label", lambda labels: (labels == "weekend").mean()),
+    ).reset_index(names="from_probability")
+    found = queries.weekend_calibration(spark, sample_dir)
+    assert_same_rows(found, expected.to_dict("records"), ordered=True)
+
+
+def test_drift_shows_in_the_feature_and_month_that_changed(spark):
+    usual = office(1, "2025-08-04", 14, 9000.0, 3000.0) + office(2, "2025-09-01", 7, 9000.0, 3000.0)
+    closed = office(1, "2025-10-06", 7, 3000.0, 3000.0)
+    incomplete = office(3, "2025-10-06", 1, math.nan, None)
+    readings = table(spark, "power_readings", usual + 2 * closed + incomplete)
+    low, high = ((1, 2 / 7), (0, 5 / 7))
+    index = sum(
+        (now - then) * math.log((now + drift.SMOOTHING) / (then + drift.SMOOTHING))
+        for now, then in (low, high)
+    )
+    expected = [
+        (month, feature, rows, index if (month, feature) == (10, "power_ventilation") else 0.0)
+        for month, rows in ((8, 56), (9, 28), (10, 28))
+        for feature in sorted(FEATURES)
+    ]
+    found = drift.feature_drift(readings).withColumn("month", F.month("month"))
+    assert_same_rows(found, expected, ordered=True)
+    untrained = drift.feature_drift(readings, trained_until=utc("2025-01-01"))
+    assert_same_rows(untrained.select("stability_index"), [(None,)] * len(expected))
+
+
 def test_ventilation_matters_most(spark, sample_dir):
     ranked = as_pandas(queries.weekend_feature_importance(spark, sample_dir)).sort_values("place")
     assert ranked.feature.iloc[0] == "power_ventilation" and set(ranked.feature) == set(FEATURES)
