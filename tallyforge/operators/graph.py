@@ -157,13 +157,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the smallest node that it can reach: its ``component``.
+
+    ``edges`` are pairs with ``high`` > ``low``. The smallest node of a component gets no row.
+    Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
+    Beyond", 2014) alternate until nothing moves, which takes about the logarithm of the longest
+    chain and never adds edges.
+    """
+    state = LoopState("components")
+    steps = cycle((_large_star, _small_star))
+    idle_steps = 0
+    while idle_steps < 2:
+        relinked = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        stored, counts = state.save(relinked, moved=F.count_if("moved"))
+        edges = stored.drop("moved")
+        idle_steps = 0 if counts["moved"] else idle_steps + 1
+    return edges.toDF("node", "component")
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Per ``node``, the smallest node that chains of shared groups lead to: its ``component``.
 
     ``memberships`` are pairs (group, node). A group becomes a star around its smallest node, not
-    a clique. Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014) then alternate until nothing moves, which takes about the logarithm of the
-    longest chain and never adds edges.
+    a clique.
     """
     centres = memberships.groupBy("group").agg(F.min("node").alias("low"))
     edges = (
@@ -171,17 +188,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         .select(F.col("node").alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
-    state = LoopState("components")
-    steps = cycle((_large_star, _small_star))
-    idle_steps = 0
-    while idle_steps < 2:
-        relinked = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        stored, counts = state.save(relinked, moved=F.count_if("moved"))
-        edges = stored.drop("moved")
-        idle_steps = 0 if counts["moved"] else idle_steps + 1
     themselves = memberships.select("node", F.col("node").alias("component"))
     return (
-        themselves.unionByName(edges.toDF("node", "component"))
+        themselves.unionByName(component_roots(edges))
         .groupBy("node")
         .agg(F.min("component").alias("component"))
     )
