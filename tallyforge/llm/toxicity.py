@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
-A feature is the presence of a hashed n-gram, multiplied by the logarithm of how much more often it
-is present in toxic than in other texts (Wang and Manning, 2012). The penalty on the weights then
-bears lightly on telling n-grams and heavily on the rest.
+A feature is the count of a hashed n-gram, multiplied by the logarithm of how much more often it is
+present in toxic than in other texts (Wang and Manning, 2012). The penalty on the weights then bears
+lightly on telling n-grams and heavily on the rest. Counts saturate after a few occurrences, so
+repeated insults weigh more than one, while the mere length of a text weighs little.
 """
 
 import math
@@ -28,6 +29,7 @@ MAX_TRAINING_ROWS = 50_000
 MAX_FEATURES = 16_384
 
 _GRAM_LENGTHS = range(3, 6)
+_SATURATION = 4
 _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -48,14 +50,14 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
             yield hashes >> 32 - _BUCKET_BITS, owner[: len(hashes)], owner[length - 1 :]
 
 
-def _present(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct wanted buckets of each text's n-grams in a row, and the bounds of the texts."""
+def _present(texts: pa.Array, wanted: np.ndarray, repeats: int) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted buckets of each text's n-grams, up to ``repeats`` times, and the texts' bounds."""
     found = []
     for buckets, first_text, last_text in _grams(texts):
         keep = np.flatnonzero(wanted.take(buckets) & (first_text == last_text))
         found.append(first_text[keep] << _BUCKET_BITS | buckets[keep])
     pairs = np.sort(np.concatenate(found))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    pairs = np.append(pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]])
     return pairs & _BUCKETS - 1, np.searchsorted(pairs, np.arange(len(texts) + 1) << _BUCKET_BITS)
 
 
@@ -67,7 +69,7 @@ def log_count_ratios(examples: DataFrame, smoothing: float = 10.0) -> np.ndarray
     """
 
     def by_label(batch: pa.RecordBatch) -> np.ndarray:
-        buckets, bounds = _present(batch["text"], np.ones(_BUCKETS, bool))
+        buckets, bounds = _present(batch["text"], np.ones(_BUCKETS, bool), 1)
         return buckets + np.repeat(batch["label"].to_numpy() * _BUCKETS, np.diff(bounds))
 
     counts = count_buckets(examples, by_label, 2 * _BUCKETS).reshape(2, _BUCKETS)
@@ -83,7 +85,7 @@ def _scaled_features(examples: DataFrame, scales: np.ndarray) -> DataFrame:
     wanted = scales != 0
 
     def names(texts: pa.Array) -> pa.Array:
-        buckets, bounds = _present(texts, wanted)
+        buckets, bounds = _present(texts, wanted, _SATURATION)
         return list_array(pa.array(buckets).cast(pa.string()), bounds)
 
     present = map_texts("text", names, "array<string>", _SLICE_BYTES).alias("buckets")
@@ -116,7 +118,7 @@ def labelled_texts(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds that the presence of each bucket adds, and those of a text without any."""
+    """The log odds that an occurrence of each bucket adds, and those of a text without any."""
 
     weights: np.ndarray
     intercept: float
@@ -151,7 +153,7 @@ class ToxicityModel:
         wanted, weights, intercept = self.weights != 0, self.weights[used], self.intercept
 
         def chances(texts: pa.Array) -> pa.Array:
-            buckets, bounds = _present(texts, wanted)
+            buckets, bounds = _present(texts, wanted, _SATURATION)
             log_odds = intercept + row_sums(weights[np.searchsorted(used, buckets)], bounds)
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 

@@ -72,10 +72,4 @@ def test_held_out_sample_documents(spark, request, folder, least_f1):
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
     result = records(queries.toxicity_scores(spark, folder).where("held_out"))
     pairs = [(row["predicted"], labels[row["doc_id"]]) for row in result if row["doc_id"] in labels]
-    print(
-        folder,
-        2 * pairs.count((1, 1)) / sum(map(sum, pairs)),
-        pairs.count((1,0)),
-        pairs.count((0,1)),
-    )
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= least_f1
