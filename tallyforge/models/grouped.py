@@ -1,121 +1,63 @@
-"""A separate two-class random forest for every group of a table.
+"""A separate MLlib random forest for every group of a table.
 
-MLlib fits one model at a time, with a dozen jobs each, which is hopeless for millions of groups.
-So a group of ordinary size is trained inside one task, all of them side by side. Only hot groups
-and those too large for a task's memory are handed to MLlib, which spreads each over the cluster.
+The rows are stored once, with a folder per group, so a fit reads only its own. How they are dealt
+to tasks, on which MLlib's random draws depend, follows from the group's rows alone. A group thus
+gets the same forest whatever other groups there are and whatever the cluster.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
+from itertools import batched
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyforge.models.forest import Forest, fit_classifier
 from tallyforge.models.training import in_parallel, predict
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.partitioning import hot_group_rows
-from tallyforge.sources.scratch import materialize
+from tallyforge.sources.scratch import materialize, new_folder
 
-# About 250 MB of features, or ten years of one series at a row per minute.
-MAX_TASK_ROWS = 5_000_000
+ROWS_PER_TASK = 500_000
 
-
-def _best_cut(values: np.ndarray, target: np.ndarray) -> tuple[float, float]:
-    """The lowest weighted Gini impurity that a threshold on the values reaches, and where."""
-    order = np.argsort(values)
-    values, positives = values[order], np.cumsum(target[order])
-    cuts = np.flatnonzero(values[:-1] < values[1:])
-    if not len(cuts):
-        return np.inf, 0.0
-    left, right = positives[cuts], positives[-1] - positives[cuts]
-    impurity = left * (1 - left / (cuts + 1)) + right * (1 - right / (len(values) - cuts - 1))
-    cut = cuts[impurity.argmin()]
-    middle = (values[cut] + values[cut + 1]) / 2
-    return impurity.min(), middle if middle < values[cut + 1] else values[cut]
-
-
-def _tree_votes(
-    known: np.ndarray, target: np.ndarray, asked: np.ndarray, depth: int, rng: np.random.Generator
-) -> np.ndarray:
-    """Grow a tree on the known rows; give each asked row the share of positives in its leaf."""
-    votes = np.full(len(asked), target.mean())
-    if depth == 0 or not len(asked) or target.all() or not target.any():
-        return votes
-    varying = np.flatnonzero((known != known[0]).any(axis=0))
-    tried = rng.permutation(varying)[: int(np.ceil(np.sqrt(known.shape[1])))]
-    if not len(tried):
-        return votes
-    (_, threshold), feature = min((_best_cut(known[:, each], target), each) for each in tried)
-    for side in (np.less_equal, np.greater):
-        rows, wanted = side(known[:, feature], threshold), side(asked[:, feature], threshold)
-        votes[wanted] = _tree_votes(known[rows], target[rows], asked[wanted], depth - 1, rng)
-    return votes
-
-
-def _hits_in_tasks(rows: DataFrame, key: str, features: Sequence[str], forest: Forest) -> DataFrame:
-    def evaluate(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values([*features, "target"])
-        is_test = group["is_test"].to_numpy()
-        values, target = group[list(features)].to_numpy(), group["target"].to_numpy()
-        rng = np.random.default_rng(forest.seed)
-        votes = []
-        for _ in range(forest.trees):
-            bag = rng.choice(np.flatnonzero(~is_test), (~is_test).sum())
-            votes.append(_tree_votes(values[bag], target[bag], values[is_test], forest.depth, rng))
-        hits = (np.mean(votes, axis=0) > 0.5) == target[is_test]
-        return group[[key]].head(1).assign(correct=hits.sum())
-
-    schema = rows.select(key, F.lit(0).cast("bigint").alias("correct")).schema
-    return rows.groupBy(key).applyInPandas(evaluate, schema)
-
-
-def _hits_with_mllib(
-    rows: DataFrame, key: str, features: Sequence[str], forest: Forest
-) -> DataFrame:
-    labelled = rows.withColumn("label", F.col("target").cast("string"))
-    model = fit_classifier(labelled.where(~F.col("is_test")), features, forest, ("false", "true"))
-    hit = F.col("predicted_label") == F.col("label")
-    scored = predict(model, labelled.where("is_test"), hit=hit)
-    return materialize(scored.groupBy(key).agg(F.count_if("hit").alias("correct")), "group-hits")
+_GROUPS_PER_WRITE = 256
+_HITS = "number bigint, correct bigint"
 
 
 def evaluate_per_group(
-    rows: DataFrame,
-    key: str,
-    features: Sequence[str],
-    forest: Forest,
-    max_task_rows: int = MAX_TASK_ROWS,
+    rows: DataFrame, key: str, features: Sequence[str], labels: Sequence[str], forest: Forest
 ) -> DataFrame:
     """Per group: train_rows, test_rows and the test rows that its own forest gets ``correct``.
 
-    The rows need the boolean columns ``target`` and ``is_test``. ``correct`` is null for a group
-    that has no test rows or whose training rows are all of one class.
+    The rows need a ``label`` and the boolean ``is_test``. ``correct`` is null for a group that has
+    no test rows or whose training rows are all of one class.
     """
-    rows = rows.select(key, *features, "target", "is_test")
-    is_test, target = F.col("is_test"), F.col("target")
-    both_classes = F.bool_or(~is_test & target) & F.bool_or(~is_test & ~target)
+    spark, is_test = rows.sparkSession, F.col("is_test")
+    trained_label = F.when(~is_test, F.col("label"))
     groups = rows.groupBy(key).agg(
         F.count_if(~is_test).alias("train_rows"),
         F.count_if(is_test).alias("test_rows"),
-        (both_classes & F.bool_or(is_test)).alias("learnable"),
-        F.count("*").alias("rows"),
+        ((F.min(trained_label) != F.max(trained_label)) & F.bool_or(is_test)).alias("learnable"),
     )
-    groups = materialize(groups, "model-groups")
-    total_rows = groups.agg(F.sum("rows")).first()[0] or 0
-    is_large = F.col("rows") > min(max_task_rows, hot_group_rows(rows.sparkSession, total_rows))
+    groups = materialize(groups.withColumn("number", F.monotonically_increasing_id()), "groups")
     learnable = groups.where("learnable")
-    small_rows = lookup(rows, learnable.where(~is_large), [key], "left_semi")
-    large_keys = [row[key] for row in learnable.where(is_large).select(key).collect()]
 
-    def large_group_hits(value) -> DataFrame:
-        return _hits_with_mllib(rows.where(F.col(key).eqNullSafe(value)), key, features, forest)
-
-    hits = reduce(
-        DataFrame.unionByName,
-        in_parallel(rows.sparkSession, large_group_hits, large_keys),
-        _hits_in_tasks(small_rows, key, features, forest),
-    )
-    return lookup(groups, hits, [key], "left").select(key, "train_rows", "test_rows", "correct")
+    examples_folder, hits_folder = (new_folder(spark, name) for name in ("examples", "hits"))
+    examples = lookup(rows, learnable, [key]).select(*features, "label", "is_test", "number")
+    examples.hint("rebalance", "number").write.parquet(examples_folder, partitionBy="number")
+
+    def hits_of(group: Row) -> dict:
+        reader = spark.read.schema(examples.drop("number").schema)
+        own = reader.parquet(f"{examples_folder}/number={group.number}")
+        tasks = math.ceil(group.train_rows / ROWS_PER_TASK)
+        training = own.where(~is_test).repartition(tasks, *features)
+        model = fit_classifier(training, features, forest, labels)
+        scored = predict(model, own.where(is_test), hit=F.col("predicted_label") == F.col("label"))
+        return {"number": group.number, "correct": scored.where("hit").count()}
+
+    spark.createDataFrame([], _HITS).limit(0).write.parquet(hits_folder)
+    for some in batched(learnable.toLocalIterator(), _GROUPS_PER_WRITE):
+        hits = pa.Table.from_pylist(in_parallel(spark, hits_of, some))
+        spark.createDataFrame(hits, _HITS).coalesce(1).write.parquet(hits_folder, mode="append")
+    evaluated = groups.join(spark.read.schema(_HITS).parquet(hits_folder), "number", "left")
+    return evaluated.select(key, "train_rows", "test_rows", "correct")

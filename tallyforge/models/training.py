@@ -6,8 +6,9 @@ that into null predictions. An empty input thus gives an empty report instead of
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numbers import bounded
 
 SEED = 123
+PARALLEL_FITS_SETTING = "spark.tallyforge.parallelFits"
 PARALLEL_FITS = 4
 
 
@@ -39,12 +41,14 @@ def fit_cached(estimator: Estimator, cached: DataFrame) -> Model:
     """The estimator fitted to a non-empty training set, without its training summary.
 
     A summary would travel to every scoring task together with the session that it holds, and
-    Spark 4.1 cannot serialize a session in which ``DataFrame.observe`` has been used.
+    Spark 4.1 cannot serialize a session in which ``DataFrame.observe`` has been used. MLlib has no
+    public way to drop a summary, so it stays if a later Spark lacks the method used here.
     """
     model = estimator.fit(cached)
     for stage in model.stages if isinstance(model, PipelineModel) else [model]:
         if getattr(stage, "hasSummary", False):
-            stage._java_obj.setSummary(cached.sparkSession._jvm.scala.Option.empty())
+            with suppress(AttributeError, Py4JError):
+                stage._java_obj.setSummary(cached.sparkSession._jvm.scala.Option.empty())
     return model
 
 
@@ -77,6 +81,6 @@ def class_probability(index: int) -> Column:
 
 def in_parallel(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """``work`` applied to the items, a few at a time; one fit alone leaves executors waiting."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, str(PARALLEL_FITS)))) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
