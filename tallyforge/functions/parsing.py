@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 _WHOLE_NUMBER = r"[+-]?\d+"
 _NUMBER = r"NaN|[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 _DATE = r"\d{4}-\d\d-\d\d"
-_INSTANT = _DATE + r"T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
+_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_INSTANT = rf"{_DATE}T\d\d:\d\d(:\d\d([.,]\d+)?)?{_OFFSET}"
+_BASIC_INSTANT = rf"\d{{8}}T\d{{4}}(\d\d([.,]\d+)?)?{_OFFSET}"
+_INSTANT_PARTS = r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?"
 
 
 def _if_written_as(text: Column, form: str) -> Column:
@@ -33,7 +36,8 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 date and time that names its offset, such as 2025-03-01T08:15:00Z."""
-    written = _if_written_as(text, _INSTANT)
-    with_seconds = F.regexp_replace(written, r"T\d\d:\d\d(?!:)", "$0:00")
-    return with_seconds.try_cast("timestamp")
+    """An ISO 8601 date and time that names its offset: 2025-03-01T08:15:00Z or 20250301T081500Z."""
+    written = _if_written_as(text, f"{_INSTANT}|{_BASIC_INSTANT}")
+    extended = F.regexp_replace(written, _INSTANT_PARTS, "$1-$2-$3T$4:$5:")
+    with_seconds = F.regexp_replace(extended, r":(?!\d)", ":00")
+    return F.translate(with_seconds, ",", ".").try_cast("timestamp")

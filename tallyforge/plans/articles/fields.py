@@ -1,22 +1,38 @@
-"""Discovering which fields the pages of XML exports have, without a declared schema.
+"""Discovering which fields the pages of XML exports have, and loading them, without a schema.
 
-Spark's own inference yields types but no counts, folds names that differ in case, and needs a pass
-of its own. Here each task lists the elements of its pages, and one aggregation by path gives both
-types and counts.
+Spark's own inference yields types but no counts, folds names that differ in case, and takes titles
+such as 'T1' for times. Here each task tallies the elements of its pages, and one aggregation by
+path gives both types and counts. Which exports are well-formed is decided as in every other job.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyforge.functions.parsing import parse_date, parse_instant, parse_number, parse_whole_number
+from tallyforge.sources.article_xml import well_formed_texts
 
-_ELEMENTS = "path string, is_parent boolean, value string, first_value boolean"
+MAX_FIELDS = 10_000
+OWN_TEXT = "#text"
+
+_MAY_BE_TYPED = re.compile(r"[0-9+\-.,:eETZ]+|NaN|(?i:true|false)")
+_TALLY = pa.schema(
+    {
+        "steps": pa.string(),
+        "value": pa.string(),
+        "is_parent": pa.bool_(),
+        "repeats": pa.bool_(),
+        "pages": pa.int64(),
+    }
+)
 
 
 def _parse_boolean(text: Column) -> Column:
@@ -24,7 +40,7 @@ def _parse_boolean(text: Column) -> Column:
 
 
 # The types that are tried, narrowest first.
-_PARSERS = {
+PARSERS = {
     "bigint": parse_whole_number,
     "double": parse_number,
     "boolean": _parse_boolean,
@@ -33,53 +49,156 @@ _PARSERS = {
 }
 
 
-def _pages_of(xml_text: str) -> list[Element]:
-    """The page elements under the root, with names as written; none if the text is ill-formed."""
-    tree, parser = TreeBuilder(), expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
-    parser.CharacterDataHandler, parser.buffer_text = tree.data, True
-    try:
-        parser.Parse(xml_text, True)
-    except expat.ExpatError:
-        return []
-    return tree.close().findall("page")
-
-
-def _page_elements(xml_text: str) -> Iterator[tuple[str, bool, str | None, bool]]:
-    """The elements below the pages; ``first_value`` marks one value per page and path."""
-    for page in _pages_of(xml_text):
-        values_seen = defaultdict(int)
-        pending = [(child.tag, child) for child in page]
-        while pending:
-            path, element = pending.pop()
-            pending += [(f"{path}.{child.tag}", child) for child in element]
-            value = (element.text or "").strip(" \t\r\n") or None
-            values_seen[path] += value is not None
-            yield path, len(element) > 0, value, value is not None and values_seen[path] == 1
-
-
-def _list_elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame([row for text in batch["xml_text"] for row in _page_elements(text)])
+def _pages(batch: pa.RecordBatch) -> Iterator[Element]:
+    """The page elements under the roots, with names as written."""
+    for xml_text in batch["xml_text"]:
+        tree, parser = TreeBuilder(), expat.ParserCreate()
+        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+        parser.CharacterDataHandler, parser.buffer_text = tree.data, True
+        try:
+            parser.Parse(xml_text.as_py(), True)
+        except expat.ExpatError:
+            continue
+        yield from tree.close().iterfind("page")
 
 
-def field_profile(exports: DataFrame) -> DataFrame:
-    """Every leaf path below ``page``, the pages that fill it, and a type that holds its values."""
+def _own_text(element: Element) -> str:
+    return (element.text or "").strip(" \t\r\n")
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, path and value, the pages in which that is the path's first value.
+
+    Only values that might have another type leave the task. All plain text is tallied as ''.
+    """
+    for batch in batches:
+        tally = Counter()
+        for page in _pages(batch):
+            filled, pending = set(), [("", page)]
+            while pending:
+                prefix, parent = pending.pop()
+                siblings = Counter(child.tag for child in parent)
+                for child in parent:
+                    steps, text = prefix + child.tag, _own_text(child)
+                    value = (text if _MAY_BE_TYPED.fullmatch(text) else "") if text else None
+                    is_first = bool(text) and steps not in filled
+                    tally[steps, value, len(child) > 0, siblings[child.tag] > 1] += is_first
+                    if text:
+                        filled.add(steps)
+                    if len(child):
+                        pending.append((f"{steps}/", child))
+        rows = [(*kind, pages) for kind, pages in tally.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TALLY)))
+
+
+def element_profile(exports: DataFrame) -> DataFrame:
+    """Every element below ``page``, as ``steps`` joined by slashes, and what is known of it."""
     value = F.col("value")
     fitting_types = [
         F.when((F.count(value) > 0) & (F.count(parse(value)) == F.count(value)), name)
-        for name, parse in _PARSERS.items()
+        for name, parse in PARSERS.items()
     ]
     return (
-        exports.select("xml_text")
-        .dropna()
-        .mapInPandas(_list_elements, _ELEMENTS)
-        .groupBy("path")
+        well_formed_texts(exports)
+        .mapInArrow(_tally, from_arrow_schema(_TALLY))
+        .groupBy("steps")
         .agg(
-            F.count_if("first_value").alias("filled_pages"),
+            F.sum("pages").alias("filled_pages"),
             F.coalesce(*fitting_types, F.lit("string")).alias("inferred_type"),
             F.bool_or("is_parent").alias("is_parent"),
+            F.bool_or("repeats").alias("repeats"),
         )
-        .where(~F.col("is_parent"))
-        .drop("is_parent")
+    )
+
+
+def leaves(elements: DataFrame) -> DataFrame:
+    """The elements of a profile that never have children, under a ``path`` joined by dots."""
+    path = F.translate("steps", "/", ".").alias("path")
+    return elements.where(~F.col("is_parent")).select(path, "filled_pages", "inferred_type")
+
+
+def field_profile(exports: DataFrame) -> DataFrame:
+    """Every leaf path below ``page``, the pages that fill it, and a type that holds its values."""
+    return leaves(element_profile(exports))
+
+
+@dataclass(frozen=True)
+class _Field:
+    """How an element becomes a column: a struct if it has ``children``, an array if it repeats."""
+
+    tag: str
+    kind: str
+    repeats: bool
+    children: Mapping[str, "_Field"]
+
+    def text_type(self) -> pa.DataType:
+        members = {name: child.text_type() for name, child in self.children.items()}
+        one = pa.struct(members) if members else pa.string()
+        return pa.list_(one) if self.repeats else one
+
+    def content(self, element: Element) -> dict | str:
+        members = {name: child.within(element) for name, child in self.children.items()}
+        return members or _own_text(element)
+
+    def within(self, parent: Element) -> list | dict | str | None:
+        elements = [parent] if self.tag == OWN_TEXT else [
+            each for each in parent if each.tag == self.tag
+        ]
+        if not elements:
+            return None
+        return list(map(self.content, elements)) if self.repeats else self.content(elements[0])
+
+    def typed(self, texts: Column) -> Column:
+        def one(text: Column) -> Column:
+            if members := [
+                child.typed(text[name]).alias(name) for name, child in self.children.items()
+            ]:
+                return F.when(text.isNotNull(), F.struct(*members))
+            return PARSERS[self.kind](text) if self.kind in PARSERS else text
+
+        return F.transform(texts, one) if self.repeats else one(texts)
+
+
+def _fields_below(
+    parent: str, elements: list[Row], expected: Mapping[str, str]
+) -> dict[str, _Field]:
+    fields, uses = {}, Counter()
+    for element in elements:
+        above, _, tag = element.steps.rpartition("/")
+        if above != parent:
+            continue
+        inferred = element.inferred_type
+        kind = inferred if expected.get(element.steps, inferred) == inferred else "string"
+        children = _fields_below(element.steps, elements, expected) if element.is_parent else {}
+        if children and element.filled_pages:
+            children[OWN_TEXT] = _Field(OWN_TEXT, kind, False, {})
+        uses[tag.lower()] += 1
+        name = tag if uses[tag.lower()] == 1 else f"{tag}#{uses[tag.lower()]}"
+        fields[name] = _Field(tag, kind, element.repeats, children)
+    return fields
+
+
+def inferred_pages(
+    exports: DataFrame, elements: DataFrame, expected: Mapping[str, str]
+) -> DataFrame:
+    """One row per page, with a typed and nested column for everything in its ``element_profile``.
+
+    An absent element is null, and an empty one is '' if it holds text. Elements in ``expected``
+    stay text unless they were inferred to have the type named there. Text beside child elements
+    goes to a member ``#text``, and names that differ only in case are numbered, as in ``ID#2``.
+    """
+    known = elements.orderBy(F.lower("steps"), F.desc("steps")).limit(MAX_FIELDS + 1).collect()
+    if len(known) > MAX_FIELDS:
+        raise ValueError(f"the pages have over {MAX_FIELDS} different fields, too many for a table")
+    fields = _fields_below("", known, expected) or {"id": _Field("id", "string", False, {})}
+    page = _Field("page", "string", False, fields)
+    schema = pa.schema({"page": page.text_type()})
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"page": list(map(page.content, _pages(batch)))}, schema=schema)
+
+    texts = well_formed_texts(exports).mapInArrow(convert, from_arrow_schema(schema))
+    return texts.select(
+        *(field.typed(F.col("page")[name]).alias(name) for name, field in fields.items())
     )

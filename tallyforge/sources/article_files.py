@@ -1,116 +1,119 @@
 """Folders of XML article exports, with files of any size.
 
-A file is read in the cheapest way that is exact for it:
-
-- A small file is parsed in one piece.
-- A large one is cut after every ``</page>``, so that all executors share it. If every piece parses,
-  with the first and the last put together, the whole file is well-formed.
-- If not, the file is broken or a cut fell inside a comment, a CDATA section or a nested page.
-  Spark's XML source then streams it in one task.
+One parser reads everything, so a file gives the same articles whatever its size. A small file goes
+to it in one piece. A large one is first cut into small documents, which all executors share; only
+an article or a comment that straddles a cut is put together again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.joins import lookup
-from tallyforge.session import settings
-from tallyforge.sources.article_xml import (
-    FAULT,
-    PAGE_SCHEMA,
-    XML_OPTIONS,
-    closes_root,
-    exported_articles,
-    page_articles,
-    parse_exports,
-)
+from tallyforge.operators.ordered import OrderedGroups
+from tallyforge.sources import xml_cuts
+from tallyforge.sources.article_xml import exported_articles, parse_exports
 from tallyforge.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+CHUNK_CHARACTERS = 1024 * 1024
 
-_PAGE_END = "</page>"
+_CHUNK = ["file_path", "block", "number"]
+_CHUNK_COLUMNS = "file_path string, block bigint, number bigint"
 
 
-def scan_pages(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """One row per page element at any depth, streamed by Spark's XML source.
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
-    Inference costs a pass over the files and may take titles such as 'T1' for times, so it is
-    meant for exploring unknown exports.
-    """
-    reader = spark.read.options(rowTag="page", recursiveFileLookup=True, **XML_OPTIONS)
-    if not infer_schema:
-        reader = reader.schema(f"{PAGE_SCHEMA}, {FAULT} string")
-    return reader.xml(path)
-
-
-def _streamed_articles(spark: SparkSession, path: str, files: Sequence[str]) -> DataFrame:
-    """The articles of those of the files in which the XML source finds no fault."""
-    page = F.struct("id", "title", "revision").alias("page")
-    pages = scan_pages(spark, path).select("_metadata.file_path", FAULT, page)
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        pages = materialize(pages.where(F.col("file_path").isin(*files)), "streamed-pages")
-    faulty = pages.where(F.col(FAULT).isNotNull()).select("file_path").distinct()
-    return page_articles(lookup(pages, faulty, ["file_path"], "left_anti"))
-
-
-def _as_export(piece: str) -> Column:
-    return F.concat(F.lit("<export>"), piece, F.lit(f"{_PAGE_END}</export>")).alias("xml_text")
-
-
-def _check_cuts(pieces: DataFrame) -> DataFrame:
-    """Per file: its outer pieces as ``xml_text``, whether it is ``well_cut``, and ``closed``."""
-    in_file_order = F.struct("block_start", F.monotonically_increasing_id()).alias("position")
-    unparsed = F.when(~F.col("well_formed"), F.col("value"))
-    files = (
-        parse_exports(pieces.select("*", in_file_order, _as_export("value")))
-        .select("file_path", "position", unparsed.alias("unparsed"))
-        .groupBy("file_path")
-        .agg(
-            F.min_by("unparsed", "position").alias("head"),
-            F.max_by("unparsed", "position").alias("tail"),
-            F.count("unparsed").alias("unparsed"),
-        )
-        .withColumn("xml_text", F.concat("head", F.lit(_PAGE_END), "tail"))
-    )
-    only_ends_unparsed = F.col("xml_text").isNotNull() & (F.col("unparsed") == 2)
-    return parse_exports(files).select(
-        "file_path",
-        "xml_text",
-        (only_ends_unparsed & F.col("well_formed")).alias("well_cut"),
-        closes_root(F.col("head"), F.col("tail")).alias("closed"),
-    )
 
+def _chunks(pieces: DataFrame, size: int) -> DataFrame:
+    """The pieces of each block of the scan, joined in their order into numbered chunks."""
 
-def _large_file_articles(pieces: DataFrame, path: str) -> DataFrame:
-    files = materialize(_check_cuts(pieces), "large-exports")
-    # These are some of the file names that Spark holds for the scan anyway.
-    doubtful = dict(files.where(~F.col("well_cut")).select("file_path", "closed").collect())
-    inner = pieces.where(~F.col("file_path").isin(*doubtful)).select(_as_export("value"))
-    articles = exported_articles(inner.union(files.where("well_cut").select("xml_text")))
-    if complete := [file for file, closed in doubtful.items() if closed]:
-        return articles.union(_streamed_articles(pieces.sparkSession, path, complete))
-    return articles
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, block), rows in groupby(_rows(batches), itemgetter("file_path", "block")):
+            joined = xml_cuts.chunks(map(itemgetter("piece"), rows), block == 0, size)
+            for number, chunk in enumerate(joined):
+                name = {"file_path": file, "block": block, "number": number}
+                yield pa.RecordBatch.from_pylist([name | chunk | {"prolog": chunk["prolog"] or ""}])
 
+    return pieces.mapInArrow(join, f"{_CHUNK_COLUMNS}, text string, effects string, prolog string")
 
-def read_article_files(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+
+def _starts(notes: pa.Table) -> pa.Table:
+    notes = notes.sort_by([(name, "ascending") for name in _CHUNK])
+    found = xml_cuts.starts(notes["effects"].to_pylist()) or []
+    named = notes.select(_CHUNK)[: len(found)].append_column("start", pa.array(found, pa.string()))
+    return named.append_column("prolog", pa.repeat(notes["prolog"][0], len(found)))
+
+
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        name = {column: row[column] for column in _CHUNK}
+        found = xml_cuts.fragments(row["text"], row["start"], row["prolog"])
+        for part, (text, opens, closes) in enumerate(found):
+            fragment = {"part": part, "xml_text": text, "opens": opens, "whole": opens and closes}
+            yield pa.RecordBatch.from_pylist([name | fragment])
+
+
+def _documents_of_large_files(pieces: DataFrame, chunk_characters: int) -> DataFrame:
+    """Rows of ``file_path`` and ``xml_text``; a file is well-formed if all its documents are."""
+    chunks = materialize(_chunks(pieces, chunk_characters), "export-chunks")
+    by_file = chunks.drop("text").groupBy("file_path")
+    starts = by_file.applyInArrow(_starts, f"{_CHUNK_COLUMNS}, start string, prolog string")
+    placed = chunks.select(*_CHUNK, "text").join(materialize(starts, "chunk-starts"), _CHUNK)
+    schema = f"{_CHUNK_COLUMNS}, part bigint, xml_text string, opens boolean, whole boolean"
+    fragments = materialize(placed.mapInArrow(_fragments, schema), "export-fragments")
+
+    order = ["block", "number", "part"]
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "xml_text")))
+    rejoined = (
+        OrderedGroups.of(fragments.where(~F.col("whole")), ["file_path"], order)
+        .with_running_sum("document", F.col("opens").cast("int"))
+        .rows.groupBy("file_path", "document")
+        .agg(F.array_join(in_order["xml_text"], "").alias("xml_text"))
+    )
+    return fragments.where("whole").select("file_path", "xml_text").union(rejoined.drop("document"))
+
+
+def read_export_files(
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    chunk_characters: int = CHUNK_CHARACTERS,
 ) -> DataFrame:
-    """One row per article of the well-formed XML files at a location.
+    """The XML files at a location as documents in a column ``xml_text``.
 
-    Files of more than ``whole_file_bytes`` are never held in memory. They take two passes, one for
-    faults, which runs at once, and one for articles.
+    A file of more than ``whole_file_bytes`` is never held in memory. It becomes several documents,
+    or none if it is ill-formed. Cutting and checking such files runs at once.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    articles = exported_articles(texts.toDF("xml_text"))
+    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
     pieces = (
-        spark.read.text(path, lineSep=_PAGE_END, recursiveFileLookup=True)
+        spark.read.text(path, lineSep=xml_cuts.PAGE_START, recursiveFileLookup=True)
         .where(~is_small)
-        .select("value", "_metadata.file_path", "_metadata.file_block_start")
-        .toDF("value", "file_path", "block_start")
+        .select(F.make_valid_utf8("value"), "_metadata.file_path", "_metadata.file_block_start")
+        .toDF("piece", "file_path", "block")
     )
-    return articles if pieces.isEmpty() else articles.union(_large_file_articles(pieces, path))
+    if pieces.isEmpty():
+        return small.toDF("xml_text")
+    documents = _documents_of_large_files(pieces, chunk_characters)
+    faulty = parse_exports(documents).where(~F.col("well_formed")).select("file_path").distinct()
+    sound = lookup(documents, materialize(faulty, "faulty-exports"), ["file_path"], "left_anti")
+    return sound.select("xml_text").union(small)
+
+
+def read_article_files(
+    spark: SparkSession,
+    path: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    chunk_characters: int = CHUNK_CHARACTERS,
+) -> DataFrame:
+    """One row per article of the well-formed XML files at a location; see ``read_export_files``."""
+    return exported_articles(read_export_files(spark, path, whole_file_bytes, chunk_characters))
 
 
 def write_export_files(exports: DataFrame, folder: str) -> None:

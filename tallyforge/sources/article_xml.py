@@ -3,23 +3,22 @@
 An export gives articles: page_id, title, revised_at and text. Attributes are ignored, values are
 trimmed, and of several revisions the last counts. A missing, empty or unreadable value is null. An
 ill-formed export gives no articles at all, not even those before the fault. Element names are
-compared as written, case and prefix included.
+compared as written, case and prefix included. Entities that an export declares itself are decoded.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.parsing import parse_instant, parse_whole_number
+from tallyforge.sources.xml_entities import FILLER, with_entities_expanded
 
 PAGE_SCHEMA = "id string, title string, revision array<struct<timestamp string, text string>>"
 FAULT = "_corrupt_record"
 XML_OPTIONS = {"excludeAttribute": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT}
 
-# What XML allows around the root element: white space, processing instructions and comments.
-_FILLER = r"(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
-_ROOT_START = rf"(?s)\A\uFEFF?{_FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{_FILLER})?<([^\s/>]++)"
-_ROOT_END = rf"(?s)</([^\s>]++)(?=\s*>{_FILLER}\z)"
-_MORE_AFTER_EMPTY_ROOT = rf"""{_ROOT_START}(?>[^"'/>]+|"[^"]*"|'[^']*')*+/>{_FILLER}(?!\z)"""
+_ROOT_START = rf"(?s)\A\uFEFF?{FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{FILLER})?<([^\s/>]++)"
+_ROOT_END = rf"(?s)</([^\s>]++)(?=\s*>{FILLER}\z)"
+_MORE_AFTER_EMPTY_ROOT = rf"""{_ROOT_START}(?>[^"'/>]+|"[^"]*"|'[^']*')*+/>{FILLER}(?!\z)"""
 
 _NAME = r"(?:page|id|title|revision|timestamp|text)(?=[\s/>])"
 _CDATA_OR_MISCASED_TAG = rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?)(?!{_NAME})((?i){_NAME}))"
@@ -41,24 +40,31 @@ def _sealed(xml_text: Column) -> Column:
     return F.when(~xml_text.rlike(_MORE_AFTER_EMPTY_ROOT), closed).otherwise("")
 
 
-def closes_root(head: Column, tail: Column) -> Column:
-    """Whether the end of a document is the end tag of the root element that its beginning opens."""
-    return F.regexp_extract(head, _ROOT_START, 1) == F.regexp_extract(tail, _ROOT_END, 1)
+def _parsed(exports: DataFrame) -> DataFrame:
+    """The exports with their ``expanded`` text, their ``page`` elements and the parser's fault."""
+    schema = f"page array<struct<{PAGE_SCHEMA}>>, {FAULT} string"
+    document = F.from_xml(_case_sensitive(_sealed(F.col("expanded"))), schema, XML_OPTIONS)
+    expanded = exports.withColumn("expanded", with_entities_expanded(F.col("xml_text")))
+    # Behind a generator, a document is parsed once however often later steps look at it.
+    return expanded.select("*", F.inline(F.array(document)))
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
     """The exports with ``well_formed`` and ``page``, the array of page elements under the root."""
-    schema = f"page array<struct<{PAGE_SCHEMA}>>, {FAULT} string"
-    document = F.from_xml(_case_sensitive(_sealed(F.col("xml_text"))), schema, XML_OPTIONS)
     well_formed = F.col(FAULT).isNull()
-    # Behind a generator, a document is parsed once however often later steps look at it.
-    return exports.select("*", F.inline(F.array(document))).select(
+    return _parsed(exports).select(
         *exports.columns,
         well_formed.alias("well_formed"),
         F.when(well_formed, F.col("page")).alias("page"),
     )
 
 
+def well_formed_texts(exports: DataFrame) -> DataFrame:
+    """The ``xml_text`` of the well-formed exports, with their own entities written out."""
+    sound = _parsed(exports.select("xml_text").dropna()).where(F.col(FAULT).isNull())
+    return sound.select(F.make_valid_utf8("expanded").alias("xml_text"))
+
+
 def article_of(page: Column) -> Column:
     """The typed article that a page element describes, as a struct."""
     revision = F.try_element_at(page["revision"], F.lit(-1))
@@ -70,11 +76,7 @@ def article_of(page: Column) -> Column:
     )
 
 
-def page_articles(pages: DataFrame) -> DataFrame:
-    """One row per article in a column ``page`` of page elements."""
-    return pages.select(article_of(F.col("page")).alias("article")).select("article.*")
-
-
 def exported_articles(exports: DataFrame) -> DataFrame:
     """One row per article in the ``xml_text`` column of a table or stream."""
-    return page_articles(parse_exports(exports).select(F.explode("page").alias("page")))
+    pages = parse_exports(exports).select(F.explode("page").alias("page"))
+    return pages.select(article_of(F.col("page")).alias("article")).select("article.*")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 LAYOUTS = {
     "game_sales": {
@@ -113,9 +114,16 @@ def read_football_table(spark: SparkSession, path: str) -> DataFrame:
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """Minute readings from any Parquet location.
 
-    The time may be called ``timestamp``. A table without ``building_id`` is building 0.
+    The time may be called ``timestamp``, and if it has no zone it shows the UTC clock. A table
+    without ``building_id`` is building 0.
     """
-    readings = spark.read.parquet(path).withColumnRenamed("timestamp", "measured_at")
+    # Parquet holds both kinds of time as the same number, so declaring the type converts it.
+    fields = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in spark.read.parquet(path).schema
+    ]
+    readings = spark.read.schema(StructType(fields)).parquet(path)
+    readings = readings.withColumnRenamed("timestamp", "measured_at")
     if "building_id" in readings.columns:
         return readings
     return readings.select(F.lit(0).cast("bigint").alias("building_id"), "*")

@@ -75,6 +75,9 @@ def test_word_rule_is_adjustable(spark, rule, expected):
                 "2025-03-01T08:15Z": utc("2025-03-01T08:15:00"),
                 "2025-03-01T01:00:00.5+02:00": utc("2025-02-28T23:00:00.5"),
                 "2025-03-01T08:15:00-0130": utc("2025-03-01T09:45:00"),
+                "20250301T081500Z": utc("2025-03-01T08:15:00"),
+                "20250301T0815+02": utc("2025-03-01T06:15:00"),
+                "20250301T081500,25-0100": utc("2025-03-01T09:15:00.25"),
             },
             ["unknown", "T1", "2025-03-01", "2025-03-01T08:15:00", "2025-02-30T00:00:00Z"],
         ),

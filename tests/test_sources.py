@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.session import settings
 from tallyforge.sources import scratch
-from tallyforge.sources.article_files import read_article_files, scan_pages, write_export_files
+from tallyforge.sources.article_files import read_article_files, write_export_files
 from tallyforge.sources.article_xml import exported_articles, parse_exports
 from tallyforge.sources.sales_csv import (
     SALES_LAYOUT,
@@ -17,9 +17,9 @@ from tallyforge.sources.sales_csv import (
     read_sales_lines,
     write_sales_files,
 )
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.tables import read_readings, read_table
 from tallyforge.sources.versioned import VersionedTable, replace_table
-from tests.support import NAN, assert_same_rows, plan_of, records, table, utc
+from tests.support import NAN, assert_same_rows, records, table, utc
 
 HEADER = "|".join(SALES_LAYOUT)
 PAGE = "<page><id>1</id></page>"
@@ -33,6 +33,7 @@ WELL_FORMED = {
     "<export note='a/>b'/> <?done?>": 0,
     "<export></export>": 0,
     PAGE: 0,
+    f"<!DOCTYPE export [<!ENTITY one '{PAGE}'>]><export>&one;{PAGE}&one;</export>": 3,
 }
 ILL_FORMED = [
     f"<export>{PAGE}",
@@ -45,6 +46,8 @@ ILL_FORMED = [
     f"<export><siteinfo><a></b></siteinfo>{PAGE}</export>",
     f"junk<export>{PAGE}</export>",
     "<export/>junk",
+    f"<!DOCTYPE export [<!ENTITY a '&b;'><!ENTITY b '&a;'>]><export>{PAGE}&a;</export>",
+    f"<!DOCTYPE export [<!-- <!ENTITY a 'x'> -->]><export>{PAGE}&a;</export>",
     "plain text",
     "",
 ]
@@ -151,42 +154,76 @@ def test_files_give_the_same_articles_whole_or_cut(spark, sample_dir, tmp_path,
     assert_same_rows(from_files, exported_articles(exports))
 
 
-def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path):
-    pages = [f"<page><id>{number}</id></page>\n" for number in range(3000)]
+@pytest.mark.parametrize("title", ["plain", "<![CDATA[</page><page>]]>"])
+def test_a_large_file_is_shared_by_many_tasks(spark, tmp_path, title):
+    pages = [f"<page><id>{number}</id><title>{title}</title></page>\n" for number in range(3000)]
     (tmp_path / "dump [1].xml").write_text(f"<export><siteinfo/>{''.join(pages)}</export>\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
         articles = read_article_files(spark, str(tmp_path), whole_file_bytes=1000)
         shares = articles.groupBy(F.spark_partition_id()).count()
         assert max(share["count"] for share in shares.collect()) < 500
-        assert_same_rows(articles.select("page_id"), [(number,) for number in range(3000)])
-        assert "FileScan xml" not in plan_of(articles)
+        expected = [
+            (number, title.removeprefix("<![CDATA[").removesuffix("]]>")) for number in range(3000)
+        ]
+        assert_same_rows(articles.select("page_id", "title"), expected)
 
 
-def test_large_files_are_judged_like_small_ones_wherever_the_cuts_fall(spark, tmp_path):
+@pytest.mark.parametrize(("chunk_characters", "block_bytes"), [(0, "1m"), (70, "1m"), (9999, "2k")])
+def test_large_files_are_judged_like_small_ones_wherever_the_cuts_fall(
+    spark, tmp_path, chunk_characters, block_bytes
+):
     quoting = "<page><id>2</id><title><![CDATA[</page><page><id>3</id></page>]]></title></page>"
+    greeting = "<page><title>&e;</title></page>"
+    articles_in = {
+        f"<export>{PAGE}{quoting}{PAGE}</export>": 3,
+        f"<export><!-- {PAGE * 200} -->{PAGE}<?skip {PAGE * 3}?></export>": 1,
+        f"<export>{PAGE}<page><id>4</id></page ><page/><pages a='/>'/></export>": 3,
+        f"<export><group>{PAGE * 200}</group>{PAGE}</export>": 1,
+        f"<export><page>{PAGE * 200}<id>5</id></page>{PAGE}</export>": 2,
+        f"<!DOCTYPE export [<!ENTITY e \"it's\">]><export>{greeting * 100}</export>": 100,
+        f"<export>{PAGE}{PAGE}{PAGE}": 0,
+        f"<export>{PAGE}{quoting}": 0,
+        f"<export>{PAGE * 200}<page><title>a & b</title></page>{PAGE}</export>": 0,
+        f"<export><a>{PAGE * 200}</b></export>": 0,
+        PAGE * 200: 0,
+    }
+    articles_in |= WELL_FORMED | dict.fromkeys(ILL_FORMED, 0)
+    for number, text in enumerate(articles_in):
+        (tmp_path / f"export {number}.xml").write_text(text)
+    expected = records(exported_articles(exports_of(spark, articles_in)))
+    assert len(expected) == sum(articles_in.values())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        cut = read_article_files(
+            spark, str(tmp_path), whole_file_bytes=0, chunk_characters=chunk_characters
+        )
+    assert_same_rows(cut, expected)
+
+
+def test_declared_entities_are_decoded_but_never_fetched_or_blown_up(spark, tmp_path):
+    (tmp_path / "outside").write_text("fetched")
+    declared = f"""<!ENTITY who 'w&#246;rld'> <!ENTITY e 'hello "&who;" &#38;#60;'>
+        <!ENTITY who 'again'> <!ENTITY file SYSTEM "{(tmp_path / 'outside').as_uri()}">"""
+    tenfold = "".join(f"<!ENTITY e{n + 1} '{f'&e{n};' * 10}'>" for n in range(9))
     texts = [
-        f"<export>{PAGE}{quoting}{PAGE}</export>",
-        f"<export><!-- {PAGE} -->{PAGE}</export>",
-        f"<export>{PAGE}<page><id>4</id></page ><page/></export>",
-        f"<export>{PAGE}{PAGE}{PAGE}",
-        f"<export>{PAGE}{quoting}",
-        f"<export>{PAGE}<page><title>a & b</title></page>{PAGE}</export>",
-        f"<export>{PAGE}</other>",
-        f"{PAGE}{PAGE}",
-        "<export/>",
+        f'<!DOCTYPE a [{subset}]><a b="&e;"><page><title>{title}</title></page></a>'
+        for subset, title in (
+            (declared, "&e;&file; &amp;e; <![CDATA[&e;]]>"),
+            (f"<!ENTITY e ''><!ENTITY e0 '{'x' * 100_000}'>{tenfold}", "&e3;"),
+        )
     ]
-    for number, text in enumerate(texts):
-        (tmp_path / f"export {number}.xml").write_text(text)
-    expected = records(exported_articles(exports_of(spark, texts)))
-    assert len(expected) == 7
-    assert_same_rows(read_article_files(spark, str(tmp_path), whole_file_bytes=0), expected)
+    titles = exported_articles(exports_of(spark, texts)).select("title")
+    assert_same_rows(titles, [('hello "wörld" < &e; &e;',)])
 
 
-def test_page_schema_can_be_inferred(spark, tmp_path):
-    page = "<page><id>1</id><revision><text bytes='2'>hi</text></revision></page>"
-    (tmp_path / "a.xml").write_text(f"<export>{page}</export>")
-    pages = scan_pages(spark, str(tmp_path), infer_schema=True)
-    assert records(pages) == [{"id": 1, "revision": {"text": "hi"}}]
+def test_a_time_without_a_zone_is_utc_in_any_session(unusual_session, tmp_path):
+    clock = unusual_session.sql("SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00' AS timestamp")
+    clock.write.parquet(str(tmp_path / "readings"))
+    readings = read_readings(unusual_session, str(tmp_path / "readings"))
+    assert_same_rows(readings, [(0, utc("2025-03-09T02:30:00"))])
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
