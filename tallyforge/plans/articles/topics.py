@@ -1,95 +1,85 @@
 """Topics of the articles, by latent Dirichlet allocation.
 
-The model counts words in buckets, one per word. A vocabulary too large for that is hashed into a
-fixed number of buckets, so every word still counts while the model stays small enough to broadcast.
-A bucket is named after its most widespread word.
+Words are hashed into a fixed number of buckets, so every word counts while the model stays small
+enough to broadcast. Topics are named by real words, not by buckets: a word weighs in a topic with
+its occurrences in each page times the topic's share of that page.
 """
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
 from tallyforge.models.training import SEED
-from tallyforge.plans.articles.pages import distinct_articles
-from tallyforge.sources.scratch import materialize
+from tallyforge.operators.joins import lookup
+from tallyforge.operators.partitioning import task_count
+from tallyforge.operators.ranking import top_k
+from tallyforge.plans.articles.pages import page_word_counts
+from tallyforge.sources.scratch import cached, materialize
+
+BUCKETS = 2**17
 
 _RESULT = "page_id bigint, title string, topic int, share double, leading_words array<string>"
-_MIN_BATCH_ARTICLES = 512
-_PASSES_OVER_CORPUS = 2
 
 
-def _leading_words(model: LDAModel, counted_words: DataFrame, count: int) -> Column:
-    """An array that holds, for each topic, the names of its heaviest buckets."""
-    heaviest = [topic.termIndices for topic in sorted(model.describeTopics(count).collect())]
-    bucket = F.unwrap_udt("features")["indices"][0]
-    names = dict(
-        counted_words.where(bucket.isin([each for buckets in heaviest for each in buckets]))
-        .groupBy(bucket)
-        .agg(F.min_by("word", F.struct(-F.col("pages"), "word")))
-        .collect()
+def _leading_words(counts: DataFrame, mixes: DataFrame, places: int) -> DataFrame:
+    """Per topic, its heaviest words in order."""
+    weights = (
+        counts.join(mixes, "page_id")
+        .select("word", "occurrences", F.posexplode("mix").alias("topic", "share"))
+        .groupBy("topic", "word")
+        .agg(F.sum(F.col("share") * F.col("occurrences")).alias("weight"))
     )
-    named = [[names[each] for each in buckets if each in names] for buckets in heaviest]
-    return F.lit(named).cast("array<array<string>>")
+    heaviest = top_k(weights, ["topic"], [F.round("weight", 6).desc(), F.asc("word")], places)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return heaviest.groupBy("topic").agg(in_order["word"].alias("leading_words"))
 
 
 def topic_mixes(
     pages: DataFrame,
     topics: int = 8,
     leading_words: int = 10,
-    iterations: int = 20,
-    max_buckets: int = 2**18,
+    iterations: int = 30,
+    buckets: int = BUCKETS,
     rule: WordRule = STANDARD_WORDS,
     seed: int = SEED,
 ) -> DataFrame:
     """One row per page and topic: the topic's ``share`` of the page and its ``leading_words``.
 
-    A page's shares add up to 1. Words that more than half of the pages use tell no topics apart
-    and are left out. A page without other words has null shares, and a corpus without any gives
-    no rows.
+    Every iteration of the fit sees every page. A page's shares add up to 1. Words that more than
+    half of the pages use tell no topics apart and are left out. A page without other words has null
+    shares, and a corpus without any gives no rows.
     """
-    articles = distinct_articles(pages).sortWithinPartitions("page_id")
-    articles = articles.select("page_id", "title", rule.words(F.ifnull("text", F.lit(""))))
-    articles = materialize(articles.toDF("page_id", "title", "words"), "article-words")
-    page_count = articles.count()
-    used = articles.select(F.explode(F.array_distinct("words")).alias("word"))
-    vocabulary = materialize(used.groupBy("word").agg(F.count("*").alias("pages")), "vocabulary")
-
-    is_common = F.col("pages") > max(2, page_count // 2)
-    telling_words = vocabulary.where(~is_common).withColumn("telling", F.array("word"))
-    word_count = telling_words.count()
-    if not word_count:
-        return pages.sparkSession.createDataFrame([], _RESULT)
-    # There cannot be more common words than twice the vocabulary of an average page.
-    common_words = [row.word for row in vocabulary.where(is_common).collect()]
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="telling", stopWords=common_words, caseSensitive=True
-    )
-    articles = remover.transform(articles)
-    columns = {"inputCol": "telling", "outputCol": "features"}
-    if word_count <= max_buckets:
-        counter = CountVectorizer(**columns, vocabSize=max_buckets).fit(articles)
-    else:
-        counter = HashingTF(**columns, numFeatures=max_buckets)
-    counted = counter.transform(articles).select("page_id", "title", "features")
+    titles = pages.select("page_id", "title").distinct()
+    counts = materialize(page_word_counts(pages, rule), "page-word-counts")
+    common = counts.groupBy("word").count().where(F.col("count") > max(2, titles.count() // 2))
+    counts = lookup(counts, materialize(common, "common-words"), ["word"], "left_anti")
 
-    batch_share = max(_PASSES_OVER_CORPUS / iterations, _MIN_BATCH_ARTICLES / page_count)
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, batch_share),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(counted)
-
-    leading = _leading_words(model, counter.transform(telling_words), leading_words)
-    mix = vector_to_array("topicDistribution")
-    return (
-        model.transform(counted)
-        .select("page_id", "title", F.posexplode(mix).alias("topic", "share"))
-        .withColumns(
-            {"share": F.nullif("share", F.lit(0.0)), "leading_words": leading[F.col("topic")]}
+    repeated = F.array_repeat("word", F.col("occurrences").cast("int"))
+    by_page = counts.repartition(task_count(pages.sparkSession), "page_id").groupBy("page_id")
+    bags = by_page.agg(F.flatten(F.collect_list(repeated)).alias("words"))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    counted = hashing.transform(bags).drop("words").sortWithinPartitions("page_id")
+    with cached(counted) as page_count:
+        if not page_count:
+            return pages.sparkSession.createDataFrame([], _RESULT)
+        allocation = LDA(
+            k=topics,
+            optimizer="em",
+            maxIter=iterations,
+            docConcentration=[1.1],
+            topicConcentration=1.001,
+            seed=seed,
         )
+        mixed = allocation.fit(counted).transform(counted)
+        mix = vector_to_array("topicDistribution").alias("mix")
+        mixes = materialize(mixed.select("page_id", mix), "topic-mixes")
+
+    unknown = F.array_repeat(F.lit(None).cast("double"), topics)
+    shares = titles.join(mixes, "page_id", "left").select(
+        "page_id", "title", F.posexplode(F.coalesce("mix", unknown)).alias("topic", "share")
     )
+    named = shares.join(F.broadcast(_leading_words(counts, mixes, leading_words)), "topic")
+    return named.select("page_id", "title", "topic", "share", "leading_words")
