@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host under which Spark would look for it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in a folder that start with the prefix; none if the folder is absent."""
     system, path = _resolve(spark, folder)
@@ -26,6 +34,20 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file in UTF-8; fails if it exists already."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file in UTF-8."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder within one file system."""
     system, source_path = _resolve(spark, source)

@@ -7,7 +7,7 @@ a time.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -61,10 +61,18 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet((version or self.latest()).folder)
 
-    def write(self, rows: DataFrame, tag: str = "all", partition_by: Sequence[str] = ()) -> Version:
-        """Store rows as the next version."""
+    def write(
+        self,
+        rows: DataFrame,
+        tag: str = "all",
+        partition_by: Sequence[str] = (),
+        before_finishing: Callable[[str], None] | None = None,
+    ) -> Version:
+        """Store rows as the next version; ``before_finishing`` may add files to its folder."""
         folder = self._folder(max(self._numbers(), default=0) + 1)
         rows.write.parquet(folder, partitionBy=list(partition_by))
+        if before_finishing:
+            before_finishing(folder)
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}{quote(tag, safe='')}")
         _log.info("finished %s (%s)", folder, tag)
         return Version(folder, tag)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date while files arrive.
 
 Rows may come late, out of order or twice, and every one of them has to count, so the jobs set no
-watermark. Their state holds only keys and partial results, and lives in RocksDB.
+watermark. What they must remember lies in tables laid out by time or id, of which a batch reads and
+writes only the parts that its rows fall into.
 """

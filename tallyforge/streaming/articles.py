@@ -1,73 +1,55 @@
 """Word counts over the newest revision of every article, from arriving exports."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
 from tallyforge.sources.article_xml import exported_articles
 from tallyforge.streaming.feeds import parquet_feed
-from tallyforge.streaming.job import StreamJob
-from tallyforge.streaming.live_table import REMOVED, LiveTable
-
-_BEFORE_ALL_TIMES = -(2**63)
-
-
-def _best_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each page's best offer per Arrow batch, so that a much-edited page floods no task."""
-    for offers in batches:
-        yield offers.sort_values(["time", "text"]).drop_duplicates("page_id", keep="last")
+from tallyforge.streaming.job import Memory, StreamJob
+from tallyforge.streaming.live_table import REMOVED, Layout, LiveTable
 
+PAGES_PER_PART = 100_000
 
-def _replacements(
-    page: tuple, offers: Iterator[pd.DataFrame], counted: GroupState
-) -> Iterator[pd.DataFrame]:
-    """If an offer beats a page's counted revision: its text with weight 1, the old one with -1."""
-    time, text = max(max(zip(chunk["time"], chunk["text"], strict=True)) for chunk in offers)
-    previous = counted.getOption
-    if previous is None or (time, text) > previous:
-        counted.update((int(time), text))
-        taken_back = [(previous[1], -1)] if previous else []
-        yield pd.DataFrame([(text, 1), *taken_back], columns=["text", "weight"])
 
-
-def word_counts(rule: WordRule = STANDARD_WORDS) -> StreamJob:
+def word_counts(rule: WordRule = STANDARD_WORDS, pages_per_part: int = PAGES_PER_PART) -> StreamJob:
     """Keep the count of every word; the words of a replaced revision are taken back.
 
-    Per page the latest timestamp counts, then the greatest text; a missing one is smallest. The
-    state holds that revision, so a batch only cuts the texts that change into words.
+    Per page the latest timestamp counts, then the greatest text; a missing one is smallest. The job
+    remembers that revision, so a batch only cuts the texts that change into words.
     """
 
     def updates(spark: SparkSession, inbox: str) -> DataFrame:
-        return (
-            exported_articles(parquet_feed(spark, inbox, "article_exports"))
-            .where(F.col("page_id").isNotNull())
-            .select("page_id", F.unix_micros("revised_at").alias("time"), "text")
-            .fillna({"time": _BEFORE_ALL_TIMES, "text": ""})
-            .mapInPandas(_best_offers, "page_id bigint, time bigint, text string")
-            .groupBy("page_id")
-            .applyInPandasWithState(
-                _replacements,
-                outputStructType="text string, weight int",
-                stateStructType="time bigint, text string",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
-        )
-
-    def word_changes(texts: DataFrame) -> DataFrame:
-        sums = rule.explode(texts, "weight").groupBy("word").agg(F.sum("weight").alias("change"))
-        return sums.where(F.col("change") != 0)
-
-    def new_totals(changes: DataFrame, table: LiveTable) -> DataFrame:
-        counted = table.read(lambda stored: stored.join(changes, "word", "left_semi"))
+        articles = exported_articles(parquet_feed(spark, inbox, "article_exports"))
+        revision = F.struct("revised_at", "text").alias("revision")
+        return articles.where(F.col("page_id").isNotNull()).select("page_id", revision)
+
+    def newest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("page_id").agg(F.max("revision").alias("revision"))
+
+    def replacing(offers: DataFrame, counted: LiveTable) -> DataFrame:
+        former = counted.read(offers, lambda stored: stored.join(offers, "page_id", "left_semi"))
+        both = offers.join(former.toDF("page_id", "former"), "page_id", "left")
+        return both.where(F.col("former").isNull() | (F.col("revision") > F.col("former")))
+
+    def new_totals(replaced: DataFrame, table: LiveTable) -> DataFrame:
+        signed = [
+            F.struct(F.col(f"{name}.text").alias("text"), F.lit(weight).alias("weight"))
+            for name, weight in (("revision", 1), ("former", -1))
+        ]
+        words = rule.explode(replaced.select(F.inline(F.array(*signed))), "weight")
+        changes = words.groupBy("word").agg(F.sum("weight").alias("change")).where("change != 0")
+        counted = table.read(narrow=lambda stored: stored.join(changes, "word", "left_semi"))
         total = F.zeroifnull("total_count") + F.col("change")
         return changes.join(counted, "word", "left").select(
             "word", total.alias("total_count"), (total == 0).alias(REMOVED)
         )
 
-    schema = "word string, total_count bigint"
-    return StreamJob(schema, ["word"], updates, summarise=word_changes, merge=new_totals)
+    revisions = Layout(
+        "page_id bigint, revision struct<revised_at: timestamp, text: string>",
+        ["page_id"],
+        lambda: F.col("page_id"),
+        pages_per_part,
+    )
+    totals = Layout("word string, total_count bigint", ["word"])
+    return StreamJob(totals, updates, Memory(revisions, newest, replacing), new_totals)

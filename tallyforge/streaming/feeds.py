@@ -1,8 +1,5 @@
-"""Reading arriving files as a stream, and dropping the rows that come again."""
+"""Reading arriving files as a stream."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -28,17 +25,3 @@ def inbox_reader(spark: SparkSession) -> DataStreamReader:
 def parquet_feed(spark: SparkSession, inbox: str, layout: str) -> DataFrame:
     """The stream of Parquet files that arrive in a folder, in one of the declared layouts."""
     return inbox_reader(spark).schema(as_schema(LAYOUTS[layout])).parquet(inbox)
-
-
-def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows whose ``identity`` columns the stream has not seen, in this batch or an earlier one.
-
-    Spark sends every copy of a row to the one task that holds its state. Copies are therefore
-    dropped within each Arrow batch first, so that a sender stuck in a loop cannot flood that task.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(identity).to_pandas().duplicated()))
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(identity))

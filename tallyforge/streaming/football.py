@@ -17,67 +17,68 @@ from tallyforge.plans.football.events import (
     score_aggregates,
 )
 from tallyforge.sources.tables import read_football_table
-from tallyforge.streaming.feeds import first_arrivals, parquet_feed
-from tallyforge.streaming.job import StreamJob
-from tallyforge.streaming.live_table import LiveTable
+from tallyforge.streaming.feeds import parquet_feed
+from tallyforge.streaming.job import Memory, StreamJob
+from tallyforge.streaming.live_table import Layout, LiveTable
 
+PLAYERS_PER_PART = 100_000
+MATCHES_PER_PART = 10_000
 
-def scorer_counts(players_path: str) -> StreamJob:
+
+def scorer_counts(players_path: str, players_per_part: int = PLAYERS_PER_PART) -> StreamJob:
     """Keep the goals of every listed player per competition, season and club.
 
-    Only the ids of goals are remembered, and only changed counts are joined with the players.
+    Only goals are remembered, and only changed counts are joined with the players.
     """
     scorer = [*LEAGUE, "club", "player_id"]
+    columns = "competition string, season string, club string, player_id bigint"
+    by_player = {"position": lambda: F.col("player_id"), "span": players_per_part}
 
     def updates(spark: SparkSession, inbox: str) -> DataFrame:
-        return (
-            parquet_feed(spark, inbox, "match_events")
-            .where(is_goal())
-            .select("event_id", *LEAGUE, acting_club(), acting_player())
-            .transform(first_arrivals, ["event_id"])
-            .groupBy(*scorer)
-            .agg(F.count("*").alias("goals"))
-        )
+        goals = parquet_feed(spark, inbox, "match_events").where(is_goal())
+        return goals.select(*LEAGUE, acting_club(), acting_player(), "event_id")
 
-    def named(counts: DataFrame, table: LiveTable) -> DataFrame:
-        names = player_names(read_football_table(counts.sparkSession, players_path))
+    def named_counts(goals: DataFrame, table: LiveTable) -> DataFrame:
+        names = player_names(read_football_table(goals.sparkSession, players_path))
+        counts = goals.groupBy(*scorer).agg(F.count("*").alias("goals"))
         return counts.join(names, "player_id").select(*scorer, "player", "goals")
 
-    schema = (
-        "competition string, season string, club string, player_id bigint, player string, "
-        "goals bigint"
-    )
-    return StreamJob(schema, scorer, updates, merge=named)
+    memory = Memory.of_groups(Layout(f"{columns}, event_id bigint", **by_player), scorer)
+    layout = Layout(f"{columns}, player string, goals bigint", scorer, **by_player)
+    return StreamJob(layout, updates, memory, named_counts)
 
 
-def scoreboard() -> StreamJob:
+def scoreboard(matches_per_part: int = MATCHES_PER_PART) -> StreamJob:
     """Keep every match's score, number of events and clock.
 
     The clock is the greatest time of the latest half, so a late event never turns it back.
     """
+    columns = (
+        "match_id bigint, competition string, season string, home_team string, away_team string"
+    )
+    by_match = {"position": lambda: F.col("match_id"), "span": matches_per_part}
 
     def updates(spark: SparkSession, inbox: str) -> DataFrame:
+        return of_proper_matches(parquet_feed(spark, inbox, "match_events")).select(
+            *MATCH, "event_id", "event_period", "event_time", home_gain().alias("home_gain")
+        )
+
+    def scores(events: DataFrame, table: LiveTable) -> DataFrame:
         clocks = {
             period: F.max(F.when(F.col("event_period") == period, known_or_null("event_time")))
             for period in reversed(PERIODS)
         }
         begun = [F.when(clock.isNotNull(), period) for period, clock in clocks.items()]
-        return (
-            of_proper_matches(parquet_feed(spark, inbox, "match_events"))
-            .withColumn("home_gain", home_gain())
-            .select("event_id", *MATCH, "event_period", "event_time", "home_gain")
-            .transform(first_arrivals, ["event_id"])
-            .groupBy(*MATCH)
-            .agg(
-                *score_aggregates(),
-                F.count("*").alias("events"),
-                F.coalesce(*begun).alias("last_period"),
-                F.coalesce(*clocks.values()).alias("last_time"),
-            )
+        return events.groupBy(*MATCH).agg(
+            *score_aggregates(),
+            F.count("*").alias("events"),
+            F.coalesce(*begun).alias("last_period"),
+            F.coalesce(*clocks.values()).alias("last_time"),
         )
 
-    schema = (
-        "match_id bigint, competition string, season string, home_team string, away_team string, "
+    event = "event_id bigint, event_period string, event_time double, home_gain int"
+    score = (
         "home_goals bigint, away_goals bigint, events bigint, last_period string, last_time double"
     )
-    return StreamJob(schema, MATCH, updates)
+    memory = Memory.of_groups(Layout(f"{columns}, {event}", **by_match), ["match_id"])
+    return StreamJob(Layout(f"{columns}, {score}", MATCH, **by_match), updates, memory, scores)

@@ -1,15 +1,18 @@
 """Running a stream from a folder of arriving files into a ``LiveTable``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyforge.operators.joins import lookup
 from tallyforge.session import is_local, settings
-from tallyforge.sources.scratch import cached
-from tallyforge.streaming.live_table import LiveTable, Merge
+from tallyforge.streaming.live_table import Layout, LiveTable
 
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 _STORE = "spark.sql.streaming.stateStore"
@@ -41,24 +44,76 @@ def _state_defaults(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that the executors keep within the block, from their first use on."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@dataclass(frozen=True)
+class Memory:
+    """What a job remembers of earlier batches, in a table of its own.
+
+    ``reduce`` drops what is redundant within a batch. ``compare`` sets the outcome against the
+    memory and gives the rows that the job acts on. These are then remembered, except any that a
+    column ``known`` marks as being there already.
+    """
+
+    layout: Layout
+    reduce: Callable[[DataFrame], DataFrame]
+    compare: Callable[[DataFrame, LiveTable], DataFrame]
+
+    @classmethod
+    def of_rows(cls, layout: Layout) -> "Memory":
+        """The job acts on a row only the first time that its columns in the layout arrive."""
+
+        def unseen(rows: DataFrame, memory: LiveTable) -> DataFrame:
+            known = memory.read(rows)
+            return lookup(rows, known, known.columns, "left_anti")
+
+        return cls(layout, DataFrame.distinct, unseen)
+
+    @classmethod
+    def of_groups(cls, layout: Layout, group: Sequence[str]) -> "Memory":
+        """The job acts on all distinct rows so far of every group that a batch touches."""
+
+        def whole_groups(rows: DataFrame, memory: LiveTable) -> DataFrame:
+            known = lookup(memory.read(rows), rows.select(*group).distinct(), group, "left_semi")
+            both = (
+                known.withColumn("known", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+            )
+            return both.groupBy(*rows.columns).agg((F.count("known") > 0).alias("known"))
+
+        return cls(layout, lambda rows: rows, whole_groups)
+
+    def additions(self, compared: DataFrame) -> DataFrame:
+        """What is to be remembered of the result of ``compare``."""
+        fresh = compared.where(~F.col("known")) if "known" in compared.columns else compared
+        return fresh.select(StructType.fromDDL(self.layout.schema).names)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """How a stream becomes a stored table.
 
-    ``updates`` turns the inbox folder into a stream, whose batches are stored as they are unless
-    the job has further steps: ``summarise`` reduces a batch in one pass, and ``merge`` turns the
-    outcome, which it may read several times, into changes of the table so far.
+    ``updates`` turns the inbox folder into a stream. Its batches are stored as they are unless the
+    job has a ``memory``; then ``merge`` turns the rows that this gives into changes of the table so
+    far. ``present`` turns the stored rows into those that readers want.
     """
 
-    schema: str
-    keys: Sequence[str]
+    layout: Layout
     updates: Callable[[SparkSession, str], DataFrame]
-    summarise: Callable[[DataFrame], DataFrame] | None = None
-    merge: Merge | None = None
+    memory: Memory | None = None
+    merge: Callable[[DataFrame, LiveTable], DataFrame] | None = None
+    present: Callable[[DataFrame], DataFrame] | None = None
 
-    def table(self, spark: SparkSession, table_path: str) -> LiveTable:
-        """The job's table; it can be read while the job runs."""
-        return LiveTable(spark, table_path, self.schema, self.keys)
+    def read(self, spark: SparkSession, table_path: str) -> DataFrame:
+        """The job's result so far; it can be read while the job runs."""
+        rows = LiveTable(spark, table_path, self.layout).read()
+        return self.present(rows) if self.present else rows
 
     def start(
         self, spark: SparkSession, inbox: str, table_path: str, every: str | None = None
@@ -66,25 +121,31 @@ class StreamJob:
         """Start the job, or resume it where it stopped.
 
         It looks for files at an interval such as '1 minute'. Without one, it takes the files that
-        are there and ends.
+        are there and ends. Progress and memory are kept inside the table, whose batches they count.
         """
-        table = self.table(spark, table_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with settings(spark, _state_defaults(spark, keeps_running=bool(every))):
             return (
                 self.updates(spark, inbox)
                 .writeStream.outputMode("update")
-                .foreachBatch(partial(self._store, table))
+                .foreachBatch(partial(self._store, table_path))
                 .trigger(**trigger)
-                .start(checkpointLocation=table.checkpoint)
+                .start(checkpointLocation=f"{table_path}/_checkpoint")
             )
 
-    def _store(self, table: LiveTable, batch: DataFrame, batch_id: int) -> None:
-        rows = self.summarise(batch) if self.summarise else batch
-        if self.merge is None:
-            table.apply(rows, batch_id)
+    def _store(self, table_path: str, batch: DataFrame, batch_id: int) -> None:
+        table = LiveTable(batch.sparkSession, table_path, self.layout)
+        if self.memory is None:
+            if table.holds(batch_id):
+                # The batch must still be computed, so that Spark commits its state this time.
+                batch.write.format("noop").mode("append").save()
+            table.apply(batch, batch_id)
             return
-        # A batch updates the state as it is computed, so it must be computed once and in full,
-        # also where a join with an empty table would skip it.
-        with cached(rows):
-            table.apply(rows, batch_id, self.merge)
+        memory = LiveTable(batch.sparkSession, f"{table_path}/memory", self.memory.layout)
+        # The memory changes last, so a batch that is repeated after a failure sees the same one.
+        with (
+            _kept(self.memory.reduce(batch)) as rows,
+            _kept(self.memory.compare(rows, memory)) as compared,
+        ):
+            table.apply(self.merge(compared, table), batch_id)
+            memory.apply(self.memory.additions(compared), batch_id)

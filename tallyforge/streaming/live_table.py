@@ -1,93 +1,131 @@
-"""The stored table that a stream maintains, exactly once per batch."""
+"""The stored tables that a stream maintains, exactly once per batch."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.sources.versioned import Version, VersionedTable
+from tallyforge.operators.ranking import top_k
+from tallyforge.sources import filesystem
+from tallyforge.sources.versioned import VersionedTable
 
 REMOVED = "_removed"
 COMPACT_EVERY = 16
+MAX_PARTS = 4096
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_MANIFEST = "_layers.json"
 
-Merge = Callable[[DataFrame, "LiveTable"], DataFrame]
+Layers = Mapping[str, list[str]]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns and keys of a table, and how its rows are divided into parts.
+
+    ``position`` gives a whole number that follows from a row's key, such as its day, and ``span``
+    consecutive positions share a part. After ``MAX_PARTS`` the parts begin again, which bounds
+    their number even for scattered ids. Without keys, rows are only ever appended.
+    """
+
+    schema: str
+    keys: Sequence[str] = ()
+    position: Callable[[], Column] | None = None
+    span: int = 1
+
+    def place(self) -> dict[str, Column]:
+        """A row's position and part."""
+        position = F.zeroifnull(self.position() if self.position else F.lit(0)).cast("bigint")
+        part = F.pmod(F.floor(position / self.span), F.lit(MAX_PARTS))
+        return {"_position": position, "part": part}
+
+
+@dataclass(frozen=True)
 class LiveTable:
-    """A table to which each batch writes only the rows that it changes.
+    """A table to which each batch writes only the rows that it changes, as a layer on their parts.
 
     Reading takes the newest row of every key and leaves out those whose ``REMOVED`` column is
-    true. Every ``compact_every`` batches the table is written whole, which bounds the work of a
-    read. Without keys, rows are only ever appended. Each write is tagged with its batch number,
-    so a batch that Spark repeats after a failure is not applied again.
+    true. A part that reaches ``compact_every`` layers is rewritten as one. Each write lists the
+    layers in force and is tagged with its batch number, so a batch that Spark repeats after a
+    failure is not applied again.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str] = (),
-        compact_every: int = COMPACT_EVERY,
-    ):
-        self._spark = spark
-        self._versions = VersionedTable(spark, path)
-        self._schema = schema
-        self._keys = keys
-        self._compact_every = compact_every
+    spark: SparkSession
+    path: str
+    layout: Layout
+    compact_every: int = COMPACT_EVERY
 
-    @property
-    def checkpoint(self) -> str:
-        """Where the stream keeps its progress: inside the table, whose batch numbers it defines."""
-        return f"{self._versions.path}/_checkpoint"
+    def read(
+        self, near: DataFrame | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows, or at least those that have the position of a row of ``near``.
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those that ``narrow`` keeps.
-
-        ``narrow`` is applied before the newest rows are picked, so only what it keeps is shuffled.
-        If it keeps a row of a key, it must keep the newer rows of that key too.
+        ``narrow`` keeps some keys. It is applied before the newest rows are picked, so only what it
+        keeps is shuffled.
         """
-        versions = self._versions_in_force()
-        if not versions:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        stored = self._stored_rows(versions)
-        return self._resolved(narrow(stored) if narrow else stored, len(versions))
-
-    def apply(self, batch: DataFrame, batch_id: int, merge: Merge | None = None) -> None:
-        """Store a batch, or the changes that ``merge`` makes of it, unless that has been done."""
+        layers, within = self._layers(), F.lit(True)
+        if near is not None and layers:
+            placed = near.withColumns(self.layout.place())
+            reach = placed.agg(F.collect_set("part"), F.min("_position"), F.max("_position"))
+            parts, first, last = reach.first()
+            layers = {name: layers[name] for name in map("part={}".format, parts) if name in layers}
+            within = F.col("_position").between(first, last)
+        stored = self._stored(layers).where(within)
+        return self._resolved(narrow(stored) if narrow else stored, layers)
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether the batch has been applied."""
         newest = next(self._versions.history(), None)
-        applied = int(newest.tag.partition("-")[2]) if newest else -1
+        applied = int(newest.tag) if newest else -1
         if batch_id < applied:
-            raise RuntimeError(f"{self._versions.path} is ahead of its checkpoint")
-        if batch_id == applied:
-            # The batch must still be computed, so that its state is committed this time.
-            batch.write.format("noop").mode("append").save()
+            raise RuntimeError(f"{self.path} is ahead of its checkpoint")
+        return batch_id == applied
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the changes of a batch, unless that has been done."""
+        if self.holds(batch_id):
             return
-        rows, kind = merge(batch, self) if merge else batch, _CHANGES
-        versions = self._versions_in_force() if self._keys else []
-        if len(versions) >= self._compact_every:
-            stored = self._stored_rows(versions).unionByName(rows, allowMissingColumns=True)
-            rows, kind = self._resolved(stored, len(versions) + 1), _SNAPSHOT
-        self._versions.write(rows, f"{kind}-{batch_id}")
-
-    def _versions_in_force(self) -> list[Version]:
-        versions = []
-        for version in self._versions.history():
-            versions.append(version)
-            if version.tag.startswith(_SNAPSHOT):
-                break
-        return versions
-
-    def _stored_rows(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, {REMOVED} boolean, version bigint")
-        reader = reader.option("basePath", self._versions.path)
-        return reader.parquet(*(version.folder for version in versions))
-
-    def _resolved(self, rows: DataFrame, layers: int) -> DataFrame:
-        if self._keys and layers > 1:
-            # Rows that are not stored yet have no version number and are the newest.
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc_nulls_first("version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, "version", "_age")
+        self._write(changes, batch_id, self._layers())
+        layers = self._layers()
+        if deep := {name: own for name, own in layers.items() if len(own) >= self.compact_every}:
+            others = {name: own for name, own in layers.items() if name not in deep}
+            self._write(self._resolved(self._stored(deep), deep), batch_id, others)
+
+    @property
+    def _versions(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path)
+
+    def _layers(self) -> Layers:
+        """For the folder name of each part, those of the versions that hold its rows."""
+        newest = next(self._versions.history(), None)
+        if newest is None:
+            return {}
+        return json.loads(filesystem.read_text(self.spark, f"{newest.folder}/{_MANIFEST}"))
+
+    def _write(self, rows: DataFrame, batch_id: int, beneath: Layers) -> None:
+        def list_layers(folder: str) -> None:
+            version, names = (
+                folder.rpartition("/")[2], filesystem.list_names(self.spark, folder, "part=")
+            )
+            layers = {**beneath, **{name: [*beneath.get(name, []), version] for name in names}}
+            filesystem.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(layers))
+
+        placed = rows.withColumns(self.layout.place()).hint("rebalance", "part")
+        in_order = placed.sortWithinPartitions("part", "_position")
+        self._versions.write(in_order, str(batch_id), ["part"], before_finishing=list_layers)
+
+    def _stored(self, layers: Layers) -> DataFrame:
+        schema = (
+            f"{self.layout.schema}, {REMOVED} boolean, _position bigint, version bigint, part int"
+        )
+        folders = [f"{self.path}/{version}/{name}" for name in layers for version in layers[name]]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _resolved(self, rows: DataFrame, layers: Layers) -> DataFrame:
+        if self.layout.keys and any(len(own) > 1 for own in layers.values()):
+            rows = top_k(rows, self.layout.keys, [F.desc("version")], 1).drop("place")
+        current = rows.where(~F.col(REMOVED).eqNullSafe(True))
+        return current.drop(REMOVED, "_position", "version", "part")

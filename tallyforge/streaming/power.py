@@ -1,6 +1,7 @@
 """Hourly figures, charging sessions and weekend predictions from a feed of minute readings."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,37 +18,46 @@ from tallyforge.plans.power.readings import (
     model_inputs,
 )
 from tallyforge.plans.power.weekend import predict_weekend
-from tallyforge.streaming.feeds import first_arrivals, parquet_feed
-from tallyforge.streaming.job import StreamJob
-from tallyforge.streaming.live_table import REMOVED, LiveTable
+from tallyforge.streaming.feeds import parquet_feed
+from tallyforge.streaming.job import Memory, StreamJob
+from tallyforge.streaming.live_table import REMOVED, Layout, LiveTable
 
+DAYS_PER_PART = 7
+
+_READING_COLUMNS = "building_id bigint, measured_at timestamp"
 _SESSION = ["building_id", "started_at"]
 _SESSION_FIGURES = {"readings": F.sum, "energy_kwh": F.sum, "peak_w": F.max}
 
 
-def hourly_power() -> StreamJob:
+def hourly_power(days_per_part: int = DAYS_PER_PART) -> StreamJob:
     """Keep each building's consumption and solar power per UTC hour, however late rows come."""
+    hour = ["building_id", "hour_start"]
+    by_day = {"position": partial(epoch_day, "hour_start"), "span": days_per_part}
 
     def updates(spark: SparkSession, inbox: str) -> DataFrame:
-        return (
-            parquet_feed(spark, inbox, "power_readings")
-            .where(all_known(CONSUMERS))
-            .select(*READING, row_sum(CONSUMERS).alias("consumption_w"), "power_solar_plant")
-            .transform(first_arrivals, READING)
-            .groupBy("building_id", hour_start("measured_at").alias("hour_start"))
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("consumption_w").alias("mean_w"),
-                F.max("consumption_w").alias("max_w"),
-                F.avg(known_or_null("power_solar_plant")).alias("mean_solar_w"),
-            )
+        known = parquet_feed(spark, inbox, "power_readings").where(all_known(CONSUMERS))
+        return known.select(
+            *READING,
+            hour_start("measured_at").alias("hour_start"),
+            row_sum(CONSUMERS).alias("consumption_w"),
+            known_or_null("power_solar_plant").alias("solar_w"),
         )
 
-    schema = (
+    def figures(readings: DataFrame, table: LiveTable) -> DataFrame:
+        return readings.groupBy(*hour).agg(
+            F.count("*").alias("readings"),
+            F.avg("consumption_w").alias("mean_w"),
+            F.max("consumption_w").alias("max_w"),
+            F.avg("solar_w").alias("mean_solar_w"),
+        )
+
+    minutes = f"{_READING_COLUMNS}, hour_start timestamp, consumption_w double, solar_w double"
+    hours = (
         "building_id bigint, hour_start timestamp, readings bigint, mean_w double, max_w double, "
         "mean_solar_w double"
     )
-    return StreamJob(schema, ["building_id", "hour_start"], updates)
+    memory = Memory.of_groups(Layout(minutes, **by_day), hour)
+    return StreamJob(Layout(hours, hour, **by_day), updates, memory, figures)
 
 
 def _with_days(spans: DataFrame, margin_seconds: int = 0) -> DataFrame:
@@ -55,12 +65,15 @@ def _with_days(spans: DataFrame, margin_seconds: int = 0) -> DataFrame:
     return spans.withColumn("day", F.explode(F.sequence(epoch_day(first), epoch_day(last))))
 
 
-def charging_sessions(min_watts: float = 1000.0, max_pause_minutes: int = 5) -> StreamJob:
+def charging_sessions(
+    min_watts: float = 1000.0, max_pause_minutes: int = 5, days_per_part: int = DAYS_PER_PART
+) -> StreamJob:
     """Keep each building's periods of vehicle charging, the open one included.
 
     Spark's session windows only emit behind a watermark, which would lose late rows. So each new
     active minute is a session of its own, which is merged with the stored sessions of its day.
-    Stored sessions that are extended backwards or joined to an earlier one are removed.
+    Stored sessions that are extended backwards or joined to an earlier one are removed. A session
+    is stored under each of its days, so that a late minute finds it however long it is.
     """
     pause = max_pause_minutes * MINUTE
     watts = known_or_null("power_ev_charging")
@@ -77,51 +90,56 @@ def charging_sessions(min_watts: float = 1000.0, max_pause_minutes: int = 5) ->
                 (watts / WATT_MINUTES_PER_KWH).alias("energy_kwh"),
                 watts.alias("peak_w"),
             )
-            .transform(first_arrivals, _SESSION)
         )
 
     def merged(minutes: DataFrame, table: LiveTable) -> DataFrame:
-        touched_days = _with_days(minutes, pause).select("building_id", "day").distinct()
-
-        def on_touched_days(stored: DataFrame) -> DataFrame:
-            found = _with_days(stored).join(touched_days, touched_days.columns, "left_semi")
-            return found.drop("day").distinct()
-
-        nearby = table.read(on_touched_days)
+        days = _with_days(minutes, pause).select("building_id", "day").distinct()
+        on_these_days = table.read(
+            days, lambda stored: stored.join(days, days.columns, "left_semi")
+        )
+        nearby = on_these_days.drop("day").distinct()
         spans = nearby.unionByName(minutes)
         sessions = merge_spans(spans, ["building_id"], pause, _SESSION_FIGURES)
-        # A removed session keeps its end, so its removal is found wherever the session would be.
+        # A removed session keeps its end, so that it is removed from all of its days.
         former = nearby.select(*_SESSION, F.col("ended_at").alias("former_end"))
-        return (
+        return _with_days(
             sessions.join(former, _SESSION, "full")
             .withColumn("ended_at", F.coalesce("ended_at", "former_end"))
             .withColumn(REMOVED, F.isnull("readings"))
             .drop("former_end")
         )
 
+    def once_each(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("day") == epoch_day("started_at")).drop("day")
+
+    start = "building_id bigint, started_at timestamp"
     schema = (
-        "building_id bigint, started_at timestamp, ended_at timestamp, readings bigint, "
-        "energy_kwh double, peak_w double"
+        f"{start}, ended_at timestamp, readings bigint, energy_kwh double, peak_w double, day int"
     )
-    return StreamJob(schema, _SESSION, updates, merge=merged)
+    layout = Layout(schema, [*_SESSION, "day"], partial(F.col, "day"), days_per_part)
+    memory = Memory.of_rows(Layout(start, (), partial(epoch_day, "started_at"), days_per_part))
+    return StreamJob(layout, updates, memory, merged, once_each)
 
 
-def weekend_scoring(model_path: str | None, trained_until: datetime) -> StreamJob:
+def weekend_scoring(
+    model_path: str | None, trained_until: datetime, days_per_part: int = DAYS_PER_PART
+) -> StreamJob:
     """Append a saved model's prediction for every complete reading, once each.
 
     ``seen_in_training`` marks the readings from before ``trained_until``. Without a model the
     predictions are null.
     """
     model = PipelineModel.load(model_path) if model_path else None
+    by_day = {"position": partial(epoch_day, "measured_at"), "span": days_per_part}
 
     def updates(spark: SparkSession, inbox: str) -> DataFrame:
         inputs = model_inputs(parquet_feed(spark, inbox, "power_readings"))
-        fresh = first_arrivals(inputs.select(*READING, *FEATURES, "label"), READING)
+        return inputs.select(*READING, *FEATURES, "label")
+
+    def predictions(fresh: DataFrame, table: LiveTable) -> DataFrame:
         seen = (F.col("measured_at") < trained_until).alias("seen_in_training")
         return predict_weekend(model, fresh).select(*READING, "label", seen, "predicted_label")
 
-    schema = (
-        "building_id bigint, measured_at timestamp, label string, seen_in_training boolean, "
-        "predicted_label string"
-    )
-    return StreamJob(schema, (), updates)
+    schema = f"{_READING_COLUMNS}, label string, seen_in_training boolean, predicted_label string"
+    memory = Memory.of_rows(Layout(_READING_COLUMNS, **by_day))
+    return StreamJob(Layout(schema, **by_day), updates, memory, predictions)

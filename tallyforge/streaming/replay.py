@@ -37,4 +37,4 @@ def replay(
     for delivery in filesystem.list_names(spark, pending, "delivery="):
         filesystem.move(spark, f"{pending}/{delivery}", f"{inbox}/{delivery}")
         job.start(spark, inbox, table_path).awaitTermination()
-    return job.table(spark, table_path).read()
+    return job.read(spark, table_path)

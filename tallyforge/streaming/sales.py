@@ -8,6 +8,7 @@ from tallyforge.plans.sales.reports import REPORT_YEARS, Years, release_window,
 from tallyforge.sources.sales_csv import scan_sales_files
 from tallyforge.streaming.feeds import inbox_reader
 from tallyforge.streaming.job import StreamJob
+from tallyforge.streaming.live_table import Layout
 
 
 def sales_totals(years: Years = REPORT_YEARS) -> StreamJob:
@@ -25,4 +26,4 @@ def sales_totals(years: Years = REPORT_YEARS) -> StreamJob:
         )
 
     schema = "publisher string, year int, releases bigint, japan_total double, global_total double"
-    return StreamJob(schema, ["publisher", "year"], updates)
+    return StreamJob(Layout(schema, ["publisher", "year"]), updates)

@@ -1,12 +1,16 @@
 """Late rows, repeats, restarts and failures in the streaming jobs."""
 
 import os
+import re
+from collections import Counter
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyforge.plans.power import sql as power_sql
 from tallyforge.plans.power.estimates import LAST_MONTH_START
@@ -15,7 +19,7 @@ from tallyforge.plans.power.weekend import fit_weekend_model, predict_weekend
 from tallyforge.sources import filesystem
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming import articles, football, power, queries, sales, sql
-from tallyforge.streaming.live_table import REMOVED, LiveTable
+from tallyforge.streaming.live_table import REMOVED, Layout, LiveTable
 from tallyforge.streaming.replay import replay
 from tests.support import assert_same_rows, records, run_sql, table, utc
 
@@ -34,27 +38,33 @@ class Feed:
     def run(self):
         self.last_run = self.job.start(self.spark, self.inbox, self.table_path)
         self.last_run.awaitTermination()
-        return self.job.table(self.spark, self.table_path).read()
+        return self.job.read(self.spark, self.table_path)
 
 
 def test_live_table_upserts_removes_compacts_and_ignores_a_repeated_batch(spark, tmp_path):
-    live = LiveTable(spark, str(tmp_path), "key string, value int", ["key"], compact_every=2)
+    live = LiveTable(
+        spark,
+        str(tmp_path),
+        Layout("key string, value int", ["key"], lambda: F.ascii("key")),
+        compact_every=3,
+    )
     assert live.read().isEmpty()
     batches = [{"a": 1, None: 1}, {"a": None, "b": 2}, {None: 3}, {"a": 4, "b": None}, {}, {"c": 6}]
     current = {}
     for number, changes in enumerate(batches):
         rows = [(key, value, value is None) for key, value in changes.items()]
         batch = spark.createDataFrame(rows, f"key string, value int, {REMOVED} boolean")
-        live.apply(batch, number, lambda rows, _: rows)
-        live.apply(batch, number, lambda *_: pytest.fail("a batch was applied twice"))
+        live.apply(batch, number)
+        live.apply(batch.withColumn("value", F.lit(-1)), number)
         current |= changes
         assert_same_rows(live.read(), [item for item in current.items() if item[1] is not None])
-    assert len({Path(file).parent for file in live.read().inputFiles()}) <= 2
+    folders = {Path(file).parent for file in live.read().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) <= 2
     with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
-        live.apply(batch, 0, lambda rows, _: rows)
+        live.apply(batch, 0)
 
 
-@pytest.mark.parametrize("after_marker", [False, True], ids=["before_marker", "after_marker"])
+@pytest.mark.parametrize("finished", range(3), ids=["nothing", "table", "table_and_memory"])
 @pytest.mark.parametrize(
     ("job", "source", "statement"),
     [
@@ -65,17 +75,18 @@ def test_live_table_upserts_removes_compacts_and_ignores_a_repeated_batch(spark,
     ids=["scoreboard", "word_counts", "charging_sessions"],
 )
 def test_a_failure_in_mid_batch_neither_loses_nor_doubles_rows(
-    spark, awkward_dir, tmp_path, monkeypatch, job, source, statement, after_marker
+    spark, awkward_dir, tmp_path, monkeypatch, job, source, statement, finished
 ):
     first, second, third = read_table(spark, awkward_dir, source).randomSplit([1.0] * 3, seed=1)
     feed = Feed(spark, job(), tmp_path)
     feed.deliver(first)
-    create_marker = filesystem.create_marker
+    create_marker, markers = filesystem.create_marker, []
 
     def fail(*arguments):
-        if after_marker:
-            create_marker(*arguments)
-        raise OSError("storage lost")
+        if len(markers) < finished:
+            markers.append(create_marker(*arguments))
+        if len(markers) == finished:
+            raise OSError("storage lost")
 
     with monkeypatch.context() as patch:
         patch.setattr(filesystem, "create_marker", fail)
@@ -119,9 +130,58 @@ def test_a_flood_of_copies_never_reaches_the_state(spark, tmp_path):
     copies = one.selectExpr("*", "explode(sequence(1, 100000)) AS copy").drop("copy")
     feed = Feed(spark, power.hourly_power(), tmp_path)
     assert_same_rows(feed.deliver(copies), [(*reading.values(), 1, 6.0, 6.0, 1.0)])
-    operators = feed.last_run.lastProgress.stateOperators
-    (repeats,) = [each for each in operators if each.operatorName == "dedupe"]
-    assert repeats.customMetrics["numDroppedDuplicateRows"] < 100
+    assert LiveTable(spark, f"{feed.table_path}/memory", feed.job.memory.layout).read().count() == 1
+    assert not feed.last_run.lastProgress.stateOperators
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        power.hourly_power,
+        power.charging_sessions,
+        lambda: power.weekend_scoring(None, LAST_MONTH_START),
+    ],
+    ids=["hourly_power", "charging_sessions", "weekend_scoring"],
+)
+def test_a_batch_of_one_day_neither_reads_nor_rewrites_distant_days(spark, tmp_path, job):
+    def deliver(*times):
+        rows = [
+            dict.fromkeys(SENSORS, 2000.0) | {"building_id": 1, "measured_at": utc(time)}
+            for time in times
+        ]
+        return feed.deliver(table(spark, "power_readings", rows))
+
+    feed = Feed(spark, job(), tmp_path)
+    deliver("2025-05-05T10:00")
+    distant = {file: file.read_bytes() for file in Path(feed.table_path).rglob("part-*.parquet")}
+    # These files are damaged on purpose for a while; reading any of them would fail.
+    for file, content in distant.items():
+        file.write_bytes(bytes(len(content)))
+    deliver("2025-10-06T10:00")
+    result = deliver("2025-10-06T10:00", "2025-10-06T12:00")
+    for file, content in distant.items():
+        file.write_bytes(content)
+    (part,) = {file.parent.name for file in distant}
+    assert set(Path(feed.table_path).rglob(f"{part}/part-*.parquet")) == distant.keys()
+    assert result.count() == 3
+
+
+@pytest.mark.parametrize(
+    "query",
+    [function for name, function in vars(queries).items() if name.startswith("stream_")],
+)
+def test_streams_stay_in_the_jvm(spark, awkward_dir, monkeypatch, query):
+    plans, apply = [], LiveTable.apply
+
+    def noting_the_plan(live_table, changes, batch_id):
+        plans.append(changes._jdf.queryExecution().toString())
+        plans.extend(stream._jsq.explainInternal(False) for stream in spark.streams.active)
+        apply(live_table, changes, batch_id)
+
+    monkeypatch.setattr(LiveTable, "apply", noting_the_plan)
+    monkeypatch.setattr(queries, "replay", partial(replay, deliveries=1))
+    query(spark, awkward_dir)
+    assert plans and not re.search("Python|Pandas|InArrow", "".join(plans))
 
 
 def test_goals_are_remembered_while_no_player_is_listed(spark, tmp_path):
@@ -175,5 +235,5 @@ def test_a_running_job_takes_new_files_and_leaves_the_session_alone(spark, awkwa
         running.processAllAvailable()
     finally:
         running.stop()
-    assert_same_rows(job.table(spark, table_path).read(), run_sql(sql.HOURLY_POWER, awkward_dir))
+    assert_same_rows(job.read(spark, table_path), run_sql(sql.HOURLY_POWER, awkward_dir))
     assert spark.conf.getAll == before
