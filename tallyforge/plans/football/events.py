@@ -67,11 +67,20 @@ def of_proper_matches(events: DataFrame) -> DataFrame:
     return events.dropna(subset=MATCH).where(F.col("home_team") != F.col("away_team"))
 
 
+def acting_side() -> Column:
+    """1 if the home side acts, -1 if the away side, else null."""
+    team = F.col("event_team")
+    return F.when(team == F.col("home_team"), 1).when(team == F.col("away_team"), -1)
+
+
 def home_gain() -> Column:
     """1 if the event scores for the home side, -1 if for the away side, else null."""
-    team = F.col("event_team")
-    side = F.when(team == F.col("home_team"), 1).when(team == F.col("away_team"), -1)
-    return F.when(is_own_goal(), -side).when(is_goal(), side)
+    return F.when(is_own_goal(), -acting_side()).when(is_goal(), acting_side())
+
+
+def outcome_of(home_lead: Column) -> Column:
+    """'home', 'away' or 'draw'."""
+    return F.when(home_lead > 0, "home").when(home_lead < 0, "away").otherwise("draw")
 
 
 def score_aggregates() -> list[Column]:

@@ -12,6 +12,7 @@ from tallyforge.plans.football.events import (
     home_gain,
     of_proper_matches,
     once_each,
+    outcome_of,
     score_aggregates,
 )
 from tallyforge.sources.scratch import materialize
@@ -34,7 +35,7 @@ def results(events: DataFrame) -> DataFrame:
         .distinct()
         .groupBy(*MATCH)
         .agg(*score_aggregates())
-        .withColumn("outcome", F.when(lead > 0, "home").when(lead < 0, "away").otherwise("draw"))
+        .withColumn("outcome", outcome_of(lead))
     )
 
 
@@ -42,24 +43,27 @@ def missing_returns(events: DataFrame) -> DataFrame:
     """The fixtures without events whose clubs met the other way round in that season.
 
     Clubs play each other at home and away, so these matches are missing from the feed, and their
-    goals from every ranking. ``first_leg_id`` is the match that is there.
+    goals from every ranking. ``first_leg_id`` is the match that is there, and the names are spelt
+    as in it. A return match counts as present whatever the case of its names or blanks around them.
     """
-    sides = ("home_team", "away_team")
+    *league, home, away = (F.lower(F.trim(name)) for name in MATCH[1:])
     return (
         of_proper_matches(events)
-        .groupBy(*LEAGUE, F.least(*sides).alias("club"), F.greatest(*sides).alias("opponent"))
+        .where(home != away)
+        .groupBy(*league, F.least(home, away), F.greatest(home, away))
         .agg(
-            F.bool_or(F.col("home_team") < F.col("away_team")).alias("hosted"),
-            F.bool_or(F.col("home_team") > F.col("away_team")).alias("visited"),
-            F.min("match_id").alias("first_leg_id"),
+            (F.bool_or(home < away) != F.bool_or(home > away)).alias("one_way"),
+            F.min(F.struct(*MATCH)).alias("first"),
         )
-        .where(F.col("hosted") != F.col("visited"))
+        .where("one_way")
         .select(
-            *LEAGUE,
-            F.when(F.col("hosted"), F.col("opponent")).otherwise(F.col("club")).alias("home_team"),
-            F.when(F.col("hosted"), F.col("club")).otherwise(F.col("opponent")).alias("away_team"),
-            "first_leg_id",
+            "first.competition",
+            "first.season",
+            "first.away_team",
+            "first.home_team",
+            "first.match_id",
         )
+        .toDF(*LEAGUE, "home_team", "away_team", "first_leg_id")
     )
 
 

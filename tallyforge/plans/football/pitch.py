@@ -38,7 +38,8 @@ def _band(coordinate: str) -> Column:
     return F.least(F.floor(F.col(coordinate) / (100 / GRID)), F.lit(GRID - 1)).cast("int")
 
 
-def _zone(position: str) -> Column:
+def zone_of(position: str) -> Column:
+    """The number of the zone that a position on the pitch lies in."""
     return _band(f"{position}.x") * GRID + _band(f"{position}.y")
 
 
@@ -65,11 +66,13 @@ def zone_threat(events: DataFrame) -> DataFrame:
     """
     scored, lost = ZONES, ZONES + 1
     is_move = is_kind("Pass") & has_tag("Accurate") & on_pitch("end_position")
-    outcome = F.when(is_move, _zone("end_position")).when(is_kind("Shot") & is_goal(), scored)
+    outcome = F.when(is_move, zone_of("end_position")).when(is_kind("Shot") & is_goal(), scored)
     actions = events.where(F.col("event_name").isin("Pass", "Shot") & on_pitch("start_position"))
     counts = (
         once_each(
-            actions, _zone("start_position").alias("zone"), outcome.otherwise(lost).alias("outcome")
+            actions,
+            zone_of("start_position").alias("zone"),
+            outcome.otherwise(lost).alias("outcome"),
         )
         .groupBy("zone", "outcome")
         .count()

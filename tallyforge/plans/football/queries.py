@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.plans.football import loading, matches, pitch, play, players, scorers
+from tallyforge.plans.football import chances, loading, matches, pitch, play, players, scorers
 from tallyforge.plans.football.events import CURRENT_SEASON
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.tables import read_table, table_path
@@ -153,3 +153,13 @@ def match_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("match_events", "players", "event_kinds", "tag_names")
     offenders = loading.find_offenders(*(read_table(spark, data_dir, name) for name in tables))
     return loading.quarantine_offenders(offenders, new_folder(spark, "event-quarantine"))
+
+
+def expected_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each club could expect from the shots that it took and allowed."""
+    return chances.expected_points(_events(spark, data_dir))
+
+
+def match_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chances of home win, draw and away win through every match of 2017-2018."""
+    return chances.win_probabilities(_events(spark, data_dir))

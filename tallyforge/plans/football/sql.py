@@ -289,10 +289,15 @@ SELECT * FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME rule VALUE bad_rows)
 
 MISSING_RETURNS = f"""
 WITH {_SCORES},
-returns AS (
-    SELECT competition, season, scores.away_team AS home_team, scores.home_team AS away_team,
-           min(match_id) AS first_leg_id
-    FROM scores GROUP BY ALL
+legs AS (
+    SELECT *, [lower(trim(name)) FOR name IN [competition, season, home_team, away_team]] AS fixture
+    FROM scores
 )
-SELECT * FROM returns ANTI JOIN scores USING (competition, season, home_team, away_team)
+SELECT competition, season, legs.away_team AS home_team, legs.home_team AS away_team,
+       match_id AS first_leg_id
+FROM legs
+WHERE list_select(fixture, [1, 2, 4, 3]) NOT IN (SELECT fixture FROM legs)
+QUALIFY row_number() OVER (
+    PARTITION BY fixture ORDER BY match_id, competition, season, legs.home_team, legs.away_team
+) = 1
 """

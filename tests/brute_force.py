@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from tallyforge.plans.power.readings import POWER
+
 
 def page_rank(nodes, edges, damping=0.85):
     """Rows (node, links_in, links_out, score), from solving the equations directly."""
@@ -23,3 +25,33 @@ def area_under_roc(scores, is_positive):
     scores, is_positive = np.asarray(scores), np.asarray(is_positive)
     signs = np.sign(scores[is_positive][:, None] - scores[~is_positive])
     return float((signs.mean() + 1) / 2)
+
+
+def battery(readings, capacity):
+    """Per building, capacity and month: the readings, the four energies and the final charge."""
+    powers = {
+        (row["building_id"], row["measured_at"]): [row[name] for name in POWER] for row in readings
+    }
+    charges, months = {}, {}
+    for (building, time), watts in sorted(powers.items()):
+        if None in watts or not np.isfinite(watts).all():
+            continue
+        net, before = (watts[-1] - sum(watts[:-1])) / 60_000, charges.get(building, 0)
+        charges[building] = after = min(max(before + net, 0), capacity)
+        sums = months.setdefault((building, capacity, time.date().replace(day=1)), np.zeros(6))
+        sums[:5] += np.maximum(
+            [1, after - before, before - after, before + net - after, after - before - net], 0
+        )
+        sums[5] = after
+    return [(month, tuple(sums)) for month, sums in months.items()]
+
+
+def outcome_chances(home_shots, away_shots):
+    """The chances of a home win, a draw and an away win, adding one shot's chance at a time."""
+    home, away = np.ones(1), np.ones(1)
+    for chance in home_shots:
+        home = np.convolve(home, [1 - chance, chance])
+    for chance in away_shots:
+        away = np.convolve(away, [1 - chance, chance])
+    scores = np.outer(home, away)
+    return np.tril(scores, -1).sum(), scores.trace(), np.triu(scores, 1).sum()

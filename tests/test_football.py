@@ -4,9 +4,19 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tallyforge.plans.football import loading, matches, pitch, players, queries, scorers, sql
+from tallyforge.plans.football import (
+    chances,
+    loading,
+    matches,
+    pitch,
+    players,
+    queries,
+    scorers,
+    sql,
+)
 from tallyforge.sources.tables import read_table
 from tallyforge.sources.versioned import VersionedTable
 from tests import brute_force
@@ -226,3 +236,77 @@ def test_style_profiles_count_each_event_once(spark, data_dir):
         data_dir,
     )
     assert_same_rows(queries.player_style_clusters(spark, data_dir).drop("cluster"), expected)
+
+
+def test_a_return_match_in_another_spelling_is_not_missing(spark):
+    swapped = {
+        "match_id": 2, "competition": "spanish la liga", "home_team": "AWAY ", "away_team": "Home"
+    }
+    events = events_of(spark, {}, swapped, {"match_id": 3, "away_team": "Third"})
+    expected = [("Spanish La Liga", "2017-2018", "Third", "Home", 3)]
+    assert_same_rows(matches.missing_returns(events), expected)
+
+
+@pytest.mark.parametrize("most_shots", [1, 4, 1500])
+def test_outcome_chances_are_exact_for_any_number_of_shots(most_shots):
+    shares = np.array([0, 0.03, 0.5, 0.31, 1])
+    home, away = (
+        np.random.default_rng(3).integers(most_shots * 0.97, most_shots + 1, (2, len(shares)))
+    )
+    expected = brute_force.outcome_chances(shares.repeat(home), shares.repeat(away))
+    assert chances.outcome_chances(shares, home, away) == pytest.approx(expected, abs=1e-11)
+
+
+def test_expected_points_equal_a_sum_over_all_scores(spark, data_dir):
+    shots = run_sql(
+        f"""WITH {sql.SIDED},
+        shots AS (
+            SELECT *,
+                [least(floor(v / 10), 9) FOR v IN [start_position.x, start_position.y]] AS zone
+            FROM sided WHERE event_name = 'Shot' AND event_team IN (home_team, away_team)
+                AND start_position.x BETWEEN 0 AND 100 AND start_position.y BETWEEN 0 AND 100
+        )
+        SELECT {sql.MATCH}, event_team, avg(goal::INT) OVER (PARTITION BY zone) FROM shots""",
+        data_dir,
+    )
+    taken, clubs = defaultdict(list), defaultdict(lambda: np.zeros(4))
+    for *side, chance in map(dict.values, shots):
+        taken[tuple(side)].append(chance)
+    for *match, _, _, _ in map(dict.values, run_sql(sql.RESULTS, data_dir)):
+        for club, opponent in (match[3:], match[:2:-1]):
+            own, other = taken[*match, club], taken[*match, opponent]
+            win, draw, _ = brute_force.outcome_chances(own, other)
+            clubs[*match[1:3], club] += [1, sum(own), sum(other), 3 * win + draw]
+    expected = [(*club, int(sums[0]), *sums[1:].tolist()) for club, sums in clubs.items()]
+    assert_same_rows(queries.expected_points_table(spark, data_dir), expected)
+
+
+def test_a_moment_knows_only_earlier_goals_and_without_a_past_all_outcomes_are_alike(spark):
+    goal = {"event_team": "Home", "tags": GOAL}
+    events = events_of(
+        spark,
+        goal | {"event_time": 900.0},
+        goal | {"event_time": None},
+        goal | {"event_time": -1.0, "event_period": "2H", "tags": ["Own goal"]},
+        *[goal | {"event_period": "ET", "event_team": "Away"}] * 2,
+    )
+    rated = chances.win_probabilities(events.union(events)).orderBy("event_period", "minute")
+    expected = [(lead, "away", 1 / 3) for lead in (0, 0, 1, 1, 1, 1)]
+    assert_same_rows(rated.select("home_lead", "outcome", "p_draw"), expected, ordered=True)
+    with_one_outcome = events.union(events_of(spark, {"season": "2016-2017", "event_id": 9}))
+    assert_same_rows(chances.win_probabilities(with_one_outcome).select("p_draw"), [(1.0,)] * 6)
+
+
+@pytest.mark.parametrize(("folder", "at_most"), [("sample_dir", 0.95), ("large_sample_dir", 0.85)])
+def test_win_probabilities_beat_the_shares_of_the_earlier_season(spark, request, folder, at_most):
+    folder = request.getfixturevalue(folder)
+    results = pd.DataFrame(run_sql(sql.RESULTS, folder))
+    rated = pd.DataFrame(records(queries.match_win_probability(spark, folder)))
+    assert len(rated) == len(rated.merge(results)) == 6 * (results.season == "2017-2018").sum()
+    predicted = rated[[f"p_{name}" for name in chances.OUTCOMES]].to_numpy()
+    truth = rated.outcome.to_numpy()[:, None] == chances.OUTCOMES
+    earlier = results[results.season == "2016-2017"].outcome.to_numpy()[:, None] == chances.OUTCOMES
+    assert predicted.sum(axis=1) == pytest.approx(1)
+    assert np.square(predicted - truth).sum() <= at_most * np.square(
+        earlier.mean(axis=0) - truth
+    ).sum()
