@@ -27,6 +27,11 @@ def load_sound_lines(lines: DataFrame, table_path: str, quarantine_path: str) ->
     return replace_table(rejects, quarantine_path)
 
 
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that have no fault and name a game."""
+    return parse_sales_lines(lines).where(F.col("reason").isNull()).dropna(subset=GAME)
+
+
 def merge_into_catalogue(lines: DataFrame, catalogue_path: str) -> DataFrame:
     """Correct known games and add new ones; returns the whole new catalogue.
 
@@ -35,8 +40,7 @@ def merge_into_catalogue(lines: DataFrame, catalogue_path: str) -> DataFrame:
     and a stop leaves the old catalogue in force.
     """
     catalogue = VersionedTable(lines.sparkSession, catalogue_path, as_schema(SALES_LAYOUT)).read()
-    accepted = parse_sales_lines(lines).where(F.col("reason").isNull()).dropna(subset=GAME)
-    last_lines = top_k(accepted, GAME, [F.desc("file_id"), F.desc("line_no")], 1)
+    last_lines = top_k(accepted_lines(lines), GAME, [F.desc("file_id"), F.desc("line_no")], 1)
     delivered = materialize(last_lines.select(*SALES_LAYOUT), "delivered-games")
 
     known = catalogue.select(*GAME, F.lit("updated").alias("change")).distinct()

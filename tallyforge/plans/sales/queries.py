@@ -1,8 +1,10 @@
 """The sales jobs on a folder of tables. What they store goes to the shared scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyforge.plans.sales import loading, reports
+from tallyforge.plans.sales import estimates, loading, reports
+from tallyforge.plans.sales.history import SalesHistory
 from tallyforge.sources.sales_csv import write_sales_files
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.tables import read_table
@@ -87,3 +89,16 @@ def publisher_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame
 def sales_repeated_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that the catalogue lists several times, and the sales that this adds."""
     return reports.repeated_games(_catalogue(spark, data_dir))
+
+
+def sales_correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each delivered game and what changed in it; files load out of order."""
+    history = SalesHistory(spark, new_folder(spark, "sales-history"))
+    for remainder in (0, 1):
+        history.load(_lines(spark, data_dir).where(F.pmod("file_id", F.lit(2)) == remainder))
+    return history.versions()
+
+
+def japan_sales_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game's estimated Japan sales, for the missing figures and for years held out."""
+    return estimates.japan_estimates(_catalogue(spark, data_dir))

@@ -186,3 +186,25 @@ SELECT title, console, count(*) AS listings, count(DISTINCT whole_row) AS versio
        round(sum(sold) - max(sold), 2)::DOUBLE AS surplus_total
 FROM listings GROUP BY title, console HAVING count(*) > 1
 """
+
+_CHANGES = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER game, '{name}', NULL)"
+    for name in _COLUMNS.split(", ")
+)
+_GAME_WINDOW = "WINDOW game AS (PARTITION BY title, console ORDER BY file_id)"
+
+GAME_VERSIONS = f"""
+WITH {PARSED_LINES},
+listings AS (
+    SELECT * FROM parsed_lines WHERE reason IS NULL AND title IS NOT NULL AND console IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY title, console, file_id)
+),
+compared AS (
+    SELECT *, row_number() OVER game = 1 AS is_first, [{_CHANGES}] AS changes
+    FROM listings {_GAME_WINDOW}
+)
+SELECT {_COLUMNS}, (row_number() OVER game)::INT AS version, file_id AS from_file_id,
+       lead(file_id) OVER game AS to_file_id,
+       [name FOR name IN changes IF name IS NOT NULL AND NOT is_first] AS changed
+FROM compared WHERE is_first OR list_count(changes) > 0 {_GAME_WINDOW}
+"""
