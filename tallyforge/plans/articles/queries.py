@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.partitioning import spread
-from tallyforge.plans.articles import content, edits, fields, links, loading, topics, vocabulary
+from tallyforge.plans.articles import (
+    content,
+    editors,
+    edits,
+    fields,
+    links,
+    loading,
+    related,
+    topics,
+    vocabulary,
+)
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.sources.article_files import write_export_files
 from tallyforge.sources.article_xml import exported_articles
@@ -121,3 +131,15 @@ def word_article_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = WordIndex(spark, new_folder(spark, "word-index"))
     index.build(_pages(spark, data_dir))
     return index.read()
+
+
+def article_editors_from_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each editor's edits and pages, from XML files stored under a schema inferred from them."""
+    files, folder = unpack_export_files(spark, data_dir), new_folder(spark, "inferred-pages")
+    pages = editors.load_with_inferred_schema(spark, files, f"{folder}/profile", f"{folder}/pages")
+    return editors.editor_totals(pages)
+
+
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every article, the five others whose wording is most like its own."""
+    return related.related_articles(_pages(spark, data_dir))

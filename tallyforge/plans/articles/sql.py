@@ -209,3 +209,25 @@ SELECT page_id, title, coalesce(sum(was), 0)::BIGINT AS words_before,
        sum(if(was > now, was - now, 0))::BIGINT AS words_removed
 FROM updated LEFT JOIN counts USING (page_id) GROUP BY page_id, title
 """
+
+EDITOR_TOTALS = f"""
+WITH {EXPORTED},
+parts AS (
+    SELECT split_part(page, '<revision>', 1) AS head, split_part(page, '<revision>', 2) AS revision,
+           regexp_extract(revision, '(?s)<contributor>.*?</contributor>') AS editor
+    FROM page_elements
+),
+edits AS (
+    SELECT try_cast({_element("id", "editor")} AS BIGINT) AS editor_id,
+           {_element("username", "editor")} AS username,
+           try_cast({_element("id", "split_part(revision, '<contributor', 1)")} AS BIGINT) AS edit,
+           try_cast({_element("id", "head")} AS BIGINT) AS page_id,
+           try_strptime({_element("timestamp", "revision")}, '%Y-%m-%dT%H:%M:%SZ') AS edited_at,
+           contains(split_part(revision, '<text', 1), '<minor') AS is_minor
+    FROM parts
+)
+SELECT editor_id, username, count(DISTINCT edit) AS edits,
+       count(DISTINCT edit) FILTER (is_minor) AS minor_edits, count(DISTINCT page_id) AS pages,
+       min(edited_at) AS first_edit, max(edited_at) AS last_edit
+FROM edits WHERE edit IS NOT NULL GROUP BY ALL
+"""

@@ -5,10 +5,21 @@ import re
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyforge.plans.articles import edits, fields, loading, queries, sql, topics, vocabulary
+from tallyforge.plans.articles import (
+    editors,
+    edits,
+    fields,
+    loading,
+    queries,
+    sql,
+    topics,
+    vocabulary,
+)
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.sources.article_xml import exported_articles
 from tallyforge.sources.tables import read_table
@@ -90,12 +101,15 @@ def test_frequent_words_survive_a_flood_of_rare_ones(spark):
     assert_frequent_words(records(vocabulary.frequent_words(pages, one_in=50)), Counter(words), 50)
 
 
-def test_topics_recover_planted_themes(spark):
+@pytest.mark.parametrize("buckets", [topics.BUCKETS, 29, 16])
+def test_topics_recover_planted_themes(spark, buckets):
     rng = random.Random(2)
     themes = [[stem + letter for letter in "bcdfghklnp"] for stem in ("fruit", "stone", "river")]
     texts = [" ".join(rng.choices(themes[page % 3], k=60)) for page in range(90)]
     mixes = defaultdict(list)
-    for row in records(topics.topic_mixes(pages_of(spark, [*texts, None, "the"]), topics=3)):
+    for row in records(
+        topics.topic_mixes(pages_of(spark, [*texts, None, "the"]), topics=3, buckets=buckets)
+    ):
         mixes[row["page_id"]].append(row)
     for page in range(90):
         main = max(mixes[page], key=lambda row: row["share"])
@@ -107,7 +121,7 @@ def test_topics_recover_planted_themes(spark):
 def test_no_word_is_dropped_from_a_vocabulary_larger_than_the_model(spark):
     rare = ["".join(letters) for letters in product("bcd", repeat=6)]
     texts = [f"{word} " + "apple apple berry " * (page % 2) for page, word in enumerate(rare)]
-    options = {"topics": 2, "leading_words": 2, "iterations": 3, "max_buckets": 64}
+    options = {"topics": 2, "leading_words": 2, "iterations": 3, "buckets": 64}
     mixes = records(topics.topic_mixes(pages_of(spark, texts), **options))
     assert sum(row["share"] for row in mixes) == pytest.approx(len(texts))
     assert ["apple", "berry"] in [row["leading_words"] for row in mixes]
@@ -202,3 +216,76 @@ def test_discovered_fields_agree_with_the_loaded_articles(spark, data_dir):
     articles = run_sql(sql.LOADED_ARTICLES, data_dir)
     for path, column in (("title", "title"), ("revision.text", "text")):
         assert filled[path] == sum(article[column] is not None for article in articles)
+
+
+def test_audit_load_and_profile_agree_on_an_export_with_its_own_entity(spark, tmp_path):
+    revision = "<revision><timestamp>20250301T081500Z</timestamp><text>&e;</text></revision>"
+    text = f'<!DOCTYPE export [<!ENTITY e "hello">]><export><page>{revision}</page></export>'
+    exports = table(spark, "article_exports", [{"export_id": 1, "xml_text": text}])
+    assert_same_rows(loading.audit_exports(exports, str(tmp_path)), [(1, "ok", 1, 1, 0, 0)])
+    assert_same_rows(exported_articles(exports), [(None, None, utc("2025-03-01T08:15"), "hello")])
+    expected = [("revision.timestamp", 1, "timestamp"), ("revision.text", 1, "string")]
+    assert_same_rows(fields.field_profile(exports), expected)
+
+
+def load_inferred(spark, folder, pages):
+    (folder / "files").mkdir()
+    (folder / "files" / "a.xml").write_text(f"<export>{pages}</export>")
+    (folder / "files" / "cut off.xml").write_text("<export><page><lost>1</lost></page>")
+    return editors.load_with_inferred_schema(
+        spark, *(str(folder / name) for name in ("files", "profile", "pages"))
+    )
+
+
+def test_pages_are_stored_with_every_field_in_its_inferred_type(spark, tmp_path):
+    pages = """<page><id>1</id><ID>1.5</ID><a.b>true</a.b><n>2</n><n>3</n><note>own</note></page>
+               <page><title>1984</title><note><day>2025-03-01</day></note></page>"""
+    stored = load_inferred(spark, tmp_path, pages)
+    assert dict(stored.dtypes) == {
+        "a.b": "boolean",
+        "id": "bigint",
+        "ID#2": "double",
+        "n": "array<bigint>",
+        "note": "struct<day:date,#text:string>",
+        "title": "string",
+    }
+    assert stored.where("id = 1").first() == (True, 1, 1.5, [2, 3], (None, "own"), None)
+    assert VersionedTable(spark, str(tmp_path / "profile")).read().count() == 6
+    assert editors.editor_totals(stored).isEmpty()
+
+
+def test_every_revision_is_an_edit_and_numeric_names_stay_text(spark, tmp_path):
+    def revision(number, name, rest=""):
+        editor = f"<contributor><username>{name}</username><id>9</id></contributor>" if name else ""
+        return f"<revision><id>{number}</id>{editor}{rest}</revision>"
+
+    june = "<timestamp>2025-06-01T00:00:00Z</timestamp>"
+    first = revision(1, "007", f"<minor/>{june}") + revision(2, "7") + revision("2.5", "7")
+    second = (
+        revision(3, "007", "<minor>1</minor><timestamp>unknown</timestamp>") + revision(4, None)
+    )
+    stored = load_inferred(
+        spark, tmp_path, f"<page><id>1</id>{first}</page>" * 2 + f"<page>{second}</page>"
+    )
+    expected = [
+        (9, "007", 2, 2, 1, utc("2025-06-01"), utc("2025-06-01")),
+        (9, "7", 1, 0, 1, None, None),
+        (None, None, 1, 0, 0, None, None),
+    ]
+    assert_same_rows(editors.editor_totals(stored), expected)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_related_articles_have_true_similarities_close_to_the_best(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    counts = pd.DataFrame(run_sql(sql.WORD_POSITIONS, folder))
+    counts = counts.pivot(index="page_id", columns="word", values="occurrences").fillna(0)
+    weights = counts * np.log(len(counts) / (counts > 0).sum())
+    units = weights.div(np.linalg.norm(weights, axis=1), axis=0).fillna(0)
+    cosines = (units @ units.T) * (1 - np.eye(len(units)))
+    found = pd.DataFrame(records(queries.related_articles(spark, folder))).sort_values("place")
+    for page, rows in found.groupby("page_id"):
+        assert list(rows.place) == list(range(1, len(rows) + 1)) and len(rows) <= 5
+        assert rows.similarity.is_monotonic_decreasing and rows.similarity.min() > 0
+        assert list(rows.similarity) == pytest.approx(list(cosines.loc[page, rows.related_id]))
+    assert found.similarity.sum() >= 0.97 * np.sort(cosines)[:, -5:].sum()
