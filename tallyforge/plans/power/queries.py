@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.plans.power import datasets, drift, estimates, quality, readings, usage, weekend
+from tallyforge.plans.power import (
+    battery,
+    datasets,
+    drift,
+    estimates,
+    quality,
+    readings,
+    usage,
+    weekend,
+)
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.tables import read_table, table_path
 
@@ -155,3 +164,8 @@ def cooling_power_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's hourly consumption in October 2025, forecast from the months before."""
     return estimates.load_forecast(_readings(spark, data_dir))
+
+
+def solar_battery_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid energy that batteries of three sizes would save each building, month by month."""
+    return battery.simulate(_readings(spark, data_dir))

@@ -1,6 +1,7 @@
 """Splits, samples, sketches and models of the power readings."""
 
 import math
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -11,8 +12,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyforge.models.forest import Forest
-from tallyforge.plans.power import datasets, drift, estimates, queries, sql, weekend
+from tallyforge.operators.partitioning import HOT_GROUP_SETTING
+from tallyforge.plans.power import battery, datasets, drift, estimates, queries, sql, weekend
 from tallyforge.plans.power.readings import FEATURES, POWER, READING, SENSORS, examples
+from tallyforge.session import settings
 from tallyforge.sources.tables import read_table
 from tallyforge.streaming.sql import HOURLY_POWER
 from tests import brute_force
@@ -258,17 +261,32 @@ def test_tuning_saves_the_best_setting(spark, sample_dir, tmp_path):
     assert (forest.getNumTrees, forest.getMaxDepth()) == (best.trees, best.depth)
 
 
-def test_building_models_on_held_out_days(spark, sample_dir):
-    quality = as_pandas(queries.weekend_models_per_building(spark, sample_dir))
-    counts = readings_in(sample_dir).groupby("building_id").held_out.agg(["size", "sum"])
+@pytest.mark.parametrize(("folder", "least"), [("sample_dir", 0.7), ("large_sample_dir", 0.8)])
+def test_building_models_on_held_out_days(spark, request, folder, least):
+    folder = request.getfixturevalue(folder)
+    quality = as_pandas(queries.weekend_models_per_building(spark, folder))
+    counts = readings_in(folder).groupby("building_id").held_out.agg(["size", "sum"])
     rows = matched(quality, counts.reset_index(), on=["building_id"])
     assert (rows.test_rows == rows["sum"]).all()
     assert (rows.train_rows + rows.test_rows == rows["size"]).all()
-    assert rows.correct.sum() >= 0.7 * rows.test_rows.sum()
+    assert rows.correct.sum() >= least * rows.test_rows.sum()
 
 
-@pytest.mark.parametrize("max_task_rows", [0, 200, 1000])
-def test_each_building_learns_from_its_own_rows_whatever_its_size(spark, max_task_rows):
+def test_the_weekend_forest_is_good_on_unseen_days_of_many_readings(spark, large_sample_dir):
+    assert queries.weekend_unseen_days_metrics(spark, large_sample_dir).first().auc >= 87
+
+
+def test_a_building_scores_the_same_alone_among_others_and_on_any_cluster(spark, sample_dir):
+    readings = read_table(spark, sample_dir, "power_readings")
+    together = records(weekend.quality_per_building(readings))
+    noisy = min((row for row in together if row["accuracy"]), key=lambda row: row["accuracy"])
+    alone = readings.where(F.col("building_id") == noisy["building_id"])
+    assert noisy["accuracy"] < 95 and records(weekend.quality_per_building(alone)) == [noisy]
+    with settings(spark, {HOT_GROUP_SETTING: "0", "spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(weekend.quality_per_building(readings.repartition(5)), together)
+
+
+def test_each_building_learns_from_its_own_rows(spark):
     def in_all_sensors(rows):
         return [row | dict.fromkeys(POWER, row["power_ventilation"]) for row in rows]
 
@@ -285,7 +303,7 @@ def test_each_building_learns_from_its_own_rows_whatever_its_size(spark, max_tas
         (3, 12, 4, None, None),
         (4, 12, 0, None, None),
     ]
-    assert_same_rows(weekend.quality_per_building(readings, max_task_rows=max_task_rows), expected)
+    assert_same_rows(weekend.quality_per_building(readings), expected)
 
 
 def test_month_is_told_twice_as_often_as_by_guessing(spark, sample_dir):
@@ -353,3 +371,29 @@ def test_models_work_in_a_session_that_has_used_observations(spark, awkward_dir)
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     assert records(queries.weekend_classifier_report(session, awkward_dir))
+
+
+def assert_battery_equals_a_walk(spark, rows, capacities):
+    found = records(battery.simulate(table(spark, "power_readings", rows), capacities))
+    found = {tuple(row.values())[:3]: tuple(row.values())[3:] for row in found}
+    expected = dict(each for capacity in capacities for each in brute_force.battery(rows, capacity))
+    assert found.keys() == expected.keys()
+    for month, figures in expected.items():
+        assert found[month] == pytest.approx(figures, abs=5.1e-7)
+
+
+def test_the_battery_equals_a_walk_through_every_minute(spark, data_dir):
+    rows = records(read_table(spark, data_dir, "power_readings"))
+    assert_battery_equals_a_walk(spark, rows, battery.CAPACITIES_KWH)
+
+
+def test_a_battery_that_often_fills_and_empties_carries_its_charge_over_months(spark):
+    rng = random.Random(1)
+    rows = [
+        row | {"power_solar_plant": rng.choice([rng.uniform(0, 60_000)] * 20 + [math.inf, None])}
+        for row in office(1, "2025-05-01", 70, 30_000.0, 30_000.0) + office(
+            1, "2025-10-01", 40, 30_000.0, 30_000.0
+        )
+    ]
+    assert_battery_equals_a_walk(spark, rows[::-1] + rows[:50], (1, 3, 80))
+    assert battery.simulate(table(spark, "power_readings", [])).isEmpty()
