@@ -13,17 +13,19 @@ from tallyforge.catalog import named_queries
 from tallyforge.functions.words import WordRule
 from tallyforge.models.forest import Forest
 from tallyforge.plans import publishing
+from tallyforge.plans.articles import editors, fields, vocabulary
 from tallyforge.plans.articles import loading as article_loading
-from tallyforge.plans.articles import vocabulary
 from tallyforge.plans.articles.index import WordIndex
 from tallyforge.plans.football import scorers
 from tallyforge.plans.football.loading import EventStore, find_offenders, quarantine_offenders
 from tallyforge.plans.power import datasets, weekend
+from tallyforge.plans.power import loading as power_loading
 from tallyforge.plans.power.readings import POWER, SENSORS, examples
 from tallyforge.plans.sales import loading as sales_loading
 from tallyforge.plans.sales import reports
+from tallyforge.plans.sales.history import SalesHistory
 from tallyforge.session import build_session
-from tallyforge.sources.article_files import read_article_files
+from tallyforge.sources.article_files import read_article_files, read_export_files
 from tallyforge.sources.sales_csv import read_sales_lines
 from tallyforge.sources.scratch import scratch_scope
 from tallyforge.sources.tables import read_football_table, read_readings
@@ -134,6 +136,14 @@ def merge_sales(spark: SparkSession, sales_files: str, table: str) -> DataFrame:
     return sales_loading.merge_into_catalogue(read_sales_lines(spark, sales_files), table)
 
 
+@_command
+def record_sales(spark: SparkSession, lines: str, table: str) -> DataFrame:
+    """Add a Parquet table of delivered lines to the history of every game's versions."""
+    history = SalesHistory(spark, table)
+    history.load(spark.read.parquet(lines))
+    return history.versions()
+
+
 @_command
 def check_events(
     spark: SparkSession, events: str, players: str, kinds: str, tags: str, quarantine: str
@@ -168,6 +178,19 @@ def load_articles(spark: SparkSession, export_files: str, table: str) -> DataFra
     return article_loading.load_articles(spark, export_files, table)
 
 
+@_command
+def profile_exports(spark: SparkSession, export_files: str) -> DataFrame:
+    """Show which fields the pages of XML files have, their types and how often they are filled."""
+    return fields.field_profile(read_export_files(spark, export_files)).orderBy("path")
+
+
+@_command
+def load_editors(spark: SparkSession, export_files: str, profile: str, table: str) -> DataFrame:
+    """Store the pages of XML files with all the fields found in them, and sum up the editors."""
+    pages = editors.load_with_inferred_schema(spark, export_files, profile, table)
+    return editors.editor_totals(pages)
+
+
 @_command
 def store_pages(spark: SparkSession, pages: str, table: str) -> DataFrame:
     """Start a table of newest revisions from a Parquet table of pages."""
@@ -194,6 +217,12 @@ def find_word(spark: SparkSession, table: str, word: str) -> DataFrame:
     return WordIndex(spark, table).look_up(word)
 
 
+@_command
+def load_readings(spark: SparkSession, table: str, deliveries: list[str]) -> DataFrame:
+    """Replace a table of readings by Parquet deliveries, whose times may lack a zone."""
+    return power_loading.daily_coverage(power_loading.load_readings(spark, deliveries, table))
+
+
 @_command
 def sample_readings(spark: SparkSession, readings: str, table: str) -> DataFrame:
     """Store a repeatable tenth of the complete readings, for experiments."""
@@ -249,7 +278,7 @@ def stream(
         raise SystemExit(f"no stream is called {job}; choose from {', '.join(jobs)}")
     chosen = jobs[job]()
     chosen.start(spark, inbox, table, every).awaitTermination()
-    return chosen.table(spark, table).read()
+    return chosen.read(spark, table)
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
@@ -257,7 +286,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
-            parser.add_argument(name)
+            parser.add_argument(name, nargs="+" if parameter.annotation == list[str] else None)
         elif default is False:
             parser.add_argument(option, action="store_true")
         else:
@@ -269,31 +298,37 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     parser.set_defaults(command=command)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyforge")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for command in _COMMANDS:
+def add_commands(choices, commands: Sequence[Command]) -> None:
+    """Offer functions as the subcommands of a parser."""
+    for command in commands:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        _add_arguments(commands.add_parser(name, help=purpose, description=purpose), command)
-    return parser
+        _add_arguments(choices.add_parser(name, help=purpose, description=purpose), command)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, deliver its result, and remove the scratch folders that it made."""
-    arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
-    if command is None:
-        for name, function in named_queries().items():
-            print(f"{name:34}{function.__doc__}")
-        return
+def run_command(
+    command: Command, master: str | None, output: str | None, show: int, **arguments
+) -> None:
+    """Run a command, deliver its result, and remove the scratch folders that it made."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyforge").setLevel(logging.INFO)
-    spark = build_session(arguments.pop("master"))
-    output, rows_to_show = arguments.pop("output"), arguments.pop("show")
+    spark = build_session(master)
     with scratch_scope(spark):
         result = command(spark, **arguments)
         if output:
             result.write.parquet(output)
         else:
-            result.show(rows_to_show, truncate=80)
+            result.show(show, truncate=80)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    parser = argparse.ArgumentParser(prog="tallyforge")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    add_commands(choices, _COMMANDS)
+    arguments = parser.parse_args(argv)
+    if arguments.command:
+        run_command(**vars(arguments))
+        return
+    for name, function in named_queries().items():
+        print(f"{name:34}{function.__doc__}")

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyforge.catalog import named_queries
 from tallyforge.cli import main
+from tallyforge.plans.articles import queries as articles
 from tallyforge.plans.articles import sql as articles_sql
 from tallyforge.plans.football import sql as football_sql
 from tallyforge.plans.power import sql as power_sql
@@ -34,6 +37,10 @@ RESULT_OF_COMMANDS = {
     ),
     "audit-exports {article_exports} {table}": articles_sql.EXPORT_AUDIT,
     "load-articles {export_files} {table}": articles_sql.LOADED_ARTICLES,
+    "load-editors {export_files} {table}-profile {table}": articles_sql.EDITOR_TOTALS,
+    "record-sales {game_sales_lines} {table}; record-sales {game_sales_lines} {table}": (
+        sales_sql.GAME_VERSIONS
+    ),
     "load-events {events} {table}; load-events {events} {table} --season 2016-2017": (
         football_sql.STORED_EVENT_COUNTS
     ),
@@ -113,3 +120,23 @@ def test_the_scorer_list_of_a_chosen_competition(spark, locations, tmp_path):
     assert_same_rows(spark.read.parquet(str(output)), italian[:2])
     with pytest.raises(ValueError, match="at least one place"):
         main([*report, "--places", "0"])
+
+
+def test_a_folder_of_exports_is_profiled(spark, locations, tmp_path):
+    main(["profile-exports", locations["export_files"], "--output", str(tmp_path / "out")])
+    expected = articles.articles_xml_inferred_fields(spark, locations["data"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
+def test_times_without_a_zone_are_read_as_utc(spark, locations, tmp_path):
+    instants, clocks = locations["readings"], str(tmp_path / "clocks.parquet")
+    readings = pq.read_table(instants)
+    without_zone = readings["measured_at"].cast(pa.timestamp("us"))
+    pq.write_table(readings.set_column(1, "timestamp", without_zone), clocks)
+    reports = [str(tmp_path / name) for name in ("of-instants", "of-clocks")]
+    for source, report in zip((instants, clocks), reports, strict=True):
+        main(["weekend-report", source, "--output", report])
+    assert_same_rows(*map(spark.read.parquet, reports))
+    main(["load-readings", str(tmp_path / "table"), clocks, instants])
+    stored = VersionedTable(spark, str(tmp_path / "table")).read()
+    assert_same_rows(stored, spark.read.parquet(instants).distinct())
