@@ -5,9 +5,11 @@ Spark's writers cannot report offsets, so tasks reach these files through PyArro
 table committed by Spark refers to are ever read, so those of a lost attempt do no harm.
 """
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,9 +25,8 @@ _BATCH_BYTES = 4 << 20
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if ":/" in location:
-        return fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(), location
+    """PyArrow's file system and path for a location as ``filesystem.qualified`` spells it."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
 def open_input(location: str) -> pa.NativeFile:

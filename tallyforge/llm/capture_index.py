@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.blocks import BlockWriter, map_rows, open_input, open_output, read_block
 from tallyforge.operators.partitioning import task_count
+from tallyforge.sources.filesystem import qualified
 
 BLOCK_LINES = 1000
 CAPTURE = (
@@ -84,7 +85,7 @@ class CaptureIndex:
 
         The sort goes on past the key, so the captures of a very frequent URL fill many shards.
         """
-        folder = self.folder
+        folder = qualified(self.spark, self.folder)
 
         def write_shard(rows: Iterator[dict]) -> Iterator[dict]:
             if (first := next(rows, None)) is None:
@@ -112,7 +113,7 @@ class CaptureIndex:
         The list of shards travels with the tasks. It has one entry per task of the sort, so at most
         as many as there were shuffle partitions.
         """
-        folder = self.folder
+        folder = qualified(self.spark, self.folder)
         shards = sorted(map(tuple, self.spark.read.parquet(f"{folder}/shards").collect()))
         first_keys, last_keys, names = zip(*shards, strict=True) if shards else ((), (), ())
 

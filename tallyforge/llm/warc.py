@@ -23,6 +23,7 @@ from tallyforge.llm.capture_index import BLOCK_LINES, CAPTURE, CaptureIndex
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.partitioning import task_count
 from tallyforge.operators.ranking import one_per_key
+from tallyforge.sources.filesystem import qualified
 from tallyforge.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -124,6 +125,9 @@ class WebArchive:
         """The index, whose captures ``read`` takes."""
         return CaptureIndex(self.spark, f"{self.folder}/index")
 
+    def _files_folder(self) -> str:
+        return qualified(self.spark, f"{self.folder}/warc")
+
     def write(
         self,
         pages: DataFrame,
@@ -141,7 +145,7 @@ class WebArchive:
         archive in which nothing is found. The date is the present unless given.
         """
         moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-        folder, date = f"{self.folder}/warc", f"{moment:%Y-%m-%dT%H:%M:%SZ}"
+        folder, date = self._files_folder(), f"{moment:%Y-%m-%dT%H:%M:%SZ}"
 
         def write_files(rows: Iterator[dict]) -> Iterator[dict]:
             for first in rows:
@@ -175,7 +179,7 @@ class WebArchive:
         The columns are ``page_id``, ``url``, ``record_type``, ``record_id``, ``refers_to`` (a
         record id), ``digest`` (SHA-1 in hex) and ``payload``, which is null in a revisit.
         """
-        folder = f"{self.folder}/warc"
+        folder = self._files_folder()
 
         def fetch(rows: Iterator[dict]) -> Iterator[dict]:
             for name, wanted in groupby(rows, itemgetter("filename")):

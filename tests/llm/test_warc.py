@@ -110,7 +110,7 @@ def test_a_domain_includes_subdomains_and_ports_but_no_longer_names(spark, archi
 def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
     rows = [(key, "http://a.example", "x" * 1000) for key in (None, 1, 1, 2, 2)]
     table = pages(spark, rows).withColumns({"payload": F.lit(0), "original": F.lit(0)})
-    written = WebArchive(spark, str(tmp_path))
+    written = WebArchive(spark, str(tmp_path / "a crawl #1"))
     written.write(table)
     restored = resolve_revisits(written.read(written.index.captures_of(table)))
     expected = [(None, "revisit", 2), *[(1, "revisit", 2), (2, "response", None)] * 2]
