@@ -7,6 +7,7 @@ hash of the preceding words narrows the bucket, and comparing the words confirms
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import bounds_of, chain_hashes, list_array, ranges, struct_array
 from tallyforge.llm.texts import clean_text, map_texts, split_words, word_classes
-from tallyforge.sources.scratch import LoopState
+from tallyforge.operators.joins import lookup
+from tallyforge.operators.ranking import one_per_key
+from tallyforge.sources.scratch import materialize, new_folder
 
 WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 8 << 20
 
 _WORDS = word_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _RESULT = "struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>"
+_HITS = ("hit_words", "item_ids")
+_SLICE_BYTES = 2 << 20
 _LANE_WORDS = 128
 _PREFIX_BITS = 32
 
@@ -146,8 +151,15 @@ class _Matcher:
         )
 
 
-def _union(column: str) -> Column:
-    return F.sort_array(F.array_union(F.col("earlier")[column], F.col("found")[column]))
+def _stored_hits(docs: DataFrame, digest: Column, searches: Iterable[Column]) -> DataFrame:
+    """What several searches hit, per ``digest`` of a text. Each is a pass that stores only hits."""
+    spark = docs.sparkSession
+    folder = new_folder(spark, "benchmark-hits")
+    for search in searches:
+        found = docs.select(digest, search.alias("found")).where(F.size("found.hit_words") > 0)
+        one_per_key(found, ["digest"]).write.parquet(folder, mode="append")
+    gathered = [F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in _HITS]
+    return materialize(spark.read.parquet(folder).groupBy("digest").agg(*gathered), "text-hits")
 
 
 def find_contamination(
@@ -166,8 +178,9 @@ def find_contamination(
     ``hit_words`` are the positions, from 0, of the words inside any occurrence of a window, and
     ``item_ids`` the sorted distinct ids, as strings, of the items with such a window.
 
-    The documents are never shuffled. The benchmark is measured and broadcast in parts of about
-    ``max_benchmark_bytes`` of text; each further part costs a stored pass over the documents.
+    The benchmark is measured and broadcast in parts of about ``max_benchmark_bytes`` of text. With
+    one part no document is shuffled. Each further part takes a scan of the documents, and the hits
+    of those scans are joined back.
 
     Null and empty texts have no words. Items without an id hit words but are not listed, and items
     that share an id are listed once. Repeated documents each get a row, columns with the new names
@@ -183,16 +196,18 @@ def find_contamination(
     def search(part: int) -> Column:
         members = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         matcher = _Matcher.of(members.toArrow(), window_words)
-        return map_texts(f"row.{text}", matcher.search, _RESULT, 2 << 20)
-
-    rows = docs.select(F.struct("*").alias("row")).withColumn("found", search(0))
-    state = LoopState("contamination")
-    for part in range(1, parts):
-        stored, _ = state.save(rows.toDF("row", "earlier"), documents=F.count("*"))
-        merged = F.struct("found.n_words", *(_union(c).alias(c) for c in ("hit_words", "item_ids")))
-        rows = stored.withColumn("found", search(part)).select("row", merged.alias("found"))
+        return map_texts(text, matcher.search, _RESULT, _SLICE_BYTES)
+
+    digest = F.sha2(clean_text(text), 256).alias("digest")
+    rows = docs.select(F.struct("*").alias("row"), digest, search(0).alias("found"))
+    results = {name: F.col("found")[name] for name in ("n_words", *_HITS)}
+    if parts > 1:
+        further = _stored_hits(docs, digest, map(search, range(1, parts)))
+        rows = lookup(rows, further, ["digest"], "left")
+        for name in _HITS:
+            results[name] = F.sort_array(F.array_union(results[name], F.coalesce(name, F.array())))
     row = F.col("row")
-    for name in ("n_words", "hit_words", "item_ids"):
-        row = row.withField(name, F.col("found")[name])
+    for name, result in results.items():
+        row = row.withField(name, result)
     flat = rows.select(row.alias("row")).select("row.*")
     return flat.withColumn("contaminated", F.size("hit_words") > 0)
