@@ -46,9 +46,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All rows, with personal data masked and ``n_chars`` counted anew; null texts stay null."""
-    masked = pii.mask_personal_data(docs, pii.Tagger.fit(planted_examples(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """All rows, with personal data masked; a null text stays null.
+
+    Where that changes a text, its ``n_chars`` is counted anew.
+    """
+    masked = pii.mask_personal_data(_sheltered(docs), pii.Tagger.fit(planted_examples(docs)))
+    text, document = F.col("text"), F.col("document")
+    n_chars = F.when(text != document.text, F.length(text)).otherwise(document.n_chars)
+    changed = document.withField("text", text).withField("n_chars", n_chars)
+    return masked.select(changed.alias("document")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
