@@ -6,6 +6,7 @@ directory beside it that holds the first key and the byte range of every block.
 shards, then its blocks, by binary search, and reads only those ranges.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -66,9 +67,8 @@ def _search_shard(location: str, ranges: Iterable[dict]) -> Iterator[str]:
             return read_block(file, *map(int, directory[block][1:])).decode().split("\n")[:-1]
 
         for low, high in map(itemgetter("low", "high"), ranges):
-            for block in range(
-                max(bisect_left(first_keys, low) - 1, 0), bisect_left(first_keys, high)
-            ):
+            first_block = max(bisect_left(first_keys, low) - 1, 0)
+            for block in range(first_block, bisect_left(first_keys, high)):
                 lines = lines_of(block)
                 yield from lines[bisect_left(lines, low) : bisect_left(lines, high)]
 
@@ -119,39 +119,35 @@ class CaptureIndex:
 
         def route(rows: Iterator[dict]) -> Iterator[dict]:
             for row in rows:
-                reached = slice(
-                    bisect_left(last_keys, row["low"]), bisect_left(first_keys, row["high"])
-                )
-                yield from ({"shard": name, **row} for name in names[reached])
+                first = bisect_left(last_keys, row["low"])
+                for name in names[first : bisect_left(first_keys, row["high"])]:
+                    yield {"shard": name, **row}
 
         def search(rows: Iterator[dict]) -> Iterator[dict]:
             for shard, asked in groupby(rows, itemgetter("shard")):
                 for line in _search_shard(f"{folder}/{shard}", asked):
-                    yield dict(
-                        zip(("url_key", "timestamp", "json"), line.split(" ", 2), strict=True)
-                    )
-
-        routed = map_rows(
-            ranges.toDF("low", "high").distinct(), route, "shard string, low string, high string"
-        )
-        lane = F.pmod(F.hash("low"), F.lit(-(-task_count(self.spark) // max(len(names), 1))))
+                    key, timestamp, capture = line.split(" ", 2)
+                    yield {"url_key": key, "timestamp": timestamp, "json": capture}
+
+        distinct = ranges.toDF("low", "high").distinct()
+        routed = map_rows(distinct, route, "shard string, low string, high string")
+        tasks_per_shard = math.ceil(task_count(self.spark) / max(len(names), 1))
+        lane = F.pmod(F.hash("low"), F.lit(tasks_per_shard))
         in_order = routed.repartition("shard", lane).sortWithinPartitions("shard", "low")
         found = map_rows(in_order, search, "url_key string, timestamp string, json string")
-        return found.withColumn("json", F.from_json("json", CAPTURE)).select(
-            "url_key", "timestamp", "json.*"
-        )
+        parsed = found.withColumn("capture", F.from_json("json", CAPTURE))
+        return parsed.select("url_key", "timestamp", "capture.*")
 
     def captures_of(self, urls: DataFrame, column: str = "url") -> DataFrame:
         """Every capture that has the key of one of the URLs, once."""
-        key = url_key(F.col(column))
+        keys = urls.select(url_key(F.col(column)).alias("key"))
         # "!" is the first character after the blank that ends the key in a line.
-        return self._within(
-            urls.select(key.alias("key")).select("key", F.concat("key", F.lit("!")))
-        )
+        return self._within(keys.select("key", F.concat("key", F.lit("!"))))
 
     def captures_under(self, domains: DataFrame, column: str = "domain") -> DataFrame:
         """The captures of each domain, on any port and with all its subdomains."""
         host = _reversed_host(F.lower(column))
+        # After the host comes ")" and a path, "," and a subdomain, or ":" and a port.
         ends = [
             F.struct(*(F.concat(host, F.lit(sign)) for sign in pair)) for pair in (")*", ",-", ":;")
         ]

@@ -26,6 +26,22 @@ class _Step(NamedTuple):
     output: np.ndarray
 
 
+class _Adam:
+    """Gradient descent in place, scaled by running moments of the gradients (Kingma and Ba)."""
+
+    def __init__(self, parameters: list[np.ndarray]):
+        self.states = [(values, *np.zeros((2, *values.shape))) for values in parameters]
+        self.steps = 0
+
+    def step(self, gradients: list[np.ndarray], rate: float) -> None:
+        self.steps += 1
+        unbiased_rate = rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        for (values, mean, square), gradient in zip(self.states, gradients, strict=True):
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient * gradient - square)
+            values -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+
+
 @dataclass(frozen=True)
 class LstmCrf:
     """The parameters. ``gates`` and ``readout`` have one layer per reading direction."""
@@ -62,20 +78,13 @@ class LstmCrf:
             np.where(may_follow, np.where(tag == 0, 0, -1), _FORBIDDEN),
         )
         parameters = [values.astype(np.float32) for values in start]
-        model = cls(*parameters)
-        moments = [np.zeros((2, *values.shape), np.float32) for values in parameters]
+        model, adam = cls(*parameters), _Adam(parameters)
         for step in range(1, steps + 1):
             drawn = random.integers(symbols.shape[1], size=batch)
             gradients = model.gradients(symbols[:, drawn], tags[:, drawn])
             norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
-            pace = rate * min(1, 3 * (1 - step / steps)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for values, gradient, (mean, square) in zip(
-                parameters, gradients, moments, strict=True
-            ):
-                gradient /= max(norm, batch)
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (gradient * gradient - square)
-                values -= pace * mean / (np.sqrt(square) + 1e-8)
+            clipped = [gradient / max(norm, batch) for gradient in gradients]
+            adam.step(clipped, rate * min(1, 3 * (1 - step / steps)))
         return model
 
     def _read(self, symbols: np.ndarray) -> Iterator[_Step]:

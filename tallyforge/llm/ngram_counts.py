@@ -108,10 +108,8 @@ def stored_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
 def _chunk_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     words, bounds = split_words(docs["text"], NON_BLANK)
-    vocabulary, indices = hashed_vocabulary(words)
-    vocabulary, tokens = (
-        np.append(vocabulary, _END), np.insert(indices, bounds[1:], len(vocabulary))
-    )
+    hashes, indices = hashed_vocabulary(words)
+    vocabulary, tokens = np.append(hashes, _END), np.insert(indices, bounds[1:], len(hashes))
     # Numbering the words by frequency makes most numbers small.
     by_frequency = np.argsort(-np.bincount(tokens))
     return pa.record_batch(

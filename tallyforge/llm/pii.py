@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyforge.llm.arrays import bounds_of, list_array, owners, ranges
 from tallyforge.llm.lstm_crf import LstmCrf
@@ -29,9 +31,6 @@ MIN_EVIDENCE = 2.0
 
 _WINDOWS_AT_ONCE = 512
 _FOUND_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_FOUND_FIELDS = {
-    "kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()
-}
 
 # The tagger's alphabet: ASCII without case and with one digit, then three collective symbols.
 _LATIN_LETTER, _OTHER, _PADDING = 128, 129, 130
@@ -135,9 +134,8 @@ class Tagger:
             symbols = windows.cut(windows.symbols, _PADDING, slice(first, first + _WINDOWS_AT_ONCE))
             for column, start, end, kind, evidence in self.network.spans(symbols):
                 text, offset = windows.owner[first + column], int(windows.start[first + column])
-                span = Span(
-                    max(offset + start, 0), kind, min(offset + end, int(windows.lengths[text]))
-                )
+                length = int(windows.lengths[text])
+                span = Span(max(offset + start, 0), kind, min(offset + end, length))
                 if end > OVERLAP // 2 and start < WINDOW - OVERLAP // 2 and span.start < span.end:
                     proposals[text].append((span, evidence))
         return [reconcile(proposals[text]) for text in range(len(texts))]
@@ -160,13 +158,14 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     empty texts have none. Repeated rows each get a row, a column with the new name is replaced,
     and an empty table stays empty. Nothing is shuffled.
     """
+    arrow_type = to_arrow_type(DataType.fromDDL(_FOUND_TYPE))
 
     def find(texts: pa.Array) -> pa.Array:
         rows = [
             [(KINDS[span.kind], span.start, span.end, certain) for span, certain in found]
             for found in map(_all_spans, texts.to_pylist(), tagger.spans(texts))
         ]
-        return pa.array(rows, pa.list_(pa.struct(_FOUND_FIELDS)))
+        return pa.array(rows, arrow_type)
 
     return docs.withColumn("pii_spans", map_texts(text, find, _FOUND_TYPE))
 

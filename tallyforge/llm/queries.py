@@ -36,9 +36,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint")
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(
-            ",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
-        )
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", spelt)
 
     return found.select(
         "doc_id",
@@ -73,11 +72,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learned from the labels of three in four of them."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = toxicity.ToxicityModel.fit(
-        toxicity.labelled_texts(docs, labels.where(~_is_held_out(4)))
-    )
-    held_out = _is_held_out(4).alias("held_out")
-    return model.score(docs).select("doc_id", held_out, "score", "predicted")
+    held_out = _is_held_out(4)
+    model = toxicity.ToxicityModel.fit(toxicity.labelled_texts(docs, labels.where(~held_out)))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +94,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_bytes": F.length("payload").cast("bigint"),
         "payload_digest": F.sha1("payload"),
     }
-    measured = materialize(
-        records.withColumns(measures).drop("payload", "url", "digest"), "records"
-    )
-    return resolve_revisits(measured, list(measures)).select(
+    measured = records.withColumns(measures).drop("payload", "url", "digest")
+    return resolve_revisits(materialize(measured, "records"), list(measures)).select(
         "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to")
     )
 

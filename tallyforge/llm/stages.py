@@ -26,9 +26,8 @@ def _sheltered(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The unchanged rows that ``quality.select_like_labelled`` draws; see there for odd rows."""
     labels = corpus_table(spark, data_dir, "labels")
-    return quality.select_like_labelled(
-        _sheltered(docs), labels
-    ).where("selected").select("document.*")
+    drawn = quality.select_like_labelled(_sheltered(docs), labels)
+    return drawn.where("selected").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

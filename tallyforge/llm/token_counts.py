@@ -14,7 +14,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from tallyforge.llm.texts import flat_bytes, map_texts
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LONG_CONTRACTIONS = [b"'re", b"'ve", b"'ll"]
+_WHITE_SPACE = "".join(regex.findall(r"\s", "".join(map(chr, range(0x3001)))))
+_FINER_UNITS = (regex.compile(r"\S+|\s+"), regex.compile(r"\X"))
 # Tokens are numbered as they come about: bytes, then bytes that end a word, then merges by rank.
 _WORD_END, _FIRST_MERGE = 256, 512
 _SLICE_BYTES = 4 << 20
@@ -57,9 +59,8 @@ class WordTokenizer:
             spec = json.load(file)
         suffix = spec["model"].get("end_of_word_suffix")
         normalizers = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
-        if not suffix or normalizers != _NORMALIZERS or json.dumps(_PIECES) not in json.dumps(
-            spec["pre_tokenizer"]
-        ):
+        splits_alike = json.dumps(_PIECES) in json.dumps(spec["pre_tokenizer"])
+        if not (suffix and normalizers == _NORMALIZERS and splits_alike):
             raise ValueError(f"{path} is no lower-casing BPE with word ends")
         names = [name + end for end in ("", suffix) for name in _byte_alphabet()]
         numbers, merges = {name: number for number, name in enumerate(names)}, []
@@ -70,6 +71,22 @@ class WordTokenizer:
         return cls(merges, [token["content"] for token in spec["added_tokens"]])
 
 
+def _units(stretch: str, depth: int = 0) -> Iterator[tuple[int, str, bool]]:
+    """Cut a text until each part keeps its characters in place or is a single grapheme.
+
+    Gives each part's length, its normalised form, and whether it may be cut further.
+    """
+    composed = unicodedata.normalize("NFC", stretch)
+    # The tokenizer lower-cases letter by letter, so it knows no final sigma.
+    normal = composed.replace("Σ", "σ").lower()
+    divisible = composed == stretch and len(normal) == len(stretch)
+    if divisible or depth == len(_FINER_UNITS):
+        yield len(stretch), normal, divisible
+    else:
+        for part in _FINER_UNITS[depth].findall(stretch):
+            yield from _units(part, depth + 1)
+
+
 class _PrefixCounter:
     """The tables and caches with which one task counts."""
 
@@ -78,11 +95,8 @@ class _PrefixCounter:
         self.merged = {pair: token for token, pair in enumerate(self.parts) if pair}
         self.stay_apart = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
         self.advance = lru_cache(_CACHE_ENTRIES)(self._advance)
-        self.specials = regex.compile(
-            r"(\L<specials>)" if tokenizer.specials else r"(*FAIL)",
-            specials=tokenizer.specials,
-            ignore_unused=True,
-        )
+        specials = map(regex.escape, sorted(tokenizer.specials, key=len, reverse=True))
+        self.specials = regex.compile(f"({'|'.join(specials) or '(*FAIL)'})")
         self.pieces = regex.compile(rf"\s*+(?:{_PIECES})|\s+")
 
         spellings = [bytes([token % 256]) for token in range(_FIRST_MERGE)]
@@ -198,36 +212,14 @@ class _PrefixCounter:
         steps = self._steps(distinct.dictionary).take(distinct.indices).values.to_numpy()
         starts_character = np.frombuffer(flat_bytes(pieces)[0] + b" ", np.int8) >= -0x40
         running = np.cumulative_sum(steps, dtype=np.int32, include_initial=True)[starts_character]
-        tables = []
-        for text, start, own in zip(
-            normal, bounds_of(list(map(len, normal))), places, strict=False
-        ):
-            table = running[start : start + len(text) + 1] - running[start]
+        tables, bounds = [], bounds_of(list(map(len, normal)))
+        for (start, end), own in zip(pairwise(bounds), places, strict=True):
+            table = running[start : end + 1] - running[start]
             tables.append(table if own is None else np.where(own < 0, -1, table[own]))
         flat = np.concatenate(tables)
         return list_array(pa.array(flat, mask=flat < 0), bounds_of(list(map(len, tables))))
 
 
-_WHITE_SPACE = "".join(regex.findall(r"\s", "".join(map(chr, range(0x3001)))))
-_FINER_UNITS = (regex.compile(r"\S+|\s+"), regex.compile(r"\X"))
-
-
-def _units(stretch: str, depth: int = 0) -> Iterator[tuple[int, str, bool]]:
-    """Cut a text until each part keeps its characters in place or is a single grapheme.
-
-    Gives each part's length, its normalised form, and whether it may be cut further.
-    """
-    composed = unicodedata.normalize("NFC", stretch)
-    # The tokenizer lower-cases letter by letter, so it knows no final sigma.
-    normal = composed.replace("Σ", "σ").lower()
-    divisible = composed == stretch and len(normal) == len(stretch)
-    if divisible or depth == len(_FINER_UNITS):
-        yield len(stretch), normal, divisible
-    else:
-        for part in _FINER_UNITS[depth].findall(stretch):
-            yield from _units(part, depth + 1)
-
-
 def count_tokens(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text") -> DataFrame:
     """Add ``prefix_tokens``, whose element i counts the first i characters, and ``n_tokens``.
 

@@ -38,9 +38,7 @@ _READ_SPAN_BYTES = 1 << 20
 
 
 def _target_uri(url: str | None) -> str:
-    return (
-        re.sub(r"[^\x21-\x7E]+", lambda match: quote(match.group()), url) if url else "about:blank"
-    )
+    return re.sub(r"[^\x21-\x7E]+", lambda match: quote(match.group()), url or "about:blank")
 
 
 def _record_id(page: dict, digest: str) -> str:

@@ -56,9 +56,8 @@ def test_ties_and_ranks_in_any_order(seed):
     tokens = [bytes([value]) for value in range(256)] + draw.sample(longer, 40)
     tokenizer = bpe.ByteTokenizer.of({token: rank for rank, token in enumerate(tokens)})
     texts = ["".join(draw.choices("aab", k=length)) for length in range(140)] + ["a" * 1024]
-    assert tokenizer.encode_texts(pa.array(texts)).to_pylist() == list(
-        map(library_encoder(tokenizer), texts)
-    )
+    expected = list(map(library_encoder(tokenizer), texts))
+    assert tokenizer.encode_texts(pa.array(texts)).to_pylist() == expected
 
 
 def test_odd_rows(spark, tokenizer, library):
@@ -70,9 +69,8 @@ def test_odd_rows(spark, tokenizer, library):
 
 
 def test_a_null_list_decodes_to_nothing_and_an_unknown_id_is_an_error(tokenizer):
-    assert tokenizer.decode_ids(
-        pa.array([None, []], pa.list_(pa.int32()))
-    ).to_pylist() == [b"", b""]
+    without_ids = pa.array([None, []], pa.list_(pa.int32()))
+    assert tokenizer.decode_ids(without_ids).to_pylist() == [b"", b""]
     for unknown in (None, -1, 10**6):
         with pytest.raises((ValueError, IndexError)):
             tokenizer.decode_ids(pa.array([[1, unknown]]))

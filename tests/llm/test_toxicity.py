@@ -33,10 +33,8 @@ def test_an_insult_is_noticed_anywhere_and_odd_rows_are_scored(spark):
     model = toxicity.ToxicityModel.fit(examples(spark, [*rows, (None, 0)]))
     toxic = ["GRUBWIT!", "GRUBWIT!", prose(999, 200_000) + " you grubwits"]
     clean = [*ODD_TEXTS, prose(999, 200_000), "gr", "ub", "wi"]
-    docs = (
-        documents(spark, [(None, text) for text in toxic + clean]).withColumn("score", F.lit("x"))
-    )
-    scored = model.score(docs).collect()
+    docs = documents(spark, [(None, text) for text in toxic + clean])
+    scored = model.score(docs.withColumn("score", F.lit("x"))).collect()
     assert [row.predicted for row in scored] == [1] * len(toxic) + [0] * len(clean)
     assert scored[0].score == scored[1].score
     assert scored[3].score == scored[4].score == pytest.approx(1 / (1 + math.exp(-model.intercept)))
