@@ -125,15 +125,11 @@ def _courses(events: DataFrame) -> DataFrame:
         F.when(matters, F.col(name)).alias(name)
         for name in ("event_id", "event_period", "event_time")
     ]
-    actions = (
-        events.select(*MATCH, *timing, home_gain().alias("gain"), shot.alias("shot")).distinct()
-    )
+    actions = events.select(*MATCH, *timing, home_gain().alias("gain"), shot.alias("shot"))
 
     def moment(half: int, minute: int) -> Column:
-        period = F.col("event_period")
-        known = period.isin(*PERIODS[:half]) | (period == PERIODS[half]) & (
-            F.col("event_time") < 60 * minute
-        )
+        period, is_before = F.col("event_period"), F.col("event_time") < 60 * minute
+        known = period.isin(*PERIODS[:half]) | ((period == PERIODS[half]) & is_before)
         return F.struct(
             F.lit(PERIODS[half]).alias("event_period"),
             F.lit(minute).alias("minute"),
@@ -143,7 +139,7 @@ def _courses(events: DataFrame) -> DataFrame:
         )
 
     moments = F.array(*(moment(*each) for each in product(range(len(PERIODS)), MINUTES)))
-    return actions.groupBy(*MATCH).agg(
+    return actions.distinct().groupBy(*MATCH).agg(
         F.zeroifnull(F.sum("gain")).alias("final_lead"), moments.alias("moments")
     )
 
@@ -162,13 +158,10 @@ def _with_form(matches: DataFrame, is_earlier: Column) -> DataFrame:
     records = records.agg(F.count("*").alias("played"), F.sum("lead").alias("lead"))
     own, rated = is_earlier.cast("int"), matches.withColumn("form", F.lit(0.0))
     for team, sign in signs.items():
-        per_match = (sign * F.col("lead") - own * F.col("final_lead")) / (
-            F.col("played") - own + _FORM_SHRINKAGE
-        )
+        in_other_matches = sign * F.col("lead") - own * F.col("final_lead")
+        per_match = F.zeroifnull(in_other_matches / (F.col("played") - own + _FORM_SHRINKAGE))
         rated = lookup(rated, records.withColumnRenamed("club", team), [team], "left")
-        rated = (
-            rated.withColumn("form", F.col("form") + F.zeroifnull(per_match)).drop("played", "lead")
-        )
+        rated = rated.withColumn("form", F.col("form") + per_match).drop("played", "lead")
     return rated
 
 
@@ -182,10 +175,9 @@ def win_probabilities(
     Without such matches, all three chances are equal.
     """
     is_earlier = F.col("season") == training_season
-    both_seasons = (
-        of_proper_matches(events).where(F.col("season").isin(training_season, rated_season))
-    )
-    matches = _with_form(materialize(_courses(both_seasons), "match-courses"), is_earlier)
+    both_seasons = events.where(F.col("season").isin(training_season, rated_season))
+    courses = materialize(_courses(of_proper_matches(both_seasons)), "match-courses")
+    matches = _with_form(courses, is_earlier)
     lead, spread = F.col("home_lead"), F.sqrt("share_left")
     features = {
         "hold": lead / spread,

@@ -91,9 +91,8 @@ def simulate(readings: DataFrame, capacities_kwh: Sequence[int] = CAPACITIES_KWH
         *(F.sum(name).alias(name) for name in _TOTALS),
         F.sort_array(F.collect_list(_period("day", _after_minute))).alias("steps"),
     )
-    before = (
-        Window.partitionBy(*_BATTERY).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy(*_BATTERY).orderBy("month")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     months = months.withColumn(
         "earlier", F.collect_list(_period("month", _after_period)).over(before)
     )

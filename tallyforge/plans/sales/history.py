@@ -57,16 +57,13 @@ class SalesHistory:
         numbered anew, and a stop leaves the old history in force.
         """
         table = VersionedTable(self.spark, self.path)
-        delivered = (
-            accepted_lines(lines).withColumnRenamed("file_id", "from_file_id").select(_LISTING)
-        )
-        listings, untouched = delivered, None
+        delivered = accepted_lines(lines).withColumnRenamed("file_id", "from_file_id")
+        listings, untouched = delivered.select(_LISTING), None
         if table.exists():
             games = materialize(delivered.select(GAME).distinct(), "delivered-games")
-            listings = delivered.union(
-                lookup(table.read(), games, GAME, "left_semi").select(_LISTING)
-            )
-            untouched = lookup(table.read(), games, GAME, "left_anti")
+            stored = table.read()
+            listings = listings.union(lookup(stored, games, GAME, "left_semi").select(_LISTING))
+            untouched = lookup(stored, games, GAME, "left_anti")
         last = top_k(listings, [*GAME, "from_file_id"], [F.desc("line_no")], 1).drop("place")
         renewed = _versioned(materialize(last, "listings"))
         table.write(renewed if untouched is None else renewed.unionByName(untouched))
@@ -79,6 +76,5 @@ class SalesHistory:
     def as_of(self, file_id: int) -> DataFrame:
         """The delivered games as they stood after the files up to an id."""
         has_ended = (F.col("to_file_id") <= file_id).eqNullSafe(True)
-        return self.versions().where(
-            (F.col("from_file_id") <= file_id) & ~has_ended
-        ).select(*SALES_LAYOUT)
+        in_force = (F.col("from_file_id") <= file_id) & ~has_ended
+        return self.versions().where(in_force).select(*SALES_LAYOUT)

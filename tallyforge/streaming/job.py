@@ -82,9 +82,8 @@ class Memory:
 
         def whole_groups(rows: DataFrame, memory: LiveTable) -> DataFrame:
             known = lookup(memory.read(rows), rows.select(*group).distinct(), group, "left_semi")
-            both = (
-                known.withColumn("known", F.lit(True)).unionByName(rows, allowMissingColumns=True)
-            )
+            marked = known.withColumn("known", F.lit(True))
+            both = marked.unionByName(rows, allowMissingColumns=True)
             return both.groupBy(*rows.columns).agg((F.count("known") > 0).alias("known"))
 
         return cls(layout, lambda rows: rows, whole_groups)

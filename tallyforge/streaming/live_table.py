@@ -105,9 +105,8 @@ class LiveTable:
 
     def _write(self, rows: DataFrame, batch_id: int, beneath: Layers) -> None:
         def list_layers(folder: str) -> None:
-            version, names = (
-                folder.rpartition("/")[2], filesystem.list_names(self.spark, folder, "part=")
-            )
+            version = folder.rpartition("/")[2]
+            names = filesystem.list_names(self.spark, folder, "part=")
             layers = {**beneath, **{name: [*beneath.get(name, []), version] for name in names}}
             filesystem.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(layers))
 

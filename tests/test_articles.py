@@ -107,9 +107,8 @@ def test_topics_recover_planted_themes(spark, buckets):
     themes = [[stem + letter for letter in "bcdfghklnp"] for stem in ("fruit", "stone", "river")]
     texts = [" ".join(rng.choices(themes[page % 3], k=60)) for page in range(90)]
     mixes = defaultdict(list)
-    for row in records(
-        topics.topic_mixes(pages_of(spark, [*texts, None, "the"]), topics=3, buckets=buckets)
-    ):
+    pages = pages_of(spark, [*texts, None, "the"])
+    for row in records(topics.topic_mixes(pages, topics=3, buckets=buckets)):
         mixes[row["page_id"]].append(row)
     for page in range(90):
         main = max(mixes[page], key=lambda row: row["share"])
@@ -261,9 +260,7 @@ def test_every_revision_is_an_edit_and_numeric_names_stay_text(spark, tmp_path):
 
     june = "<timestamp>2025-06-01T00:00:00Z</timestamp>"
     first = revision(1, "007", f"<minor/>{june}") + revision(2, "7") + revision("2.5", "7")
-    second = (
-        revision(3, "007", "<minor>1</minor><timestamp>unknown</timestamp>") + revision(4, None)
-    )
+    second = revision(3, "007", "<minor>1</minor><timestamp>never</timestamp>") + revision(4, None)
     stored = load_inferred(
         spark, tmp_path, f"<page><id>1</id>{first}</page>" * 2 + f"<page>{second}</page>"
     )

@@ -250,9 +250,8 @@ def test_a_return_match_in_another_spelling_is_not_missing(spark):
 @pytest.mark.parametrize("most_shots", [1, 4, 1500])
 def test_outcome_chances_are_exact_for_any_number_of_shots(most_shots):
     shares = np.array([0, 0.03, 0.5, 0.31, 1])
-    home, away = (
-        np.random.default_rng(3).integers(most_shots * 0.97, most_shots + 1, (2, len(shares)))
-    )
+    rng = np.random.default_rng(3)
+    home, away = rng.integers(most_shots * 0.97, most_shots + 1, (2, len(shares)))
     expected = brute_force.outcome_chances(shares.repeat(home), shares.repeat(away))
     assert chances.outcome_chances(shares, home, away) == pytest.approx(expected, abs=1e-11)
 
@@ -307,6 +306,5 @@ def test_win_probabilities_beat_the_shares_of_the_earlier_season(spark, request,
     truth = rated.outcome.to_numpy()[:, None] == chances.OUTCOMES
     earlier = results[results.season == "2016-2017"].outcome.to_numpy()[:, None] == chances.OUTCOMES
     assert predicted.sum(axis=1) == pytest.approx(1)
-    assert np.square(predicted - truth).sum() <= at_most * np.square(
-        earlier.mean(axis=0) - truth
-    ).sum()
+    by_shares = np.square(earlier.mean(axis=0) - truth).sum()
+    assert np.square(predicted - truth).sum() <= at_most * by_shares

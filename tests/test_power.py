@@ -391,9 +391,8 @@ def test_a_battery_that_often_fills_and_empties_carries_its_charge_over_months(s
     rng = random.Random(1)
     rows = [
         row | {"power_solar_plant": rng.choice([rng.uniform(0, 60_000)] * 20 + [math.inf, None])}
-        for row in office(1, "2025-05-01", 70, 30_000.0, 30_000.0) + office(
-            1, "2025-10-01", 40, 30_000.0, 30_000.0
-        )
+        for first_day, days in (("2025-05-01", 70), ("2025-10-01", 40))
+        for row in office(1, first_day, days, 30_000.0, 30_000.0)
     ]
     assert_battery_equals_a_walk(spark, rows[::-1] + rows[:50], (1, 3, 80))
     assert battery.simulate(table(spark, "power_readings", [])).isEmpty()
