@@ -2,11 +2,12 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyforge.sources.tables import LAYOUTS, as_schema, table_path
+from tallyforge.sources.tables import LAYOUTS, as_schema
 
 NAN = float("nan")
 
@@ -43,8 +44,8 @@ def records(frame):
 def run_sql(statement, data_dir):
     """The rows of a DuckDB statement over the tables of a data folder, as dictionaries."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return _with_utc_instants(connection.sql(statement).to_arrow_table())
 
 
