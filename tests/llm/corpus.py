@@ -3,7 +3,6 @@
 import random
 import re
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -77,11 +76,3 @@ def write_corpus(folder, **tables):
 def read_rows(data_dir, name):
     """The rows of a table of a data folder, as dictionaries."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
-
-
-def run_sql(statement, data_dir):
-    """The rows of a DuckDB statement over the corpus tables of a data folder."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        return connection.sql(statement).to_arrow_table().to_pylist()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm import queries, sql
 from tallyforge.llm.decontamination import find_contamination
-from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, write_corpus
-from tests.support import assert_same_rows, plan_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, write_corpus
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def words_of(text):

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.llm import queries, search, sql
-from tests.llm.corpus import run_sql, write_corpus
-from tests.support import assert_same_rows, plan_of
+from tests.llm.corpus import write_corpus
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def vectors(spark, rows):

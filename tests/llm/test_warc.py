@@ -11,8 +11,8 @@ from tallyforge.llm import queries, sql
 from tallyforge.llm.capture_index import url_key
 from tallyforge.llm.warc import WebArchive, resolve_revisits
 from tallyforge.session import settings
-from tests.llm.corpus import ODD_TEXTS, prose, run_sql, write_corpus
-from tests.support import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
+from tests.support import assert_same_rows, run_sql
 
 HOT_URL = "http://hot.example/"
 ODD_URLS = [
