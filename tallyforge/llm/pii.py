@@ -141,13 +141,19 @@ class Tagger:
         return [reconcile(proposals[text]) for text in range(len(texts))]
 
 
+def _without_blanks(text: str, span: Span) -> Span:
+    value = text[span.start : span.end]
+    return Span(span.end - len(value.lstrip()), span.kind, span.start + len(value.rstrip()))
+
+
 def _all_spans(text: str, tagged: list[Span]) -> list[tuple[Span, bool]]:
     """The patterns' spans, marked True, and the tagger's that cover any further character."""
     certain = pattern_spans(text)
     covered = np.zeros(len(text) if tagged else 0, bool)
     for span in certain:
         covered[span.start : span.end] = True
-    added = [(span, False) for span in tagged if not covered[span.start : span.end].all()]
+    trimmed = (_without_blanks(text, span) for span in tagged)
+    added = [(span, False) for span in trimmed if not covered[span.start : span.end].all()]
     return sorted([(span, True) for span in certain] + added)
 
 

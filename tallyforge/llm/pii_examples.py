@@ -18,7 +18,8 @@ from tallyforge.llm.texts import clean_text
 
 EXAMPLES = 6000
 
-# In a form, 9 is a digit, O a number up to 255, X a hexadecimal digit, W a word and T a domain end.
+# In a form, 9 is a digit, O a number up to 255, X a hexadecimal digit, A a letter or digit, W a
+# word and T the end of a domain.
 FORMS = {
     "email": (
         "W@W.T",
@@ -31,7 +32,7 @@ FORMS = {
         "W[at]W.T",
         "W.W(at)W.T",
     ),
-    "ip": ("O.O.O.O", "O.O.O.O", "O.9.O.99", "9.O.99.9", "O[.]O[.]O[.]O"),
+    "ip": ("O.O.O.O", "O.O.O.O", "O.9.O.99", "99.O.99.9", "O[.]O[.]O[.]O"),
     "card": (
         "9999999999999999",
         "9999999999999999",
@@ -73,7 +74,9 @@ LOOK_ALIKES = (
     "W9",
     "WWW",
     "XXXXXXXX",
-    "X" * 32,
+    "A" * 20,
+    "W=" + "X" * 20,
+    "A" * 36,
     'W = "' + "X" * 48 + '"',
 )
 
@@ -91,6 +94,7 @@ def _fill(form: str, words: list[str], draw: random.Random) -> str:
         "9": lambda: draw.choice(string.digits),
         "O": lambda: str(draw.randrange(256)),
         "X": lambda: f"{draw.randrange(16):x}",
+        "A": lambda: draw.choice(string.ascii_lowercase + string.digits),
         "W": word,
         "T": lambda: draw.choice(_DOMAIN_ENDS),
     }
