@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.llm.bpe import ByteTokenizer
 from tallyforge.llm.token_counts import WordTokenizer
+from tallyforge.operators.partitioning import spread
 from tallyforge.sources.tables import table_path
 
 
@@ -14,6 +15,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``, on all cores even if it is one small file."""
+    return spread(corpus_table(spark, data_dir, "documents"))
+
+
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm import bpe, pii, quality, search, simhash, toxicity
 from tallyforge.llm.decontamination import find_contamination
-from tallyforge.llm.inputs import byte_tokenizer, corpus_table, word_tokenizer
+from tallyforge.llm.inputs import byte_tokenizer, corpus_table, documents, word_tokenizer
 from tallyforge.llm.language_model import score_corpus
 from tallyforge.llm.pii_examples import planted_examples
 from tallyforge.llm.pii_patterns import KINDS
@@ -22,13 +22,13 @@ def _is_held_out(folds: int) -> Column:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near duplicates."""
-    groups = simhash.near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the patterns' spans, and all spans with the tagger's."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     found = pii.find_personal_data(docs, pii.Tagger.fit(planted_examples(docs)))
     certain = F.filter("pii_spans", lambda span: span.by_pattern)
 
@@ -49,14 +49,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight against the well-rated ones, and whether it is drawn."""
-    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = documents(spark, data_dir), corpus_table(spark, data_dir, "labels")
     drawn = quality.select_like_labelled(docs, labels)
     return drawn.select("doc_id", "log_weight", "gumbel_key", "selected")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model learned from six in seven of them."""
-    scores = score_corpus(corpus_table(spark, data_dir, "documents"), ~_is_held_out(7)).scores
+    scores = score_corpus(documents(spark, data_dir), ~_is_held_out(7)).scores
     return scores.select(
         "doc_id",
         (~F.col("training")).alias("held_out"),
@@ -71,7 +71,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learned from the labels of three in four of them."""
-    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = documents(spark, data_dir), corpus_table(spark, data_dir, "labels")
     held_out = _is_held_out(4)
     model = toxicity.ToxicityModel.fit(toxicity.labelled_texts(docs, labels.where(~held_out)))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -103,7 +103,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; gives the number of tokens and digests of both results."""
     tokenizer = byte_tokenizer()
-    return bpe.encode(corpus_table(spark, data_dir, "documents"), tokenizer).select(
+    return bpe.encode(documents(spark, data_dir), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2(bpe.packed(), 256).alias("ids_sha256"),
@@ -113,7 +113,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark passages, and of how many items."""
-    docs, items = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark")
     return find_contamination(docs.select("doc_id", "text"), items).select(
         "doc_id",
         "n_words",
@@ -126,7 +126,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
-    return count_tokens(corpus_table(spark, data_dir, "documents"), word_tokenizer()).select(
+    return count_tokens(documents(spark, data_dir), word_tokenizer()).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",

@@ -12,6 +12,7 @@ from tallyforge.llm import bpe, pii, quality, simhash
 from tallyforge.llm.decontamination import find_contamination
 from tallyforge.llm.inputs import byte_tokenizer, corpus_table
 from tallyforge.llm.pii_examples import planted_examples
+from tallyforge.operators.partitioning import spread
 from tallyforge.sources.scratch import new_folder
 from tallyforge.sources.versioned import VersionedTable
 
@@ -80,6 +81,6 @@ def run_stages(
     for number, (name, stage) in enumerate(stages, 1):
         result = VersionedTable(spark, f"{work_dir}/{number}-{name}")
         if not result.exists():
-            result.write(stage(spark, docs, data_dir))
+            result.write(stage(spark, spread(docs), data_dir))
         docs = result.read()
     return docs

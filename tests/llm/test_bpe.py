@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyforge.llm import bpe, queries
-from tallyforge.llm.inputs import byte_tokenizer
+from tallyforge.llm.inputs import byte_tokenizer, corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
 from tests.support import assert_same_rows, plan_of
 
@@ -76,7 +76,9 @@ def test_a_null_list_decodes_to_nothing_and_an_unknown_id_is_an_error(tokenizer)
             tokenizer.decode_ids(pa.array([[1, unknown]]))
 
 
-def test_sample_documents_are_encoded_once_and_never_shuffled(spark, sample_dir, library):
+def test_sample_documents_are_encoded_once_and_never_shuffled(
+    spark, sample_dir, tokenizer, library
+):
     expected = []
     for row in read_rows(sample_dir, "documents"):
         ids = library(row["text"])
@@ -86,5 +88,6 @@ def test_sample_documents_are_encoded_once_and_never_shuffled(spark, sample_dir,
         )
     result = queries.token_round_trip(spark, sample_dir)
     assert_same_rows(result, expected)
-    plan = plan_of(result)
-    assert plan.count("over_slices(") == 1 and "Exchange" not in plan
+    assert plan_of(result).count("over_slices(") == 1
+    encoded = bpe.encode(corpus_table(spark, sample_dir, "documents"), tokenizer)
+    assert "Exchange" not in plan_of(encoded.select(bpe.decoded(tokenizer)))
