@@ -1,6 +1,9 @@
 """Top-k search against scoring every pair."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +48,15 @@ def test_blocks_and_pruning_lose_nothing(spark, largest):
     assert "Join" not in plan_of(found)
 
 
+def test_few_of_many_smooth_vectors_are_scored_exactly(monkeypatch):
+    walks = np.random.default_rng(0).integers(-9, 10, (5000, 64)).cumsum(axis=1)
+    rows = pa.table({"id": range(5000), "vector": list(walks)})
+    monkeypatch.setattr(search, "_exact_scores", scoring := Mock(wraps=search._exact_scores))
+    blocks = (search._Block(side, 64, search.SEGMENT_LENGTHS) for side in (rows[:50], rows))
+    assert len(search._best(*blocks, 10)) == 500
+    assert sum(len(call.args[-1]) for call in scoring.call_args_list) < 0.03 * 50 * 5000
+
+
 def test_odd_rows(spark):
     sound = [(1, [1, 2]), (2, []), (3, [-5]), (4, [1, 2, 3] * 7), (5, [2**31, 1])]
     unsound = [(None, [9]), (6, None), (7, [1, None]), (8, [2**32]), (1, [1, 2]), (1, [9, 9])]

@@ -60,7 +60,9 @@ def test_url_keys(spark):
     assert dict(urls.select("url", url_key(F.col("url"))).collect()) == keys
 
 
-def test_every_page_comes_back_through_the_index(spark, archive):
+def test_every_page_comes_back_once_despite_the_files_of_lost_tasks(spark, archive):
+    for file in list(Path(archive.folder).rglob("*.gz*")):
+        file.with_name(f"lost-{file.name}").write_bytes(file.read_bytes()[:-9])
     restored = resolve_revisits(archive.read(archive.index.captures_of(pages(spark, PAGES))))
     expected = [(key, url, html or "") for key, url, html in PAGES]
     assert_same_rows(restored.select("page_id", "url", F.col("payload").cast("string")), expected)
