@@ -6,7 +6,7 @@ and answers every chunk in the order in which it asked. A frequent n-gram thus r
 once per chunk, and no table of counts is broadcast or pruned. N-grams are known by a 64-bit hash.
 """
 
-import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
@@ -26,9 +26,13 @@ from tallyforge.sources.scratch import materialize
 
 CHUNK_BYTES = 6 << 20
 
-_SHARD_TOKENS = 500_000
+_SHARD_TOKENS = 1_500_000
 _BEGIN, _END = np.uint64(1), np.uint64(2)
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small batches for Python, and shuffle files that go as soon as their result is stored.
+_FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 class Part(IntEnum):
@@ -92,18 +96,25 @@ def stored_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Tokenise rows of (key, text, part) and store them as chunks of documents of one part each."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, sizes = defaultdict(list), Counter()
         for batch in batches:
-            for part in pc.unique(batch["part"]):
-                members = batch.filter(pc.equal(batch["part"], part))
-                for run in slices(pc.binary_length(members["text"]), chunk_bytes):
-                    yield _chunk_row(members[run])
+            for run in slices(pc.binary_length(batch["text"]), max(chunk_bytes // 16, 1)):
+                some = batch[run]
+                for part in pc.unique(some["part"]).to_pylist():
+                    waiting[part].append(some.filter(pc.equal(some["part"], part)))
+                    sizes[part] += waiting[part][-1].nbytes
+                    if sizes[part] >= chunk_bytes:
+                        del sizes[part]
+                        yield _chunk_row(pa.concat_batches(waiting.pop(part)))
+        yield from map(_chunk_row, map(pa.concat_batches, waiting.values()))
 
     schema = (
         f"part int, keys array<{docs.schema['key'].dataType.simpleString()}>, "
         "lengths array<bigint>, size bigint, vocabulary binary, tokens binary"
     )
-    chunks = docs.mapInArrow(tokenise, schema)
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
+    chunks = docs.mapInArrow(tokenise, schema).withColumn("chunk", F.monotonically_increasing_id())
+    with settings(docs.sparkSession, _FRUGAL):
+        return materialize(chunks, "token-chunks")
 
 
 def _chunk_row(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,7 +143,7 @@ def _requests(chunks: DataFrame, order: int, shards: int) -> DataFrame:
             bounds = np.flatnonzero(np.diff(owner, prepend=-1, append=shards))
             yield pa.record_batch(
                 {
-                    "shard": owner[bounds[:-1]],
+                    "shard": owner[bounds[:-1]].astype(np.int32),
                     "chunk": np.full(len(bounds) - 1, chunk.row["chunk"]),
                     "part": np.full(len(bounds) - 1, chunk.row["part"], np.int8),
                     "grams": list_array(grams.view(np.int64), bounds),
@@ -140,7 +151,7 @@ def _requests(chunks: DataFrame, order: int, shards: int) -> DataFrame:
                 }
             )
 
-    schema = "shard bigint, chunk bigint, part tinyint, grams array<bigint>, counts array<int>"
+    schema = "shard int, chunk bigint, part tinyint, grams array<bigint>, counts array<int>"
     return chunks.drop("keys").mapInArrow(ask, schema)
 
 
@@ -183,17 +194,19 @@ def stored_counts(chunks: DataFrame, order: int, tokens: int) -> DataFrame:
     ``tokens`` is the size of all chunks together, from which the number of shards follows.
     """
     spark = chunks.sparkSession
-    shards = max(math.ceil(tokens / _SHARD_TOKENS), task_count(spark))
+    tasks = task_count(spark)
+    shards = tasks * (tokens // (tasks * _SHARD_TOKENS) + 1)
     heading = "chunk bigint, distinct bigint"
     gathered = (
         _requests(chunks, order, shards)
+        .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(
-            _answer, f"shard bigint, {heading}, counts array<bigint>, retained array<bigint>"
+            _answer, f"shard int, {heading}, counts array<bigint>, retained array<bigint>"
         )
         .groupBy("chunk")
         .applyInArrow(_gather, f"{heading}, counts binary, retained binary")
     )
-    with settings(spark, _FREE_SHUFFLES_EARLY):
+    with settings(spark, _FRUGAL):
         stored = materialize(gathered, f"{order}-gram-counts")
     return stored.withColumnsRenamed({name: f"{name}_{order}" for name in ("counts", "retained")})
