@@ -20,6 +20,7 @@ from tallyforge.llm.arrays import ranges
 from tallyforge.llm.texts import NON_BLANK, flat_bytes, map_texts, split_words
 from tallyforge.operators.graph import component_roots
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.partitioning import task_count
 from tallyforge.operators.ranking import one_per_key
 from tallyforge.sources.scratch import materialize
 
@@ -85,6 +86,8 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     variants = (
         fingerprints.select(own)
         .distinct()
+        # Spark would size these tasks by the fingerprints, not by their many variants.
+        .repartition(task_count(fingerprints.sparkSession))
         .select(own, F.explode(_ball((max_distance + 1) // 2)).alias("flipped"))
         .select(own.bitwiseXOR(F.col("flipped")).alias("variant"), "flipped")
     )
@@ -117,9 +120,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: its key, ``fingerprint`` and ``component_id``, the smallest key that links lead to.
 
-    Null and empty texts share the fingerprint 0 and link like any other. Repeated rows each get a
-    row. Rows without a key link too; a group of only such rows has a null ``component_id``. Other
-    columns are ignored, and an empty table gives an empty result.
+    All shingles of a text count, however long it is. Null and empty texts share the fingerprint 0
+    and link like any other. Repeated rows each get a row. Rows without a key link too; a group of
+    only such rows has a null ``component_id``. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     prints = docs.select(
         F.col(key).alias("key"), fingerprint(text, shingle_words).alias("fingerprint")
