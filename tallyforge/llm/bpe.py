@@ -158,14 +158,26 @@ class ByteTokenizer:
         return binary_array(data, bounds[bounds_of(lengths)]).cast(pa.binary())
 
 
-def encode(docs: DataFrame, tokenizer: ByteTokenizer, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: ByteTokenizer, text: str = "text", verify: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole text and their number, ``n_tokens``.
 
-    There are no special tokens: their strings are ordinary text. Null and empty texts have no ids.
-    Repeated rows each get a row, columns with the new names are replaced, and an empty table stays
-    empty. Nothing is shuffled.
+    ``verify`` decodes the ids at once and fails the job if a text does not come back, as happens
+    with a split pattern that skips characters.
+
+    There are no special tokens: their strings are ordinary text. Nothing is truncated, and null and
+    empty texts have no ids. Repeated rows each get a row, columns with the new names are replaced,
+    and an empty table stays empty. Nothing is shuffled.
     """
-    ids = map_texts(text, tokenizer.encode_texts, "array<int>", _ENCODED_SLICE_BYTES)
+
+    def ids_of(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_texts(texts)
+        if verify and tokenizer.decode_ids(ids) != texts.cast(pa.binary()):
+            raise ValueError("a text does not come back from its tokens")
+        return ids
+
+    ids = map_texts(text, ids_of, "array<int>", _ENCODED_SLICE_BYTES)
     encoded = docs.withColumn("token_ids", ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 

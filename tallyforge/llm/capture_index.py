@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.blocks import BlockWriter, map_rows, open_input, open_output, read_block
 from tallyforge.operators.partitioning import task_count
-from tallyforge.sources.filesystem import qualified
+from tallyforge.sources.filesystem import list_names, qualified
 
 BLOCK_LINES = 1000
 CAPTURE = (
@@ -80,6 +80,10 @@ class CaptureIndex:
     spark: SparkSession
     folder: str
 
+    def exists(self) -> bool:
+        """Whether the folder already has a table of shards."""
+        return bool(list_names(self.spark, self.folder, "shards"))
+
     def write(self, captures: DataFrame, timestamp: str, block_lines: int = BLOCK_LINES) -> None:
         """Index rows with the columns of ``CAPTURE``, which are read twice, in a new folder.
 

@@ -182,9 +182,9 @@ def find_contamination(
     one part no document is shuffled. Each further part takes a scan of the documents, and the hits
     of those scans are joined back.
 
-    Null and empty texts have no words. Items without an id hit words but are not listed, and items
-    that share an id are listed once. Repeated documents each get a row, columns with the new names
-    are replaced, and an empty benchmark hits nothing.
+    Long texts are searched to their end, and null and empty ones have no words. Items without an id
+    hit words but are not listed, and items that share an id are listed once. Repeated documents
+    each get a row, columns with the new names are replaced, and an empty benchmark hits nothing.
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")

@@ -157,9 +157,10 @@ def score_corpus(
     ``train_tokens``, ``unigram_score`` (its log10 probability under add-one unigrams, a baseline),
     ``score`` (that under the model) and ``perplexity``. All unseen words share one probability.
 
-    A null or empty text is just the end token. Repeated rows each count and each get a row, null
-    keys are carried along, and a null ``training`` is false. Without training documents every score
-    is 0. Other columns are ignored, and an empty table gives no rows.
+    A text of any length is scored whole, and a null or empty one is just the end token. Repeated
+    rows each count and each get a row, null keys are carried along, and a null ``training`` is
+    false. Without training documents every score is 0. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 1 <= order <= 4:
         raise ValueError(f"the order must lie from 1 to 4, not {order}")

@@ -160,9 +160,9 @@ def _all_spans(text: str, tagged: list[Span]) -> list[tuple[Span, bool]]:
 def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
     """Add ``pii_spans``: (kind, start, end, by_pattern) in code points, by start and then kind.
 
-    Every span of the patterns is there, with ``by_pattern`` set, and spans may overlap. Null and
-    empty texts have none. Repeated rows each get a row, a column with the new name is replaced,
-    and an empty table stays empty. Nothing is shuffled.
+    Every span of the patterns is there, with ``by_pattern`` set, and spans may overlap. A text of
+    any length is read to its end. Null and empty texts have none. Repeated rows each get a row, a
+    column with the new name is replaced, and an empty table stays empty. Nothing is shuffled.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_FOUND_TYPE))
 

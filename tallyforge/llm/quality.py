@@ -110,9 +110,10 @@ class Resampling:
     def top(self, k: int) -> DataFrame:
         """All rows with ``log_weight``, ``gumbel_key`` and, for the k largest, ``selected``.
 
-        Null and empty texts have the log weight 0. Rows equal in key and text tie and are selected
-        together, which is the only way to exceed k; a null key is a key like any other. Columns
-        with the new names are replaced, and an empty table stays empty.
+        Long texts are weighed whole, and null and empty ones have the log weight 0. Rows equal in
+        key and text tie and are selected together, which is the only way to exceed k; a null key is
+        a key like any other. Columns with the new names are replaced, and an empty table stays
+        empty.
         """
         if k <= 0 or k >= self.keys.count():
             return self._rows.withColumn("selected", F.lit(k > 0))

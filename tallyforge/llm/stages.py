@@ -1,6 +1,8 @@
 """The steps from raw documents to training tokens, and running them one after another.
 
-A stage takes the session, the documents that its predecessor kept and the data folder.
+A stage takes the session, the documents that its predecessor kept and the data folder. Every stage
+reads texts whole, however long, accepts nulls in any column, leaves further columns alone whatever
+their names, and gives an empty table for an empty one.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +27,11 @@ def _sheltered(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The unchanged rows that ``quality.select_like_labelled`` draws; see there for odd rows."""
+    """The unchanged rows that ``quality.select_like_labelled`` draws.
+
+    Null and empty texts have a neutral weight, and repeated rows stay or go together. Without
+    both kinds of label, all rows stay.
+    """
     labels = corpus_table(spark, data_dir, "labels")
     drawn = quality.select_like_labelled(_sheltered(docs), labels)
     return drawn.where("selected").select("document.*")
@@ -40,13 +46,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The unchanged rows without a benchmark passage; null and empty texts are among them."""
+    """The unchanged rows without a benchmark passage.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     found = find_contamination(_sheltered(docs), corpus_table(spark, data_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All rows, with personal data masked; a null text stays null.
+    """All rows, repeated ones too, with personal data masked; a null text stays null.
 
     Where that changes a text, its ``n_chars`` is counted anew.
     """
@@ -60,9 +69,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All rows with their ``token_ids`` and ``n_tokens``, which replace columns of those names.
 
-    Null and empty texts have no tokens.
+    The ids are checked by decoding them. Null and empty texts have no tokens, and repeated rows
+    stay.
     """
-    return bpe.encode(docs, byte_tokenizer())
+    return bpe.encode(docs, byte_tokenizer(), verify=True)
 
 
 def run_stages(

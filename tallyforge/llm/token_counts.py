@@ -227,8 +227,9 @@ def count_tokens(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text")
     null where a text must not be cut: inside a special string, or inside a grapheme that
     normalisation rewrites, as between a letter and an accent that are composed into one.
 
-    Null and empty texts have the table [0]. Repeated rows each get a row, columns with the new
-    names are replaced, and an empty table stays empty. Nothing is shuffled.
+    The table covers a text of any length, and is [0] for a null or empty one. Repeated rows each
+    get a row, columns with the new names are replaced, and an empty table stays empty. Nothing is
+    shuffled.
     """
     counters = []
 

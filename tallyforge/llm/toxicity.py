@@ -162,9 +162,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``: 1 from the threshold on, otherwise 0.
 
-        Only the text matters, so copies and repeated rows score alike. Null and empty texts get
-        the score of the intercept. Columns with the new names are replaced, and an empty table
-        stays empty.
+        Only the text matters, all of it however long, so copies and repeated rows score alike. Null
+        and empty texts get the score of the intercept. Columns with the new names are replaced, and
+        an empty table stays empty.
         """
         scored = docs.withColumn("score", self.probability(text))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

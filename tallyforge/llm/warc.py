@@ -139,9 +139,12 @@ class WebArchive:
         Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
         (then URL; null is smallest) is a response and the others revisit it. A null ``html`` is an
         empty payload, a null or empty URL is written as ``about:blank``, and a null id is left out.
-        Repeated rows give repeated records. Other columns are ignored, and an empty table gives an
-        archive in which nothing is found. The date is the present unless given.
+        No payload is too long for a record, and repeated rows give repeated records. Other columns
+        are ignored, and an empty table gives an archive in which nothing is found. The date is the
+        present unless given.
         """
+        if self.index.exists():
+            raise FileExistsError(f"{self.folder} already holds an archive")
         moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
         folder, date = self._files_folder(), f"{moment:%Y-%m-%dT%H:%M:%SZ}"
 

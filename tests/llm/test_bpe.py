@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+from dataclasses import replace
 from itertools import product
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyforge.llm import bpe, queries
@@ -68,6 +70,12 @@ def test_odd_rows(spark, tokenizer, library):
     assert_same_rows(encoded, expected, ordered=True)
 
 
+def test_verifying_notices_a_pattern_that_skips_characters(spark, tokenizer):
+    lossy = replace(tokenizer, pattern="[a-z]+")
+    with pytest.raises(PythonException, match="does not come back"):
+        bpe.encode(documents(spark, ["a b"]), lossy, verify=True).collect()
+
+
 def test_a_null_list_decodes_to_nothing_and_an_unknown_id_is_an_error(tokenizer):
     without_ids = pa.array([None, []], pa.list_(pa.int32()))
     assert tokenizer.decode_ids(without_ids).to_pylist() == [b"", b""]

@@ -117,6 +117,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
     restored = resolve_revisits(written.read(written.index.captures_of(table)))
     expected = [(None, "revisit", 2), *[(1, "revisit", 2), (2, "response", None)] * 2]
     assert_same_rows(restored.select("page_id", "record_type", "original_page_id"), expected)
+    with pytest.raises(FileExistsError):
+        written.write(table)
 
 
 def test_the_query_matches_sql(unusual_session, sample_dir, tmp_path):
