@@ -17,33 +17,30 @@ FAULT = "_corrupt_record"
 XML_OPTIONS = {"excludeAttribute": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": FAULT}
 
 _ROOT_START = rf"(?s)\A\uFEFF?{FILLER}(?:<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>{FILLER})?<([^\s/>]++)"
-_ROOT_END = rf"(?s)</([^\s>]++)(?=\s*>{FILLER}\z)"
 _MORE_AFTER_EMPTY_ROOT = rf"""{_ROOT_START}(?>[^"'/>]+|"[^"]*"|'[^']*')*+/>{FILLER}(?!\z)"""
 
 _NAME = r"(?:page|id|title|revision|timestamp|text)(?=[\s/>])"
-_CDATA_OR_MISCASED_TAG = rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?)(?!{_NAME})((?i){_NAME}))"
+_CDATA_OR_LAST_OR_MISCASED_TAG = (
+    rf"(?s)<(?:!\[CDATA\[.*?\]\]>|/([^\s>]++)(?=\s*>{FILLER}\z)|/?(?!{_NAME})((?i){_NAME}))"
+)
 
 
-def _case_sensitive(xml_text: Column) -> Column:
-    """The document with names such as 'Title' doubled, since Spark would take them for 'title'."""
-    return F.regexp_replace(xml_text, _CDATA_OR_MISCASED_TAG, "<$1$2$3$3")
+def _strict(xml_text: Column) -> Column:
+    """The document with some names doubled, in one scan, to make up for Spark's lenient parser.
 
-
-def _sealed(xml_text: Column) -> Column:
-    """The document, changed so that anything after its root element is a parse error.
-
-    Spark's parser stops at the end of the root. Giving the first start tag and the final end tag
-    the same suffix makes them match only if they belong to one element.
+    That parser would take 'Title' for 'title', and it stops at the end of the root. Doubled, the
+    first start tag and the final end tag match only if they belong to one element, so anything
+    after the root is an error.
     """
-    opened = F.regexp_replace(xml_text, _ROOT_START, "$0.root")
-    closed = F.regexp_replace(opened, _ROOT_END, "$0.root")
-    return F.when(~xml_text.rlike(_MORE_AFTER_EMPTY_ROOT), closed).otherwise("")
+    opened = F.regexp_replace(xml_text, _ROOT_START, "$0$1")
+    marked = F.regexp_replace(opened, _CDATA_OR_LAST_OR_MISCASED_TAG, "$0$1$2")
+    return F.when(~xml_text.rlike(_MORE_AFTER_EMPTY_ROOT), marked).otherwise("")
 
 
 def _parsed(exports: DataFrame) -> DataFrame:
     """The exports with their ``expanded`` text, their ``page`` elements and the parser's fault."""
     schema = f"page array<struct<{PAGE_SCHEMA}>>, {FAULT} string"
-    document = F.from_xml(_case_sensitive(_sealed(F.col("expanded"))), schema, XML_OPTIONS)
+    document = F.from_xml(_strict(F.col("expanded")), schema, XML_OPTIONS)
     expanded = exports.withColumn("expanded", with_entities_expanded(F.col("xml_text")))
     # Behind a generator, a document is parsed once however often later steps look at it.
     return expanded.select("*", F.inline(F.array(document)))
