@@ -58,7 +58,7 @@ def japan_estimates(catalogue: DataFrame, shrinkage: float = 2.0) -> DataFrame:
         FeatureHasher(inputCols=list(NAMES), outputCol="names", numFeatures=NAME_BUCKETS),
         VectorAssembler(inputCols=[*terms, "names"], outputCol="features"),
         LinearRegression(
-            regParam=shrinkage / max(training.count(), 1), standardization=False, maxIter=50
+            regParam=shrinkage / max(training.count(), 1), standardization=False, tol=1e-4
         ),
     ]
     label = _logarithm("jp_sales").alias("label")
