@@ -24,7 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_TOKEN = np.iinfo(np.int32).max
 _ENCODED_SLICE_BYTES = 4 << 20
-_LEAVES_IN_STEP = 1 << 16
+_PIECES_IN_STEP = 1 << 12
+_LEAVES_IN_STEP = 1 << 20
 
 
 class _SegmentTrees:
@@ -121,7 +122,7 @@ class ByteTokenizer:
         widths = 1 << np.frexp(lengths)[1].astype(np.int64)
         for width in np.unique(widths).tolist():
             members = np.flatnonzero((widths == width) & (whole == _NO_TOKEN))
-            in_step = max(1, _LEAVES_IN_STEP // width)
+            in_step = min(_PIECES_IN_STEP, max(1, _LEAVES_IN_STEP // width))
             for first in range(0, len(members), in_step):
                 rows = members[first : first + in_step]
                 source = ranges(starts[rows], lengths[rows])
