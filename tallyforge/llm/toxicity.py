@@ -19,7 +19,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import list_array, owners, row_sums
+from tallyforge.llm.arrays import list_array, row_sums
 from tallyforge.llm.summaries import bounded_sample, count_buckets
 from tallyforge.llm.texts import clean_text, code_points, map_texts
 from tallyforge.sources.scratch import materialize
@@ -34,31 +34,38 @@ _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 17
+_STRETCH = 1 << 18
 _ROWS_PER_FITTING_TASK = 10_000
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per length: the bucket of the n-gram at each position, its first and its last text."""
-    blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    padded = pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, nothing)
-    characters, bounds = code_points(padded)
-    owner = owners(bounds)
+def _grams(characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length of n-grams, with the bucket of the one that starts at each position."""
     hashes = characters * _HASH_MULTIPLIER
     for length in range(2, _GRAM_LENGTHS.stop):
         hashes = ((hashes ^ hashes >> 15)[:-1] + characters[length - 1 :]) * _HASH_MULTIPLIER
         if length in _GRAM_LENGTHS:
-            yield hashes >> 32 - _BUCKET_BITS, owner[: len(hashes)], owner[length - 1 :]
+            yield length, hashes >> (32 - _BUCKET_BITS)
 
 
 def _present(texts: pa.Array, wanted: np.ndarray, repeats: int) -> tuple[np.ndarray, np.ndarray]:
-    """The wanted buckets of each text's n-grams, up to ``repeats`` times, and the texts' bounds."""
-    found = []
-    for buckets, first_text, last_text in _grams(texts):
-        keep = np.flatnonzero(wanted.take(buckets) & (first_text == last_text))
-        found.append(first_text[keep] << _BUCKET_BITS | buckets[keep])
-    pairs = np.sort(np.concatenate(found))
-    pairs = np.append(pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]])
-    return pairs & _BUCKETS - 1, np.searchsorted(pairs, np.arange(len(texts) + 1) << _BUCKET_BITS)
+    """The wanted buckets of each text's n-grams, up to ``repeats`` times, and the texts' bounds.
+
+    Surplus repeats go after every stretch of characters, so a long text piles none of them up.
+    """
+    blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    padded = pc.binary_join_element_wise(blank, pc.utf8_lower(texts), blank, nothing)
+    characters, bounds = code_points(padded)
+    pairs = np.zeros(0, np.int64)
+    for offset in range(0, len(characters), _STRETCH):
+        found = [pairs]
+        for length, buckets in _grams(characters[offset : offset + _STRETCH + _GRAM_LENGTHS.stop]):
+            starts = np.flatnonzero(wanted.take(buckets[:_STRETCH]))
+            owner = np.searchsorted(bounds, offset + starts, "right") - 1
+            is_whole = offset + starts + length <= bounds[owner + 1]
+            found.append((owner << _BUCKET_BITS | buckets[starts])[is_whole])
+        pairs = np.sort(np.concatenate(found))
+        pairs = np.append(pairs[:repeats], pairs[repeats:][pairs[repeats:] != pairs[:-repeats]])
+    return pairs % _BUCKETS, np.searchsorted(pairs, np.arange(len(texts) + 1) << _BUCKET_BITS)
 
 
 def log_count_ratios(examples: DataFrame, smoothing: float = 10.0) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def test_ratios_count_an_ngram_once_per_text(spark):
     assert np.sort(ratios[ratios != 0]) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 10**6])
+def test_features_are_the_saturated_ngram_counts_however_texts_are_cut(monkeypatch, stretch):
+    monkeypatch.setattr(toxicity, "_STRETCH", stretch)
+    texts = ["abababababab", "", "é", "no way"]
+    buckets, bounds = toxicity._present(pa.array(texts), np.ones(2**20, bool), 4)
+    for text, own in zip(texts, np.split(buckets, bounds[1:-1]), strict=True):
+        grams = [f" {text} "[i : i + n] for n in (3, 4, 5) for i in range(len(text) + 3 - n)]
+        expected = [min(count, 4) for count in Counter(grams).values()]
+        assert sorted(Counter(own).values()) == sorted(expected)
+
+
 def test_an_insult_is_noticed_anywhere_and_odd_rows_are_scored(spark):
     rows = [
         (f"{prose(n, 30)} {'grubwit' * (n % 5 == 0)} {prose(-n, 30)}", int(n % 5 == 0))
