@@ -39,9 +39,9 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
     first = ranges(bounds[:-1], counts)
     after = first + np.repeat(np.minimum(lengths, width), counts)
-    spans = zip(offsets[first].tolist(), (offsets[after] - 1).tolist(), strict=True)
-    hashes = [xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans]
-    return np.array(hashes, "<u8"), counts
+    spans = zip(memoryview(offsets[first]), memoryview(offsets[after] - 1), strict=True)
+    hashes = (xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans)
+    return np.fromiter(hashes, np.uint64, len(first)), counts
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
