@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.operators.partitioning import task_count
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, with null as a key like any other.
@@ -16,3 +18,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def salt(rows: DataFrame, *identity: Column | str) -> Column:
+    """A number that deals rows evenly, by their identity, to as many lanes as there are tasks."""
+    return F.pmod(F.xxhash64(*identity), F.lit(task_count(rows.sparkSession)))
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str, how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` that splits every key over all tasks without relying on adaptive execution.
+
+    A row of the table is repeated only for the lanes in which its key occurs, so rare keys cost no
+    copies. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", salt(rows, identity))
+    lanes = lookup(salted.select(*keys, "_salt").distinct(), table, keys)
+    return lookup(salted, lanes, [*keys, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tallyforge.operators import graph
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import lookup, salted_lookup
 from tallyforge.operators.linear import solve_systems
 from tallyforge.operators.metrics import area_under_roc
 from tallyforge.operators.ordered import OrderedGroups
@@ -225,3 +225,12 @@ def test_systems_are_solved_alike_in_tasks_and_with_joins(spark, max_task_terms)
     schema = "key string, row int, column int, coefficient double, constant double"
     solved = solve_systems(spark.createDataFrame(terms, schema), ["key"], max_task_terms)
     assert_same_rows(solved, expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_one(spark, how):
+    rows = spark.range(500).selectExpr("id", "nullif(if(id % 2 = 0, 0, id % 9), 3) AS key")
+    names = spark.createDataFrame([(0, "a"), (None, "b"), (1, "c"), (99, "d")], ["key", "name"])
+    assert_same_rows(
+        salted_lookup(rows, names, ["key"], "id", how), lookup(rows, names, ["key"], how)
+    )
