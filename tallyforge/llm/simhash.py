@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from tallyforge.llm.arrays import ranges
 from tallyforge.llm.texts import NON_BLANK, flat_bytes, map_texts, split_words
 from tallyforge.operators.graph import component_roots
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import salted_lookup
 from tallyforge.operators.partitioning import task_count
 from tallyforge.operators.ranking import one_per_key
 from tallyforge.sources.scratch import materialize
@@ -102,12 +102,13 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     )
 
 
-def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add to each row the smallest fingerprint that its ``fingerprint`` leads to: its ``group``."""
-    prints = materialize(prints, "fingerprints")
-    pairs = materialize(links(prints, max_distance), "fingerprint-links")
-    roots = component_roots(pairs).toDF("fingerprint", "group")
-    joined = lookup(prints, roots, ["fingerprint"], "left")
+def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Per ``fingerprint``: its smallest ``key``, and as ``group`` the lowest that it leads to."""
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "classes")
+    pairs = materialize(links(classes, max_distance), "fingerprint-links")
+    joined = classes.join(
+        component_roots(pairs).toDF("fingerprint", "group"), "fingerprint", "left"
+    )
     return joined.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
@@ -128,9 +129,11 @@ def near_duplicate_groups(
     prints = docs.select(
         F.col(key).alias("key"), fingerprint(text, shingle_words).alias("fingerprint")
     )
-    grouped = _grouped(prints, max_distance)
-    smallest = grouped.groupBy("group").agg(F.min("key").alias("component_id"))
-    named = lookup(grouped, smallest, ["group"])
+    prints = materialize(prints, "fingerprints")
+    classes = materialize(_classes(prints, max_distance), "grouped-classes")
+    smallest = classes.groupBy("group").agg(F.min("key").alias("component_id"))
+    components = salted_lookup(classes.drop("key"), smallest, ["group"], "fingerprint")
+    named = salted_lookup(prints, components, ["fingerprint"], "key")
     return named.select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
@@ -152,6 +155,7 @@ def drop_near_duplicates(
         F.xxhash64(text).alias("text_hash"),
     ).alias("identity")
     prints = docs.select(identity, fingerprint(text, shingle_words).alias("fingerprint"))
-    kept = _grouped(prints, max_distance).groupBy("group").agg(F.min("identity").alias("identity"))
+    classes = _classes(prints.toDF("key", "fingerprint"), max_distance)
+    kept = classes.groupBy("group").agg(F.min("key").alias("identity"))
     distinct = one_per_key(docs.select(identity, F.struct("*").alias("row")), ["identity"])
     return distinct.join(kept, "identity", "left_semi").select("row.*")

@@ -15,12 +15,12 @@ from operator import itemgetter
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyforge.llm.blocks import BlockWriter, map_rows, open_input, read_block
 from tallyforge.llm.capture_index import BLOCK_LINES, CAPTURE, CaptureIndex
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import lookup, salt, salted_lookup
 from tallyforge.operators.partitioning import task_count
 from tallyforge.operators.ranking import one_per_key
 from tallyforge.sources.filesystem import qualified
@@ -94,19 +94,23 @@ def _parse_record(record: bytes) -> dict:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` (page_id, url) that a page revisits, or null.
 
-    Payloads are compared by SHA-256, since SHA-1 collisions can be made. Small ones join under
-    their page's id, so they match nothing and do not pile up on one key.
+    Payloads are compared by SHA-256, since SHA-1 collisions can be made. The copies of a payload
+    are dealt to lanes, so however many there are, all tasks share them.
     """
     is_large = F.length("payload") >= min_revisit_bytes
-    content = F.when(is_large, F.sha2("payload", 256)).otherwise(F.col("page_id").cast("string"))
-    page, keyed = F.struct("page_id", "url"), pages.withColumn("content", content)
+    content = F.when(is_large, F.sha2("payload", 256))
+    keyed = pages.withColumns({"content": content, "lane": salt(pages, "page_id", "url")})
+    page, all_lanes = F.struct("page_id", "url"), Window.partitionBy("content")
     originals = (
         keyed.where(is_large)
-        .groupBy("content")
-        .agg(F.max(page).alias("original"), F.count("*").alias("copies"))
+        .groupBy("content", "lane")
+        .agg(
+            F.max(F.max(page)).over(all_lanes).alias("original"),
+            F.sum(F.count("*")).over(all_lanes).alias("copies"),
+        )
         .where("copies > 1")
     )
-    joined = lookup(keyed, materialize(originals, "originals"), ["content"], "left")
+    joined = lookup(keyed, materialize(originals, "originals"), ["content", "lane"], "left")
     original = F.when(F.col("original") != page, F.col("original")).alias("original")
     return joined.select(*pages.columns, original)
 
@@ -199,7 +203,7 @@ class WebArchive:
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
     """Give revisits the ``inherited`` columns of their responses, and add ``original_page_id``.
 
-    These are null if the response is not among the records, which are read three times.
+    These are null if the response is not among the records, which are read several times.
     """
     responses = records.where(F.col("record_type") == "response")
     sources = one_per_key(responses, ["record_id"]).select(
@@ -208,5 +212,5 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
         *inherited,
     )
     revisits = records.where(F.col("record_type") == "revisit").drop(*inherited)
-    resolved = lookup(revisits, sources, ["refers_to"], "left")
+    resolved = salted_lookup(revisits, sources, ["refers_to"], "record_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)

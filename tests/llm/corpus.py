@@ -37,6 +37,13 @@ SCHEMAS = {
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
 }
 
+# Settings under which every join shuffles and Spark splits no hot key by itself.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tus", "ve", "on", "da", "shi", "pe", "ur", "na"]
 _WORDS = [first + second for first in _SYLLABLES for second in ["", *_SYLLABLES]]
 

@@ -1,6 +1,7 @@
 """SimHash against a plain computation and a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyforge.llm import queries, simhash
-from tests.llm.corpus import ODD_TEXTS, blank_words, documents, prose, read_rows, write_corpus
+from tallyforge.session import settings
+from tests.llm.corpus import (
+    AS_IF_LARGE,
+    ODD_TEXTS,
+    blank_words,
+    documents,
+    prose,
+    read_rows,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 
@@ -77,3 +87,12 @@ def test_null_keys_repeated_rows_and_clashing_columns(spark):
     assert_same_rows(groups, [*[(5, 5)] * 3, (None, 5), *[(None, None)] * 2, (7, 6), (6, 6)])
     kept = [(5, a), (None, b), (5, c), (6, "")]
     assert_same_rows(simhash.drop_near_duplicates(docs), [(*row, "x", "x", "x") for row in kept])
+
+
+def test_a_huge_group_of_copies_is_shared_by_several_tasks(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 99 = 1, id, 0) AS text")
+    with settings(spark, AS_IF_LARGE):
+        groups = simhash.near_duplicate_groups(docs).withColumn("task", F.spark_partition_id())
+        shares = Counter(row.task for row in groups.collect() if row.component_id == 0)
+    assert shares.total() == docs.where("text = 0").count()
+    assert max(shares.values()) < 0.4 * shares.total()

@@ -11,7 +11,7 @@ from tallyforge.llm import queries, sql
 from tallyforge.llm.capture_index import url_key
 from tallyforge.llm.warc import WebArchive, resolve_revisits
 from tallyforge.session import settings
-from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
+from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, prose, write_corpus
 from tests.support import assert_same_rows, run_sql
 
 HOT_URL = "http://hot.example/"
@@ -121,6 +121,19 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
         written.write(table)
 
 
+def test_several_tasks_write_the_revisits_of_one_payload(spark, tmp_path):
+    html = "repeat(string(if(id % 99 = 1, id, 0)), 1000) AS html"
+    table = spark.range(6000).selectExpr(
+        "id AS page_id", "concat('a.example/', id) AS url", html
+    )
+    written = WebArchive(spark, str(tmp_path))
+    with settings(spark, AS_IF_LARGE):
+        written.write(table)
+    revisits = written.index.captures_of(table).where("record_type = 'revisit'")
+    shares = [row["count"] for row in revisits.groupBy("filename").count().collect()]
+    assert sum(shares) == table.where("page_id % 99 != 1").count() - 1 > 2 * max(shares)
+
+
 def test_the_query_matches_sql(unusual_session, sample_dir, tmp_path):
     for folder in (sample_dir, write_corpus(tmp_path, pages=PAGES)):
         assert_same_rows(
