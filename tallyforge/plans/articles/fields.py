@@ -141,20 +141,19 @@ class _Field:
         return members or _own_text(element)
 
     def within(self, parent: Element) -> list | dict | str | None:
-        elements = [parent] if self.tag == OWN_TEXT else [
-            each for each in parent if each.tag == self.tag
-        ]
+        if self.tag == OWN_TEXT:
+            return _own_text(parent)
+        elements = [each for each in parent if each.tag == self.tag]
         if not elements:
             return None
         return list(map(self.content, elements)) if self.repeats else self.content(elements[0])
 
     def typed(self, texts: Column) -> Column:
         def one(text: Column) -> Column:
-            if members := [
-                child.typed(text[name]).alias(name) for name, child in self.children.items()
-            ]:
-                return F.when(text.isNotNull(), F.struct(*members))
-            return PARSERS[self.kind](text) if self.kind in PARSERS else text
+            if not self.children:
+                return PARSERS[self.kind](text) if self.kind in PARSERS else text
+            members = [child.typed(text[name]).alias(name) for name, child in self.children.items()]
+            return F.when(text.isNotNull(), F.struct(*members))
 
         return F.transform(texts, one) if self.repeats else one(texts)
 
@@ -183,7 +182,7 @@ def inferred_pages(
 ) -> DataFrame:
     """One row per page, with a typed and nested column for everything in its ``element_profile``.
 
-    An absent element is null, and an empty one is '' if it holds text. Elements in ``expected``
+    An absent element is null, and an empty one is '' in a text column. Elements in ``expected``
     stay text unless they were inferred to have the type named there. Text beside child elements
     goes to a member ``#text``, and names that differ only in case are numbered, as in ``ID#2``.
     """

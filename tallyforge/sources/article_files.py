@@ -38,7 +38,7 @@ def _chunks(pieces: DataFrame, size: int) -> DataFrame:
             joined = xml_cuts.chunks(map(itemgetter("piece"), rows), block == 0, size)
             for number, chunk in enumerate(joined):
                 name = {"file_path": file, "block": block, "number": number}
-                yield pa.RecordBatch.from_pylist([name | chunk | {"prolog": chunk["prolog"] or ""}])
+                yield pa.RecordBatch.from_pylist([name | chunk])
 
     return pieces.mapInArrow(join, f"{_CHUNK_COLUMNS}, text string, effects string, prolog string")
 

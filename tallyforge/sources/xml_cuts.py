@@ -70,13 +70,12 @@ def chunks(pieces: Iterable[str], starts_file: bool, size: int) -> Iterator[dict
 
     def described(text: str) -> dict:
         effects = {opener: Place(opener).after(text) for opener in _OPENERS}
-        return {
-            "text": text,
-            "effects": json.dumps(effects),
-            "prolog": _prolog(text) if starts_file else None,
-        }
+        prolog = _prolog(text) if starts_file else None
+        return {"text": text, "effects": json.dumps(effects), "prolog": prolog or ""}
 
-    pending, length = [] if starts_file else [""], 0
+    # An empty first piece makes a chunk begin with the mark that the scan took out.
+    pending = [] if starts_file else [""]
+    length = 0
     for piece in pieces:
         if length > size and (not starts_file or _prolog(PAGE_START.join(pending)) is not None):
             yield described(PAGE_START.join(pending))
