@@ -3,7 +3,8 @@
 Patterns with validity checks find the plain cases. A character-level bidirectional LSTM with CRF
 transitions adds what they miss, such as a number with a typo or an address written with "[at]". It
 reads every text in overlapping windows, and the spans of all windows of a text are reconciled into
-the non-overlapping set with the most evidence.
+the non-overlapping set with the most evidence. A span that lacks the essentials of its kind is
+dropped, which keeps text unlike any seen in training from being masked.
 """
 
 from bisect import bisect_right
@@ -19,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from tallyforge.llm.arrays import bounds_of, list_array, owners, ranges
 from tallyforge.llm.lstm_crf import LstmCrf
-from tallyforge.llm.pii_patterns import KINDS, Span, pattern_spans
+from tallyforge.llm.pii_patterns import KINDS, Span, could_be, pattern_spans
 from tallyforge.llm.summaries import bounded_sample
 from tallyforge.llm.texts import clean_text, code_points, map_texts
 
@@ -152,8 +153,12 @@ def _all_spans(text: str, tagged: list[Span]) -> list[tuple[Span, bool]]:
     covered = np.zeros(len(text) if tagged else 0, bool)
     for span in certain:
         covered[span.start : span.end] = True
-    trimmed = (_without_blanks(text, span) for span in tagged)
-    added = [(span, False) for span in trimmed if not covered[span.start : span.end].all()]
+    added = [
+        (span, False)
+        for span in (_without_blanks(text, each) for each in tagged)
+        if could_be(span.kind, text[span.start : span.end])
+        and not covered[span.start : span.end].all()
+    ]
     return sorted([(span, True) for span in certain] + added)
 
 

@@ -19,7 +19,7 @@ from tallyforge.llm.texts import clean_text
 EXAMPLES = 6000
 
 # In a form, 9 is a digit, O a number up to 255, X a hexadecimal digit, A a letter or digit, W a
-# word and T the end of a domain.
+# word, T the end of a domain and R a run of one character.
 FORMS = {
     "email": (
         "W@W.T",
@@ -69,6 +69,13 @@ LOOK_ALIKES = (
     "99:99:99",
     "@W",
     "W.T",
+    "W.W.W",
+    "W.W.W.W",
+    "W_W",
+    "W_W_99.W",
+    "W(W)",
+    "R",
+    "RR",
     "https://W.W.T/W/999",
     "W-W",
     "W9",
@@ -95,6 +102,7 @@ def _fill(form: str, words: list[str], draw: random.Random) -> str:
         "O": lambda: str(draw.randrange(256)),
         "X": lambda: f"{draw.randrange(16):x}",
         "A": lambda: draw.choice(string.ascii_lowercase + string.digits),
+        "R": lambda: draw.choice("x.-=_\N{CJK UNIFIED IDEOGRAPH-5B57}") * draw.randint(3, 60),
         "W": word,
         "T": lambda: draw.choice(_DOMAIN_ENDS),
     }
@@ -106,7 +114,7 @@ def planted_example(excerpt: str, draw: random.Random) -> dict:
     words = re.findall(r"[^\W\d_]{2,14}", excerpt)
     parts = [(None, "", word, "") for word in excerpt.split(" ") if word]
     for _ in range(draw.randint(1, 5)):
-        kind = draw.choice([*FORMS, None, None, None])
+        kind = draw.choice([*FORMS, None, None, None, None])
         value = _fill(draw.choice(FORMS[kind] if kind else LOOK_ALIKES), words, draw)
         before = draw.choice('<"=:') if draw.random() < 0.1 else ""
         after = draw.choice('.,,;:!?)>"*#$%&|') * draw.choice((0, 0, 0, 0, 1, 1, 2, 3))
@@ -131,9 +139,8 @@ def planted_examples(
     whole = clean_text(text)
     last_start = F.greatest(F.length(whole) - _EXCERPT_CHARACTERS, F.lit(0))
     start = F.pmod(F.hash(whole), last_start + 1) + 1
-    sample = bounded_sample(
-        docs.select(F.substring(whole, start, _EXCERPT_CHARACTERS)).toDF("text"), count
-    )
+    excerpt = F.substring(whole, start, _EXCERPT_CHARACTERS).alias("text")
+    sample = bounded_sample(docs.select(excerpt), count)
     excerpts = [re.sub(r"\S*[0-9@]\S*", "", row.text) for row in sample.collect()] or [""]
     draw = random.Random(seed)
     examples = [planted_example(excerpts[n % len(excerpts)], draw) for n in range(count)]

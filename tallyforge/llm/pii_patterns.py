@@ -43,6 +43,18 @@ _RULES = (
     (regex.compile(r"[0-9](?:[\x20-]?[0-9]++)++"), _is_card),
     (regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone),
 )
+# What a value of each kind contains however it is written.
+_ESSENTIALS = (
+    regex.compile(r"(?i)@|\bat\b"),
+    regex.compile(r"\A(?:\D*+\d){4}|::"),
+    regex.compile(r"\A(?:\D*+\d){12}"),
+    regex.compile(r"\A(?:\D*+\d){7}"),
+)
+
+
+def could_be(kind: int, value: str) -> bool:
+    """Whether a text has the at sign, or the number of digits, that the kind cannot do without."""
+    return bool(_ESSENTIALS[kind].search(value))
 
 
 def pattern_spans(text: str) -> list[Span]:
