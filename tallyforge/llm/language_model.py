@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import row_sums
-from tallyforge.llm.ngram_counts import CHUNK_BYTES, Chunk, Part, stored_chunks, stored_counts
+from tallyforge.llm.ngram_counts import (
+    CHUNK_BYTES,
+    FAN_OUT,
+    Chunk,
+    Part,
+    stored_chunks,
+    stored_counts,
+)
 from tallyforge.llm.texts import clean_text
 
 ORDER = 3
@@ -149,6 +156,7 @@ def score_corpus(
     text: str = "text",
     order: int = ORDER,
     chunk_bytes: int = CHUNK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> ScoredCorpus:
     """Learn from all documents for which ``training`` is true, and score every document.
 
@@ -160,7 +168,7 @@ def score_corpus(
     A text of any length is scored whole, and a null or empty one is just the end token. Repeated
     rows each count and each get a row, null keys are carried along, and a null ``training`` is
     false. Without training documents every score is 0. Other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. ``chunk_bytes`` and ``fan_out`` shape the shuffles and change no score.
     """
     if not 1 <= order <= 4:
         raise ValueError(f"the order must lie from 1 to 4, not {order}")
@@ -174,7 +182,7 @@ def score_corpus(
     for row in chunks.groupBy("part").agg(F.sum(F.size("lengths")), F.sum("size")).collect():
         sizes[row.part] = row[1:]
     retained, counted, (_, all_tokens) = sizes.cumsum(axis=0).tolist()
-    counts = {n: stored_counts(chunks, n, all_tokens) for n in range(order, 0, -1)}
+    counts = {n: stored_counts(chunks, n, all_tokens, fan_out) for n in range(order, 0, -1)}
     vocabulary = counts[1].agg(F.sum("distinct")).first()[0] or 0
 
     deleted, everything = chunks.where(F.col("part") == Part.DELETED.value), chunks

@@ -2,18 +2,26 @@
 
 The corpus is stored as chunks of about a million tokens. Each chunk sends its distinct n-grams and
 their local counts, as arrays, to shards that own a range of hashes each. A shard adds the counts up
-and answers every chunk in the order in which it asked. A frequent n-gram thus reaches its shard
-once per chunk, and no table of counts is broadcast or pruned. N-grams are known by a 64-bit hash.
+and answers every chunk in the order in which it asked. No table of counts is broadcast or pruned.
+N-grams are known by a 64-bit hash.
+
+Nobody writes to more than ``FAN_OUT`` receivers. Where there are more shards than that, requests
+pass through relays, each of which adds up a range of hashes for some chunks and asks on their
+behalf. So the arrays stay long, and even the commonest n-gram reaches its shard only a few thousand
+times, however large the corpus. One level of relays is enough for about 150 TB of text.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +33,14 @@ from tallyforge.session import settings
 from tallyforge.sources.scratch import materialize
 
 CHUNK_BYTES = 6 << 20
+FAN_OUT = 4096
 
 _SHARD_TOKENS = 1_500_000
 _BEGIN, _END = np.uint64(1), np.uint64(2)
+_REQUEST = "receiver int, sender bigint, part tinyint, grams array<bigint>, counts array<{}>"
+_ANSWER = (
+    "receiver int, sender bigint, distinct bigint, counts array<bigint>, retained array<bigint>"
+)
 # Small batches for Python, and shuffle files that go as soon as their result is stored.
 _FRUGAL = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -135,78 +148,144 @@ def _chunk_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _requests(chunks: DataFrame, order: int, shards: int) -> DataFrame:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in Chunk.all_of(batches):
-            grams, counts = np.unique(chunk.grams(order), return_counts=True)
-            owner = ((grams >> 32) * shards >> 32).view(np.int64)
-            bounds = np.flatnonzero(np.diff(owner, prepend=-1, append=shards))
-            yield pa.record_batch(
-                {
-                    "shard": owner[bounds[:-1]].astype(np.int32),
-                    "chunk": np.full(len(bounds) - 1, chunk.row["chunk"]),
-                    "part": np.full(len(bounds) - 1, chunk.row["part"], np.int8),
-                    "grams": list_array(grams.view(np.int64), bounds),
-                    "counts": list_array(counts.astype(np.int32), bounds),
-                }
-            )
-
-    schema = "shard int, chunk bigint, part tinyint, grams array<bigint>, counts array<int>"
-    return chunks.drop("keys").mapInArrow(ask, schema)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Answer a shard's requests. The first answer also tells how many n-grams the shard counted."""
-    lengths, parts = pc.list_value_length(requests["grams"]).to_numpy(), requests["part"].to_numpy()
-    distinct, place = np.unique(pc.list_flatten(requests["grams"]).to_numpy(), return_inverse=True)
-    local, part = pc.list_flatten(requests["counts"]).to_numpy(), np.repeat(parts, lengths)
-    totals, retained = (
-        np.bincount(place, local * (part <= last), len(distinct)).astype(np.int64)
-        for last in (Part.DELETED, Part.RETAINED)
-    )
-    deleted_bounds = bounds_of(lengths * (parts == Part.DELETED))
-    return pa.table(
-        {
-            "shard": requests["shard"],
-            "chunk": requests["chunk"],
-            "distinct": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
-            "counts": list_array(totals[place], bounds_of(lengths)),
-            "retained": list_array(retained[place[part == Part.DELETED]], deleted_bounds),
-        }
-    )
+@dataclass(frozen=True)
+class _Hop:
+    """One step towards the shards. Every run of ``lanes`` shards is served by as many receivers.
+
+    With one lane, the receivers are the shards themselves.
+    """
+
+    shards: int
+    fan_out: int
+    lanes: int
+
+    @classmethod
+    def first(cls, shards: int, max_fan_out: int) -> "_Hop":
+        """The first of the fewest hops, all equally wide, that reach every shard."""
+        hops = next(n for n in count(1) if max_fan_out**n >= shards)
+        fan_out = min(math.ceil(shards ** (1 / hops)), max_fan_out)
+        return cls(shards, fan_out, fan_out ** (hops - 1))
+
+    def following(self) -> "_Hop":
+        """The hop that the receivers of this one take."""
+        return replace(self, lanes=self.lanes // self.fan_out)
+
+    def requests(self, sender: int, part: int, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Sorted distinct n-grams and their counts, divided among receivers in rising order."""
+        shard = ((grams >> 32) * self.shards >> 32).view(np.int64)
+        lane = xxhash.xxh3_64_intdigest(sender.to_bytes(8)) % self.lanes
+        receiver = shard // self.lanes * self.lanes + lane
+        bounds = np.flatnonzero(np.diff(receiver, prepend=-1, append=-1))
+        return pa.table(
+            {
+                "receiver": receiver[bounds[:-1]].astype(np.int32),
+                "sender": np.full(len(bounds) - 1, sender),
+                "part": np.full(len(bounds) - 1, part, np.int8),
+                "grams": list_array(grams.view(np.int64), bounds),
+                "counts": list_array(counts, bounds),
+            }
+        )
+
+
+class _Inbox:
+    """The requests of one receiver, and the sorted distinct ``grams`` that they ask for."""
+
+    def __init__(self, requests: pa.Table):
+        self._requests = requests
+        self._lengths = pc.list_value_length(requests["grams"]).to_numpy()
+        self._part = np.repeat(requests["part"].to_numpy(), self._lengths)
+        asked = pc.list_flatten(requests["grams"]).to_numpy().view(np.uint64)
+        self.grams, self._place = np.unique(asked, return_inverse=True)
+
+    def totals(self, last: Part) -> np.ndarray:
+        """The count of each n-gram over the parts up to the ``last``."""
+        local = pc.list_flatten(self._requests["counts"]).to_numpy()
+        return np.bincount(self._place, local * (self._part <= last)).astype(np.int64)
+
+    def answers(self, distinct: int, counts: np.ndarray, retained: np.ndarray) -> pa.Table:
+        """Each request's share of the counts of ``grams``; only deleted parts get retained ones.
+
+        ``distinct`` goes to the smallest sender. A task that is run again gets its requests in
+        another order, and must not move that number to a sender whose answers are already stored.
+        """
+        senders = self._requests["sender"].to_numpy()
+        deleted = self._place[self._part == Part.DELETED]
+        deleted_lengths = self._lengths * (self._requests["part"].to_numpy() == Part.DELETED)
+        return pa.table(
+            {
+                "receiver": self._requests["receiver"],
+                "sender": senders,
+                "distinct": distinct * (senders == senders.min()),
+                "counts": list_array(counts[self._place], bounds_of(self._lengths)),
+                "retained": list_array(retained[deleted], bounds_of(deleted_lengths)),
+            }
+        )
+
+
+def _in_order(answers: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    """What one sender was told: ``distinct``, and both counts in the order of its n-grams."""
+    answers = answers.sort_by("receiver")
+    flat = (pc.list_flatten(answers[name]).to_numpy() for name in ("counts", "retained"))
+    return pc.sum(answers["distinct"]).as_py(), *flat
+
+
+def _answer_as_shard(requests: pa.Table) -> pa.Table:
+    inbox = _Inbox(requests)
+    counts = inbox.totals(Part.DELETED)
+    return inbox.answers(np.count_nonzero(counts), counts, inbox.totals(Part.RETAINED))
+
+
+def _answer_as_relay(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Inbox(requests).answers(*_in_order(answers))
+
+
+def _answers(requests: DataFrame, hop: _Hop) -> DataFrame:
+    """One answer to each request of a hop, from the shards or by way of relays."""
+    tasks = task_count(requests.sparkSession)
+    if hop.lanes == 1:
+        by_shard = requests.repartitionById(tasks, "receiver").groupBy("receiver")
+        return by_shard.applyInArrow(_answer_as_shard, _ANSWER)
+    onward = hop.following()
+
+    def forward(received: pa.Table) -> pa.Table:
+        inbox, relay, part = _Inbox(received), received["relay"][0], received["part"][0]
+        counts = inbox.totals(Part.UNCOUNTED)
+        return onward.requests(relay.as_py(), part.as_py(), inbox.grams, counts)
+
+    # A relay serves a single part, so that it can ask just as a chunk does.
+    number = F.col("receiver").cast("bigint") * len(Part) + F.col("part")
+    by_relay = requests.withColumn("relay", number).repartition(tasks, "relay").groupBy("relay")
+    answers = _answers(by_relay.applyInArrow(forward, _REQUEST.format("bigint")), onward)
+    return by_relay.cogroup(answers.groupBy("sender")).applyInArrow(_answer_as_relay, _ANSWER)
 
 
 def _gather(answers: pa.Table) -> pa.Table:
-    """Put a chunk's answers back into the order of its n-grams."""
-    answers = answers.sort_by("shard")
-    packed = {
-        name: [_pack(pc.list_flatten(answers[name]).to_numpy())] for name in ("counts", "retained")
-    }
-    return pa.table(
-        {"chunk": answers["chunk"][:1], "distinct": [pc.sum(answers["distinct"])], **packed}
-    )
+    distinct, counts, retained = _in_order(answers)
+    packed = {"counts": [_pack(counts)], "retained": [_pack(retained)]}
+    return pa.table({"chunk": answers["sender"][:1], "distinct": [distinct], **packed})
 
 
-def stored_counts(chunks: DataFrame, order: int, tokens: int) -> DataFrame:
+def stored_counts(chunks: DataFrame, order: int, tokens: int, fan_out: int = FAN_OUT) -> DataFrame:
     """Per chunk: ``counts_<order>``, and for deleted chunks ``retained_<order>``.
 
     The column ``distinct`` adds up to the number of different n-grams that were counted.
     ``tokens`` is the size of all chunks together, from which the number of shards follows.
     """
+    if fan_out < 2:
+        raise ValueError(f"the fan-out must be at least 2, not {fan_out}")
     spark = chunks.sparkSession
     tasks = task_count(spark)
-    shards = tasks * (tokens // (tasks * _SHARD_TOKENS) + 1)
-    heading = "chunk bigint, distinct bigint"
-    gathered = (
-        _requests(chunks, order, shards)
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(
-            _answer, f"shard int, {heading}, counts array<bigint>, retained array<bigint>"
-        )
-        .groupBy("chunk")
-        .applyInArrow(_gather, f"{heading}, counts binary, retained binary")
-    )
+    hop = _Hop.first(tasks * (tokens // (tasks * _SHARD_TOKENS) + 1), fan_out)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in Chunk.all_of(batches):
+            grams, counts = np.unique(chunk.grams(order), return_counts=True)
+            sender, part = chunk.row["chunk"], chunk.row["part"]
+            yield from hop.requests(sender, part, grams, counts.astype(np.int32)).to_batches()
+
+    requests = chunks.drop("keys").mapInArrow(ask, _REQUEST.format("int"))
+    schema = "chunk bigint, distinct bigint, counts binary, retained binary"
+    gathered = _answers(requests, hop).groupBy("sender").applyInArrow(_gather, schema)
     with settings(spark, _FRUGAL):
         stored = materialize(gathered, f"{order}-gram-counts")
     return stored.withColumnsRenamed({name: f"{name}_{order}" for name in ("counts", "retained")})
