@@ -3,10 +3,13 @@
 A text is split into pieces by a pattern. Within a piece, the adjacent pair of parts with the lowest
 rank merges, the leftmost on a tie, until no pair is a token. A segment tree over the byte positions
 holds that pair at its root, and a merge updates three leaves, so a piece of n bytes takes
-O(n log n). Each task encodes only the distinct pieces of a slice of texts, all in step.
+O(n log n). Each task encodes only the distinct pieces of a slice of texts. They merge in step while
+there are many, and the last few are finished one by one.
 """
 
 import base64
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -24,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_TOKEN = np.iinfo(np.int32).max
 _ENCODED_SLICE_BYTES = 4 << 20
+_FEWEST_IN_STEP = 8
 _PIECES_IN_STEP = 1 << 12
 _LEAVES_IN_STEP = 1 << 20
 
@@ -39,6 +43,8 @@ class _SegmentTrees:
         for _ in range(width.bit_length() - 1):
             below = self.levels[-1]
             self.levels.append(np.minimum(below[::2], below[1::2]))
+        # Single elements are reached several times faster through a view.
+        *self._below_roots, self._roots = map(memoryview, self.levels)
 
     def minima(self) -> tuple[np.ndarray, np.ndarray]:
         """The lowest rank and its leaf, for each row that still has a rank."""
@@ -55,6 +61,31 @@ class _SegmentTrees:
             nodes = nodes >> 1
         self.levels[-1][nodes] = values
 
+    def successive_minima(self) -> Iterator[tuple[int, int]]:
+        """Row by row, the lowest rank and its leaf, for as long as updates leave the row one."""
+        for row in np.flatnonzero(self.levels[-1] < _NO_TOKEN << 32).tolist():
+            while (root := self._roots[row]) >> 32 != _NO_TOKEN:
+                yield root >> 32, root & 0xFFFFFFFF
+
+    def update_one(self, leaf: int, rank: int) -> None:
+        """Set a leaf and mend its path as far as that changes."""
+        node, value = leaf, rank << 32 | leaf
+        for level in self._below_roots:
+            if level[node] == value:
+                return
+            level[node] = value
+            value, node = min(value, level[node ^ 1]), node >> 1
+        self._roots[node] = value
+
+
+def _join(parts, before, after, left, merged):
+    """Put ``merged`` at one or many positions, unlink the next parts and return where they were."""
+    right = after[left]
+    beyond = after[right]
+    parts[left], parts[right] = merged, _NO_TOKEN
+    after[left], before[beyond] = beyond, left
+    return right
+
 
 @dataclass(frozen=True)
 class ByteTokenizer:
@@ -101,16 +132,26 @@ class ByteTokenizer:
         positions = np.arange(len(parts))
         before, after = np.roll(positions, 1), np.roll(positions, -1)
         trees = _SegmentTrees(self._rank_of(parts, parts[after]), width)
-        while True:
-            merged, left = trees.minima()
-            if not len(left):
-                return
-            right = after[left]
-            beyond = after[right]
-            parts[left], parts[right] = merged, _NO_TOKEN
-            after[left], before[beyond] = beyond, left
+        merged, left = trees.minima()
+        while len(left) >= _FEWEST_IN_STEP:
+            right = _join(parts, before, after, left, merged)
             changed = np.concatenate((before[left], left, right))
             trees.update(changed, self._rank_of(parts[changed], parts[after[changed]]))
+            merged, left = trees.minima()
+        self._finish(trees, *map(memoryview, (parts, before, after)))
+
+    def _finish(
+        self, trees: _SegmentTrees, parts: memoryview, before: memoryview, after: memoryview
+    ) -> None:
+        """Make the remaining merges singly, since array calls on so few values are all overhead."""
+        pairs, ranks = memoryview(self.pairs), memoryview(self.pair_ranks)
+        for merged, left in trees.successive_minima():
+            trees.update_one(_join(parts, before, after, left, merged), _NO_TOKEN)
+            # The minimum's own leaf comes last, so only that update has to reach the root.
+            for leaf in (before[left], left):
+                wanted = parts[leaf] << 32 | parts[after[leaf]]
+                place = bisect_left(pairs, wanted)
+                trees.update_one(leaf, ranks[place] if pairs[place] == wanted else _NO_TOKEN)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(pieces)

@@ -60,6 +60,14 @@ def test_ties_and_ranks_in_any_order(seed):
     texts = ["".join(draw.choices("aab", k=length)) for length in range(140)] + ["a" * 1024]
     expected = list(map(library_encoder(tokenizer), texts))
     assert tokenizer.encode_texts(pa.array(texts)).to_pylist() == expected
+    assert [tokenizer.encode_texts(pa.array([text]))[0].as_py() for text in texts] == expected
+
+
+@pytest.mark.parametrize("words", [1, 7, 8, 30])
+def test_long_words_merge_alike_singly_and_in_step(tokenizer, library, words):
+    draw = random.Random(words)
+    texts = ["".join(draw.choices("aeinst", k=draw.randrange(2100, 4000))) for _ in range(words)]
+    assert tokenizer.encode_texts(pa.array(texts)).to_pylist() == list(map(library, texts))
 
 
 def test_odd_rows(spark, tokenizer, library):
