@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -22,6 +23,17 @@ _GZIP = 16 + zlib.MAX_WBITS
 _ROWS_UNPACKED_AT_ONCE = 64
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 4 << 20
+_INFLATED_AT_ONCE = 1 << 14
+_READ_AHEAD_BYTES = 8 << 20
+
+
+class Block(NamedTuple):
+    """The byte range of a gzip member, and the beginning and the size of its content."""
+
+    offset: int
+    length: int
+    head: bytes
+    size: int
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -47,6 +59,23 @@ def read_block(file: pa.NativeFile, offset: int, length: int) -> bytes:
     return zlib.decompress(file.read_at(length, offset), _GZIP)
 
 
+def scan_blocks(location: str, head_bytes: int) -> Iterator[Block]:
+    """Every gzip member of a file, in one pass whose memory does not depend on their size."""
+    system, path = _resolve(location)
+    with system.open_input_stream(path, compression=None, buffer_size=_READ_AHEAD_BYTES) as file:
+        position, unread = 0, b""
+        while unread := unread or file.read(_INFLATED_AT_ONCE):
+            member, offset, head, size = zlib.decompressobj(_GZIP), position, b"", 0
+            while not member.eof:
+                if not (compressed := unread or file.read(_INFLATED_AT_ONCE)):
+                    raise ValueError(f"the file ends inside the gzip member at byte {offset}")
+                content, unread = member.decompress(compressed), member.unused_data
+                head += content[: head_bytes - len(head)]
+                size += len(content)
+                position += len(compressed) - len(unread)
+            yield Block(offset, position - offset, head, size)
+
+
 class BlockWriter(AbstractContextManager):
     """A new file in a folder, under a ``name`` that no other attempt of any task has."""
 

@@ -22,10 +22,11 @@ from tallyforge.operators.partitioning import task_count
 from tallyforge.sources.filesystem import list_names, qualified
 
 BLOCK_LINES = 1000
-CAPTURE = (
+_DETAILS = (
     "page_id bigint, url string, record_type string, digest string, "
     "filename string, offset bigint, length bigint"
 )
+CAPTURE = f"timestamp string, {_DETAILS}"
 
 _URL = (
     r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)([^/?#]*)([^?#]*)\??([^#]*)"
@@ -84,7 +85,11 @@ class CaptureIndex:
         """Whether the folder already has a table of shards."""
         return bool(list_names(self.spark, self.folder, "shards"))
 
-    def write(self, captures: DataFrame, timestamp: str, block_lines: int = BLOCK_LINES) -> None:
+    def shards(self) -> DataFrame:
+        """The ``first_key``, the ``last_key`` and the file name of each ``shard``."""
+        return self.spark.read.parquet(f"{self.folder}/shards")
+
+    def write(self, captures: DataFrame, block_lines: int = BLOCK_LINES) -> None:
         """Index rows with the columns of ``CAPTURE``, which are read twice, in a new folder.
 
         The sort goes on past the key, so the captures of a very frequent URL fill many shards.
@@ -97,7 +102,7 @@ class CaptureIndex:
             directory = []
             with BlockWriter(folder, ".cdx.gz") as shard:
                 for block in batched(chain([first], rows), block_lines):
-                    lines = "".join(f"{row['key']} {timestamp} {row['json']}\n" for row in block)
+                    lines = "".join(map("{key} {timestamp} {json}\n".format_map, block))
                     offset, length = shard.append(lines.encode())
                     directory.append(f"{block[0]['key']}\t{offset}\t{length}")
             with open_output(f"{folder}/{shard.name}.idx") as file:
@@ -105,9 +110,10 @@ class CaptureIndex:
             yield {"first_key": first["key"], "last_key": block[-1]["key"], "shard": shard.name}
 
         keyed = captures.withColumn("key", url_key(F.col("url")))
-        order = ["key", "filename", "offset"]
+        order = ["key", "timestamp", "filename", "offset"]
         ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-        lines = ordered.select("key", F.to_json(F.struct(*captures.columns)).alias("json"))
+        details = F.to_json(F.struct(*captures.drop("timestamp").columns))
+        lines = ordered.select("key", "timestamp", details.alias("json"))
         shards = map_rows(lines, write_shard, "first_key string, last_key string, shard string")
         shards.write.parquet(f"{folder}/shards")
 
@@ -118,7 +124,7 @@ class CaptureIndex:
         as many as there were shuffle partitions.
         """
         folder = qualified(self.spark, self.folder)
-        shards = sorted(map(tuple, self.spark.read.parquet(f"{folder}/shards").collect()))
+        shards = sorted(map(tuple, self.shards().collect()))
         first_keys, last_keys, names = zip(*shards, strict=True) if shards else ((), (), ())
 
         def route(rows: Iterator[dict]) -> Iterator[dict]:
@@ -139,7 +145,7 @@ class CaptureIndex:
         lane = F.pmod(F.hash("low"), F.lit(tasks_per_shard))
         in_order = routed.repartition("shard", lane).sortWithinPartitions("shard", "low")
         found = map_rows(in_order, search, "url_key string, timestamp string, json string")
-        parsed = found.withColumn("capture", F.from_json("json", CAPTURE))
+        parsed = found.withColumn("capture", F.from_json("json", _DETAILS))
         return parsed.select("url_key", "timestamp", "capture.*")
 
     def captures_of(self, urls: DataFrame, column: str = "url") -> DataFrame:

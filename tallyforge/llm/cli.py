@@ -80,9 +80,16 @@ def archive(spark: SparkSession, pages: str, folder: str) -> DataFrame:
     return written.index.captures_of(rows)
 
 
-def fetch(spark: SparkSession, folder: str, domain: str) -> DataFrame:
-    """Read the records of a domain and its subdomains from an archive."""
-    stored = WebArchive(spark, folder)
+def index_crawl(spark: SparkSession, files: str, folder: str) -> DataFrame:
+    """Index existing WARC files in a new folder, and list the key range of each shard."""
+    crawl = WebArchive(spark, folder, files)
+    crawl.index_files()
+    return crawl.index.shards()
+
+
+def fetch(spark: SparkSession, folder: str, domain: str, files: str | None = None) -> DataFrame:
+    """Read the records of a domain and its subdomains from an archive, or from indexed --files."""
+    stored = WebArchive(spark, folder, files)
     return stored.read(stored.index.captures_under(spark.createDataFrame([(domain,)], ["domain"])))
 
 
@@ -118,6 +125,7 @@ COMMANDS = (
     rate_toxicity,
     nearest,
     archive,
+    index_crawl,
     fetch,
     encode,
     find_leaks,

@@ -7,6 +7,7 @@ only the bytes of the records it wants.
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -18,7 +19,7 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyforge.llm.blocks import BlockWriter, map_rows, open_input, read_block
+from tallyforge.llm.blocks import BlockWriter, map_rows, open_input, read_block, scan_blocks
 from tallyforge.llm.capture_index import BLOCK_LINES, CAPTURE, CaptureIndex
 from tallyforge.operators.joins import lookup, salt, salted_lookup
 from tallyforge.operators.partitioning import task_count
@@ -35,6 +36,7 @@ _RECORD = (
     "digest string, payload binary"
 )
 _READ_SPAN_BYTES = 1 << 20
+_MAX_HEADER_BYTES = 1 << 20
 
 
 def _target_uri(url: str | None) -> str:
@@ -74,23 +76,63 @@ def _format_record(page: dict, digest: str, date: str) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
-def _parse_record(record: bytes) -> dict:
-    head, _, rest = record.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if not version.startswith("WARC/") or len(rest) != int(fields["Content-Length"]) + 4:
-        raise ValueError("the index points at something other than one WARC record")
-    is_response = fields["WARC-Type"] == "response"
+def _header_fields(head: bytes, size: int) -> dict[str, str]:
+    """The fields, by lower-case name, from the beginning of a record of ``size`` bytes."""
+    header = head.partition(b"\r\n\r\n")[0]
+    unfolded = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace"))
+    version, *lines = unfolded.split("\r\n")
+    named = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip() for name, _, value in named}
+    block_bytes = size - len(header) - 2 * len(b"\r\n\r\n")
+    if not version.startswith("WARC/") or int(fields.get("content-length", -1)) != block_bytes:
+        raise ValueError("a gzip member holds something other than one WARC record")
+    return fields
+
+
+def _sha1_in_hex(labelled_digest: str) -> str | None:
+    algorithm, _, value = labelled_digest.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return value if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
+
+
+def _description(fields: dict[str, str]) -> dict:
     return {
-        "page_id": int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None,
-        "record_type": fields["WARC-Type"],
-        "record_id": fields["WARC-Record-ID"],
-        "refers_to": fields.get("WARC-Refers-To"),
-        "digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-        "payload": rest[:-4].partition(b"\r\n\r\n")[2] if is_response else None,
+        "page_id": int(fields["warc-page-id"]) if "warc-page-id" in fields else None,
+        "record_type": fields["warc-type"],
+        "digest": _sha1_in_hex(fields.get("warc-payload-digest", "")),
     }
 
 
+def _parse_record(record: bytes) -> dict:
+    header, _, rest = record.partition(b"\r\n\r\n")
+    fields, payload = _header_fields(header, len(record)), rest[:-4]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        payload = payload.partition(b"\r\n\r\n")[2]
+    return _description(fields) | {
+        "record_id": fields["warc-record-id"],
+        "refers_to": fields.get("warc-refers-to"),
+        "payload": payload if fields["warc-type"] == "response" else None,
+    }
+
+
+def _captures_in(folder: str, name: str) -> Iterator[dict]:
+    """The responses and revisits of one file, as rows of ``CAPTURE``."""
+    try:
+        for block in scan_blocks(f"{folder}/{name}", _MAX_HEADER_BYTES):
+            fields = _header_fields(block.head, block.size)
+            if fields["warc-type"] in ("response", "revisit"):
+                yield _description(fields) | {
+                    "timestamp": re.sub(r"\D", "", fields["warc-date"])[:14],
+                    "url": fields["warc-target-uri"].strip("<>"),
+                    "filename": name,
+                    "offset": block.offset,
+                    "length": block.length,
+                }
+    except (KeyError, ValueError, zlib.error) as error:
+        raise ValueError(f"{folder}/{name} cannot be indexed: {error!r}") from error
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` (page_id, url) that a page revisits, or null.
 
@@ -117,10 +159,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class WebArchive:
-    """A folder with WARC files in ``warc`` and their capture index in ``index``."""
+    """A folder with a capture index in ``index``, and WARC files in ``warc`` or under ``files``."""
 
     spark: SparkSession
     folder: str
+    files: str | None = None
 
     @property
     def index(self) -> CaptureIndex:
@@ -128,7 +171,11 @@ class WebArchive:
         return CaptureIndex(self.spark, f"{self.folder}/index")
 
     def _files_folder(self) -> str:
-        return qualified(self.spark, f"{self.folder}/warc")
+        return qualified(self.spark, self.files or f"{self.folder}/warc").rstrip("/")
+
+    def _require_new(self) -> None:
+        if self.index.exists():
+            raise FileExistsError(f"{self.folder} already holds an archive")
 
     def write(
         self,
@@ -147,10 +194,10 @@ class WebArchive:
         are ignored, and an empty table gives an archive in which nothing is found. The date is the
         present unless given.
         """
-        if self.index.exists():
-            raise FileExistsError(f"{self.folder} already holds an archive")
+        self._require_new()
         moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
         folder, date = self._files_folder(), f"{moment:%Y-%m-%dT%H:%M:%SZ}"
+        timestamp = f"{moment:%Y%m%d%H%M%S}"
 
         def write_files(rows: Iterator[dict]) -> Iterator[dict]:
             for first in rows:
@@ -159,6 +206,7 @@ class WebArchive:
                         digest = hashlib.sha1(page["payload"]).hexdigest()
                         offset, length = file.append(_format_record(page, digest, date))
                         yield {
+                            "timestamp": timestamp,
                             "page_id": page["page_id"],
                             "url": page["url"],
                             "record_type": "revisit" if page["original"] else "response",
@@ -176,13 +224,32 @@ class WebArchive:
             F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
         )
         captures = map_rows(_with_originals(named, min_revisit_bytes), write_files, CAPTURE)
-        self.index.write(materialize(captures, "captures"), f"{moment:%Y%m%d%H%M%S}", block_lines)
+        self.index.write(materialize(captures, "captures"), block_lines)
+
+    def index_files(self, block_lines: int = BLOCK_LINES) -> None:
+        """Index the responses and revisits of existing ``*.warc.gz`` files, at any depth.
+
+        The files may come from any crawler that compresses record by record, and are only read,
+        each by one task. A damaged one fails the job with its name, and no index is left. Without
+        files, the index finds nothing.
+        """
+        self._require_new()
+        folder = self._files_folder()
+
+        def scan(rows: Iterator[dict]) -> Iterator[dict]:
+            for row in rows:
+                yield from _captures_in(folder, row["path"].removeprefix(f"{folder}/"))
+
+        reader = self.spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+        captures = map_rows(reader.load(folder, "binaryFile").select("path"), scan, CAPTURE)
+        self.index.write(materialize(captures, "captures"), block_lines)
 
     def read(self, captures: DataFrame) -> DataFrame:
         """The record of each capture, fetched by its byte range.
 
         The columns are ``page_id``, ``url``, ``record_type``, ``record_id``, ``refers_to`` (a
-        record id), ``digest`` (SHA-1 in hex) and ``payload``, which is null in a revisit.
+        record id), ``digest`` (SHA-1 in hex, null if the record states none) and ``payload``: the
+        HTTP body as it was received, or null in a revisit.
         """
         folder = self._files_folder()
 

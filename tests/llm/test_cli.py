@@ -18,6 +18,8 @@ RESULTS = {
     "rate-toxicity {documents} {labels}": ("predicted", [0] * 3),
     "nearest {embeddings} {embeddings} --count 1": ("vec_id", [1, 0]),
     "archive {pages} {folder}; fetch {folder} a.example": ("string(payload)", ["<p>a"]),
+    "archive {pages} {folder}; index-crawl {folder}/warc {folder}-again;"
+    "fetch {folder}-again b.example --files {folder}/warc": ("string(payload)", ["<p>b"]),
     "encode {documents} {tokenizers}/byte_bpe_50k.tiktoken": ("n_tokens", [4, 4, 6]),
     "find-leaks {documents} {benchmark}": ("hit_words", [[1, 2], [1, 2], []]),
     "truncate {documents} {tokenizers}/word_bpe_49k.json --budget 2": (
