@@ -1,9 +1,8 @@
 """Exact BPE token counts of every prefix of a text, by dynamic programming.
 
-A sequence of tokens is a BPE encoding exactly if every two neighbours would stay apart when encoded
-together. So the last token of a prefix is the one suffix that stays apart from the last token of
-what precedes it, and the prefix has one token more than that. The table of these counts answers
-questions on truncation and budgets in plain Spark expressions, without encoding anything again.
+``prefix_counts`` solves the prefixes of the distinct words, and a running sum extends that to whole
+texts. The table of these counts answers questions on truncation and budgets in plain Spark
+expressions, without encoding anything again.
 
 The tokenizer is a BPE with word ends from a Hugging Face ``tokenizer.json``: it composes (NFC) and
 lower-cases a text, keeps the matches of a pattern, and marks the last byte of each.
@@ -13,8 +12,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import bounds_of, list_array, ranges
-from tallyforge.llm.texts import flat_bytes, map_texts
+from tallyforge.llm.prefix_counts import FIRST_MERGE, PrefixCounter
+from tallyforge.llm.texts import binary_array, flat_bytes, map_texts
 
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LONG_CONTRACTIONS = [b"'re", b"'ve", b"'ll"]
 _WHITE_SPACE = "".join(regex.findall(r"\s", "".join(map(chr, range(0x3001)))))
 _FINER_UNITS = (regex.compile(r"\S+|\s+"), regex.compile(r"\X"))
-# Tokens are numbered as they come about: bytes, then bytes that end a word, then merges by rank.
-_WORD_END, _FIRST_MERGE = 256, 512
 _SLICE_BYTES = 4 << 20
-_CACHE_ENTRIES = 1 << 18
 
 
 def _byte_alphabet() -> list[str]:
@@ -66,7 +62,7 @@ class WordTokenizer:
         numbers, merges = {name: number for number, name in enumerate(names)}, []
         for merge in spec["model"]["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            numbers[left + right] = _FIRST_MERGE + len(merges)
+            numbers[left + right] = FIRST_MERGE + len(merges)
             merges.append((numbers[left], numbers[right]))
         return cls(merges, [token["content"] for token in spec["added_tokens"]])
 
@@ -87,94 +83,22 @@ def _units(stretch: str, depth: int = 0) -> Iterator[tuple[int, str, bool]]:
             yield from _units(part, depth + 1)
 
 
-class _PrefixCounter:
-    """The tables and caches with which one task counts."""
+class _TextCounter:
+    """Turns texts into their tables of counts."""
 
     def __init__(self, tokenizer: WordTokenizer):
-        self.parts = [None] * _FIRST_MERGE + tokenizer.merges
-        self.merged = {pair: token for token, pair in enumerate(self.parts) if pair}
-        self.stay_apart = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
-        self.advance = lru_cache(_CACHE_ENTRIES)(self._advance)
+        self.counter = PrefixCounter(tokenizer.merges)
         specials = map(regex.escape, sorted(tokenizer.specials, key=len, reverse=True))
         self.specials = regex.compile(f"({'|'.join(specials) or '(*FAIL)'})")
         self.pieces = regex.compile(rf"\s*+(?:{_PIECES})|\s+")
 
-        spellings = [bytes([token % 256]) for token in range(_FIRST_MERGE)]
-        ends_word = [token >= _WORD_END for token in range(_FIRST_MERGE)]
-        reachable = [True] * _FIRST_MERGE
-        for token, (left, right) in enumerate(tokenizer.merges, _FIRST_MERGE):
-            spellings.append(spellings[left] + spellings[right])
-            ends_word.append(ends_word[right])
-            reachable.append(
-                reachable[left] and reachable[right] and self._stay_apart(left, right, token)
-            )
-        self.inner, self.final = {}, {}
-        for token, spelling in enumerate(spellings):
-            if reachable[token]:
-                (self.final if ends_word[token] else self.inner)[spelling] = token
-        self.beginnings = {
-            spelling[:n] for spelling in spellings for n in range(1, len(spelling) + 1)
-        }
-
-    def _stay_apart(self, left: int, right: int, until: int = 1 << 62) -> bool:
-        """Whether no merge before ``until`` crosses the border while both tokens come about."""
-        while self.merged.get((left, right), until) >= until:
-            if left < _FIRST_MERGE and right < _FIRST_MERGE:
-                return True
-            if left > right:
-                until, left = left, self.parts[left][1]
-            else:
-                until, right = right + 1, self.parts[right][0]
-        return False
-
-    def _advance(self, tail: bytes, byte: int) -> tuple[bytes, list, list]:
-        """The longest suffix that begins a token, and the inner and final tokens that end here."""
-        tail += bytes([byte])
-        while tail not in self.beginnings:
-            tail = tail[1:]
-        suffixes = [tail[start:] for start in range(len(tail))]
-        inner, final = (
-            [(-len(suffix), tokens[suffix]) for suffix in suffixes if suffix in tokens]
-            for tokens in (self.inner, self.final)
-        )
-        return tail, inner, final
-
-    def _piece_counts(self, pieces: list[bytes]) -> np.ndarray:
-        """The token count after every byte of sorted pieces, which share the work on beginnings.
-
-        Per prefix, ``last`` and ``open_counts`` hold the last token and the number of tokens if the
-        word goes on, and ``counts`` the number if it ends there.
-        """
-        advance, stay_apart = self.advance, self.stay_apart
-        tails, last, open_counts, counts = [b""], [-1], [0], []
-        previous, result = b"", []
-        for piece in pieces:
-            shared = min(len(piece), len(previous))
-            differing = int.from_bytes(piece[:shared]) ^ int.from_bytes(previous[:shared])
-            shared -= (differing.bit_length() + 7) // 8
-            del tails[shared + 1 :], last[shared + 1 :], open_counts[shared + 1 :], counts[shared:]
-            for byte in piece[shared:]:
-                tail, inner, final = advance(tails[-1], byte)
-                for back, token in final:
-                    if stay_apart(last[back], token):
-                        counts.append(open_counts[back] + 1)
-                        break
-                for back, token in inner:
-                    if stay_apart(last[back], token):
-                        open_counts.append(open_counts[back] + 1)
-                        last.append(token)
-                        break
-                tails.append(tail)
-            result += counts
-            previous = piece
-        return np.array(result, np.int32)
-
-    def _steps(self, spaced: pa.Array) -> pa.ListArray:
-        """By how much each byte changes the count, for pieces with their leading white space."""
+    def _steps(self, normal: str) -> np.ndarray:
+        """By how much each byte of a normalised text changes the count."""
+        spaced = pa.array(self.pieces.findall(normal, concurrent=False), pa.large_string())
         bare = pc.utf8_ltrim(spaced, _WHITE_SPACE).cast(pa.large_binary())
         distinct = pc.unique(bare).sort()
         bounds = flat_bytes(distinct)[1]
-        counts = self._piece_counts(distinct.to_pylist())
+        counts = self.counter.counts(distinct)
         # Cut short by a letter, a contraction falls into an apostrophe and a word.
         is_contraction = pc.is_in(distinct, pa.array(_LONG_CONTRACTIONS, distinct.type))
         counts[bounds[:-1][is_contraction.to_numpy(zero_copy_only=False)] + 1] = 2
@@ -184,7 +108,20 @@ class _PrefixCounter:
         spaced_bounds, lengths = flat_bytes(spaced)[1], pc.binary_length(bare).to_numpy()
         padded = np.zeros(spaced_bounds[-1], np.int32)
         padded[ranges(spaced_bounds[1:] - lengths, lengths)] = of_bare.values
-        return list_array(padded, spaced_bounds)
+        return padded
+
+    def _running_counts(self, normal: str) -> np.ndarray:
+        """The count before each character and at the end, for a text that starts with a blank.
+
+        No piece reaches across a blank, so only the distinct stretches between blanks are split.
+        """
+        data = np.frombuffer(f"{normal} ".encode(), np.int8)
+        words = binary_array(data, np.flatnonzero(data == ord(" "))).dictionary_encode()
+        distinct, bounds = flat_bytes(words.dictionary)
+        steps = list_array(self._steps(distinct.decode()), bounds).take(words.indices)
+        running = np.cumulative_sum(steps.values.to_numpy(), dtype=np.int32, include_initial=True)
+        starts_character = data >= -0x40
+        return running[starts_character]
 
     def _normalized(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text as the tokenizer sees it, and per prefix the length of what that becomes.
@@ -206,15 +143,10 @@ class _PrefixCounter:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         normal, places = zip(*map(self._normalized, texts.to_pylist()), strict=True)
-        found = chain.from_iterable(self.pieces.findall(text, concurrent=False) for text in normal)
-        pieces = pa.array(found, pa.large_string())
-        distinct = pieces.dictionary_encode()
-        steps = self._steps(distinct.dictionary).take(distinct.indices).values.to_numpy()
-        starts_character = np.frombuffer(flat_bytes(pieces)[0] + b" ", np.int8) >= -0x40
-        running = np.cumulative_sum(steps, dtype=np.int32, include_initial=True)[starts_character]
-        tables, bounds = [], bounds_of(list(map(len, normal)))
-        for (start, end), own in zip(pairwise(bounds), places, strict=True):
-            table = running[start : end + 1] - running[start]
+        running = self._running_counts(" ".join(["", *normal]))
+        tables, bounds = [], bounds_of([1 + len(text) for text in normal])
+        for (blank, end), own in zip(pairwise(bounds), places, strict=True):
+            table = running[blank + 1 : end + 1] - running[blank]
             tables.append(table if own is None else np.where(own < 0, -1, table[own]))
         flat = np.concatenate(tables)
         return list_array(pa.array(flat, mask=flat < 0), bounds_of(list(map(len, tables))))
@@ -231,13 +163,7 @@ def count_tokens(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text")
     get a row, columns with the new names are replaced, and an empty table stays empty. Nothing is
     shuffled.
     """
-    counters = []
-
-    def tables(texts: pa.Array) -> pa.Array:
-        if not counters:
-            counters.append(_PrefixCounter(tokenizer))
-        return counters[0](texts)
-
+    tables = _TextCounter(tokenizer)
     counted = docs.withColumn("prefix_tokens", map_texts(text, tables, "array<int>", _SLICE_BYTES))
     return counted.withColumn("n_tokens", F.element_at("prefix_tokens", -1).cast("bigint"))
 
