@@ -116,8 +116,36 @@ class LstmCrf:
         return scores
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """The score of each position, tag and sequence."""
-        return self._emissions(self._read(symbols), *symbols.shape)
+        """The score of each position, tag and sequence.
+
+        This is the recurrence of ``_read`` without the history that training needs. It runs over
+        every character of a corpus, so it works in place, on buffers with one block per gate.
+        """
+        (length, count), hidden, dtype = symbols.shape, self.readout.shape[2], self.gates.dtype
+        inputs, activations, cell = (
+            np.zeros((rows, 2, count), dtype) for rows in (self.gates.shape[2], 4 * hidden, hidden)
+        )
+        output, features, inputs[-1] = inputs[:hidden], inputs[hidden:-1], 1
+        admit, keep, emit, offer = np.split(activations, 4)
+        # Gates stay at twice their value, and so does the output; the weights make up for it.
+        gates, readout = self.gates.copy(), self.readout / 2
+        gates[:, :, :hidden] /= 2
+        scores = np.zeros((length, len(self.transitions), count), dtype)
+        for position, pair in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+            features[...] = self.embedding.take(pair, axis=0).transpose(2, 0, 1)
+            np.matmul(gates, inputs.swapaxes(0, 1), out=activations.swapaxes(0, 1))
+            np.tanh(activations, out=activations)
+            activations[: 3 * hidden] += 1
+            offer *= admit
+            cell *= keep
+            cell += offer
+            cell *= 0.5
+            np.tanh(cell, out=output)
+            output *= emit
+            forwards, backwards = readout @ output.swapaxes(0, 1)
+            scores[position] += forwards
+            scores[-1 - position] += backwards
+        return scores
 
     def _expected_counts(self, emissions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chance of each tag at each position, and the expected uses of each transition."""
