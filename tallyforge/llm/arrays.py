@@ -35,6 +35,24 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit hashes, and the index of each hash among them.
+
+    Sorting values is several times faster than sorting indices. So the index rides in the lowest
+    bits of its hash, and a second sort mends the few places where those bits decide.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    order = tagged.view(np.int64) & (1 << bits) - 1
+    nearly_sorted = hashes[order]
+    mending = np.argsort(nearly_sorted, kind="stable")
+    ordered, is_first = nearly_sorted[mending], np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(hashes), np.int64)
+    place[order[mending]] = np.cumsum(is_first) - 1
+    return ordered[is_first], place
+
+
 def chain_hashes(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences, from those of their beginnings and of their last elements."""
     # The multipliers and shifts are those of the SplitMix64 finaliser.

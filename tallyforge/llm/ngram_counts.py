@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import bounds_of, chain_hashes, list_array
+from tallyforge.llm.arrays import bounds_of, chain_hashes, distinct_hashes, list_array
 from tallyforge.llm.texts import NON_BLANK, hashed_vocabulary, slices, split_words
 from tallyforge.operators.partitioning import task_count
 from tallyforge.session import settings
@@ -101,7 +101,7 @@ class Chunk:
 
     def counts(self, order: int, retained: bool = False) -> np.ndarray:
         """The count of the n-gram that ends at each token, once joined with ``stored_counts``."""
-        _, place = np.unique(self.grams(order), return_inverse=True)
+        _, place = distinct_hashes(self.grams(order))
         return _unpack(self.row[f"{'retained' if retained else 'counts'}_{order}"])[place]
 
 
@@ -195,7 +195,7 @@ class _Inbox:
         self._lengths = pc.list_value_length(requests["grams"]).to_numpy()
         self._part = np.repeat(requests["part"].to_numpy(), self._lengths)
         asked = pc.list_flatten(requests["grams"]).to_numpy().view(np.uint64)
-        self.grams, self._place = np.unique(asked, return_inverse=True)
+        self.grams, self._place = distinct_hashes(asked)
 
     def totals(self, last: Part) -> np.ndarray:
         """The count of each n-gram over the parts up to the ``last``."""
