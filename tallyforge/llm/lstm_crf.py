@@ -12,6 +12,14 @@ from typing import NamedTuple
 import numpy as np
 
 _FORBIDDEN = -1e4
+_CACHE_LINE_BYTES = 64
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that starts on a cache line, so that no vector instruction straddles two."""
+    size = np.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
 
 class _Step(NamedTuple):
@@ -123,14 +131,15 @@ class LstmCrf:
         """
         (length, count), hidden, dtype = symbols.shape, self.readout.shape[2], self.gates.dtype
         inputs, activations, cell = (
-            np.zeros((rows, 2, count), dtype) for rows in (self.gates.shape[2], 4 * hidden, hidden)
+            _aligned_zeros((rows, 2, count), dtype)
+            for rows in (self.gates.shape[2], 4 * hidden, hidden)
         )
         output, features, inputs[-1] = inputs[:hidden], inputs[hidden:-1], 1
         admit, keep, emit, offer = np.split(activations, 4)
         # Gates stay at twice their value, and so does the output; the weights make up for it.
         gates, readout = self.gates.copy(), self.readout / 2
         gates[:, :, :hidden] /= 2
-        scores = np.zeros((length, len(self.transitions), count), dtype)
+        scores = _aligned_zeros((length, len(self.transitions), count), dtype)
         for position, pair in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
             features[...] = self.embedding.take(pair, axis=0).transpose(2, 0, 1)
             np.matmul(gates, inputs.swapaxes(0, 1), out=activations.swapaxes(0, 1))
@@ -203,11 +212,13 @@ class LstmCrf:
         """
         best = self.emissions(symbols)
         moves = self.transitions - self.transitions[0, 0]
-        spread_moves = np.repeat(moves[:, :, None], symbols.shape[1], axis=2)
+        shape = (*moves.shape, symbols.shape[1])
+        spread_moves, arrivals = (_aligned_zeros(shape, best.dtype) for _ in range(2))
+        spread_moves[...] = moves[:, :, None]
         for step, scores in enumerate(best):
             scores -= scores[0].copy()
             if step:
-                scores += (best[step - 1][:, None] + spread_moves).max(axis=0)
+                scores += np.add(best[step - 1][:, None], spread_moves, out=arrivals).max(axis=0)
 
         # The path of outside tags scores 0 here, so only higher scores need tracing back.
         tagged = np.flatnonzero(best[-1].max(axis=0) > 0)
