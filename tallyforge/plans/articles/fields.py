@@ -2,28 +2,44 @@
 
 Spark's own inference yields types but no counts, folds names that differ in case, and takes titles
 such as 'T1' for times. Here each task tallies the elements of its pages, and one aggregation by
-path gives both types and counts. Which exports are well-formed is decided as in every other job.
+path gives both types and counts. Spark's parser then loads the pages under that schema. Which
+exports are well-formed is decided as in every other job.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallyforge.functions.parsing import parse_date, parse_instant, parse_number, parse_whole_number
-from tallyforge.sources.article_xml import well_formed_texts
+from tallyforge.sources.article_xml import XML_OPTIONS, well_formed_texts
 
 MAX_FIELDS = 10_000
 OWN_TEXT = "#text"
 
 _MAY_BE_TYPED = re.compile(r"[0-9+\-.,:eETZ]+|NaN|(?i:true|false)")
+_BLANKS = " \t\r\n"
+_NO_MARKUP = r"<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
+_TOKEN = re.compile(
+    rf"""{_NO_MARKUP}|<(?P<tag>[^!/][^{_BLANKS}/>]*+)?(?:[^"'>]++|"[^"]*+"|'[^']*+')*+>|[^<]++""",
+    re.DOTALL,
+)
+# Named references such as &amp; make a value plain text whether they are decoded or not.
+_REFERENCE = re.compile(r"&#(x?)([0-9a-fA-F]+);")
+# Text is trimmed once its pieces are joined, so that blanks beside a child element stay.
+_LOAD_OPTIONS = XML_OPTIONS | {
+    "mode": "FAILFAST",
+    "valueTag": OWN_TEXT,
+    "ignoreSurroundingSpaces": "false",
+}
 _TALLY = pa.schema(
     {
         "steps": pa.string(),
@@ -49,21 +65,37 @@ PARSERS = {
 }
 
 
+def _root(xml_text: str) -> Element:
+    """The elements of a well-formed export. A checking parser might refuse what Spark accepts."""
+    tree, opened = TreeBuilder(), []
+    for match in _TOKEN.finditer(xml_text):
+        token, tag = match[0], match["tag"]
+        if tag:
+            opened.append(tree.start(tag, {}))
+        if token.startswith("</") or (tag and token.endswith("/>")):
+            tree.end(opened.pop().tag)
+            if not opened:
+                break
+        elif token.startswith("<![CDATA["):
+            tree.data(token.removeprefix("<![CDATA[").removesuffix("]]>"))
+        elif opened and not token.startswith("<"):
+            tree.data(_REFERENCE.sub(_character, token))
+    return tree.close()
+
+
+def _character(reference: re.Match) -> str:
+    return chr(int(reference[2], 16 if reference[1] else 10))
+
+
 def _pages(batch: pa.RecordBatch) -> Iterator[Element]:
     """The page elements under the roots, with names as written."""
     for xml_text in batch["xml_text"]:
-        tree, parser = TreeBuilder(), expat.ParserCreate()
-        parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
-        parser.CharacterDataHandler, parser.buffer_text = tree.data, True
-        try:
-            parser.Parse(xml_text.as_py(), True)
-        except expat.ExpatError:
-            continue
-        yield from tree.close().iterfind("page")
+        yield from _root(xml_text.as_py()).iterfind("page")
 
 
 def _own_text(element: Element) -> str:
-    return (element.text or "").strip(" \t\r\n")
+    pieces = (element.text, *(child.tail for child in element))
+    return "".join(filter(None, pieces)).strip(_BLANKS)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,35 +163,51 @@ class _Field:
     repeats: bool
     children: Mapping[str, "_Field"]
 
-    def text_type(self) -> pa.DataType:
-        members = {name: child.text_type() for name, child in self.children.items()}
-        one = pa.struct(members) if members else pa.string()
-        return pa.list_(one) if self.repeats else one
-
-    def content(self, element: Element) -> dict | str:
-        members = {name: child.within(element) for name, child in self.children.items()}
-        return members or _own_text(element)
-
-    def within(self, parent: Element) -> list | dict | str | None:
-        if self.tag == OWN_TEXT:
-            return _own_text(parent)
-        elements = [each for each in parent if each.tag == self.tag]
-        if not elements:
-            return None
-        return list(map(self.content, elements)) if self.repeats else self.content(elements[0])
+    def text_type(self) -> DataType:
+        members = [StructField(child.tag, child.text_type()) for child in self.children.values()]
+        one = StructType(members) if members else StringType()
+        return ArrayType(one) if self.repeats or self.tag == OWN_TEXT else one
 
-    def typed(self, texts: Column) -> Column:
+    def typed(self, parent: Column) -> Column:
         def one(text: Column) -> Column:
             if not self.children:
+                text = F.btrim(text, F.lit(_BLANKS))
                 return PARSERS[self.kind](text) if self.kind in PARSERS else text
-            members = [child.typed(text[name]).alias(name) for name, child in self.children.items()]
+            members = [child.typed(text).alias(name) for name, child in self.children.items()]
             return F.when(text.isNotNull(), F.struct(*members))
 
+        texts = parent[self.tag]
+        if self.tag == OWN_TEXT:
+            return one(F.concat_ws("", texts))
         return F.transform(texts, one) if self.repeats else one(texts)
 
 
+def _aliases(tags: Iterable[str]) -> dict[str, str]:
+    """Spark's parser ignores case, so further spellings of a name are repeated until unique."""
+    spellings = ["page", *sorted(set(tags) - {"page"}, reverse=True)]
+    aliases, seen, taken = {}, set(), set(map(str.lower, spellings))
+    for tag in spellings:
+        if tag.lower() in seen:
+            aliases[tag] = next(tag * n for n in count(2) if (tag * n).lower() not in taken)
+            taken.add(aliases[tag].lower())
+        seen.add(tag.lower())
+    return aliases
+
+
+def _with_aliases(xml_text: Column, aliases: Mapping[str, str]) -> Column:
+    """The export with its elements renamed, and with no 'Page' that would pass for a page."""
+    copies = {re.escape(tag): len(alias) // len(tag) - 1 for tag, alias in aliases.items()}
+    renamings = [
+        [rf"(?s){_NO_MARKUP}|</?({name})(?=[\s/>])", "$0" + "$1" * more]
+        for name, more in (copies | {"(?!page)(?i:page)": 1}).items()
+    ]
+    return F.reduce(
+        F.lit(renamings), xml_text, lambda text, each: F.regexp_replace(text, each[0], each[1])
+    )
+
+
 def _fields_below(
-    parent: str, elements: list[Row], expected: Mapping[str, str]
+    parent: str, elements: list[Row], expected: Mapping[str, str], aliases: Mapping[str, str]
 ) -> dict[str, _Field]:
     fields, uses = {}, Counter()
     for element in elements:
@@ -168,12 +216,14 @@ def _fields_below(
             continue
         inferred = element.inferred_type
         kind = inferred if expected.get(element.steps, inferred) == inferred else "string"
-        children = _fields_below(element.steps, elements, expected) if element.is_parent else {}
+        children = (
+            _fields_below(element.steps, elements, expected, aliases) if element.is_parent else {}
+        )
         if children and element.filled_pages:
             children[OWN_TEXT] = _Field(OWN_TEXT, kind, False, {})
         uses[tag.lower()] += 1
         name = tag if uses[tag.lower()] == 1 else f"{tag}#{uses[tag.lower()]}"
-        fields[name] = _Field(tag, kind, element.repeats, children)
+        fields[name] = _Field(aliases.get(tag, tag), kind, element.repeats, children)
     return fields
 
 
@@ -184,20 +234,18 @@ def inferred_pages(
 
     An absent element is null, and an empty one is '' in a text column. Elements in ``expected``
     stay text unless they were inferred to have the type named there. Text beside child elements
-    goes to a member ``#text``, and names that differ only in case are numbered, as in ``ID#2``.
+    is joined in a member ``#text``, without pieces that are all white space, such as indentation.
+    Names that differ only in case are numbered, as in ``ID#2``.
     """
     known = elements.orderBy(F.lower("steps"), F.desc("steps")).limit(MAX_FIELDS + 1).collect()
     if len(known) > MAX_FIELDS:
         raise ValueError(f"the pages have over {MAX_FIELDS} different fields, too many for a table")
-    fields = _fields_below("", known, expected) or {"id": _Field("id", "string", False, {})}
-    page = _Field("page", "string", False, fields)
-    schema = pa.schema({"page": page.text_type()})
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"page": list(map(page.content, _pages(batch)))}, schema=schema)
-
-    texts = well_formed_texts(exports).mapInArrow(convert, from_arrow_schema(schema))
+    aliases = _aliases(element.steps.rpartition("/")[2] for element in known)
+    fields = _fields_below("", known, expected, aliases)
+    page = _Field("page", "string", True, fields or {"id": _Field("id", "string", False, {})})
+    schema = StructType([StructField(page.tag, page.text_type())])
+    export = F.from_xml(_with_aliases(F.col("xml_text"), aliases), schema, _LOAD_OPTIONS)
+    texts = well_formed_texts(exports).select(F.explode(export[page.tag]).alias("page"))
     return texts.select(
-        *(field.typed(F.col("page")[name]).alias(name) for name, field in fields.items())
+        *(field.typed(F.col("page")).alias(name) for name, field in page.children.items())
     )

@@ -253,6 +253,30 @@ def test_pages_are_stored_with_every_field_in_its_inferred_type(spark, tmp_path)
     assert editors.editor_totals(stored).isEmpty()
 
 
+def test_text_after_a_child_element_is_stored_and_typed(spark, tmp_path):
+    pages = """<page><id>1</id><comment>a<b/>c</comment><n>1<b/>x</n></page>
+               <page><id>2</id><comment> d <b/>e<b/> &amp; f </comment><m><b/>&#55;</m></page>"""
+    stored = load_inferred(spark, tmp_path, pages)
+    texts = [F.col(name)[fields.OWN_TEXT].alias(name) for name in ("comment", "n", "m")]
+    assert_same_rows(stored.select("id", *texts), [(1, "ac", "1x", None), (2, "d e & f", None, 7)])
+
+
+def test_every_well_formed_export_is_profiled_and_loaded(spark):
+    # A made-up title with a control character, which only XML 1.1 allows.
+    text = '<?xml version="1.1"?><export><page><title>a&#1;b</title></page></export>'
+    exports = table(spark, "article_exports", [{"xml_text": text}])
+    pages = fields.inferred_pages(exports, fields.element_profile(exports), {})
+    assert_same_rows(exported_articles(exports).select("title"), [("a\x01b",)])
+    assert_same_rows(pages, [("a\x01b",)])
+
+
+def test_loaded_names_keep_their_case_and_prefix(spark, tmp_path):
+    pages = """<Page><id>9</id></Page><PAGE/><page><id>1</id><ID>2</ID><Id>3</Id><idid>4</idid>
+               <x:id a="/>">5</x:id><Page>6</Page><_a><![CDATA[<ID>]]></_a></page>"""
+    expected = {"id": 1, "Id#2": 3, "ID#3": 2, "idid": 4, "x:id": 5, "Page": 6, "_a": "<ID>"}
+    assert records(load_inferred(spark, tmp_path, pages)) == [expected]
+
+
 def test_every_revision_is_an_edit_and_numeric_names_stay_text(spark, tmp_path):
     def revision(number, name, rest=""):
         editor = f"<contributor><username>{name}</username><id>9</id></contributor>" if name else ""
