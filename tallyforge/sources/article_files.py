@@ -2,7 +2,8 @@
 
 One parser reads everything, so a file gives the same articles whatever its size. A small file goes
 to it in one piece. A large one is first cut into small documents, which all executors share; only
-an article or a comment that straddles a cut is put together again.
+an article or a comment that straddles a cut is put together again. A file that declares entities is
+cut like a large one, so that the limit on their expansion always applies to a chunk.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from tallyforge.operators.ordered import OrderedGroups
 from tallyforge.sources import xml_cuts
 from tallyforge.sources.article_xml import exported_articles, parse_exports
 from tallyforge.sources.scratch import materialize
+from tallyforge.sources.xml_entities import has_declarations
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 CHUNK_CHARACTERS = 1024 * 1024
@@ -88,14 +90,20 @@ def read_export_files(
     """The XML files at a location as documents in a column ``xml_text``.
 
     A file of more than ``whole_file_bytes`` is never held in memory. It becomes several documents,
-    or none if it is ill-formed. Cutting and checking such files runs at once.
+    or none if it is ill-formed. So does a file of more than one chunk that declares entities.
+    Cutting and checking such files runs at once.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    size, text = F.col("_metadata.file_size"), F.make_valid_utf8("value")
+    origin = ["_metadata.file_path", "_metadata.file_block_start"]
+    is_small, exceeds_chunk = size <= whole_file_bytes, size > chunk_characters
+    may_grow_large = exceeds_chunk & has_declarations(F.col("value"))
+    whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    small, growing = whole.where(~may_grow_large), whole.where(may_grow_large)
     pieces = (
         spark.read.text(path, lineSep=xml_cuts.PAGE_START, recursiveFileLookup=True)
         .where(~is_small)
-        .select(F.make_valid_utf8("value"), "_metadata.file_path", "_metadata.file_block_start")
+        .select(text, *origin)
+        .union(growing.select(F.explode(F.split(text, xml_cuts.PAGE_START)), *origin))
         .toDF("piece", "file_path", "block")
     )
     if pieces.isEmpty():

@@ -40,6 +40,11 @@ def _expand_once(state: Column, _: Column) -> Column:
     return state.withField("text", text.otherwise(""))
 
 
+def has_declarations(xml_text: Column) -> Column:
+    """Whether the document has internal declarations, whose entities may make it grow."""
+    return xml_text.rlike(_DOCTYPE)
+
+
 def with_entities_expanded(xml_text: Column) -> Column:
     """The document without its internal declarations, and with their entities written out.
 
@@ -56,4 +61,4 @@ def with_entities_expanded(xml_text: Column) -> Column:
     )
     passes = F.slice(names, 1, MAX_NESTING)
     expanded = F.reduce(passes, start, _expand_once)["text"]
-    return F.when(xml_text.rlike(_DOCTYPE), expanded).otherwise(xml_text)
+    return F.when(has_declarations(xml_text), expanded).otherwise(xml_text)

@@ -219,6 +219,18 @@ def test_declared_entities_are_decoded_but_never_fetched_or_blown_up(spark, tmp_
     assert_same_rows(titles, [('hello "wörld" < &e; &e;',)])
 
 
+def test_entities_expand_alike_in_small_and_large_files(spark, tmp_path):
+    # A made-up export of about 4 MiB that expands to over 70 MiB.
+    page = f"<page><title>{'a' * 60_000}{'&e;' * 128}</title></page>"
+    declared = f"<!DOCTYPE export [<!ENTITY e '{'b' * 8192}'>]>"
+    (tmp_path / "growing.xml").write_text(f"{declared}<export>{page * 70}</export>")
+    (tmp_path / "cut off.xml").write_text(f"{declared}<export>{page * 20}")
+    (tmp_path / "plain.xml").write_text(f"<export>{' ' * 2**21}{PAGE}</export>")
+    for switch in ({}, {"whole_file_bytes": 0}):
+        articles = read_article_files(spark, str(tmp_path), **switch)
+        assert_same_rows(articles.select(F.length("title")), [(60_000 + 2**20,)] * 70 + [(None,)])
+
+
 def test_a_time_without_a_zone_is_utc_in_any_session(unusual_session, tmp_path):
     clock = unusual_session.sql("SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00' AS timestamp")
     clock.write.parquet(str(tmp_path / "readings"))
