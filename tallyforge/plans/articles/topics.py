@@ -5,32 +5,31 @@ enough to broadcast. Topics are named by real words, not by buckets: a word weig
 its occurrences in each page times the topic's share of that page.
 """
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.words import STANDARD_WORDS, WordRule
+from tallyforge.models.allocation import document_mixes, fit_topics
 from tallyforge.models.training import SEED
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.partitioning import task_count
 from tallyforge.operators.ranking import top_k
 from tallyforge.plans.articles.pages import page_word_counts
-from tallyforge.sources.scratch import cached, materialize
+from tallyforge.sources.scratch import materialize
 
 BUCKETS = 2**17
 
 _RESULT = "page_id bigint, title string, topic int, share double, leading_words array<string>"
 
 
-def _leading_words(counts: DataFrame, mixes: DataFrame, places: int) -> DataFrame:
+def _leading_words(counts: DataFrame, mixes: DataFrame, topics: int, places: int) -> DataFrame:
     """Per topic, its heaviest words in order."""
+    by_topic = [F.sum(F.col("mix")[topic] * F.col("occurrences")) for topic in range(topics)]
     weights = (
         counts.join(mixes, "page_id")
-        .select("word", "occurrences", F.posexplode("mix").alias("topic", "share"))
-        .groupBy("topic", "word")
-        .agg(F.sum(F.col("share") * F.col("occurrences")).alias("weight"))
+        .groupBy("word")
+        .agg(F.array(*by_topic).alias("weights"))
+        .select("word", F.posexplode("weights").alias("topic", "weight"))
     )
     heaviest = top_k(weights, ["topic"], [F.round("weight", 6).desc(), F.asc("word")], places)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
@@ -58,28 +57,18 @@ def topic_mixes(
     counts = lookup(counts, materialize(common, "common-words"), ["word"], "left_anti")
 
     repeated = F.array_repeat("word", F.col("occurrences").cast("int"))
-    by_page = counts.repartition(task_count(pages.sparkSession), "page_id").groupBy("page_id")
-    bags = by_page.agg(F.flatten(F.collect_list(repeated)).alias("words"))
+    texts = counts.groupBy("page_id").agg(F.flatten(F.collect_list(repeated)).alias("words"))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    counted = hashing.transform(bags).drop("words").sortWithinPartitions("page_id")
-    with cached(counted) as page_count:
-        if not page_count:
-            return pages.sparkSession.createDataFrame([], _RESULT)
-        allocation = LDA(
-            k=topics,
-            optimizer="em",
-            maxIter=iterations,
-            docConcentration=[1.1],
-            topicConcentration=1.001,
-            seed=seed,
-        )
-        mixed = allocation.fit(counted).transform(counted)
-        mix = vector_to_array("topicDistribution").alias("mix")
-        mixes = materialize(mixed.select("page_id", mix), "topic-mixes")
+    hashed = hashing.transform(texts).select("page_id", F.unwrap_udt("features").alias("bag"))
+    bags = materialize(hashed.select("page_id", "bag.indices", "bag.values"), "word-bags")
+    if bags.isEmpty():
+        return pages.sparkSession.createDataFrame([], _RESULT)
+    model = fit_topics(bags, buckets, topics, iterations, seed)
+    mixes = materialize(document_mixes(bags, model, "page_id"), "topic-mixes")
 
     unknown = F.array_repeat(F.lit(None).cast("double"), topics)
     shares = titles.join(mixes, "page_id", "left").select(
         "page_id", "title", F.posexplode(F.coalesce("mix", unknown)).alias("topic", "share")
     )
-    named = shares.join(F.broadcast(_leading_words(counts, mixes, leading_words)), "topic")
+    named = shares.join(F.broadcast(_leading_words(counts, mixes, topics, leading_words)), "topic")
     return named.select("page_id", "title", "topic", "share", "leading_words")
