@@ -1,5 +1,6 @@
 """Checking football events and storing them by competition and season."""
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -21,6 +22,7 @@ from tallyforge.sources.tables import LAYOUTS, as_schema
 from tallyforge.sources.versioned import VersionedTable, replace_table
 
 EVENT_LAYOUT = LAYOUTS["match_events"]
+ROWS_PER_TASK = 500_000
 
 _FOLDERS = {name: f"{name}_folder" for name in LEAGUE}
 _ALL_SEASONS = "all"
@@ -28,8 +30,34 @@ _ONE_SEASON = "season-"
 
 
 def _folder_name(text: Column) -> Column:
-    """A name that every file system accepts. It only serves pruning; the files hold the text."""
-    return F.left(F.regexp_replace(text, "[^A-Za-z0-9-]", "_"), F.lit(100))
+    """A name that every file system accepts. It only serves pruning; the files hold the text.
+
+    Empty text gives null: Spark writes both to one folder, so they must sort together.
+    """
+    safe = F.left(F.regexp_replace(text, "[^A-Za-z0-9-]", "_"), F.lit(100))
+    return F.when(text != "", safe)
+
+
+def _once_each_by_folder(events: DataFrame) -> DataFrame:
+    """One row per event with its folders, in tasks of bounded size that each hold few of them.
+
+    Copies share their competition and season, so the shuffle that lays the rows out also brings
+    them together. Only if an id comes under several, or often enough to fill a task, are repeats
+    dropped by a shuffle of their own.
+    """
+    league = F.xxhash64(*LEAGUE, F.isnull("season"))
+    ids = events.groupBy("event_id").agg(
+        F.count("*").alias("copies"), (F.min(league) != F.max(league)).alias("scattered")
+    )
+    total, most, scattered = ids.agg(F.sum("copies"), F.max("copies"), F.max("scattered")).first()
+    if total and (scattered or most > ROWS_PER_TASK):
+        events = one_per_key(events, ["event_id"])
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks, keys = max(math.ceil((total or 0) / ROWS_PER_TASK), cores), [*LEAGUE, "event_id"]
+    folders = {folder: _folder_name(F.col(name)) for name, folder in _FOLDERS.items()}
+    placed = events.repartitionByRange(tasks, *keys).withColumns(folders)
+    # With the folders first, the sort that finds the copies also serves the writer.
+    return one_per_key(placed, [*folders, "event_id", *LEAGUE])
 
 
 class EventStore:
@@ -76,11 +104,8 @@ class EventStore:
         )
 
     def _write(self, events: DataFrame, tag: str) -> None:
-        folders = {folder: _folder_name(F.col(name)) for name, folder in _FOLDERS.items()}
-        typed = [F.col(name).cast(kind) for name, kind in EVENT_LAYOUT.items()]
-        rows = one_per_key(events.select(typed), ["event_id"]).withColumns(folders)
-        # Rebalancing gives a small competition one file and splits a large one over many tasks.
-        self._table.write(rows.hint("rebalance", *folders), tag, partition_by=list(folders))
+        typed = events.select([F.col(name).cast(kind) for name, kind in EVENT_LAYOUT.items()])
+        self._table.write(_once_each_by_folder(typed), tag, partition_by=list(_FOLDERS.values()))
 
     def _current(self) -> DataFrame:
         parts, replaced = [], []
