@@ -5,15 +5,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.session import settings
 from tallyforge.sources import filesystem
 from tallyforge.sources.scratch import new_folder
 from tallyforge.streaming.job import StreamJob
 
 DELIVERIES = 3
+OPEN_FILES_PER_TASK = 8
 
 
 def _write_parquet(rows: DataFrame, folder: str, subfolders: Sequence[str]) -> None:
-    rows.write.parquet(folder, partitionBy=list(subfolders))
+    """With a file open for each subfolder, a task need not hold and sort its rows first."""
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+    with settings(rows.sparkSession, open_files):
+        rows.write.parquet(folder, partitionBy=list(subfolders))
 
 
 def replay(
