@@ -43,7 +43,8 @@ def scorer_counts(players_path: str, players_per_part: int = PLAYERS_PER_PART) -
         counts = goals.groupBy(*scorer).agg(F.count("*").alias("goals"))
         return counts.join(names, "player_id").select(*scorer, "player", "goals")
 
-    memory = Memory.of_groups(Layout(f"{columns}, event_id bigint", **by_player), scorer)
+    goal = Layout(f"{columns}, event_id bigint", **by_player)
+    memory = Memory.of_groups(goal, scorer, "event_id")
     layout = Layout(f"{columns}, player string, goals bigint", scorer, **by_player)
     return StreamJob(layout, updates, memory, named_counts)
 
@@ -80,5 +81,5 @@ def scoreboard(matches_per_part: int = MATCHES_PER_PART) -> StreamJob:
     score = (
         "home_goals bigint, away_goals bigint, events bigint, last_period string, last_time double"
     )
-    memory = Memory.of_groups(Layout(f"{columns}, {event}", **by_match), ["match_id"])
+    memory = Memory.of_groups(Layout(f"{columns}, {event}", **by_match), ["match_id"], "event_id")
     return StreamJob(Layout(f"{columns}, {score}", MATCH, **by_match), updates, memory, scores)
