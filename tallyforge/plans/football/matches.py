@@ -47,8 +47,10 @@ def missing_returns(events: DataFrame) -> DataFrame:
     as in it. A return match counts as present whatever the case of its names or blanks around them.
     """
     *league, home, away = (F.lower(F.trim(name)) for name in MATCH[1:])
+    # Spark sorts its input to find the least of structs, so that input is fixtures, not events.
+    fixtures = of_proper_matches(events).groupBy(*MATCH[1:])
     return (
-        of_proper_matches(events)
+        materialize(fixtures.agg(F.min("match_id").alias("match_id")), "played-fixtures")
         .where(home != away)
         .groupBy(*league, F.least(home, away), F.greatest(home, away))
         .agg(

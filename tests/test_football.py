@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyforge.plans.football import (
     chances,
@@ -21,6 +22,7 @@ from tallyforge.sources.tables import read_table
 from tallyforge.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql, table
+from tests.task_log import task_usage
 
 GOAL = ["Goal", "Accurate"]
 MATCH = {
@@ -308,3 +310,15 @@ def test_win_probabilities_beat_the_shares_of_the_earlier_season(spark, request,
     assert predicted.sum(axis=1) == pytest.approx(1)
     by_shares = np.square(earlier.mean(axis=0) - truth).sum()
     assert np.square(predicted - truth).sum() <= at_most * by_shares
+
+
+def test_finding_missing_returns_takes_no_more_memory_for_more_events(spark, tmp_path):
+    fixture, held = {name: F.lit(value) for name, value in MATCH.items()}, []
+    varying = {"match_id": F.col("id") % 4, "home_team": F.concat(F.lit("Club "), F.col("id") % 2)}
+    for count in (100, 300_000):
+        events = spark.range(count, numPartitions=1).withColumns(fixture | varying)
+        with task_usage(spark, tmp_path) as usage:
+            missing = matches.missing_returns(events).select("away_team", "first_leg_id")
+            assert_same_rows(missing, [("Club 0", 0), ("Club 1", 1)])
+        held.append(usage.task_memory)
+    assert held[1] <= held[0]
